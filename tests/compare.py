@@ -8,8 +8,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from tillwatch.schema import KEY
 from tillwatch.sources.tables import TABLES, table_path
 
 
@@ -30,6 +31,12 @@ def as_tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def values(rows: DataFrame, column: Column | str) -> list:
+    """One column of `made_up.transactions`, in the order in which the rows were given."""
+    keyed = as_tuples(rows.select(KEY, column))
+    return [value for _, value in sorted(keyed, key=lambda row: int(row[0][1:]))]
+
+
 def assert_rows(actual: pa.Table | DataFrame, expected: Iterable[Sequence]) -> None:
     """The rows are the same in any order, with doubles equal to nine digits."""
     found, wanted = sorted(as_tuples(actual), key=_order), sorted(map(tuple, expected), key=_order)

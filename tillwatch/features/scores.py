@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.features.statistics import fit_amount_statistics, with_statistics
 from tillwatch.functions.numbers import finite, ratio
@@ -12,44 +13,50 @@ from tillwatch.schema import AMOUNT
 
 SCORE_LEVELS = ("category", "category_hour")
 
+GLOBAL_SCORES = ("amt_z", "amt_outlier", "amt_z_robust", "amt_outlier_robust")
+CATEGORY_SCORES = (
+    "amt_vs_cat_mean",
+    "amt_vs_cat_median",
+    "amt_z_cat",
+    "amt_outlier_cat",
+    "amt_vs_catHour_mean",
+    "amt_vs_catHour_median",
+)
 
-def global_scores(fitted: Fitted, zero_spread: float | None = 1.0) -> dict[str, Column]:
-    """The standard and the robust z-score against all amounts, and their outlier flags."""
-    amount = finite(AMOUNT)
-    standard = outliers.z_score(amount, fitted, zero_spread)
-    robust = outliers.robust_z_score(amount, fitted, zero_spread)
-    return {
-        "amt_z": standard,
-        "amt_outlier": outliers.exceeds(standard, outliers.Z_LIMIT),
-        "amt_z_robust": robust,
-        "amt_outlier_robust": outliers.exceeds(robust, outliers.ROBUST_Z_LIMIT),
-    }
-
-
-def category_z_scores() -> dict[str, Column]:
-    """The z-score within the category, and its outlier flag."""
-    score = outliers.group_z_score(finite(AMOUNT), "category")
-    return {"amt_z_cat": score, "amt_outlier_cat": outliers.exceeds(score, outliers.Z_LIMIT)}
-
-
-def category_scores() -> dict[str, Column]:
-    """`category_z_scores`, and the amount over the mean and median of both `SCORE_LEVELS`."""
-    amount = finite(AMOUNT)
-    return {
-        "amt_vs_cat_mean": ratio(amount, "category_mean"),
-        "amt_vs_cat_median": ratio(amount, "category_median"),
-        **category_z_scores(),
-        "amt_vs_catHour_mean": ratio(amount, "category_hour_mean"),
-        "amt_vs_catHour_median": ratio(amount, "category_hour_median"),
-    }
+# Each outlier flag, with the score that it tests and the limit.
+OUTLIER_FLAGS = {
+    "amt_outlier": ("amt_z", outliers.Z_LIMIT),
+    "amt_outlier_robust": ("amt_z_robust", outliers.ROBUST_Z_LIMIT),
+    "amt_outlier_cat": ("amt_z_cat", outliers.Z_LIMIT),
+}
 
 
 def with_amount_scores(
     rows: DataFrame, fitted: Fitted, zero_spread: float | None = 1.0
 ) -> DataFrame:
-    """The rows with all global and category scores against fitted statistics."""
-    scores = global_scores(fitted, zero_spread) | category_scores()
-    return with_statistics(rows, fitted).withColumns(scores)
+    """The rows with the `GLOBAL_SCORES`, and the `CATEGORY_SCORES` of each level that was fitted.
+
+    `fitted` comes from `fit_amount_statistics` with medians; all its lookups are attached.
+    """
+    amount = F.col(AMOUNT)
+    scores = {
+        "amt_z": outliers.z_score(amount, fitted, zero_spread),
+        "amt_z_robust": outliers.robust_z_score(amount, fitted, zero_spread),
+    }
+    if "category" in fitted.lookups:
+        scores["amt_z_cat"] = outliers.group_z_score(amount, "category")
+        scores["amt_vs_cat_mean"] = ratio(amount, "category_mean")
+        scores["amt_vs_cat_median"] = ratio(amount, "category_median")
+    if "category_hour" in fitted.lookups:
+        scores["amt_vs_catHour_mean"] = ratio(amount, "category_hour_mean")
+        scores["amt_vs_catHour_median"] = ratio(amount, "category_hour_median")
+    flags = {
+        name: outliers.exceeds(F.col(score), limit)
+        for name, (score, limit) in OUTLIER_FLAGS.items()
+        if score in scores
+    }
+    attached = with_statistics(rows, fitted).withColumn(AMOUNT, finite(amount))
+    return attached.withColumns(scores).withColumns(flags)
 
 
 def with_in_sample_scores(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from tillwatch.functions import clock, people
 from tillwatch.operators.fitted import Fitted
 from tillwatch.operators.imputers import fit_median_fills
 from tillwatch.operators.reshape import union_all
-from tillwatch.operators.statistics import OVERALL, fit_statistics
+from tillwatch.operators.statistics import OVERALL, fit_medians, fit_moments
+from tillwatch.runtime import concurrently
 from tillwatch.schema import AMOUNT, CARD, TIME, aliased
 
 TRAVEL = "travel"
@@ -26,21 +27,31 @@ LEVELS = {
     "card": (CARD,),
     "travel_month": ("travel_month",),
 }
-MEDIAN_LEVELS = (OVERALL, "category", "category_hour")
+MEDIAN_LEVELS = ("category", "category_hour")
 
 # Columns that are filled with their training mean, and stand-ins for a median of 0 or none.
 MEAN_FILLED = ("lat", "long", "merch_lat", "merch_long", "city_pop")
 AGE_FOR_ZERO_MEDIAN = 40.0
 TIME_WITHOUT_MEDIAN = 0.0
 
+_TITLES = {"n": "n", **{name: f"{name}_amt" for name in ("mean", "std", "median", "mad")}}
+
 
 def fit_amount_statistics(train: DataFrame, levels: Sequence[str], medians: bool = False) -> Fitted:
-    """`fit_statistics` of the amount, overall and at the named `LEVELS`."""
+    """The amount's moments, and on request its medians, overall and at the named `LEVELS`."""
     time = F.col(TIME)
     travel_month = F.when(F.col("category") == TRAVEL, F.month(time))
     keyed = train.withColumns({"hour_bin": clock.hour_bin(time), "travel_month": travel_month})
-    with_median = [level for level in (OVERALL, *levels) if medians and level in MEDIAN_LEVELS]
-    return fit_statistics(keyed, AMOUNT, {level: LEVELS[level] for level in levels}, with_median)
+    chosen = {level: LEVELS[level] for level in levels}
+    if not medians:
+        return fit_moments(keyed, AMOUNT, chosen)
+    with_median = {level: keys for level, keys in chosen.items() if level in MEDIAN_LEVELS}
+    parts = concurrently(
+        train.sparkSession,
+        lambda: fit_medians(keyed, AMOUNT, with_median),
+        lambda: fit_moments(keyed, AMOUNT, chosen),
+    )
+    return Fitted.combine(*parts)
 
 
 def with_statistics(rows: DataFrame, fitted: Fitted) -> DataFrame:
@@ -49,8 +60,11 @@ def with_statistics(rows: DataFrame, fitted: Fitted) -> DataFrame:
     A travel season is learned from travel rows alone, but looked up by all rows of its month.
     """
     time = F.col(TIME)
-    keys = {"hour_bin": clock.hour_bin(time), "travel_month": F.month(time)}
-    return fitted.attach_to(rows.withColumns(keys))
+    if "category_hour" in fitted.lookups:
+        rows = rows.withColumn("hour_bin", clock.hour_bin(time))
+    if "travel_month" in fitted.lookups:
+        rows = rows.withColumn("travel_month", F.month(time))
+    return fitted.attach_to(rows)
 
 
 def whole_day_age() -> Column:
@@ -71,28 +85,28 @@ def fit_time_fill(train: DataFrame) -> Fitted:
 
 
 def statistics_table(fitted: Fitted) -> DataFrame:
-    """Amount statistics in long form: a row for each `level`, `group_key` and `hour_bin`."""
-    figures = {"n": "n", "mean_amt": "mean", "std_amt": "std", "median_amt": "median"}
+    """Amount statistics with medians in long form: a row per `level`, `group_key` and `hour_bin`."""
     everything = F.lit("all")
 
     def level_rows(level: str) -> DataFrame:
-        lookup = fitted.lookups[level]
-        columns = {
+        table, keys = fitted.lookups[level].table, LEVELS[level]
+        if level in MEDIAN_LEVELS:
+            table = table.join(fitted.lookups[f"{level}_median"].table, list(keys), "left")
+        group = {
             "level": F.lit(level),
-            "group_key": F.col(lookup.keys[0]).cast("string"),
-            "hour_bin": F.col("hour_bin") if "hour_bin" in lookup.keys else everything,
-            **{name: F.col(f"{level}_{figure}") for name, figure in figures.items()},
+            "group_key": F.col(keys[0]).cast("string"),
+            "hour_bin": F.col("hour_bin") if "hour_bin" in keys else everything,
         }
-        return lookup.table.select(aliased(columns)).dropna(subset="group_key")
+        named = table.withColumnsRenamed({f"{level}_{name}": title for name, title in _TITLES.items()})
+        return named.select(*aliased(group), *(set(_TITLES.values()) & set(named.columns)))
 
-    groups = union_all(map(level_rows, fitted.lookups))
+    groups = union_all(level_rows(level) for level in LEVELS if level in fitted.lookups)
     overall = {
         "level": F.lit(OVERALL),
         "group_key": everything,
         "hour_bin": everything,
-        **{name: fitted.constant(f"{OVERALL}_{figure}") for name, figure in figures.items()},
+        **{title: fitted.constant(f"{OVERALL}_{name}") for name, title in _TITLES.items()},
         "n": fitted.constant("overall_n").cast("bigint"),
-        "mad_amt": fitted.constant("overall_mad"),
     }
     summary = groups.sparkSession.range(1, numPartitions=1).select(aliased(overall))
-    return union_all([summary.dropna(subset="n"), groups])
+    return union_all([summary, groups]).dropna(subset=["group_key", "n"])

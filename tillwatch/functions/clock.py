@@ -7,6 +7,7 @@ functions subtract timestamps instead of calling `unix_timestamp` or `date_trunc
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,14 +16,12 @@ from tillwatch.functions.numbers import bin_label, flag, right_closed_bin
 
 MICROS_PER_DAY = 86_400_000_000
 
-# The parts of the day in code order, and the calendar values behind each flag.
+# The parts of the day in code order, their last hours, and the limits of the flags.
 HOUR_BINS = ("night", "morning", "day", "evening")
 HOUR_BIN_EDGES = (0, 3, 9, 17, 23)
-NIGHT_HOURS = (22, 23, 0, 1, 2, 3)
-PEAK_FRAUD_HOURS = (22, 23)
+NIGHT_FIRST_HOUR, NIGHT_LAST_HOUR = 22, 3
 DAYTIME_FIRST_HOUR, DAYTIME_LAST_HOUR = 7, 20
-WEEKEND_DAYS = (5, 6)
-QUARTER_END_MONTHS = (3, 6, 9, 12)
+SATURDAY = 5
 
 
 def _exact_seconds(span: Column) -> Column:
@@ -33,6 +32,10 @@ def _since_epoch(time: Column) -> Column:
     return _exact_seconds(time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 
+def _is_night(hour: Column | int) -> Column | bool:
+    return (hour >= NIGHT_FIRST_HOUR) | (hour <= NIGHT_LAST_HOUR)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Wall-clock seconds from `start` to `end`, fractions included."""
     return _exact_seconds(end - start).cast("double")
@@ -91,13 +94,12 @@ def calendar_flags(time: Column) -> dict[str, Column]:
     Despite their established names, the two `9pm_6am` flags cover 22:00 to 03:59.
     """
     hour = F.hour(time)
-    night = hour.isin(*NIGHT_HOURS)
-    weekend = F.weekday(time).isin(*WEEKEND_DAYS)
+    night, weekend = _is_night(hour), F.weekday(time) >= SATURDAY
     return {
-        "is_quarter": flag(F.month(time).isin(*QUARTER_END_MONTHS)),
+        "is_quarter": flag(F.month(time) % 3 == 0),
         "is_weekend": flag(weekend),
         "is_daytime_7_20": flag(hour.between(DAYTIME_FIRST_HOUR, DAYTIME_LAST_HOUR)),
-        "is_peak_fraud_22_23": flag(hour.isin(*PEAK_FRAUD_HOURS)),
+        "is_peak_fraud_22_23": flag(hour >= NIGHT_FIRST_HOUR),
         "is_fraud_time": flag(night),
         "weekend_9pm_6am": flag(night & weekend),
         "weekday_9pm_6am": flag(night & ~weekend),
@@ -111,11 +113,8 @@ def linear_hour_bin_code(time: Column) -> Column:
 
 def hour_bin_code(time: Column) -> Column:
     """The part of the day with night starting at 22:00; a missing time counts as evening."""
-    return (
-        F.when(time.isNull(), HOUR_BINS.index("evening"))
-        .when(F.hour(time).isin(*NIGHT_HOURS), HOUR_BINS.index("night"))
-        .otherwise(linear_hour_bin_code(time))
-    )
+    by_hour = [0 if _is_night(hour) else bisect_left(HOUR_BIN_EDGES, hour) - 1 for hour in range(24)]
+    return F.coalesce(F.get(F.lit(by_hour), F.hour(time)), F.lit(HOUR_BINS.index("evening")))
 
 
 def hour_bin(time: Column) -> Column:

@@ -19,8 +19,8 @@ log = logging.getLogger(__name__)
 Report = Callable[[DataFrame], DataFrame]
 
 
-def exploration_tables(years: Sequence[int]) -> dict[str, dict[str, Report]]:
-    """Every table of the exploration, by section and name; seasons cover the given years."""
+def exploration_tables(years: Sequence[int] | None) -> dict[str, dict[str, Report]]:
+    """Every table of the exploration, by section and name; months are shown for `years`, or all."""
     return {
         "correlation": {
             "fraud_ranking": lambda rows: studies.fraud_study(rows).ranking,
@@ -56,7 +56,9 @@ def exploration_tables(years: Sequence[int]) -> dict[str, dict[str, Report]]:
     }
 
 
-def write_exploration(rows: DataFrame, output_dir: str, years: Sequence[int]) -> DataFrame:
+def write_exploration(
+    rows: DataFrame, output_dir: str, years: Sequence[int] | None = None
+) -> DataFrame:
     """Write all `exploration_tables` to `<section>/<name>`, and return and write their index."""
 
     def write(section: str, name: str, report: Report) -> tuple[str, str, int, int]:

@@ -8,19 +8,12 @@ from typing import Self
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from tillwatch.models.tasks import TRUTH, Task
+from tillwatch.models.vectors import FeatureVector
 from tillwatch.operators.balance import with_balanced_weights
-from tillwatch.operators.moments import raw_moments, settle
-from tillwatch.operators.reshape import per_column
-from tillwatch.schema import quoted
-
-# MLlib's trees reject missing values. This stand-in lies below every real one, so that a split
-# can still set the missing rows apart.
-MISSING = -1e30
 
 _BINARY = {"ml_attr": {"type": "binary"}}
 
@@ -33,25 +26,14 @@ class Learner(ABC):
 
     def fit(self, task: Task, table: DataFrame) -> PipelineModel:
         """Train on a table of the task's features and `TRUTH`."""
-        inputs = {f"{name}_input": sql for name, sql in self._inputs(task, table).items()}
-        projection = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in inputs.items())
         estimator = self._estimator(task)
-        if task.classifies:
-            # Declared, so that a table with a single class still gives a two-class model.
-            table = table.withMetadata(TRUTH, _BINARY)
         if self.balanced:
             table = with_balanced_weights(table, TRUTH)
             estimator.setWeightCol("weight")
-        stages = [
-            SQLTransformer(statement=f"SELECT *, {projection} FROM __THIS__"),
-            VectorAssembler(inputCols=list(inputs), outputCol="features"),
-            estimator,
-        ]
-        return Pipeline(stages=stages).fit(table)
+        return Pipeline(stages=[self._vector(task, table), estimator]).fit(table)
 
-    @abstractmethod
-    def _inputs(self, task: Task, table: DataFrame) -> dict[str, str]:
-        """SQL that turns each feature into a double that is never null."""
+    def _vector(self, task: Task, table: DataFrame) -> FeatureVector:
+        return FeatureVector.plain(task.features)
 
     @abstractmethod
     def _estimator(self, task: Task) -> Estimator:
@@ -69,15 +51,16 @@ class TreeLearner(Learner):
     bins: int = 64
     seed: int = 42
 
+    def fit(self, task: Task, table: DataFrame) -> PipelineModel:
+        """Like `Learner.fit`; both classes are declared, since a table may hold only one."""
+        return super().fit(task, table.withMetadata(TRUTH, _BINARY) if task.classifies else table)
+
     def scaled(self, trees: float, depth: float) -> Self:
         """The same settings with the tree count and the depth multiplied by the given factors."""
         return replace(
             self, trees=max(1, round(self.trees * trees)), depth=max(1, round(self.depth * depth))
         )
 
-    def _inputs(self, task: Task, table: DataFrame) -> dict[str, str]:
-        return {name: f"coalesce(double({quoted(name)}), {MISSING}D)" for name in task.features}
-
     def _tree_params(self) -> dict[str, float]:
         return {
             "maxDepth": self.depth,
@@ -130,16 +113,8 @@ class Linear(Learner):
     penalty: float = 1e-3
     iterations: int = 50
 
-    def _inputs(self, task: Task, table: DataFrame) -> dict[str, str]:
-        moments = settle(per_column(table, task.features, raw_moments)).collect()
-        return {
-            row.column_name: (
-                f"coalesce(({quoted(row.column_name)} - {row.mean!r}D) / {row.std!r}D, 0D)"
-                if row.std
-                else "0D"
-            )
-            for row in moments
-        }
+    def _vector(self, task: Task, table: DataFrame) -> FeatureVector:
+        return FeatureVector.standardized(table, task.features)
 
     def _estimator(self, task: Task) -> Estimator:
         kind = LogisticRegression if task.classifies else LinearRegression
@@ -153,8 +128,8 @@ def feature_importances(task: Task, model: PipelineModel) -> dict[str, float]:
 
 def staged_losses(task: Task, model: PipelineModel, table: DataFrame) -> list[float]:
     """A boosted model's mean squared error, or log loss, on a table after each of its trees."""
-    *preparation, trees = model.stages
-    prepared = PipelineModel(preparation).transform(table)
+    vector, trees = model.stages
+    prepared = vector.transform(table)
     if task.classifies:
         # MLlib reports the deviance, which is twice the log loss.
         return [deviance / 2 for deviance in trees.evaluateEachIteration(prepared)]
@@ -162,7 +137,6 @@ def staged_losses(task: Task, model: PipelineModel, table: DataFrame) -> list[fl
 
 
 def predicting_into(column: str, model: PipelineModel) -> PipelineModel:
-    """A regression model that adds only the given column, so that others can follow it."""
-    helpers = ", ".join(map(quoted, [*model.stages[-2].getInputCols(), "features", "prediction"]))
-    tidy = f"SELECT * EXCEPT ({helpers}), prediction AS {quoted(column)} FROM __THIS__"
-    return PipelineModel([*model.stages, SQLTransformer(statement=tidy)])
+    """Make a regression model write to the given column, so that other models can follow it."""
+    model.stages[-1].setPredictionCol(column)
+    return model

@@ -10,10 +10,10 @@ from dataclasses import replace
 
 from tillwatch.models.learners import Boosting, Forest, Linear
 
-AMOUNT_BOOSTING = Boosting(trees=20, depth=4, rate=0.3)
-FRAUD_BOOSTING = Boosting(trees=20, depth=5, rate=0.5, feature_share=0.5, min_leaf_rows=10, bins=128)
+AMOUNT_BOOSTING = Boosting(trees=15, depth=4, rate=0.3)
+FRAUD_BOOSTING = Boosting(trees=12, depth=6, rate=0.5, feature_share=0.5, min_leaf_rows=10, bins=128)
 AMOUNT_FOREST = Forest(trees=30, depth=8, min_leaf_rows=5)
-FRAUD_FOREST = Forest(trees=40, depth=12, row_share=0.75, min_leaf_rows=1, balanced=True)
+FRAUD_FOREST = Forest(trees=30, depth=12, row_share=0.75, min_leaf_rows=5, balanced=True)
 OUTLIER_ROUTER = Forest(trees=20, depth=7, min_leaf_rows=20)
 LINEAR = Linear()
 

@@ -12,7 +12,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import clip, finite, ratio
+from tillwatch.functions.numbers import clip, finite, ratio, snap
 from tillwatch.operators.lookups import Lookup, attach
 from tillwatch.operators.ordering import running_totals
 from tillwatch.operators.reshape import complete, index_range
@@ -59,39 +59,38 @@ def pearson(rows: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     return with_pair_names(found, pairs)
 
 
-def spearman(rows: DataFrame, features: Sequence[str], target: str, row_id: str = KEY) -> DataFrame:
+def spearman(
+    rows: DataFrame, features: Sequence[str], target: str, row_id: str = KEY, snapped: bool = False
+) -> DataFrame:
     """Like `pearson` for each feature against one target, on ranks; ties share their mean rank.
 
     Only distinct values are ever sorted. The target is ranked once per feature, since every
     feature has its own missing rows. Those ranks are attached to the rows and summed per feature
     value, which leaves nothing to join when the features are ranked. `rows` is read twice.
+
+    With `snapped`, feature values that differ only by summation noise count as tied.
     """
-    exact = {name: _exact(rows, name) for name in (*features, target)}
+    types = dict(rows.dtypes)
     slots = [f"feature_{index}" for index in range(len(features))]
-    known = rows.select(
-        as_column(row_id).alias("row_id"),
-        exact[target].alias("target"),
-        *(exact[name].alias(slot) for slot, name in zip(slots, features)),
-    ).dropna(subset="target")
-
-    target_counts = known.groupBy("target").agg(*(F.count(slot).alias(slot) for slot in slots))
-    target_ranks = running_totals(target_counts, [], ["target"], slots).select(
-        "target", *(_centred_rank(slot).alias(f"{slot}_rank") for slot in slots)
+    exact = [as_column(name) if types[name] == "bigint" else finite(name) for name in (target, *features)]
+    known = rows.select(as_column(row_id), *exact).toDF("row_id", "target", *slots).dropna(subset="target")
+
+    counts = known.groupBy("target").agg(*map(F.count, slots)).toDF("target", *slots)
+    target_ranks = running_totals(counts, [], ["target"], slots).select(
+        "target", F.array(*map(_centred_rank, slots)).alias("target_ranks")
     )
     ranked = attach(known, Lookup.of(target_ranks, ["target"]), row_id="row_id")
 
-    types = dict(known.dtypes)
-    entries = [
-        # Doubles cannot tell all 64-bit integers apart, so those also sort by their own value.
-        f"struct({index} AS pair, double({slot}) AS value,"
-        f" {slot if types[slot] == 'bigint' else '0L'} AS whole, {slot}_rank AS rank)"
-        for index, slot in enumerate(slots)
-    ]
-    rank = F.col("rank")
+    # Doubles cannot tell all 64-bit integers apart, so those also sort by their own value.
+    wholes = [slot if types[name] == "bigint" else F.lit(0) for slot, name in zip(slots, features)]
+    rank = F.get("target_ranks", "pair")
+    value = F.col("value").cast("double")
+    order = {"value": snap(value) if snapped else value, "whole": F.get("wholes", "pair")}
     per_value = (
-        ranked.select(F.inline(F.array(*map(F.expr, entries))))
+        ranked.withColumn("wholes", F.array(*wholes))
+        .select("target_ranks", "wholes", F.posexplode(F.array(*slots)).alias("pair", "value"))
         .dropna(subset="value")
-        .groupBy("pair", "value", "whole")
+        .groupBy("pair", *aliased(order))
         .agg(*aliased({"n": F.count("*"), "ranks": F.sum(rank), "squares": F.sum(rank * rank)}))
     )
     own = _centred_rank("n")
@@ -109,18 +108,14 @@ def spearman(rows: DataFrame, features: Sequence[str], target: str, row_id: str
 def correlate(
     rows: DataFrame, features: Sequence[str], target: str, method: str, row_id: str = KEY
 ) -> DataFrame:
-    """Each feature against the target, by the `method` `pearson` or `spearman`."""
+    """Derived features against the target, by the `method` `pearson` or `spearman`."""
     if method == "pearson":
         return pearson(rows, [(name, target) for name in features])
     if method == "spearman":
-        return spearman(rows, features, target, row_id)
+        return spearman(rows, features, target, row_id, snapped=True)
     raise ValueError(f"Unknown correlation method: {method}")
 
 
-def _exact(rows: DataFrame, name: str) -> Column:
-    return as_column(name) if dict(rows.dtypes)[name] == "bigint" else finite(name)
-
-
 def _centred_rank(weight: str) -> Column:
     """The mean rank of a value's ties, less the mean rank of all rows."""
     return F.expr(f"{weight}_before + ({weight} - {weight}_total) / 2")

@@ -1,7 +1,7 @@
 """Encoders that turn a key column into numbers learned from training rows.
 
 The `fit_*` functions learn. The `*_code` functions give the encoded column on rows to which the
-fit has been attached; most of them read a level of `fit_statistics`.
+fit has been attached; most of them read a level of `fit_moments`.
 """
 
 from __future__ import annotations

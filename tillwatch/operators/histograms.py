@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, translate
 from tillwatch.operators.moments import group_moments
-from tillwatch.operators.quantiles import value_counts
+from tillwatch.operators.quantiles import count_values
 from tillwatch.operators.reshape import complete, stack
 
 
@@ -30,7 +30,13 @@ class Series:
     ) -> Series:
         """A series over a measured range, which grows by `margin` each way if it has no width."""
         low, high = float(low or 0), float(high or 0)
-        return cls(value, low - margin, high + margin, bins) if low == high else cls(value, low, high, bins)
+        extra = margin if low == high else 0.0
+        return cls(value, low - extra, high + extra, bins)
+
+    def bin(self) -> Column:
+        """The value's 0-based bin; the last one includes its upper edge."""
+        place = F.try_divide((finite(self.value) - self.low) * self.bins, F.lit(self.high - self.low))
+        return F.when(finite(self.value).isNotNull(), F.least(place.cast("int"), F.lit(self.bins - 1)))
 
 
 def value_ranges(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, tuple]:
@@ -43,15 +49,11 @@ def value_ranges(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, tup
 def histograms(rows: DataFrame, series: Mapping[str, Series], name: str) -> DataFrame:
     """`bin`, `bin_start`, `bin_end` and count `n` for every bin of each series that has values.
 
-    The last bin includes its upper edge. The series is named in the column `name`.
+    The series is named in the column `name`.
     """
+    placed = stack(rows, {key: one.bin() for key, one in series.items()}, name).toDF(name, "bin")
+    counts = placed.groupBy(name, "bin").agg(F.count("bin").alias("n")).where(F.col("n") > 0)
     low, high, bins = _layout(series, name)
-    place = F.floor(F.try_divide(bins * (F.col("value") - low), high - low))
-    counts = (
-        _long_form(rows, series, name)
-        .groupBy(name, F.least(place, bins - 1).cast("int").alias("bin"))
-        .agg(F.count("*").alias("n"))
-    )
     index = F.col("bin")
     return complete(counts, "bin", F.sequence(F.lit(0), bins - 1), [name], ["n"]).select(
         name,
@@ -71,14 +73,14 @@ def density_curves(
     Every value contributes; equal values are counted first and evaluated once. A series with
     fewer than two distinct values has no curve.
     """
-    values = _long_form(rows, series, name)
+    values = stack(rows, {key: finite(one.value) for key, one in series.items()}, name)
     spreads = {row[name]: row for row in group_moments(values, [name], "value").collect()}
     bandwidths = dict.fromkeys(series, 0.0) | {
         curve: row["std"] * row["n"] ** -0.2 for curve, row in spreads.items() if row["std"]
     }
     bandwidth = translate(name, bandwidths)
     low, high, bins = _layout(series, name)
-    per_value = value_counts(values, "value", [name]).where(bandwidth > 0)
+    per_value = count_values(values, "value", [name]).where(bandwidth > 0)
     on_grid = per_value.withColumns({"low": low, "span": high - low, "bandwidth": bandwidth}).select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     )
@@ -90,10 +92,6 @@ def density_curves(
     )
 
 
-def _long_form(rows: DataFrame, series: Mapping[str, Series], name: str) -> DataFrame:
-    return stack(rows, {key: finite(one.value) for key, one in series.items()}, name).dropna()
-
-
 def _layout(series: Mapping[str, Series], name: str) -> list[Column]:
     """The `low`, `high` and `bins` of the series that a row belongs to."""
     return [

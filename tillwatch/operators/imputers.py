@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite
 from tillwatch.operators.fitted import Fitted
-from tillwatch.operators.quantiles import quantiles_of_counts, value_counts
+from tillwatch.operators.quantiles import Distribution
 from tillwatch.operators.reshape import stack
 
 
@@ -22,8 +22,8 @@ def fit_mean_fills(rows: DataFrame, columns: Sequence[str]) -> Fitted:
 def fit_median_fills(rows: DataFrame, values: Mapping[str, Column]) -> Fitted:
     """The constant `<name>_fill` for each expression: its median, or None if it has no values."""
     numbers = stack(rows, {name: value.cast("double") for name, value in values.items()}, "name")
-    counts = value_counts(numbers, "value", ["name"])
-    medians = dict(quantiles_of_counts(counts, {"median": 0.5}, ["name"]).collect())
+    by_name = Distribution.of(numbers, "value", ["name"]).quantiles_by(["name"], {"median": 0.5})
+    medians = dict(by_name.collect())
     return Fitted({f"{name}_fill": medians.get(name) for name in values})
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillwatch.functions.numbers import or_zero
 from tillwatch.operators.reshape import LEVEL, Levels, level_keys, union_all
@@ -18,7 +19,7 @@ from tillwatch.runtime import (
     setting,
     shuffle_partitions,
 )
-from tillwatch.schema import KEY, as_column, text_columns
+from tillwatch.schema import KEY, as_column, columns_of_type, quoted, text_columns
 
 _BYTES_PER_FIELD = 8
 _BYTES_PER_HASH_ENTRY = 48
@@ -70,13 +71,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     `_shares` tells how many such shares each of them fills. There are fewer hot keys than
     shuffle partitions, so the result is always small enough to broadcast.
     """
-    spark = rows.sparkSession
-    total = rows.count()
-    share = max(total / shuffle_partitions(spark), setting(spark, HOT_KEY_ROWS))
-    if total <= share:
+    spark, size = rows.sparkSession, F.col("_rows")
+    harmless = setting(spark, HOT_KEY_ROWS)
+    large = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(size > harmless))
+    if large.isEmpty():
         return None
-    shares = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_shares"))
-    hot = materialize(shares.where(F.col("_shares") > 1))
+    share = max(rows.count() / shuffle_partitions(spark), harmless)
+    hot = large.where(size > share).select(*keys, F.ceil(size / share).alias("_shares"))
     return None if hot.isEmpty() else hot
 
 
@@ -105,7 +106,8 @@ def attach(rows: DataFrame, *lookups: Lookup, row_id: str = KEY) -> DataFrame:
 def _bytes_in_memory(table: DataFrame) -> Column:
     fixed = _BYTES_PER_HASH_ENTRY + _BYTES_PER_FIELD * len(table.columns)
     text = F.octet_length(F.concat_ws("", *map(as_column, text_columns(table))))
-    return or_zero(F.sum(text + fixed))
+    elements = sum(or_zero(F.array_size(quoted(name))) for name in columns_of_type(table, ArrayType))
+    return or_zero(F.sum(text + fixed + _BYTES_PER_FIELD * elements))
 
 
 def _side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -7,18 +7,17 @@ the earlier slices of the same group contribute.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import or_zero
 from tillwatch.operators.lookups import join_null_safe
 from tillwatch.runtime import materialize
-from tillwatch.schema import aliased
+from tillwatch.schema import aliased, quoted
 
 _SLICE = "_slice"
-_GROUP = "_group"
 
 
 def running_totals(
@@ -27,23 +26,25 @@ def running_totals(
     """The rows with `<weight>_before` and `<weight>_total` for each weight column.
 
     The first sums the group's earlier rows and the second the whole group. `order` must tell
-    the rows of a group apart.
+    the rows of a group apart, and weights must not be null.
     """
+    if not groups:
+        one_group = rows.withColumn("_group", F.lit(0))
+        return running_totals(one_group, ["_group"], order, weights).drop("_group")
+
     sliced = _in_slices(rows, groups, order)
-    across = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    inside = Window.partitionBy(_SLICE, *groups).orderBy(*order)
-    earlier_slices, all_slices = _earlier(across), _whole(across)
-    earlier_rows, all_rows = _earlier(inside), _whole(inside)
-
-    sums = {weight: F.sum(weight) for weight in weights}
-    carried, totals = {}, {}
-    for weight, total in sums.items():
-        offset, group_total = f"_{weight}_offset", f"_{weight}_group"
-        carried[offset] = total.over(earlier_slices)
-        carried[group_total] = total.over(all_slices)
-        totals[f"{weight}_before"] = or_zero(offset) + or_zero(total.over(earlier_rows))
-        totals[f"{weight}_total"] = F.coalesce(group_total, total.over(all_rows))
-    return _carry_over(sliced, groups, sums, carried).select(*rows.columns, *aliased(totals))
+    inside = sliced.selectExpr("*", *_window_totals([_SLICE, *groups], order, weights))
+    if sliced.rdd.getNumPartitions() <= 1:
+        return inside.drop(_SLICE)
+
+    sums = {f"_{weight}": F.sum(weight) for weight in weights}
+    pieces = sliced.groupBy(_SLICE, *groups).agg(*aliased(sums))
+    across = pieces.selectExpr("*", *_window_totals(groups, [_SLICE], list(sums))).drop(*sums)
+    return _carry_over(inside, across, groups).selectExpr(
+        *map(quoted, rows.columns),
+        *(f"{name}_before + coalesce(_{name}_before, 0) AS {name}_before" for name in weights),
+        *(f"coalesce(_{name}_total, {name}_total) AS {name}_total" for name in weights),
+    )
 
 
 def positions_and_previous(
@@ -55,27 +56,22 @@ def positions_and_previous(
     must tell the rows of a group apart.
     """
     sliced = _in_slices(rows, groups, order)
-    across = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    inside = Window.partitionBy(_SLICE, *groups).orderBy(*order)
     row = F.struct(*remembered)
-    summary = {"_rows": F.count("*"), "_last": F.max_by(row, F.struct(*order))}
-    carried = {
-        "_offset": F.sum("_rows").over(_earlier(across)),
-        "_handed_over": F.lag("_last").over(across),
-    }
-    return _carry_over(sliced, groups, summary, carried).select(
-        *rows.columns,
-        (or_zero("_offset") + F.row_number().over(inside)).alias("position"),
-        F.coalesce(F.lag(row).over(inside), "_handed_over").alias("previous"),
+    in_slice = Window.partitionBy(_SLICE, *groups).orderBy(*order)
+    inside = sliced.withColumns(
+        {"position": F.row_number().over(in_slice), "previous": F.lag(row).over(in_slice)}
     )
 
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_group = Window.partitionBy(*groups).orderBy(_SLICE)
+    across = sliced.groupBy(_SLICE, *groups).agg(
+        (F.sum(F.count("*")).over(in_group) - F.count("*")).alias("_offset"),
+        F.lag(F.max_by(row, F.struct(*order))).over(in_group).alias("_handed_over"),
+    )
+    return _carry_over(inside, across, groups).select(
+        *map(quoted, rows.columns),
+        (F.col("position") + or_zero("_offset")).alias("position"),
+        F.coalesce("previous", "_handed_over").alias("previous"),
+    )
 
 
 def _in_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -84,23 +80,21 @@ def _in_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) ->
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
-def _carry_over(
-    sliced: DataFrame,
-    groups: Sequence[str],
-    summary: Mapping[str, Column],
-    carried: Mapping[str, Column],
-) -> DataFrame:
-    """Summarise each group's slices and give its rows the `carried` windows over that summary.
+def _window_totals(groups: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> list[str]:
+    partition, sort = (", ".join(map(quoted, names)) for names in (groups, order))
+    frame = f"PARTITION BY {partition} ORDER BY {sort} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return [
+        *(f"sum({name}) OVER ({frame} CURRENT ROW) - {name} AS {name}_before" for name in weights),
+        *(f"sum({name}) OVER ({frame} UNBOUNDED FOLLOWING) AS {name}_total" for name in weights),
+    ]
+
 
-    Groups inside a single slice need nothing and get nulls. Each boundary between slices cuts
-    at most one group, so the broadcast holds fewer than two rows per slice.
+def _carry_over(inside: DataFrame, across: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Give rows the entry of `across` for their slice and group, if the group has several slices.
+
+    Each boundary between slices cuts at most one group, so the broadcast holds fewer than two
+    rows per slice.
     """
-    pieces = sliced.groupBy(_SLICE, *groups).agg(*aliased(summary))
-    spans = F.count("*").over(Window.partitionBy(_GROUP)) > 1
-    cut = (
-        pieces.withColumn(_GROUP, F.struct(*groups))
-        .select(_SLICE, *groups, spans.alias("_spans"), *aliased(carried))
-        .where("_spans")
-        .drop("_spans")
-    )
-    return join_null_safe(sliced, F.broadcast(cut), [_SLICE, *groups])
+    is_cut = F.count("*").over(Window.partitionBy(*groups)) > 1
+    cut = across.withColumn("_is_cut", is_cut).where("_is_cut").drop("_is_cut")
+    return join_null_safe(inside, F.broadcast(cut), [_SLICE, *groups])

@@ -1,4 +1,4 @@
-"""How unusual a value is, measured against the figures of `fit_statistics`."""
+"""How unusual a value is, measured against `fit_moments` and `fit_medians`."""
 
 from __future__ import annotations
 

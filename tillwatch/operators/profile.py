@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import finite, or_zero, translate
 from tillwatch.functions.parsing import is_date_or_time, present, value_class
 from tillwatch.operators.moments import raw_moments, settle
-from tillwatch.operators.quantiles import quantiles_of_counts, value_counts
+from tillwatch.operators.quantiles import Distribution
 from tillwatch.operators.reshape import nullify_non_finite, per_column, stack, union_all
 from tillwatch.schema import (
     KEY,
@@ -115,10 +115,10 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     """Count, mean, standard deviation, extremes and exact quartiles of each numeric column."""
     columns = columns or numeric_columns(rows)
     numbers = stack(rows, {name: finite(name) for name in columns})
-    counts = value_counts(numbers, "value", ["column_name"])
+    values = Distribution.of(numbers, "value", ["column_name"])
     return (
         settle(per_column(rows, columns, raw_moments))
-        .join(quantiles_of_counts(counts, QUARTILES, ["column_name"]), "column_name", "left")
+        .join(values.quantiles_by(["column_name"], QUARTILES), "column_name", "left")
         .select("column_name", "n", "mean", "std", "min", *QUARTILES, "max")
     )
 

@@ -1,60 +1,64 @@
-"""Exact, linearly interpolated quantiles that never gather a group's values in one place.
-
-Spark's `percentile` keeps every distinct value of a group in one task's memory. These functions
-count equal values first and then locate the wanted positions with distributed running totals.
-"""
+"""Exact, linearly interpolated quantiles of any number of values."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import clip, finite
 from tillwatch.operators.ordering import running_totals
+from tillwatch.runtime import PERCENTILE_VALUES, materialize, setting
+from tillwatch.schema import aliased
 
 
-def value_counts(rows: DataFrame, value: Column | str, groups: Sequence[str] = ()) -> DataFrame:
+def count_values(rows: DataFrame, value: Column | str, groups: Sequence[str] = ()) -> DataFrame:
     """Each finite `value` of each group once, with its number of rows `n`."""
     values = rows.select(*groups, finite(value).alias("value")).dropna(subset="value")
     return values.groupBy(*groups, "value").agg(F.count("*").alias("n"))
 
 
-def quantiles_of_counts(
-    counts: DataFrame, fractions: Mapping[str, float], groups: Sequence[str] = ()
-) -> DataFrame:
-    """One row per group of `value_counts`, with a column for each named fraction."""
-    value, before, last = F.col("value"), F.col("n_before"), F.col("n_total") - 1
+@dataclass(frozen=True)
+class Distribution:
+    """Stored `count_values`, from which several quantiles are taken without rereading the rows.
 
-    def quantile(fraction: float) -> Column:
-        position = last * fraction
-        lower = F.max(F.when(before <= F.floor(position), value))
-        upper = F.max(F.when(before <= F.ceil(position), value))
-        return lower + (upper - lower) * F.max(position % 1)
+    Spark's `percentile` holds all distinct values of a group in one task, so it is used only if
+    there are provably few, as with amounts in cents. Otherwise the wanted positions are located
+    with distributed running totals.
+    """
 
-    ranked = running_totals(counts, groups, ["value"], ["n"])
-    return ranked.groupBy(*groups).agg(*(quantile(q).alias(name) for name, q in fractions.items()))
+    counts: DataFrame
+    n_values: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, value: Column | str, groups: Sequence[str] = ()) -> Distribution:
+        """Count, store and measure."""
+        counts = materialize(count_values(rows, value, groups))
+        return cls(counts, counts.count())
 
-def quantiles(rows: DataFrame, value: Column | str, *fractions: float) -> tuple[float | None, ...]:
-    """Quantiles of one column over the whole table; None if it has no values."""
-    named = {f"q{position}": fraction for position, fraction in enumerate(fractions)}
-    return tuple(quantiles_of_counts(value_counts(rows, value), named).first())
+    def quantiles_by(self, groups: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+        """One row per group, with a column for each named fraction."""
+        if self.n_values > setting(self.counts.sparkSession, PERCENTILE_VALUES):
+            return _quantiles_by_position(self.counts, groups, fractions)
+        found = F.percentile("value", list(fractions.values()), F.col("n"))
+        named = {name: found[place] for place, name in enumerate(fractions)}
+        return self.counts.groupBy(*groups).agg(*aliased(named))
 
+    def quantiles(self, *fractions: float) -> tuple[float | None, ...]:
+        """Quantiles of all groups together; None if there are no values."""
+        named = {f"q{place}": fraction for place, fraction in enumerate(fractions)}
+        return tuple(self.quantiles_by([], named).first())
 
-def median_absolute_deviation(counts: DataFrame, median: float | None) -> float | None:
-    """The median distance from `median`, taken from `value_counts` without rereading the rows."""
-    if median is None:
-        return None
-    distance = F.abs(F.col("value") - median).alias("value")
-    distances = counts.groupBy(distance).agg(F.sum("n").alias("n"))
-    return quantiles_of_counts(distances, {"mad": 0.5}).first()["mad"]
+    def around(self, centre: float) -> Distribution:
+        """The distribution of the values' distances from `centre`."""
+        return replace(self, counts=self.counts.withColumn("value", F.abs(F.col("value") - centre)))
 
 
 def winsorized(rows: DataFrame, value: str, low: float = 0.01, high: float = 0.99) -> Column:
     """The column clipped to its own `low` and `high` quantiles in `rows`."""
-    return clip(finite(value), *quantiles(rows, value, low, high))
+    return clip(finite(value), *Distribution.of(rows, value).quantiles(low, high))
 
 
 def rank_bucket(rows: DataFrame, value: str, buckets: int = 10) -> Column:
@@ -62,10 +66,26 @@ def rank_bucket(rows: DataFrame, value: str, buckets: int = 10) -> Column:
 
     Equal values always share a bucket. Only the first value of each bucket is fetched.
     """
-    ranked = running_totals(value_counts(rows, value), [], ["value"], ["n"])
+    ranked = running_totals(count_values(rows, value), [], ["value"], ["n"])
     bucket = F.expr(f"CAST({buckets} * n_before DIV n_total AS INT)")
     starts = ranked.groupBy(bucket).agg(F.min("value")).collect()
     number, result = finite(value), F.lit(None).cast("int")
     for index, start in sorted(starts):
         result = F.when(number >= start, index).otherwise(result)
     return result
+
+
+def _quantiles_by_position(
+    counts: DataFrame, groups: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
+    value, before, last = F.col("value"), F.col("n_before"), F.col("n_total") - 1
+
+    def quantile(fraction: float) -> Column:
+        position = last * fraction
+        lower = F.max(F.when(before <= F.floor(position), value))
+        upper = F.max(F.when(before <= F.ceil(position), value))
+        return lower + (upper - lower) * F.max(position % 1)
+
+    distinct = counts.groupBy(*groups, "value").agg(F.sum("n").alias("n"))
+    ranked = running_totals(distinct, groups, ["value"], ["n"])
+    return ranked.groupBy(*groups).agg(*(quantile(q).alias(name) for name, q in fractions.items()))

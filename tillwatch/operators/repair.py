@@ -33,6 +33,10 @@ def repair_estimates(
 
     `rows` is read several times, so store it first if it is costly.
     """
+    if not within:
+        one_batch = rows.withColumn("_batch", F.lit(0))
+        return repair_estimates(one_batch, value, hierarchy, ["_batch"], floor, row_id).drop("_batch")
+
     estimate = as_column(value)
     bad = rows.where(estimate <= 0)
     if bad.isEmpty():

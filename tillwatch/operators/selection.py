@@ -14,7 +14,7 @@ from tillwatch.operators.information import mutual_information
 from tillwatch.operators.profile import distinct_counts
 from tillwatch.operators.reshape import union_all
 from tillwatch.runtime import concurrently
-from tillwatch.schema import KEY, as_column, ddl, float_columns, numeric_columns, text_columns
+from tillwatch.schema import KEY, as_column, ddl, numeric_columns, text_columns
 
 # Two-sided critical values of t for large samples, at p = 0.01 and p = 0.05.
 HIGHLY_SIGNIFICANT_T = 2.576
@@ -43,9 +43,6 @@ def rank_features(
         schema = ddl({"feature": "string", score: "double", "position": "int"})
         return rows.sparkSession.createDataFrame([], schema)
 
-    if method == "spearman":
-        fractional = [name for name in float_columns(rows) if name != target]
-        rows = rows.withColumns({name: snap(as_column(name)) for name in fractional})
     ranking = _by_strength(correlate(rows, features, target, method, row_id), top_k)
     return ranking.select("feature", F.col("r").alias(score), "position")
 

@@ -1,65 +1,66 @@
-"""Statistics of one value column at several grouping levels, fitted together."""
+"""Statistics of one value column, overall and at several grouping levels, fitted together.
+
+Overall figures become the constants `overall_<statistic>`, and each level a lookup with the
+columns `<level>_<statistic>`.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.fitted import Fitted
-from tillwatch.operators.lookups import join_null_safe, lookups_by_level
+from tillwatch.operators.lookups import lookups_by_level
 from tillwatch.operators.moments import raw_moments, settle
-from tillwatch.operators.quantiles import (
-    median_absolute_deviation,
-    quantiles_of_counts,
-    value_counts,
-)
-from tillwatch.operators.reshape import LEVEL, Levels, aggregate_by_level, level_keys
-from tillwatch.runtime import materialize
+from tillwatch.operators.quantiles import Distribution
+from tillwatch.operators.reshape import LEVEL, Levels, aggregate_by_level, level_keys, union_all
+from tillwatch.runtime import concurrently, materialize
 
 OVERALL = "overall"
 
 
-def fit_statistics(
-    rows: DataFrame, value: str, levels: Levels, medians: Collection[str] = ()
-) -> Fitted:
-    """Row count `n_rows`, and `n`, `mean` and `std` of the value, overall and for each level.
-
-    Overall figures become the constants `overall_<statistic>`, and each level a lookup with the
-    columns `<level>_<statistic>`. The levels named in `medians` also get an exact `median`;
-    naming `OVERALL` adds the median absolute deviation `overall_mad` as well.
+def fit_moments(rows: DataFrame, value: str, levels: Levels) -> Fitted:
+    """The row count `n_rows`, and the value's `n`, `mean` and `std`, from one scan.
 
-    Rows with a null key are counted as a group, but it has no mean, spread or median.
+    Rows with a null key are counted as a group, but it has no mean or spread.
     """
-    all_levels = {OVERALL: (), **levels}
     aggregates = {"n_rows": F.count("*"), **raw_moments(value)}
-    table = settle(aggregate_by_level(rows, all_levels, aggregates)).drop("min", "max")
-    figures = ["mean", "std"]
-
-    if medians:
-        median_levels = {level: all_levels[level] for level in medians}
-        keys = level_keys(median_levels)
-        counts = materialize(value_counts(rows, value, keys))
-        table = join_null_safe(table, _medians(counts, median_levels), [LEVEL, *keys])
-        figures.append("median")
-
-    keyed = _has_whole_key(all_levels)
-    stored = materialize(table.withColumns({name: F.when(keyed, F.col(name)) for name in figures}))
+    table = settle(aggregate_by_level(rows, {OVERALL: (), **levels}, aggregates))
+    keyed = _has_whole_key(levels)
+    masked = {name: F.when(keyed, F.col(name)) for name in ("mean", "std")}
+    stored = materialize(table.withColumns(masked).drop("min", "max"))
     overall = stored.where(F.col(LEVEL) == OVERALL).collect()
     constants = {
         f"{OVERALL}_{name}": overall[0][name] if overall else None
-        for name in ("n_rows", "n", *figures)
+        for name in ("n_rows", "n", "mean", "std")
     }
-    if OVERALL in medians:
-        constants["overall_mad"] = median_absolute_deviation(counts, constants["overall_median"])
     return Fitted(constants, lookups_by_level(stored, levels) if levels else {})
 
 
-def _medians(counts: DataFrame, levels: Levels) -> DataFrame:
-    by_value = {level: (*keys, "value") for level, keys in levels.items()}
-    level_counts = aggregate_by_level(counts, by_value, {"n": F.sum("n")})
-    return quantiles_of_counts(level_counts, {"median": 0.5}, [LEVEL, *level_keys(levels)])
+def fit_medians(rows: DataFrame, value: str, levels: Levels) -> Fitted:
+    """The value's exact `median`, and overall also its median absolute deviation `mad`."""
+    values = Distribution.of(rows, value, level_keys(levels))
+
+    def overall() -> Fitted:
+        (median,) = values.quantiles(0.5)
+        (mad,) = values.around(median or 0.0).quantiles(0.5)
+        return Fitted({f"{OVERALL}_median": median, f"{OVERALL}_mad": mad})
+
+    def by_level() -> Fitted:
+        counts = union_all(
+            values.counts.select(F.lit(level).alias(LEVEL), *keys, "value", "n").dropna()
+            for level, keys in levels.items()
+        )
+        groups = [LEVEL, *level_keys(levels)]
+        medians = materialize(replace(values, counts=counts).quantiles_by(groups, {"median": 0.5}))
+        lookups = lookups_by_level(medians, levels)
+        return Fitted(lookups={f"{level}_median": lookup for level, lookup in lookups.items()})
+
+    if not levels:
+        return overall()
+    return Fitted.combine(*concurrently(rows.sparkSession, overall, by_level))
 
 
 def _has_whole_key(levels: Levels) -> Column:

@@ -99,14 +99,16 @@ def category_amount_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each test amount is for its category, and for it at that time of day."""
     train = read_table(spark, data_dir, TRAIN)
     fitted = statistics.fit_amount_statistics(train, scores.SCORE_LEVELS, medians=True)
-    return _encoded(read_table(spark, data_dir, TEST), fitted, scores.category_scores())
+    scored = scores.with_amount_scores(read_table(spark, data_dir, TEST), fitted)
+    return scored.select(KEY, *scores.CATEGORY_SCORES)
 
 
 def global_amount_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test amount's standard and robust z-score against all training amounts."""
     train = read_table(spark, data_dir, TRAIN)
     fitted = statistics.fit_amount_statistics(train, levels=(), medians=True)
-    return _encoded(read_table(spark, data_dir, TEST), fitted, scores.global_scores(fitted))
+    scored = scores.with_amount_scores(read_table(spark, data_dir, TEST), fitted)
+    return scored.select(KEY, *scores.GLOBAL_SCORES)
 
 
 def in_sample_amount_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -200,20 +200,28 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backward_elimination(
-    spark: SparkSession, data_dir: str, step: int = 11, keep: int = 11
+    spark: SparkSession,
+    data_dir: str,
+    learner: TreeLearner = presets.FRAUD_BOOSTING,
+    step: int = 11,
+    keep: int = 11,
 ) -> DataFrame:
     """The fraud model's features in the order in which they can be dropped, with held-out F1."""
     train = read_table(spark, data_dir, TRAIN)
-    fates = tuning.eliminate_features(FRAUD_TASK, train, presets.FRAUD_BOOSTING, step, keep)
+    fates = tuning.eliminate_features(FRAUD_TASK, train, learner, step, keep)
     return fates.withColumnRenamed("score", "macro_f1")
 
 
 def amount_backward_elimination(
-    spark: SparkSession, data_dir: str, step: int = 8, keep: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    learner: TreeLearner = presets.AMOUNT_BOOSTING,
+    step: int = 8,
+    keep: int = 8,
 ) -> DataFrame:
     """The amount model's features in the order in which they can be dropped, with held-out error."""
     train = read_table(spark, data_dir, TRAIN)
-    fates = tuning.eliminate_features(AMOUNT_TASK, train, presets.AMOUNT_BOOSTING, step, keep)
+    fates = tuning.eliminate_features(AMOUNT_TASK, train, learner, step, keep)
     return fates.withColumnRenamed("score", "rmse")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import clip, finite
 from tillwatch.functions.people import DAYS_PER_YEAR, age_in_days
 from tillwatch.operators.histograms import Series, density_curves, histograms, value_ranges
-from tillwatch.operators.quantiles import quantiles
+from tillwatch.operators.quantiles import Distribution
 from tillwatch.runtime import concurrently
 from tillwatch.schema import AMOUNT, LABEL, TIME, as_column, numeric_columns
 
@@ -60,7 +60,7 @@ def smooth_curves(rows: DataFrame, amount_bins: int = 50, age_bins: int = 100) -
 
 
 def _amounts_by_class(rows: DataFrame, bins: int) -> dict[str, Series]:
-    low, high = quantiles(rows, AMOUNT, 0.01, 0.99)
+    low, high = Distribution.of(rows, AMOUNT).quantiles(0.01, 0.99)
     clipped, fraud = clip(finite(AMOUNT), low, high), F.col(LABEL).eqNullSafe(1)
     return {
         label: Series.spanning(F.when(chosen, clipped), low, high, bins)

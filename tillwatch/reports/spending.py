@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.features.statistics import TRAVEL, whole_day_age
 from tillwatch.functions import people
-from tillwatch.functions.numbers import or_zero, snap
+from tillwatch.functions.numbers import or_zero
 from tillwatch.operators.correlation import spearman
 from tillwatch.operators.lookups import Lookup, attach
 from tillwatch.operators.moments import group_moments
@@ -32,26 +34,31 @@ def spend_summary(rows: DataFrame, key: str, prefix: str) -> DataFrame:
     """How each of the `spend_stats` is distributed over the keys, and how it tracks single amounts."""
     stats = Lookup.of(spend_stats(rows, key, prefix), [key])
     names = stats.table.columns[1:]
-    per_row = attach(rows, stats).withColumns({name: snap(F.col(name)) for name in names})
     distribution, correlation = concurrently(
         rows.sparkSession,
         lambda: describe(stats.table, names),
-        lambda: spearman(per_row, names, AMOUNT),
+        lambda: spearman(attach(rows, stats), names, AMOUNT, snapped=True),
     )
     tracking = correlation.select("column_a", "r").toDF("statistic", f"spearman_corr_with_{AMOUNT}")
     return distribution.withColumnRenamed("column_name", "statistic").join(tracking, "statistic")
 
 
-def monthly_category_spend(rows: DataFrame, years: Sequence[int]) -> DataFrame:
+def in_years(time: Column, years: Sequence[int]) -> Column:
+    """Whether a time lies in one of the years, as ranges that a Parquet scan can skip files by."""
+
+    def new_year(year: int) -> Column:
+        return F.lit(f"{year:04d}-01-01").cast("timestamp_ntz")
+
+    return reduce(or_, ((time >= new_year(year)) & (time < new_year(year + 1)) for year in years))
+
+
+def monthly_category_spend(rows: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
     """The mean amount per category and month, from its first to its last month in each year."""
     time = F.col(TIME)
-    start, end = (
-        F.lit(f"{year:04d}-01-01").cast("timestamp_ntz") for year in (min(years), max(years) + 1)
-    )
-    in_years = (time >= start) & (time < end) & F.year(time).isin(*years)
+    chosen = rows.where(in_years(time, years) if years else time.isNotNull())
     keys = [F.year(time).alias("year"), "category", F.month(time).alias("month")]
     months = (
-        group_moments(rows.where(in_years & F.isnotnull("category")), keys, AMOUNT)
+        group_moments(chosen.where(F.isnotnull("category")), keys, AMOUNT)
         .where(F.col("n") > 0)
         .select("year", "category", "month", "n", "mean")
     )

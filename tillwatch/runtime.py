@@ -17,18 +17,23 @@ Result = TypeVar("Result")
 SHARED_FOLDER = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.tillwatch.broadcastBytes"
 HOT_KEY_ROWS = "spark.tillwatch.hotKeyRows"
+PERCENTILE_VALUES = "spark.tillwatch.percentileValues"
 CONCURRENT_JOBS = "spark.tillwatch.concurrentJobs"
 
 _DEFAULT_LIMITS = {
     BROADCAST_BYTES: 32 * 1024 * 1024,
     HOT_KEY_ROWS: 20_000,
-    CONCURRENT_JOBS: 4,
+    PERCENTILE_VALUES: 200_000,
+    CONCURRENT_JOBS: 6,
 }
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, and would interpret a wide projection row by row.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

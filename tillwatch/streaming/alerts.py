@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.features.scores import category_z_scores, global_scores
+from tillwatch.features.scores import OUTLIER_FLAGS, with_amount_scores
 from tillwatch.features.statistics import fit_amount_statistics
 from tillwatch.models.learners import Learner
 from tillwatch.models.predictors import FraudDetector
@@ -18,11 +18,10 @@ from tillwatch.streaming.feed import FeedJob
 from tillwatch.streaming.sinks import AppendTable
 
 _LABEL_TYPES = {KEY: "string", "fraud_probability": "double", LABEL: "int"}
-_OUTLIER_FLAGS = ("amt_outlier", "amt_outlier_robust", "amt_outlier_cat")
 _ALERT_TYPES = {
     KEY: "string",
     **dict.fromkeys((AMOUNT, "amt_z", "amt_z_robust", "amt_z_cat"), "double"),
-    **dict.fromkeys(_OUTLIER_FLAGS, "int"),
+    **dict.fromkeys(OUTLIER_FLAGS, "int"),
 }
 
 
@@ -78,6 +77,5 @@ class OutlierAlerts(FeedJob):
         return super()._prepare(feed.select(KEY, AMOUNT, "category").dropna(subset=AMOUNT))
 
     def _process(self, batch: DataFrame, number: int) -> None:
-        scores = global_scores(self.fitted) | category_z_scores()
-        scored = self.fitted.attach_to(batch).withColumns(scores)
-        self._alerts.add(scored.where(F.greatest(*_OUTLIER_FLAGS) == 1), number)
+        scored = with_amount_scores(batch, self.fitted)
+        self._alerts.add(scored.where(F.greatest(*OUTLIER_FLAGS) == 1), number)

@@ -12,6 +12,7 @@ from tillwatch.operators.moments import MOMENTS, pooled_moments, raw_moments, se
 from tillwatch.operators.reshape import LEVEL, aggregate_by_level, level_keys
 from tillwatch.reports.activity import fraud_counts, with_fraud_rate
 from tillwatch.schema import AMOUNT, CARD, KEY, LABEL, TIME
+from tillwatch.sources.folders import IncompleteStoreError
 from tillwatch.streaming.feed import FeedJob
 from tillwatch.streaming.sinks import BEFORE_FIRST_BATCH, UpsertTable
 
@@ -65,6 +66,8 @@ class StatisticsRefresh(FeedJob):
         return self._statistics.read().select(*_GROUP, *names).withColumnsRenamed(names)
 
     def _prepare(self, feed: DataFrame) -> DataFrame:
+        if not self._statistics.has(BEFORE_FIRST_BATCH):
+            raise IncompleteStoreError(f"{self.folder.path} holds no training statistics")
         return super()._prepare(feed.select(KEY, AMOUNT, *level_keys(_LEVELS)))
 
     def _process(self, batch: DataFrame, number: int) -> None:
