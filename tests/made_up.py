@@ -168,14 +168,14 @@ def awkward_tables() -> dict[str, list[dict]]:
     """Every table of a data folder, with deliberately corrupted text and faulty prediction files."""
     draw = random.Random(0)
     test = awkward_transactions(120, seed=8)
-    raw = [
-        {
-            name: draw.choice(_ODD_FIELDS) if name not in (KEY, "last") and draw.random() < 0.3 else str(value)
-            for name, value in row.items()
-        }
-        | {"cc_num": str(row["cc_num"]), "lat": "1.5", "job": "NA"}
-        for row in awkward_transactions(100, seed=3)
-    ]
+
+    def corrupted(row: dict) -> dict:
+        text = {name: str(value) for name, value in row.items()}
+        faults = {name: draw.choice(_ODD_FIELDS) for name in row if draw.random() < 0.3}
+        spared = {name: text[name] for name in (KEY, "last", "cc_num")}
+        return text | faults | spared | {"lat": "1.5", "job": "NA"}
+
+    raw = [corrupted(row) for row in awkward_transactions(100, seed=3)]
     lines = [csv_line(row) for row in raw]
     lines += [line.replace(",", ", ") for line in lines[:15]]
     lines += [line[: draw.randrange(len(line))] for line in lines[:40]]

@@ -13,7 +13,11 @@ from tests.compare import assert_matches_sql
 from tillwatch import plans
 
 # The session and data folder of each scenario, by fixture name.
-SCENARIOS = {"sample": ("spark", "sample_dir"), "awkward": ("strained", "awkward_dir")}
+SCENARIOS = {
+    "sample": ("spark", "sample_dir"),
+    "awkward": ("strained", "awkward_dir"),
+    "empty": ("spark", "empty_dir"),
+}
 
 
 def defined_queries() -> dict[str, tuple[Callable, str]]:

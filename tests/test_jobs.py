@@ -41,8 +41,12 @@ def test_an_absent_column_stops_the_job_with_its_name(spark, tmp_path, caplog):
 
 
 def test_the_batch_run_replaces_earlier_output_with_valid_files(spark, awkward_dir, tmp_path, caplog, capsys):
-    train, test = (write_csv(read_table(spark, awkward_dir, name), str(tmp_path), name) for name in (TRAIN, TEST))
-    amounts, labels, unrelated = (tmp_path / "out" / name for name in ("amount_predictions", "fraud_predictions", "notes"))
+    train, test = (
+        write_csv(read_table(spark, awkward_dir, name), str(tmp_path), name) for name in (TRAIN, TEST)
+    )
+    amounts, labels, unrelated = (
+        tmp_path / "out" / name for name in ("amount_predictions", "fraud_predictions", "notes")
+    )
     for folder in (amounts, unrelated):
         folder.mkdir(parents=True)
         (folder / "stale.csv").write_text("trans_num,amt\nstale,1\n")
@@ -101,6 +105,7 @@ def test_the_exploration_writes_every_table_that_its_index_lists(spark, awkward_
     index = read_parts(tmp_path / "index")
     assert set(index.section) == {"profile", "distribution", "correlation", "season", "hour"}
     for entry in index.itertuples():
-        assert read_parts(tmp_path / entry.section / entry.table_name).shape == (entry.n_rows, entry.n_columns)
+        table = read_parts(tmp_path / entry.section / entry.table_name)
+        assert table.shape == (entry.n_rows, entry.n_columns)
     hours = read_csv(spark, str(tmp_path / "hour" / "fraud_by_hour"), inferSchema=True)
     assert_rows(hours, as_tuples(run_sql(patterns_sql.FRAUD_BY_HOUR, awkward_dir)))

@@ -39,6 +39,7 @@ SAMPLE_RUNS = {
     "tune_fraud_model": {"candidates": CANDIDATES},
     "score_with_saved_models": {},
     "feature_importance": {},
+    "model_acceptance": {},
     "backward_elimination": {"learner": SMALL},
     "amount_backward_elimination": {"learner": SMALL, "step": 15, "keep": 5},
     "early_stopping": {"patience": 1, "max_trees": 10},
@@ -54,7 +55,7 @@ SAMPLE_RUNS = {
     "linear_amount_baseline": {},
     "logistic_fraud_baseline": {},
 }
-WRITING = ("early_stopping", "compare_amount_models", "compare_fraud_models")
+WRITING = ("early_stopping", "tune_amount_model", "compare_fraud_models")
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +89,13 @@ def truth(sample_dir):
 
 @pytest.mark.parametrize(
     "name",
-    ["predict_amounts", "forest_amount_model", "linear_amount_baseline", "log_amount_model", "two_stage_amount_model"],
+    [
+        "predict_amounts",
+        "forest_amount_model",
+        "linear_amount_baseline",
+        "log_amount_model",
+        "two_stage_amount_model",
+    ],
 )
 def test_amount_models_beat_the_mean(result, sample_dir, name):
     accuracy.assert_useful_amounts(result(name), sample_dir, TEST)
@@ -113,6 +120,18 @@ def test_stored_models_score_each_feed_transaction_once(result, sample_dir):
     accuracy.assert_useful_labels(result("score_with_saved_models"), sample_dir, FEED)
 
 
+def test_the_default_models_hand_in_valid_and_accurate_files(result):
+    (verdict,) = result("model_acceptance").itertuples()
+    assert verdict.amounts_valid and verdict.flags_valid and verdict.rmse_met
+    assert verdict.macro_f1 > 0.75
+
+
+def test_the_best_candidates_settings_are_written(spark, result, output_dir):
+    result("tune_amount_model")
+    best = read_csv(spark, str(output_dir / "tune_amount_model" / "best_settings"), inferSchema=True)
+    assert Boosting(**best.first().asDict()) == CANDIDATES["tree"]
+
+
 def test_the_log_models_amount_follows_from_its_output(result):
     scored = result("log_amount_model")
     assert np.allclose(scored.amt, np.expm1(scored.log_amt).clip(lower=1))
@@ -139,7 +158,8 @@ def test_fraud_models_are_ranked_by_f1_and_their_training_is_reported(spark, res
     (baseline,) = set(board.baseline_f1)
     assert board.macro_f1.max() > baseline == pytest.approx(accuracy.macro_f1(truth.is_fraud, 0))
     training = as_tuples(read_csv(spark, str(output_dir / "compare_fraud_models" / "training")))
-    assert {model for model, settings, _ in training if "balanced=True" in settings} == {"boost_balanced", "forest"}
+    balanced = {model for model, settings, _ in training if "balanced=True" in settings}
+    assert balanced == {"boost_balanced", "forest"}
     assert all(float(seconds) > 0 for _, _, seconds in training)
 
 
@@ -173,21 +193,28 @@ def test_early_stopping_agrees_with_the_losses_that_it_writes(spark, result, tra
         losses = written[written.task == task].set_index("trees").loss.sort_index()
         assert stop.n_validation == pytest.approx(stop.n_rows / 10, rel=0.1)
         assert stop.stopped_at == len(losses) == min(stop.best_trees + stop.patience, stop.max_trees)
-        assert (stop.best_trees, stop.first_loss, stop.best_loss) == (losses.idxmin(), losses[1], losses.min())
+        assert stop.best_trees == losses.idxmin()
+        assert (stop.first_loss, stop.best_loss) == (losses[1], losses.min())
 
 
-def test_importances_cover_each_models_features_and_add_up(result):
-    for task, features, strongest in (("amount", AMOUNT_FEATURES, "category_"), ("fraud", FRAUD_FEATURES, "amt")):
-        ranking = result("feature_importance").query("task == @task").sort_values("position")
-        assert sorted(ranking.feature) == sorted(features)
-        assert ranking.importance.is_monotonic_decreasing
-        assert ranking.importance.sum() == pytest.approx(1)
-        assert strongest in ranking.feature.iloc[0]
+@pytest.mark.parametrize(
+    ("task", "features", "strongest"),
+    [("amount", AMOUNT_FEATURES, "category_"), ("fraud", FRAUD_FEATURES, "amt")],
+)
+def test_importances_cover_each_models_features_and_add_up(result, task, features, strongest):
+    ranking = result("feature_importance").set_index("task").loc[task].sort_values("position")
+    assert sorted(ranking.feature) == sorted(features)
+    assert ranking.importance.is_monotonic_decreasing
+    assert ranking.importance.sum() == pytest.approx(1)
+    assert strongest in ranking.feature.iloc[0]
 
 
 @pytest.mark.parametrize(
     ("name", "features", "sizes"),
-    [("backward_elimination", FRAUD_FEATURES, [11] * 4), ("amount_backward_elimination", AMOUNT_FEATURES, [15, 4, 5])],
+    [
+        ("backward_elimination", FRAUD_FEATURES, [11, 11, 11, 11]),
+        ("amount_backward_elimination", AMOUNT_FEATURES, [15, 4, 5]),
+    ],
 )
 def test_elimination_lists_every_feature_with_its_last_fit(result, name, features, sizes):
     fates = result(name)
@@ -225,7 +252,8 @@ def test_amounts_depend_on_no_label_no_test_amount_and_no_row_order(spark, awkwa
 def test_a_single_class_and_constant_features_give_a_model_that_never_flags(spark):
     examples = Examples.prepare(FRAUD_TASK, transactions(spark, is_fraud=[0] * 5, job=[None] * 5))
     for learner in (SMALL, Forest(trees=2, depth=2, balanced=True), Linear()):
-        assert values(learner.fit(FRAUD_TASK, examples.table).transform(examples.table), "prediction") == [0] * 5
+        model = learner.fit(FRAUD_TASK, examples.table)
+        assert values(model.transform(examples.table), "prediction") == [0] * 5
 
 
 def test_without_outliers_only_the_general_model_is_used(spark):

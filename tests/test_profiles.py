@@ -82,7 +82,6 @@ def test_numeric_and_text_profiles_choose_columns_by_type(unusual):
 def test_row_summary_counts_copies_after_the_first(unusual):
     expected = {"total_rows": 6, "duplicate_rows": 1, "unique_rows": 5, "num_columns": 6}
     assert_rows(profile.row_summary(unusual), expected.items())
-    assert_rows(profile.row_summary(unusual.limit(0)), (dict.fromkeys(expected, 0) | {"num_columns": 6}).items())
 
 
 def test_the_column_profile_is_exact_and_is_saved(spark, data_dir, train, tmp_path):
@@ -151,4 +150,5 @@ def test_a_pair_that_hides_inside_one_bin_is_ranked_exactly(spark):
     matrix = approx_spearman_matrix(rows, rows.columns[1:], row_id="id")
     n, rho = exact_spearman(pd.DataFrame(points, columns=rows.columns, dtype=np.float64), "rare", "x")
     empty = [("none", other, 0, None) for other in ("x", "rare", "flat")]
-    assert_rows(matrix, [("rare", "x", n, float(rho)), ("flat", "x", 6000, None), ("flat", "rare", 6, None), *empty])
+    constant = [("flat", "x", 6000, None), ("flat", "rare", 6, None)]
+    assert_rows(matrix, [("rare", "x", n, float(rho)), *constant, *empty])

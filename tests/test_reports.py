@@ -77,7 +77,11 @@ def test_spending_by_age_with_own_edges_minimum_and_categories(spark):
     )
     assert_rows(
         spending.spend_by_category_age(rows, edges=[0, 30, 70, 90], min_n=2, categories=["fuel"]),
-        [("fuel", "0-30", 2, 3, 2**0.5, 3), ("fuel", "30-70", 1, 9, None, 0), ("fuel", "70-90", 0, None, None, 0)],
+        [
+            ("fuel", "0-30", 2, 3, 2**0.5, 3),
+            ("fuel", "30-70", 1, 9, None, 0),
+            ("fuel", "70-90", 0, None, None, 0),
+        ],
     )
 
 

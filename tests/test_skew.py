@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import as_tuples, assert_rows
+from tests.compare import assert_rows
 from tests.conftest import STRAINED
 from tests.made_up import frame
 from tillwatch.operators.lookups import Lookup, attach, hot_keys
 from tillwatch.operators.ordering import running_totals
-from tillwatch.operators.quantiles import Distribution, rank_bucket
+from tillwatch.operators.quantiles import Distribution, column_quantiles, rank_bucket
 from tillwatch.operators.windows import KeyedWindows
 
 SCHEMA = "id int, key string, at bigint"
@@ -108,6 +108,22 @@ def test_quantiles_are_interpolated_like_numpys(either, events):
     assert_rows(spread.quantiles_by(["key"], {"median": 0.5}), medians)
 
 
+@pytest.mark.parametrize("size", [7, 2_002, 30_000])
+def test_bracketing_changes_no_quantile(either, size):
+    draw = np.random.default_rng(size)
+    columns = {
+        "unique": draw.lognormal(size=size),
+        "ascending": np.arange(size) ** 2.0,
+        "two_halves": np.arange(size) // (size // 2) * 10.0,
+        "mostly_null": np.where(np.arange(size) < 4, draw.normal(size=size), np.nan),
+    }
+    rows = frame(either, ", ".join(f"{name} double" for name in columns), zip(*columns.values()))
+    fractions = {"max": 1, "min": 0, "low": 0.25, "median": 0.5, "next": 0.501}
+    found = column_quantiles(rows.repartition(5), {name: F.col(name) for name in columns}, fractions)
+    wanted = list(fractions.values())
+    assert_rows(found, [(name, *np.nanquantile(values, wanted).tolist()) for name, values in columns.items()])
+
+
 def test_quantiles_of_no_values_are_none(either):
     rows = frame(either, "x double", [(None,), (float("nan"),)])
     assert Distribution.of(rows, "x").quantiles(0.5) == (None,)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import clock, people
 from tillwatch.operators.fitted import Fitted
-from tillwatch.operators.imputers import fit_median_fills
+from tillwatch.operators.imputers import fit_median_fill
 from tillwatch.operators.reshape import union_all
 from tillwatch.operators.statistics import OVERALL, fit_medians, fit_moments
-from tillwatch.runtime import concurrently
+from tillwatch.runtime import concurrently, split_generated_code
 from tillwatch.schema import AMOUNT, CARD, TIME, aliased
 
 TRAVEL = "travel"
@@ -64,7 +64,7 @@ def with_statistics(rows: DataFrame, fitted: Fitted) -> DataFrame:
         rows = rows.withColumn("hour_bin", clock.hour_bin(time))
     if "travel_month" in fitted.lookups:
         rows = rows.withColumn("travel_month", F.month(time))
-    return fitted.attach_to(rows)
+    return split_generated_code(fitted.attach_to(rows))
 
 
 def whole_day_age() -> Column:
@@ -74,13 +74,13 @@ def whole_day_age() -> Column:
 
 def fit_age_fill(train: DataFrame) -> Fitted:
     """The constant `age_fill`: the median `whole_day_age`."""
-    fitted = fit_median_fills(train, {"age": whole_day_age()})
+    fitted = fit_median_fill(train, "age", whole_day_age())
     return Fitted({"age_fill": AGE_FOR_ZERO_MEDIAN}) if fitted.constants["age_fill"] == 0 else fitted
 
 
 def fit_time_fill(train: DataFrame) -> Fitted:
     """The constant `unix_time_fill`: the median epoch second of the transaction times."""
-    fitted = fit_median_fills(train, {"unix_time": clock.epoch_seconds(F.col(TIME))})
+    fitted = fit_median_fill(train, "unix_time", clock.epoch_seconds(F.col(TIME)), nearly_unique=True)
     return Fitted({"unix_time_fill": fitted.constants["unix_time_fill"] or TIME_WITHOUT_MEDIAN})
 
 

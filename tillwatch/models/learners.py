@@ -1,4 +1,4 @@
-"""Model settings. Fitting one gives a `PipelineModel` that reads named feature columns."""
+"""Model settings. Fitting one gives a `PipelineModel` that reads the feature vector."""
 
 from __future__ import annotations
 
@@ -6,13 +6,13 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from tillwatch.models.tasks import TRUTH, Task
-from tillwatch.models.vectors import FeatureVector
+from tillwatch.models.vectors import SCALED, Standardizer
 from tillwatch.operators.balance import with_balanced_weights
 
 _BINARY = {"ml_attr": {"type": "binary"}}
@@ -25,15 +25,15 @@ class Learner(ABC):
     balanced: bool = False
 
     def fit(self, task: Task, table: DataFrame) -> PipelineModel:
-        """Train on a table of the task's features and `TRUTH`."""
+        """Train on a table of `FEATURES` and `TRUTH`."""
         estimator = self._estimator(task)
         if self.balanced:
             table = with_balanced_weights(table, TRUTH)
             estimator.setWeightCol("weight")
-        return Pipeline(stages=[self._vector(task, table), estimator]).fit(table)
+        return Pipeline(stages=[*self._preparation(table), estimator]).fit(table)
 
-    def _vector(self, task: Task, table: DataFrame) -> FeatureVector:
-        return FeatureVector.plain(task.features)
+    def _preparation(self, table: DataFrame) -> list[Transformer]:
+        return []
 
     @abstractmethod
     def _estimator(self, task: Task) -> Estimator:
@@ -113,12 +113,12 @@ class Linear(Learner):
     penalty: float = 1e-3
     iterations: int = 50
 
-    def _vector(self, task: Task, table: DataFrame) -> FeatureVector:
-        return FeatureVector.standardized(table, task.features)
+    def _preparation(self, table: DataFrame) -> list[Transformer]:
+        return [Standardizer.of(table)]
 
     def _estimator(self, task: Task) -> Estimator:
         kind = LogisticRegression if task.classifies else LinearRegression
-        return kind(regParam=self.penalty, maxIter=self.iterations)
+        return kind(featuresCol=SCALED, regParam=self.penalty, maxIter=self.iterations)
 
 
 def feature_importances(task: Task, model: PipelineModel) -> dict[str, float]:
@@ -128,12 +128,11 @@ def feature_importances(task: Task, model: PipelineModel) -> dict[str, float]:
 
 def staged_losses(task: Task, model: PipelineModel, table: DataFrame) -> list[float]:
     """A boosted model's mean squared error, or log loss, on a table after each of its trees."""
-    vector, trees = model.stages
-    prepared = vector.transform(table)
+    trees = model.stages[-1]
     if task.classifies:
         # MLlib reports the deviance, which is twice the log loss.
-        return [deviance / 2 for deviance in trees.evaluateEachIteration(prepared)]
-    return list(trees.evaluateEachIteration(prepared, "squared"))
+        return [deviance / 2 for deviance in trees.evaluateEachIteration(table)]
+    return list(trees.evaluateEachIteration(table, "squared"))
 
 
 def predicting_into(column: str, model: PipelineModel) -> PipelineModel:

@@ -7,10 +7,9 @@ from typing import ClassVar, Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.features.base import FeatureModel
 from tillwatch.functions.numbers import clip, finite, flag, or_zero
 from tillwatch.models import presets
 from tillwatch.models.learners import Learner, feature_importances, predicting_into
@@ -40,51 +39,39 @@ class Predictor:
 
     def __init__(self, learner: Learner | None = None):
         self.learner = learner or self.default_learner
-        self._stages: tuple[FeatureModel, PipelineModel] | None = None
+        self._pipeline: PipelineModel | None = None
+
+    @property
+    def pipeline(self) -> PipelineModel:
+        """The trained stages, from raw transactions to the model's output."""
+        if self._pipeline is None:
+            raise NotTrainedError(f"Train or load the {self.task.name} model first")
+        return self._pipeline
 
     def train(self, train: DataFrame) -> Self:
         """Learn from all rows with a usable target."""
         examples = Examples.prepare(self.task, train)
-        self._stages = examples.feature_model, self._fit(examples.table)
+        self._pipeline = PipelineModel([*examples.featurizer.stages, *self._fit(examples.table).stages])
         return self
 
     def importances(self) -> dict[str, float]:
         """How much a tree model relies on each feature."""
-        return feature_importances(self.task, self._trained()[1])
+        return feature_importances(self.task, self.pipeline)
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, path: str) -> None:
         """Store statistics, vocabularies, feature order and model in a new folder."""
-        features, model = self._trained()
-        concurrently(
-            spark,
-            lambda: features.write().session(spark).save(f"{path}/features"),
-            lambda: model.write().session(spark).save(f"{path}/model"),
-        )
+        self.pipeline.save(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
+    def load(cls, path: str) -> Self:
         """A trained predictor from what `save` stored."""
         predictor = cls()
-        features, model = concurrently(
-            spark,
-            lambda: cls.task.feature_model.read().session(spark).load(f"{path}/features"),
-            lambda: PipelineModel.read().session(spark).load(f"{path}/model"),
-        )
-        predictor._stages = features, model
+        predictor._pipeline = PipelineModel.load(path)
         return predictor
 
     def _fit(self, table: DataFrame) -> PipelineModel:
         return self.learner.fit(self.task, table)
 
-    def _scored(self, rows: DataFrame) -> DataFrame:
-        features, model = self._trained()
-        return model.transform(features.transform(rows))
-
-    def _trained(self) -> tuple[FeatureModel, PipelineModel]:
-        if self._stages is None:
-            raise NotTrainedError(f"Train or load the {self.task.name} model first")
-        return self._stages
-
 
 class FraudDetector(Predictor):
     """Judges whether transactions are fraud."""
@@ -95,7 +82,7 @@ class FraudDetector(Predictor):
     def predict(self, rows: DataFrame) -> DataFrame:
         """Each row's key, `fraud_probability` and more probable label."""
         probability = F.col("fraud_probability")
-        scored = self._scored(rows).select(KEY, positive_probability().alias("fraud_probability"))
+        scored = self.pipeline.transform(rows).select(KEY, positive_probability().alias("fraud_probability"))
         return scored.withColumn(LABEL, flag(probability > 0.5))
 
 
@@ -111,7 +98,7 @@ class AmountPredictor(Predictor):
         With `repair`, estimates of 0 or less first take the mean estimate of the most similar
         rows. Without it, no row's estimate depends on any other row.
         """
-        scored = self._scored(rows).withColumn(AMOUNT, or_zero(finite("prediction")))
+        scored = self.pipeline.transform(rows).withColumn(AMOUNT, or_zero(finite("prediction")))
         if not repair:
             return scored.select(KEY, clip(F.col(AMOUNT), low=MIN_AMOUNT).alias(AMOUNT))
         stored = materialize(scored.select(KEY, *SIMILARITY_KEYS, AMOUNT))
@@ -126,7 +113,7 @@ class LogAmountPredictor(Predictor):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Each row's key, the model's `log_amt`, and that as an amount of at least `MIN_AMOUNT`."""
-        scored = self._scored(rows).select(KEY, F.col("prediction").alias("log_amt"))
+        scored = self.pipeline.transform(rows).select(KEY, F.col("prediction").alias("log_amt"))
         return scored.withColumn(AMOUNT, clip(F.expm1("log_amt"), low=MIN_AMOUNT))
 
     def _fit(self, table: DataFrame) -> PipelineModel:
@@ -147,7 +134,7 @@ class TwoStagePredictor(Predictor):
         """Each row's key, `outlier_weight` and blended amount, at least `MIN_AMOUNT`."""
         weight = F.col("outlier_weight")
         blend = (1 - weight) * F.col("ordinary") + weight * F.col("outlying")
-        scored = self._scored(rows)
+        scored = self.pipeline.transform(rows)
         if "probability" in scored.columns:
             scored = scored.withColumn("outlier_weight", positive_probability())
         else:

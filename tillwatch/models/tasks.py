@@ -5,16 +5,16 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.features.amount import AMOUNT_FEATURES, AmountFeatureModel, AmountFeatures
-from tillwatch.features.base import FeatureModel
-from tillwatch.features.fraud import FRAUD_FEATURES, FraudFeatureModel, FraudFeatures
+from tillwatch.features.amount import AMOUNT_FEATURES, AmountFeatures
+from tillwatch.features.fraud import FRAUD_FEATURES, FraudFeatures
 from tillwatch.functions.numbers import finite
+from tillwatch.models.vectors import FEATURES, FeatureVector
 from tillwatch.operators.balance import CLASSES
-from tillwatch.runtime import materialize
+from tillwatch.runtime import concurrently, materialize
 from tillwatch.schema import AMOUNT, KEY, LABEL, require_columns
 
 TRUTH = "label"
@@ -32,40 +32,41 @@ class Task:
 
     name: str
     target: str
-    classifies: bool
     features: tuple[str, ...]
     feature_estimator: type[Estimator]
-    feature_model: type[FeatureModel]
+    classifies: bool
 
-    def truth(self) -> Column:
-        """The target as a double; null where a row cannot be learned from or scored against."""
-        value = finite(self.target)
-        return F.when(value.isin(*CLASSES), value) if self.classifies else value
+    def usable(self, rows: DataFrame) -> DataFrame:
+        """The rows that can be learned from or scored against, with their target as `TRUTH`."""
+        truth = F.col(TRUTH)
+        known = truth.isin(*CLASSES) if self.classifies else truth.isNotNull()
+        return rows.withColumn(TRUTH, finite(self.target)).where(known)
 
 
-AMOUNT_TASK = Task("amount", AMOUNT, False, AMOUNT_FEATURES, AmountFeatures, AmountFeatureModel)
-FRAUD_TASK = Task("fraud", LABEL, True, FRAUD_FEATURES, FraudFeatures, FraudFeatureModel)
+AMOUNT_TASK = Task("amount", AMOUNT, AMOUNT_FEATURES, AmountFeatures, classifies=False)
+FRAUD_TASK = Task("fraud", LABEL, FRAUD_FEATURES, FraudFeatures, classifies=True)
 
 
 @dataclass(frozen=True)
 class Examples:
-    """A stored `table` of key, features and `TRUTH`, and the fit that produced its features."""
+    """A stored `table` of key, `FEATURES` and `TRUTH`, and the `featurizer` for other rows."""
 
-    task: Task
-    feature_model: FeatureModel
+    featurizer: PipelineModel
     table: DataFrame
 
     @classmethod
     def prepare(cls, task: Task, train: DataFrame) -> Examples:
         """Fit the task's features on all of `train`, and keep the rows with a usable target."""
         require_columns(train, [task.target], "The training table")
-        usable = train.withColumn(TRUTH, task.truth()).dropna(subset=TRUTH)
-        n_rows = usable.count()
+        usable = task.usable(train)
+        feature_model, n_rows = concurrently(
+            train.sparkSession, lambda: task.feature_estimator().fit(train), usable.count
+        )
         if not n_rows:
             raise ValueError(f"The training table has no row with a usable {task.target}")
-        feature_model = task.feature_estimator().fit(train)
-        table = feature_model.transform_training(usable).select(KEY, *task.features, TRUTH)
-        return cls(task, feature_model, arranged(table, n_rows))
+        vector = FeatureVector.of(task.features)
+        table = vector.transform(feature_model.transform_training(usable)).select(KEY, FEATURES, TRUTH)
+        return cls(PipelineModel([feature_model, vector]), arranged(table, n_rows))
 
 
 def arranged(table: DataFrame, n_rows: int, by: tuple[str, ...] = (KEY,)) -> DataFrame:

@@ -1,55 +1,69 @@
-"""The pipeline stage that turns named feature columns into the vector that MLlib expects."""
+"""Pipeline stages that turn named feature columns into the vectors that MLlib expects."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.moments import group_moments
 from tillwatch.schema import quoted
 
-# MLlib's trees reject missing values. This stand-in lies below every real one, so that a split
-# can still set the missing rows apart.
-BELOW_ALL_VALUES = -1e30
+FEATURES = "features"
+SCALED = "scaled_features"
+
+# MLlib rejects missing values. This stand-in lies below every real one, so that a tree can still
+# set the missing rows apart.
+MISSING = -1e30
 
 
 class FeatureVector(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds `features`: the input columns in order, with no missing values.
+    """Adds `FEATURES`: the input columns in order, with `MISSING` for null.
 
     It is stored with the model, so scoring always uses the feature order of training.
     """
 
-    centres = Param(Params._dummy(), "centres", "subtracted first", TypeConverters.toListFloat)
-    factors = Param(Params._dummy(), "factors", "multiplied second", TypeConverters.toListFloat)
-
     @classmethod
-    def plain(cls, features: Sequence[str]) -> FeatureVector:
-        """Values as they are, and `BELOW_ALL_VALUES` for missing ones."""
+    def of(cls, features: Sequence[str]) -> FeatureVector:
+        """The stage for the given columns."""
         return cls()._set(inputCols=list(features))
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        names = self.getInputCols()
+        values = ", ".join(f"coalesce(double({quoted(name)}), {MISSING}D)" for name in names)
+        vector = array_to_vector(F.expr(f"array({values})"))
+        slots = [{"idx": index, "name": name} for index, name in enumerate(names)]
+        attributes = {"ml_attr": {"num_attrs": len(names), "attrs": {"numeric": slots}}}
+        return dataset.select("*", vector.alias(FEATURES, metadata=attributes))
+
+
+class Standardizer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds `SCALED`: the features in standard deviations from their mean; missing ones are 0."""
+
+    centres = Param(Params._dummy(), "centres", "subtracted first", TypeConverters.toListFloat)
+    factors = Param(Params._dummy(), "factors", "multiplied second", TypeConverters.toListFloat)
+
     @classmethod
-    def standardized(cls, table: DataFrame, features: Sequence[str]) -> FeatureVector:
-        """Values in standard deviations from their mean in `table`; missing and constant ones are 0."""
-        values = table.select(F.posexplode(F.array(*map(quoted, features))))
-        moments = {row.pos: row for row in group_moments(values, ["pos"], "col").collect()}
-        ordered = [moments[place] for place in range(len(features))]
-        return cls.plain(features)._set(
-            centres=[row.mean or 0.0 for row in ordered],
-            factors=[1 / row.std if row.std else 0.0 for row in ordered],
+    def of(cls, table: DataFrame) -> Standardizer:
+        """The stage with a training table's statistics; constant features become 0 too."""
+        values = table.select(F.posexplode(vector_to_array(F.col(FEATURES))))
+        moments = sorted(group_moments(values, ["pos"], F.nullif("col", F.lit(MISSING))).collect())
+        return cls()._set(
+            centres=[row.mean or 0.0 for row in moments],
+            factors=[1 / row.std if row.std else 0.0 for row in moments],
         )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        names = map(quoted, self.getInputCols())
-        if self.isSet(self.centres):
-            scaling = zip(names, self.getOrDefault(self.centres), self.getOrDefault(self.factors))
-            values = [f"coalesce(({name} - {centre}D) * {factor}D, 0D)" for name, centre, factor in scaling]
-        else:
-            values = [f"coalesce(double({name}), {BELOW_ALL_VALUES}D)" for name in names]
-        return dataset.withColumn("features", array_to_vector(F.expr(f"array({', '.join(values)})")))
+        centres, factors = (F.lit(self.getOrDefault(name)) for name in (self.centres, self.factors))
+
+        def scale(value: Column, slot: Column) -> Column:
+            return F.when(value == MISSING, 0.0).otherwise((value - centres[slot]) * factors[slot])
+
+        scaled = F.transform(vector_to_array(F.col(FEATURES)), scale)
+        return dataset.withColumn(SCALED, array_to_vector(scaled))

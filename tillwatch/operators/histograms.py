@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import finite, translate
+from tillwatch.functions.numbers import finite
 from tillwatch.operators.moments import group_moments
 from tillwatch.operators.quantiles import count_values
-from tillwatch.operators.reshape import complete, stack
+from tillwatch.operators.reshape import SLOT, complete, index_range, name_slots, stack
+from tillwatch.runtime import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -33,11 +34,6 @@ class Series:
         extra = margin if low == high else 0.0
         return cls(value, low - extra, high + extra, bins)
 
-    def bin(self) -> Column:
-        """The value's 0-based bin; the last one includes its upper edge."""
-        place = F.try_divide((finite(self.value) - self.low) * self.bins, F.lit(self.high - self.low))
-        return F.when(finite(self.value).isNotNull(), F.least(place.cast("int"), F.lit(self.bins - 1)))
-
 
 def value_ranges(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, tuple]:
     """The smallest and largest finite value of each expression; both None if it has none."""
@@ -46,26 +42,31 @@ def value_ranges(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, tup
     return dict(zip(values, map(tuple, ranges)))
 
 
-def histograms(rows: DataFrame, series: Mapping[str, Series], name: str) -> DataFrame:
+def histograms(rows: DataFrame, series: Mapping[str, Series], title: str) -> DataFrame:
     """`bin`, `bin_start`, `bin_end` and count `n` for every bin of each series that has values.
 
-    The series is named in the column `name`.
+    The last bin includes its upper edge. The series is named in the column `title`.
     """
-    placed = stack(rows, {key: one.bin() for key, one in series.items()}, name).toDF(name, "bin")
-    counts = placed.groupBy(name, "bin").agg(F.count("bin").alias("n")).where(F.col("n") > 0)
-    low, high, bins = _layout(series, name)
+    low, high, bins = _layout(series)
+    place = F.floor(F.try_divide(bins * (F.col("value") - low), high - low))
+    counts = (
+        _long_form(rows, series)
+        .groupBy(SLOT, F.least(place, bins - 1).cast("int").alias("bin"))
+        .agg(F.count("*").alias("n"))
+    )
     index = F.col("bin")
-    return complete(counts, "bin", F.sequence(F.lit(0), bins - 1), [name], ["n"]).select(
-        name,
+    every_bin = complete(counts, "bin", F.sequence(F.lit(0), bins - 1), [SLOT], ["n"]).select(
+        SLOT,
         index,
         (low + index * (high - low) / bins).alias("bin_start"),
         (low + (index + 1) * (high - low) / bins).alias("bin_end"),
         "n",
     )
+    return name_slots(every_bin, series, title)
 
 
 def density_curves(
-    rows: DataFrame, series: Mapping[str, Series], name: str, points: int = 200
+    rows: DataFrame, series: Mapping[str, Series], title: str, points: int = 200
 ) -> DataFrame:
     """The `height` of each series' kernel density at `points` positions `x` across its range.
 
@@ -73,28 +74,33 @@ def density_curves(
     Every value contributes; equal values are counted first and evaluated once. A series with
     fewer than two distinct values has no curve.
     """
-    values = stack(rows, {key: finite(one.value) for key, one in series.items()}, name)
-    spreads = {row[name]: row for row in group_moments(values, [name], "value").collect()}
-    bandwidths = dict.fromkeys(series, 0.0) | {
-        curve: row["std"] * row["n"] ** -0.2 for curve, row in spreads.items() if row["std"]
-    }
-    bandwidth = translate(name, bandwidths)
-    low, high, bins = _layout(series, name)
-    per_value = count_values(values, "value", [name]).where(bandwidth > 0)
-    on_grid = per_value.withColumns({"low": low, "span": high - low, "bandwidth": bandwidth}).select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    )
-    x = F.col("low") + F.col("point") * F.col("span") / (points - 1)
-    distance = (x - F.col("value")) / F.col("bandwidth")
+    values = _long_form(rows, series)
+    bandwidths = [0.0] * len(series)
+    for row in group_moments(values, [SLOT], "value").collect():
+        bandwidths[row[SLOT]] = (row["std"] or 0.0) * row["n"] ** -0.2
+    bandwidth = F.get(F.lit(bandwidths), SLOT)
+    low, high, bins = _layout(series)
+
+    per_value = count_values(values, "value", [SLOT]).where(bandwidth > 0)
+    # Few distinct values still mean much work, so they must not be coalesced into one task.
+    spread = per_value.repartition(shuffle_partitions(rows.sparkSession), "value")
+    on_grid = spread.withColumn("point", F.explode(index_range(points)))
+    x = low + F.col("point") * (high - low) / (points - 1)
+    distance = (x - F.col("value")) / bandwidth
     mass = F.sum(F.col("n") * F.exp(distance * distance / -2)) / math.sqrt(math.tau)
-    return on_grid.groupBy(name, "point").agg(
-        F.max(x).alias("x"), ((high - low) / bins / bandwidth * mass).alias("height")
-    )
+    height = (high - low) / bins / bandwidth * mass
+    curves = on_grid.groupBy(SLOT, "point").agg(x.alias("x"), height.alias("height"))
+    return name_slots(curves, series, title)
+
+
+def _long_form(rows: DataFrame, series: Mapping[str, Series]) -> DataFrame:
+    values = stack(rows, (one.value.cast("double") for one in series.values()))
+    return values.where(finite("value").isNotNull())
 
 
-def _layout(series: Mapping[str, Series], name: str) -> list[Column]:
+def _layout(series: Mapping[str, Series]) -> list[Column]:
     """The `low`, `high` and `bins` of the series that a row belongs to."""
     return [
-        translate(name, {key: getattr(one, field) for key, one in series.items()})
+        F.get(F.lit([getattr(one, field) for one in series.values()]), SLOT)
         for field in ("low", "high", "bins")
     ]

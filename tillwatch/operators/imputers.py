@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite
 from tillwatch.operators.fitted import Fitted
-from tillwatch.operators.quantiles import Distribution
-from tillwatch.operators.reshape import stack
+from tillwatch.operators.quantiles import Distribution, column_quantiles
 
 
 def fit_mean_fills(rows: DataFrame, columns: Sequence[str]) -> Fitted:
@@ -19,12 +18,16 @@ def fit_mean_fills(rows: DataFrame, columns: Sequence[str]) -> Fitted:
     return Fitted(means.first().asDict())
 
 
-def fit_median_fills(rows: DataFrame, values: Mapping[str, Column]) -> Fitted:
-    """The constant `<name>_fill` for each expression: its median, or None if it has no values."""
-    numbers = stack(rows, {name: value.cast("double") for name, value in values.items()}, "name")
-    by_name = Distribution.of(numbers, "value", ["name"]).quantiles_by(["name"], {"median": 0.5})
-    medians = dict(by_name.collect())
-    return Fitted({f"{name}_fill": medians.get(name) for name in values})
+def fit_median_fill(rows: DataFrame, name: str, value: Column, nearly_unique: bool = False) -> Fitted:
+    """The constant `<name>_fill`: the value's exact median, or None if there are no values.
+
+    For a `nearly_unique` value, a second scan is cheaper than counting every distinct one.
+    """
+    if nearly_unique:
+        median = dict(column_quantiles(rows, {name: value}, {"median": 0.5}).collect()).get(name)
+    else:
+        (median,) = Distribution.of(rows, value).quantiles(0.5)
+    return Fitted({f"{name}_fill": median})
 
 
 def filled(fitted: Fitted, columns: Sequence[str]) -> dict[str, Column]:

@@ -32,9 +32,10 @@ def running_totals(
         one_group = rows.withColumn("_group", F.lit(0))
         return running_totals(one_group, ["_group"], order, weights).drop("_group")
 
-    sliced = _in_slices(rows, groups, order)
-    inside = sliced.selectExpr("*", *_window_totals([_SLICE, *groups], order, weights))
-    if sliced.rdd.getNumPartitions() <= 1:
+    sliced, slices = _in_slices(rows, groups, order)
+    by_slice = sliced.repartitionById(slices, _SLICE)
+    inside = by_slice.selectExpr("*", *_window_totals([_SLICE, *groups], order, weights))
+    if slices == 1:
         return inside.drop(_SLICE)
 
     sums = {f"_{weight}": F.sum(weight) for weight in weights}
@@ -55,10 +56,10 @@ def positions_and_previous(
     `previous` is a struct of the `remembered` columns, null for a group's first row. `order`
     must tell the rows of a group apart.
     """
-    sliced = _in_slices(rows, groups, order)
+    sliced, slices = _in_slices(rows, groups, order)
     row = F.struct(*remembered)
     in_slice = Window.partitionBy(_SLICE, *groups).orderBy(*order)
-    inside = sliced.withColumns(
+    inside = sliced.repartitionById(slices, _SLICE).withColumns(
         {"position": F.row_number().over(in_slice), "previous": F.lag(row).over(in_slice)}
     )
 
@@ -74,10 +75,14 @@ def positions_and_previous(
     )
 
 
-def _in_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Range boundaries come from a sample, so slices are stored before they are read twice."""
+def _in_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with their slice, and the number of slices.
+
+    Range boundaries come from a sample, so slices are stored before they are read twice.
+    """
     ranged = rows.repartitionByRange(*groups, *order)
-    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    return sliced, max(1, sliced.rdd.getNumPartitions())
 
 
 def _window_totals(groups: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> list[str]:

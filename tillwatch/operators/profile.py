@@ -8,21 +8,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, or_zero, translate
-from tillwatch.functions.parsing import is_date_or_time, present, value_class
-from tillwatch.operators.moments import raw_moments, settle
-from tillwatch.operators.quantiles import Distribution
-from tillwatch.operators.reshape import nullify_non_finite, per_column, stack, union_all
-from tillwatch.schema import (
-    KEY,
-    aliased,
-    as_column,
-    float_columns,
-    numeric_columns,
-    text_columns,
+from tillwatch.functions.parsing import VALUE_CLASSES, claims_value, is_date_or_time, value_class
+from tillwatch.operators.moments import group_moments
+from tillwatch.operators.quantiles import column_quantiles
+from tillwatch.operators.reshape import (
+    SLOT,
+    complete,
+    index_range,
+    name_slots,
+    nullify_non_finite,
+    per_column,
+    stack,
+    union_all,
 )
+from tillwatch.schema import KEY, aliased, as_column, float_columns, numeric_columns, text_columns
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-VALUE_CLASSES = ("missing", "integer", "decimal", "datetime", "other")
 
 
 def row_summary(rows: DataFrame) -> DataFrame:
@@ -41,19 +42,19 @@ def row_summary(rows: DataFrame) -> DataFrame:
 
 def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each non-null `value` of each `column_name` once, as text, with its number of rows `n`."""
-    return _tally(_as_text(rows, columns).dropna())
+    return name_slots(_tally(rows, columns).dropna(), columns)
 
 
 def distinct_counts(rows: DataFrame) -> DataFrame:
-    """Per column, the exact numbers of nulls, of distinct values and of values that repeat."""
-    clean = nullify_non_finite(rows)
-    nulls = per_column(clean, rows.columns, lambda name: {"is_na": F.count_if(F.isnull(as_column(name)))})
-    spread = (
-        distinct_values(rows, rows.columns)
-        .groupBy("column_name")
-        .agg(F.count("*").alias("n_unique_non_na"), F.count_if(F.col("n") > 1).alias("n_unique_dup"))
-    )
-    return nulls.join(spread, "column_name", "left").fillna(0)
+    """Per column, the exact numbers of distinct values, of nulls and of values that repeat."""
+    n, known = F.col("n"), F.isnotnull("value")
+    figures = {
+        "n_unique_non_na": F.count_if(known),
+        "is_na": F.sum(F.when(~known, n)),
+        "n_unique_dup": F.count_if(known & (n > 1)),
+    }
+    counts = _tally(rows, rows.columns).groupBy(SLOT).agg(*aliased(figures))
+    return _for_all(rows.columns, counts, list(figures))
 
 
 def column_profile(rows: DataFrame, order_by: str | None = None) -> DataFrame:
@@ -65,19 +66,16 @@ def column_profile(rows: DataFrame, order_by: str | None = None) -> DataFrame:
     order_by = order_by or (KEY if KEY in rows.columns else None)
 
     def example(name: str) -> dict[str, Column]:
-        return {"example_value": _first_value(as_column(name), order_by).cast("string")}
+        value = as_column(name)
+        return {"example_value": _first(value, value.isNotNull(), order_by or name).cast("string")}
 
     dtype, text = translate("column_name", dict(rows.dtypes)), F.col("example_value")
     parseable = F.when((dtype == "string") & text.isNotNull(), is_date_or_time(text))
     examples = per_column(nullify_non_finite(rows), rows.columns, example)
-    return examples.join(distinct_counts(rows), "column_name").select(
-        "column_name",
-        dtype.alias("dtype"),
-        text,
-        "n_unique_non_na",
-        "is_na",
-        "n_unique_dup",
-        parseable.alias("parseable_date_pos"),
+    return (
+        examples.select("column_name", dtype.alias("dtype"), text)
+        .join(distinct_counts(rows), "column_name")
+        .withColumn("parseable_date_pos", parseable)
     )
 
 
@@ -87,38 +85,37 @@ def infer_types(rows: DataFrame, order_by: str | None = KEY) -> DataFrame:
     For a column that stays text, `parseable_date_pos` tells whether its first value is a date.
     """
     columns = text_columns(rows)
-    tallies = (
-        stack(rows, {name: as_column(name) for name in columns})
-        .groupBy("column_name", value_class(F.col("value")).alias("kind"))
+    tallies = {f"n_{kind}": F.sum(F.when(F.col("kind") == kind, F.col("count"))) for kind in VALUE_CLASSES}
+    classes = (
+        stack(rows, map(as_column, columns))
+        .groupBy(SLOT, value_class(F.col("value")).alias("kind"))
         .count()
-        .groupBy("column_name")
-        .agg(*(_rows_of_kind(kind).alias(f"n_{kind}") for kind in VALUE_CLASSES))
-    )
-    examples = per_column(
-        rows, columns, lambda name: {"example": _first_value(present(F.trim(as_column(name))), order_by)}
+        .groupBy(SLOT)
+        .agg(*aliased(tallies))
     )
+
+    def example(name: str) -> dict[str, Column]:
+        text = as_column(name)
+        return {"example": _first(F.trim(text), claims_value(text), order_by or name)}
+
     is_text = F.col("n_datetime") + F.col("n_other") > 0
     is_whole = (F.col("n_decimal") == 0) & (F.col("n_integer") > 0)
+    inferred = F.when(is_text, "string").when(is_whole, "bigint").otherwise("double")
+    parseable = F.when(is_text, is_date_or_time(F.col("example"))).alias("parseable_date_pos")
     return (
-        examples.join(tallies, "column_name", "left")
-        .fillna(0)
-        .select(
-            "column_name",
-            F.when(is_text, "string").when(is_whole, "bigint").otherwise("double").alias("inferred_type"),
-            *(f"n_{kind}" for kind in VALUE_CLASSES),
-            F.when(is_text, is_date_or_time(F.col("example"))).alias("parseable_date_pos"),
-        )
+        _for_all(columns, classes, list(tallies))
+        .join(per_column(rows, columns, example), "column_name")
+        .select("column_name", inferred.alias("inferred_type"), *tallies, parseable)
     )
 
 
 def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, standard deviation, extremes and exact quartiles of each numeric column."""
-    columns = columns or numeric_columns(rows)
-    numbers = stack(rows, {name: finite(name) for name in columns})
-    values = Distribution.of(numbers, "value", ["column_name"])
+    numbers = {name: as_column(name).cast("double") for name in columns or numeric_columns(rows)}
+    moments = group_moments(stack(rows, numbers.values()), [SLOT], "value")
     return (
-        settle(per_column(rows, columns, raw_moments))
-        .join(values.quantiles_by(["column_name"], QUARTILES), "column_name", "left")
+        _for_all(list(numbers), moments, ["n"])
+        .join(column_quantiles(rows, numbers, QUARTILES), "column_name", "left")
         .select("column_name", "n", "mean", "std", "min", *QUARTILES, "max")
     )
 
@@ -129,18 +126,14 @@ def top_values(rows: DataFrame, k: int = 5) -> DataFrame:
     Spark applies the rank filter within each task first, so at most `k` values per task and
     column reach the window.
     """
-    counts = _tally(_as_text(rows, text_columns(rows)))
-    totals = counts.groupBy("column_name").agg(
-        F.sum("n").alias("n_rows"), F.count("value").alias("n_distinct")
-    )
-    order = Window.partitionBy("column_name").orderBy(F.isnull("value"), F.desc("n"), "value")
+    columns = text_columns(rows)
+    counts = _tally(rows, columns)
+    totals = counts.groupBy(SLOT).agg(F.sum("n").alias("n_rows"), F.count("value").alias("n_distinct"))
+    order = Window.partitionBy(SLOT).orderBy(F.isnull("value"), F.desc("n"), "value")
     top = counts.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
     pct = (F.col("n") * 100 / F.col("n_rows")).alias("pct")
-    return (
-        top.dropna(subset="value")
-        .join(totals, "column_name")
-        .select("column_name", "position", "value", "n", pct, "n_distinct")
-    )
+    report = top.dropna(subset="value").join(totals, SLOT)
+    return name_slots(report.select(SLOT, "position", "value", "n", pct, "n_distinct"), columns)
 
 
 def unseen_values(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -149,41 +142,39 @@ def unseen_values(train: DataFrame, test: DataFrame, columns: Sequence[str]) ->
         _as_text(rows, columns).withColumn("in_test", F.lit(in_test))
         for rows, in_test in ((train, False), (test, True))
     )
-    per_value = sides.groupBy("column_name", "value").agg(
+    per_value = sides.groupBy(SLOT, "value").agg(
         F.bool_or(~F.col("in_test")).alias("trained"), F.count_if("in_test").alias("tested")
     )
     known, trained, tested = F.isnotnull("value"), F.col("trained"), F.col("tested")
-    unseen_rows = or_zero(F.sum(F.when(known & ~trained, tested)))
-    figures = {
+    counts = {
         "train_values": F.count_if(known & trained),
         "test_values": F.count_if(known & (tested > 0)),
         "unseen_values": F.count_if(known & ~trained),
-        "unseen_rows": unseen_rows,
-        "null_rows": or_zero(F.sum(F.when(~known, tested))),
-        "unseen_share": F.try_divide(unseen_rows, F.sum(tested)),
+        "unseen_rows": or_zero(F.sum(F.when(known & ~trained, tested))),
+        "null_rows": F.sum(F.when(~known, tested)),
     }
-    return per_value.groupBy("column_name").agg(*aliased(figures))
+    share = F.try_divide(counts["unseen_rows"], F.sum(tested)).alias("unseen_share")
+    return _for_all(columns, per_value.groupBy(SLOT).agg(*aliased(counts), share), list(counts))
 
 
 def _as_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Long form in which two values of a column are equal exactly if their texts are."""
     floats = float_columns(rows)
     # Adding 0 turns -0.0 into 0.0.
-    values = {name: finite(name) + 0.0 if name in floats else as_column(name) for name in columns}
-    return stack(rows, {name: value.cast("string") for name, value in values.items()})
+    values = (finite(name) + 0.0 if name in floats else as_column(name) for name in columns)
+    return stack(rows, (value.cast("string") for value in values))
 
 
-def _tally(values: DataFrame) -> DataFrame:
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
+def _tally(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return _as_text(rows, columns).groupBy(SLOT, "value").agg(F.count("*").alias("n"))
 
 
-def _rows_of_kind(kind: str) -> Column:
-    return F.sum(F.when(F.col("kind") == kind, F.col("count")))
+def _for_all(columns: Sequence[str], by_slot: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """A named row for every column, even those of an empty table."""
+    return name_slots(complete(by_slot, SLOT, index_range(len(columns)), counts=counts), columns)
 
 
-def _first_value(value: Column, order_by: str | None) -> Column:
-    """The non-null value that sorts first by `order_by`, then by itself."""
-    if order_by is None:
-        return F.min(value)
+def _first(value: Column, usable: Column, order_by: str) -> Column:
+    """The usable value that sorts first by `order_by`, then by itself."""
     placed = F.struct(as_column(order_by).alias("place"), value.alias("value"))
-    return F.min(F.when(value.isNotNull(), placed))["value"]
+    return F.min(F.when(usable, placed))["value"]

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import clip, finite
 from tillwatch.operators.ordering import running_totals
-from tillwatch.runtime import PERCENTILE_VALUES, materialize, setting
+from tillwatch.operators.reshape import SLOT, name_slots, stack
+from tillwatch.runtime import PERCENTILE_VALUES, in_long_tasks, materialize, setting
 from tillwatch.schema import aliased
 
+# The share of the values on each side of a quantile that `column_quantiles` keeps apart; four
+# times the rank error of its sketch.
+_BRACKET = 0.002
+
 
 def count_values(rows: DataFrame, value: Column | str, groups: Sequence[str] = ()) -> DataFrame:
     """Each finite `value` of each group once, with its number of rows `n`."""
@@ -56,6 +61,31 @@ class Distribution:
         return replace(self, counts=self.counts.withColumn("value", F.abs(F.col("value") - centre)))
 
 
+def column_quantiles(
+    rows: DataFrame, columns: Mapping[str, Column], fractions: Mapping[str, float]
+) -> DataFrame:
+    """One row per `column_name` that has values, with a column for each named fraction.
+
+    Counting would shuffle a nearly unique column whole. So a first scan brackets each quantile
+    with a sketch of bounded rank error, and the second merges all values between two brackets
+    into one. That changes no value at a wanted position, and leaves little to shuffle.
+    """
+    numbers = rows.select(*map(finite, columns.values())).toDF(*map(str, range(len(columns))))
+    edges = [
+        min(max(fraction + side * _BRACKET, 0.0), 1.0)
+        for fraction in sorted(fractions.values())
+        for side in (-1, 1)
+    ]
+    sketch = F.percentile_approx("value", edges, round(4 / _BRACKET))
+    # In a short column, a bracket may be too narrow to hold both neighbours of a position.
+    usable = F.when(F.count("value") * _BRACKET > 4, sketch)
+    everything = stack(in_long_tasks(numbers), map(F.col, numbers.columns))
+    brackets = dict(everything.groupBy(SLOT).agg(usable).collect())
+    merged = (_merge_gaps(F.col(name), brackets.get(slot)) for slot, name in enumerate(numbers.columns))
+    values = Distribution.of(stack(numbers, merged), "value", [SLOT])
+    return name_slots(values.quantiles_by([SLOT], fractions), columns)
+
+
 def winsorized(rows: DataFrame, value: str, low: float = 0.01, high: float = 0.99) -> Column:
     """The column clipped to its own `low` and `high` quantiles in `rows`."""
     return clip(finite(value), *Distribution.of(rows, value).quantiles(low, high))
@@ -75,6 +105,16 @@ def rank_bucket(rows: DataFrame, value: str, buckets: int = 10) -> Column:
     return result
 
 
+def _merge_gaps(value: Column, edges: Sequence[float] | None) -> Column:
+    """The value if it is inside a bracket, else the edge of a neighbouring one; order is kept."""
+    if not edges:
+        return value
+    merged = F.when(value < edges[0], edges[0]).when(value > edges[-1], edges[-1])
+    for end, next_start in zip(edges[1::2], edges[2::2]):
+        merged = merged.when((value > end) & (value < next_start), end)
+    return merged.otherwise(value)
+
+
 def _quantiles_by_position(
     counts: DataFrame, groups: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from tillwatch.functions.numbers import finite, or_zero, translate
 from tillwatch.schema import aliased, as_column, float_columns
 
 LEVEL = "level"
+SLOT = "slot"
 
 Levels = Mapping[str, Sequence[str]]
 
@@ -28,12 +29,18 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def stack(rows: DataFrame, series: Mapping[str, Column], name: str = "column_name") -> DataFrame:
-    """Long form: a row of `name` and `value` for every input row and series.
+def stack(rows: DataFrame, values: Iterable[Column]) -> DataFrame:
+    """Long form: a row of `slot`, the 0-based number of an expression, and its `value`.
 
-    This lets one scan and one shuffle serve many columns.
+    This lets one scan and one shuffle serve many columns. Numbers group faster than names, so
+    `name_slots` comes last.
     """
-    return rows.select(aliased(series)).unpivot([], None, name, "value")
+    return rows.select(F.posexplode(F.array(*values)).alias(SLOT, "value"))
+
+
+def name_slots(table: DataFrame, names: Iterable[str], title: str = "column_name") -> DataFrame:
+    """The table with a leading column `title`, the name of each `slot`, in place of its number."""
+    return table.select(F.get(F.lit(list(names)), SLOT).alias(title), "*").drop(SLOT)
 
 
 def per_column(

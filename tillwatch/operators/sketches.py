@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import finite, or_zero
 from tillwatch.operators.reshape import LEVEL, aggregate_by_level, nullify_non_finite, per_column
 from tillwatch.operators.statistics import OVERALL
+from tillwatch.runtime import in_long_tasks
 from tillwatch.schema import as_column
 
 
@@ -26,7 +27,7 @@ def approx_distinct_counts(rows: DataFrame, log2_registers: int = 15) -> DataFra
         return {"n_non_null": F.count(value), "sketch": F.hll_sketch_agg(hashed, log2_registers)}
 
     estimate = F.least(or_zero(F.hll_sketch_estimate("sketch")), "n_non_null")
-    sketches = per_column(nullify_non_finite(rows), rows.columns, sketch)
+    sketches = per_column(in_long_tasks(nullify_non_finite(rows)), rows.columns, sketch)
     return sketches.select("column_name", "n_non_null", estimate.alias("approx_distinct"))
 
 
@@ -36,7 +37,7 @@ def approx_quantiles(
     """Percentiles of a value, overall and for each non-null key of `by`, within a rank error."""
     estimates = F.percentile_approx("value", [pct / 100 for pct in percents], round(1 / rank_error))
     sketches = aggregate_by_level(
-        rows.select(by, finite(value).alias("value")).dropna(subset="value"),
+        in_long_tasks(rows).select(by, finite(value).alias("value")).dropna(subset="value"),
         {OVERALL: (), by: (by,)},
         {"n": F.count("*"), "estimates": estimates},
     )
@@ -66,7 +67,7 @@ def approx_frequent_values(
         return {"n_rows": F.count("*"), "top": top}
 
     return (
-        per_column(rows, columns, sketch)
+        per_column(in_long_tasks(rows), columns, sketch)
         .select("column_name", "n_rows", F.inline("top").alias("value", "approx_count"))
         .where(F.isnotnull("value") & (F.col("approx_count") >= F.col("n_rows") * threshold))
         .drop("n_rows")

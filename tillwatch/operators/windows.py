@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.lookups import Lookup, attach, hot_keys, join_null_safe
 from tillwatch.operators.ordering import positions_and_previous, running_totals
-from tillwatch.runtime import materialize
 from tillwatch.schema import aliased
 
 
@@ -36,7 +35,7 @@ class KeyedWindows:
         if keys is None:
             return cls(key, row_id, rows.repartition(key))
         ordinary = join_null_safe(rows, F.broadcast(keys), [key], "left_anti")
-        hot = materialize(join_null_safe(rows, F.broadcast(keys), [key], "left_semi"))
+        hot = join_null_safe(rows, F.broadcast(keys), [key], "left_semi")
         return cls(key, row_id, ordinary.repartition(key), hot, hot)
 
     def aggregate(self, aggregates: Mapping[str, Column], by: Sequence[str] = ()) -> KeyedWindows:

@@ -11,7 +11,7 @@ from tillwatch.features.fraud import FRAUD_FEATURES, FraudFeatures
 from tillwatch.functions import clock, people, places
 from tillwatch.functions.numbers import finite
 from tillwatch.runtime import new_folder
-from tillwatch.schema import AMOUNT, KEY, TIME, aliased
+from tillwatch.schema import AMOUNT, CARD, KEY, TIME, aliased
 from tillwatch.sources.folders import Folder, new_version
 from tillwatch.sources.tables import TEST, TRAIN, read_table
 
@@ -98,5 +98,5 @@ def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _card_columns(rows: DataFrame, *features: cards.CardFeature) -> DataFrame:
-    inputs = [name for name in rows.columns if name != KEY]
-    return cards.with_card_features(rows, *features).drop(*inputs)
+    inputs = (CARD, TIME, AMOUNT, "category")
+    return cards.with_card_features(rows.select(KEY, *inputs), *features).drop(*inputs)

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,13 +18,12 @@ from tillwatch.models.predictors import (
     TwoStagePredictor,
 )
 from tillwatch.models.tasks import AMOUNT_TASK, FRAUD_TASK, Task
+from tillwatch.reports import trials
 from tillwatch.runtime import concurrently, materialize, new_folder
 from tillwatch.schema import AMOUNT, KEY, LABEL
 from tillwatch.sources.csv_files import write_csv
 from tillwatch.sources.tables import FEED, TEST, TRAIN, read_table, read_tables
 
-log = logging.getLogger(__name__)
-
 
 def predict_amounts(
     spark: SparkSession,
@@ -62,6 +60,14 @@ def score_with_saved_models(
     return Models.load(spark, store).score(transactions, output_dir)
 
 
+def model_acceptance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train both default models, and put their test predictions through the trials' acceptance run."""
+    train, test = read_tables(spark, data_dir, TRAIN, TEST)
+    predictions = Models.train(train).score(test, output_dir or new_folder(spark, "predictions"))
+    handed_in = predictions.withColumn(trials.TRIAL, F.lit("default_models"))
+    return trials.evaluate(handed_in, handed_in, test)
+
+
 def forest_amount_model(
     spark: SparkSession, data_dir: str, learner: Forest = presets.AMOUNT_FOREST
 ) -> DataFrame:
@@ -147,18 +153,24 @@ def compare_imbalance_handling(
 
 
 def tune_amount_model(
-    spark: SparkSession, data_dir: str, candidates: Mapping[str, Learner] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidates: Mapping[str, Learner] | None = None,
 ) -> DataFrame:
-    """Candidate settings of the amount model by their five-fold cross-validated error."""
-    scores = _tune(spark, data_dir, AMOUNT_TASK, candidates or presets.amount_candidates())
+    """The amount model's candidates by five-fold error; the winner goes to `best_settings`."""
+    scores = _tune(spark, data_dir, output_dir, AMOUNT_TASK, candidates or presets.amount_candidates())
     return _board(scores, "candidate", "cv_rmse", "baseline_rmse")
 
 
 def tune_fraud_model(
-    spark: SparkSession, data_dir: str, candidates: Mapping[str, Learner] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidates: Mapping[str, Learner] | None = None,
 ) -> DataFrame:
-    """Candidate settings of the fraud model by their five-fold cross-validated macro F1."""
-    scores = _tune(spark, data_dir, FRAUD_TASK, candidates or presets.fraud_candidates())
+    """The fraud model's candidates by five-fold macro F1; the winner goes to `best_settings`."""
+    scores = _tune(spark, data_dir, output_dir, FRAUD_TASK, candidates or presets.fraud_candidates())
     return _board(scores, "candidate", "cv_macro_f1", "baseline_f1")
 
 
@@ -242,10 +254,15 @@ def _compare(
 
 
 def _tune(
-    spark: SparkSession, data_dir: str, task: Task, candidates: Mapping[str, Learner]
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    task: Task,
+    candidates: Mapping[str, Learner],
 ) -> DataFrame:
     result = tuning.cross_validate(task, read_table(spark, data_dir, TRAIN), candidates)
-    log.info("Best %s model settings: %s", task.name, result.best)
+    best = spark.createDataFrame([asdict(result.best)])
+    write_csv(best, output_dir or new_folder(spark, "tuning"), "best_settings")
     return result.scores
 
 

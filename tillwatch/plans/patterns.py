@@ -64,6 +64,11 @@ def monthly_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.monthly_category_spend(read_table(spark, data_dir, TRAIN), REPORT_YEARS)
 
 
+def monthly_spend_grid(spark: SparkSession, data_dir: str, year: int = REPORT_YEARS[0]) -> DataFrame:
+    """One year of `monthly_category_spend` as a chart would draw it: months down, categories across."""
+    return spending.monthly_spend_grid(read_table(spark, data_dir, TRAIN), year)
+
+
 def spend_by_category_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """How spending in each category varies with age, hiding the means of thin groups."""
     return spending.spend_by_category_age(read_table(spark, data_dir, TRAIN))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.reports import studies
-from tillwatch.sources.tables import TRAIN, read_table
+from tillwatch.runtime import new_folder
+from tillwatch.schema import AMOUNT, LABEL
+from tillwatch.sources.tables import TRAIN, read_table, write_table
 
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,14 +20,31 @@ def top_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.strongest_correlations(read_table(spark, data_dir, TRAIN))
 
 
-def rank_amount_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_amount_features(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = AMOUNT,
+    method: str = "spearman",
+    top_k: int | None = None,
+) -> DataFrame:
     """All numeric columns and candidate features by their rank correlation with the amount."""
-    return studies.amount_study(read_table(spark, data_dir, TRAIN))
+    return studies.amount_study(read_table(spark, data_dir, TRAIN), target, method, top_k)
 
 
-def rank_fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card behaviour and amount scores by their rank correlation with the fraud label."""
-    return studies.fraud_study(read_table(spark, data_dir, TRAIN)).ranking
+def rank_fraud_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: str = LABEL,
+    method: str = "spearman",
+) -> DataFrame:
+    """Card behaviour and amount scores by their rank correlation with the fraud label.
+
+    The features themselves are written as the table `behavioural_features`.
+    """
+    study = studies.fraud_study(read_table(spark, data_dir, TRAIN), target, method)
+    write_table(study.features, output_dir or new_folder(spark, "fraud-study"), "behavioural_features")
+    return study.ranking
 
 
 def correlation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +57,8 @@ def mutual_information_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.tree_screen(read_table(spark, data_dir, TRAIN))
 
 
-def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on each raw column: keep it, or why not."""
-    return studies.prune_columns(read_table(spark, data_dir, TRAIN)).verdicts
+def prune_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whether to keep each raw column, or why not; what remains is written as the table `pruned`."""
+    pruning = studies.prune_columns(read_table(spark, data_dir, TRAIN))
+    write_table(pruning.table, output_dir or new_folder(spark, "pruning"), "pruned")
+    return pruning.verdicts

@@ -23,7 +23,7 @@ CONCURRENT_JOBS = "spark.tillwatch.concurrentJobs"
 _DEFAULT_LIMITS = {
     BROADCAST_BYTES: 32 * 1024 * 1024,
     HOT_KEY_ROWS: 20_000,
-    PERCENTILE_VALUES: 200_000,
+    PERCENTILE_VALUES: 1_000_000,
     CONCURRENT_JOBS: 6,
 }
 
@@ -31,13 +31,13 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM never compiles a longer method, and would interpret a wide projection row by row.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
 _folder_lock = threading.Lock()
 
 
@@ -84,6 +84,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def split_generated_code(rows: DataFrame) -> DataFrame:
+    """The same rows in the same tasks, but with Spark's generated code cut in two at this point.
+
+    Many joins followed by a wide projection fuse into one method of over 8,000 bytes. The JVM
+    never compiles such a method, and interpreting it is several times slower.
+    """
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
+def in_long_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in as many tasks as the cluster is sized for, rather than one per file piece.
+
+    Every task hands its sketches to a single reducer, so their number must not grow with the data.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps side by side, so that the short stages of one leave no cores idle."""
     with ThreadPoolExecutor(setting(spark, CONCURRENT_JOBS)) as pool:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.parsing import is_unreadable, parse
+from tillwatch.functions.parsing import claims_value, parse
 from tillwatch.schema import KEY, TIME, TRANSACTION_TYPES, aliased, require_columns
 
 DATE_COLUMNS = (TIME, "dob")
@@ -25,7 +25,7 @@ def parse_fields(raw: DataFrame, strict: bool = False, keep: Sequence[str] = (KE
     require_columns(raw, (*keep, *typed))
     values = {name: parse(F.col(name), TRANSACTION_TYPES[name]) for name in typed}
     both = raw.select(*keep, *aliased(values), F.struct(*typed).alias("text"))
-    failed = {name: is_unreadable(F.col(f"text.{name}"), F.col(name)) for name in typed}
+    failed = {name: F.isnull(name) & claims_value(F.col(f"text.{name}")) for name in typed}
     columns = {"n_unreadable": sum(failure.cast("int") for failure in failed.values())}
     if strict:
         message = F.concat(F.lit("Unreadable transaction time: "), F.col(f"text.{TIME}"))

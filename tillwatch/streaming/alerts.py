@@ -30,7 +30,7 @@ class FraudScoring(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.detector = FraudDetector.load(spark, current_version(self.folder.child("model")).path)
+        self.detector = FraudDetector.load(current_version(self.folder.child("model")).path)
         self._labels = AppendTable(self.folder.child("labels"), _LABEL_TYPES)
 
     @classmethod
@@ -40,7 +40,7 @@ class FraudScoring(FeedJob):
         store = Folder(spark, folder).child("model")
         if not has_version(store):
             with new_version(store) as version:
-                FraudDetector(learner).train(train).save(spark, version.path)
+                FraudDetector(learner).train(train).save(version.path)
         return cls(spark, folder)
 
     def result(self) -> DataFrame:

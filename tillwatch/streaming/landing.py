@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.lookups import Lookup, attach
 from tillwatch.schema import FEED_TYPES, KEY, RECEIVED, ddl
 from tillwatch.sources.folders import Folder
 from tillwatch.streaming.feed import FeedJob
@@ -24,7 +25,7 @@ class Landing(FeedJob):
 
     def result(self) -> DataFrame:
         """All landed transactions."""
-        return self._read([self._table])
+        return self._read([self._table] if self._table.exists() else [])
 
     @property
     def _table(self) -> Folder:
@@ -34,11 +35,16 @@ class Landing(FeedJob):
         return feed.withColumn(WEEK, F.trunc(F.col(RECEIVED).cast("date"), "week").cast("string"))
 
     def _process(self, batch: DataFrame, number: int) -> None:
-        weeks = batch.agg(F.collect_set(WEEK)).first()[0]
-        landed = self._read(self._table.child(f"{WEEK}={week}") for week in weeks)
-        new = batch.dropDuplicates([KEY]).join(landed, KEY, "left_anti")
+        weeks = {f"{WEEK}={week}" for week in batch.agg(F.collect_set(WEEK)).first()[0]}
+        searched = [self._table.child(name) for name in self._table.names() if name in weeks]
+        new = batch.dropDuplicates([KEY])
+        if searched:
+            # Looking the table's keys up in the batch, the smaller side, spares shuffling the table.
+            delivered = Lookup.of(new.select(KEY, F.lit(True).alias("delivered")), [KEY])
+            known = attach(self._read(searched).select(KEY), delivered).where("delivered")
+            new = new.join(known, KEY, "left_anti")
         new.hint("rebalance", WEEK).write.partitionBy(WEEK).mode("append").parquet(self._table.path)
 
     def _read(self, folders: Iterable[Folder]) -> DataFrame:
-        paths = [folder.path for folder in folders if folder.exists()]
+        paths = (folder.path for folder in folders)
         return self.spark.read.schema(ddl(FEED_TYPES)).parquet(*paths).select(*FEED_TYPES)
