@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from tests.compare import assert_matches_sql
-from tillwatch import plans
+from tillwatch.plans import named_queries
 
 # The session and data folder of each scenario, by fixture name.
 SCENARIOS = {
@@ -22,14 +22,11 @@ SCENARIOS = {
 
 def defined_queries() -> dict[str, tuple[Callable, str]]:
     """Each query that has a constant of the same name in its module's `*_sql` neighbour."""
-    modules = {found.name for found in pkgutil.iter_modules(plans.__path__)}
     pairs = {}
-    for module in sorted(name for name in modules if f"{name}_sql" in modules):
-        queries = vars(importlib.import_module(f"{plans.__name__}.{module}"))
-        definitions = vars(importlib.import_module(f"{plans.__name__}.{module}_sql"))
-        for name, query in queries.items():
-            if callable(query) and isinstance(definitions.get(name.upper()), str):
-                pairs[name] = query, definitions[name.upper()]
+    for name, query in named_queries().items():
+        neighbour = f"{query.__module__}_sql"
+        if find_spec(neighbour) and (sql := getattr(import_module(neighbour), name.upper(), None)):
+            pairs[name] = query, sql
     return pairs
 
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests import accuracy
-from tests.compare import as_tuples, assert_rows, run_sql
+from tests.compare import as_tuples, assert_matches_sql, assert_rows, run_sql
 from tests.made_up import HEADER, PLAIN, csv_line
 from tillwatch.cli import main
 from tillwatch.jobs.scoring import Models
@@ -92,6 +92,12 @@ def test_the_load_command(spark, tmp_path):
     assert read_table(spark, str(tmp_path / "out"), "transactions").first().asDict() == PLAIN
 
 
+def test_the_query_command_stores_a_named_result(spark, awkward_dir, tmp_path):
+    assert main(["query", "class_balance", awkward_dir, "--output", str(tmp_path)]) == 0
+    stored = read_table(spark, str(tmp_path), "class_balance")
+    assert_matches_sql(stored, patterns_sql.CLASS_BALANCE, awkward_dir)
+
+
 def test_the_stream_command_resumes_without_the_training_table(spark, awkward_dir, tmp_path):
     command = ["stream", "statistics", table_path(awkward_dir, FEED), str(tmp_path)]
     assert main([*command, "--train", table_path(awkward_dir, TRAIN)]) == 0

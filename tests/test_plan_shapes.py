@@ -34,7 +34,6 @@ def test_features_with_small_lookups_need_no_shuffle_no_python_and_no_training_r
 def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, sample_dir):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, "0")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert "Broadcast" not in plan_of(encoding.out_of_fold_card_mean(session, sample_dir))
 
 

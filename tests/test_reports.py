@@ -85,6 +85,12 @@ def test_spending_by_age_with_own_edges_minimum_and_categories(spark):
     )
 
 
+def test_a_table_without_times_takes_ages_on_a_given_day(spark):
+    rows = transactions(spark, dob=[date(2000, 1, 1)]).drop(TIME)
+    cells = spending.spend_by_category_age(rows, as_of=date(2042, 1, 1))
+    assert_rows(cells.where("n > 0").select("age_group"), [("40-45",)])
+
+
 def test_equal_values_get_a_histogram_of_width_one_and_no_curve(spark):
     rows = transactions(spark, amt=[7, 7], dob=[date(2016, 1, 6)] * 2)
     assert_rows(distributions.age_histogram(rows).where("n > 0"), [(50, 4.0, 4.01, 2)])

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.conftest import STRAINED
 from tests.made_up import frame
 from tillwatch.operators.lookups import Lookup, attach, hot_keys
 from tillwatch.operators.ordering import running_totals
@@ -50,12 +49,9 @@ def test_attach_keeps_every_row_and_matches_null_with_null(either, events):
     assert_rows(attached, [(*row, sizes.get(row[1]), names.get(row[1])) for row in events])
 
 
-def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark):
-    session = spark.newSession()
-    for name, value in (STRAINED | {"spark.sql.autoBroadcastJoinThreshold": "-1"}).items():
-        session.conf.set(name, value)
-    rows = session.range(4000).withColumn("key", F.least("id", F.lit(400)))
-    lookup = Lookup.of(session.range(401).selectExpr("id AS key", "id AS value"), ["key"])
+def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(strained):
+    rows = strained.range(4000).withColumn("key", F.least("id", F.lit(400)))
+    lookup = Lookup.of(strained.range(401).selectExpr("id AS key", "id AS value"), ["key"])
     assert largest_share_of_a_task(attach(rows, lookup, row_id="id")) < 0.6
 
 

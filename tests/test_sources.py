@@ -97,7 +97,7 @@ def test_transactions_survive_being_written_and_read(spark, tmp_path):
 
 def test_only_optional_columns_may_be_absent(spark, tmp_path):
     path = write_csv(transactions(spark, amt=[1]).drop("is_fraud"), str(tmp_path), "rows")
-    assert read_transactions(spark, path, optional=["is_fraud"]).first().is_fraud is None
+    assert read_transactions(spark, path, optional=["is_fraud"]).columns == list(TRANSACTION_TYPES)[:-1]
     with pytest.raises(SchemaError, match="lacks the columns: is_fraud"):
         read_transactions(spark, path)
 

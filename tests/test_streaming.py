@@ -72,6 +72,7 @@ def test_landing_is_unchanged_by_a_crash_or_a_full_redelivery(spark, delivery, a
 def test_late_rows_correct_their_hour_with_state_kept_on_disk(spark, delivery, awkward_dir):
     hours = delivery.with_a_crash(lambda: HourlyFraud(spark, delivery.output))
     assert_matches_sql(hours, live_sql.STREAM_FRAUD_BY_HOUR, awkward_dir)
+    assert len(hours.inputFiles()) == 3
     assert list(Path(delivery.output).glob("checkpoint/state/**/*.changelog"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from tillwatch.jobs import exploration, ingest, scoring
 from tillwatch.models import presets
 from tillwatch.models.learners import Learner
+from tillwatch.plans import named_queries
 from tillwatch.reports import trials
 from tillwatch.runtime import build_session
-from tillwatch.schema import AMOUNT, LABEL
+from tillwatch.schema import AMOUNT, FREE_TEXT, LABEL
 from tillwatch.sources.csv_files import read_predictions
 from tillwatch.sources.exports import read_lines
 from tillwatch.sources.folders import IncompleteStoreError
+from tillwatch.sources.tables import write_table
 from tillwatch.streaming.alerts import FraudScoring, OutlierAlerts
 from tillwatch.streaming.feed import read_feed
 from tillwatch.streaming.landing import Landing
@@ -62,7 +64,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Write predictions for new transactions from stored models."""
     models = scoring.Models.load(spark, args.models)
-    models.score(_read(spark, args.test, args, optional=[LABEL]), args.output)
+    models.score(_read(spark, args.test, args, scoring.NOT_NEEDED_TO_SCORE), args.output)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
@@ -83,7 +85,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Write every profile, distribution, correlation, season and hour table."""
-    exploration.write_exploration(_read(spark, args.train, args), args.output, args.years)
+    exploration.write_exploration(_read(spark, args.train, args, optional=()), args.output, args.years)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -96,7 +98,16 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job.start(read_feed(spark, args.feed), args.every).awaitTermination()
 
 
-def _read(spark: SparkSession, path: str, args: Namespace, optional: Sequence[str] = ()) -> DataFrame:
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a folder of tables, and show or store its result."""
+    result = named_queries()[args.name](spark, args.data)
+    if args.output:
+        write_table(result, args.output, args.name)
+    else:
+        result.show(100)
+
+
+def _read(spark: SparkSession, path: str, args: Namespace, optional: Sequence[str] = FREE_TEXT) -> DataFrame:
     return scoring.import_transactions(spark, path, optional, args.multiline)
 
 
@@ -125,7 +136,9 @@ def _parser() -> ArgumentParser:
         return sub
 
     rows, output, models = _TRANSACTIONS, "folder to write to", "folder of stored models"
-    command("train-and-score", _train_and_score, reading, boosting, train=rows, test=rows, output=output)
+    both = command("train-and-score", _train_and_score, reading, boosting, train=rows, test=rows)
+    both.add_argument("output", nargs="?", default=".", help=f"{output}; default: the current one")
+
     command("train", _train, reading, boosting, train=rows, models=models)
     command("score", _score, reading, models=models, test=rows, output=output)
     command("evaluate", _evaluate, reading, test=rows, amounts="amount file", labels="fraud file")
@@ -142,4 +155,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("output", help="folder for the job's tables and checkpoint")
     stream.add_argument("--train", help=f"on the first run of a job that learns from history; {rows}")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    query = command("query", _query)
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s")
+    query.add_argument("data", help="folder of Parquet tables")
+    query.add_argument("--output", help="folder to write <name>.parquet to; default: show the first rows")
     return parser

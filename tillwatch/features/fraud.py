@@ -71,11 +71,8 @@ FRAUD_FEATURES = (
 
 UNKNOWN_GENDER = 0.5
 
-_LEVELS = (*SCORE_LEVELS, "city", "merchant", "job")
-_INPUTS = (
-    *(KEY, TIME, CARD, AMOUNT, "unix_time", "category", "city", "merchant", "job", "gender", "dob"),
-    *MEAN_FILLED,
-)
+_ENCODED = ("city", "merchant", "job")
+_INPUTS = (KEY, TIME, CARD, AMOUNT, "unix_time", "category", "gender", "dob", *_ENCODED, *MEAN_FILLED)
 
 
 class FraudFeatures(Estimator):
@@ -85,7 +82,7 @@ class FraudFeatures(Estimator):
         require_columns(dataset, _INPUTS, "The training table")
         parts = concurrently(
             dataset.sparkSession,
-            lambda: fit_amount_statistics(dataset, _LEVELS, medians=True),
+            lambda: fit_amount_statistics(dataset, (*SCORE_LEVELS, *_ENCODED), medians=True),
             lambda: fit_age_fill(dataset),
         )
         return FraudFeatureModel(Fitted.combine(*parts))

@@ -52,7 +52,7 @@ def with_hourly_popularity(rows: DataFrame) -> DataFrame:
         lambda: cards.with_card_features(timed, cards.hour_habits),
         lambda: fit_counts(timed, _HOURLY),
     )
-    popular = counts.attach_to(by_card).withColumns(_hourly_counts())
+    popular = counts.attach_to(by_card, keys_from=timed).withColumns(_hourly_counts())
     return popular.select(*rows.columns, *POPULARITY_FEATURES)
 
 
@@ -79,7 +79,8 @@ def with_amount_candidates(rows: DataFrame, as_of: date = people.STUDY_DATE) ->
         "hour_bin_ord": clock.linear_hour_bin_code(time),
         **_hourly_counts(),
     }
-    return fitted.attach_to(by_card).withColumns(candidates).select(*rows.columns, *AMOUNT_CANDIDATES)
+    attached = fitted.attach_to(by_card, keys_from=keyed)
+    return attached.withColumns(candidates).select(*rows.columns, *AMOUNT_CANDIDATES)
 
 
 def _hourly_counts() -> dict[str, Column]:

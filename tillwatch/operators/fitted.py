@@ -39,9 +39,9 @@ class Fitted:
         """A fitted figure as a literal."""
         return double(self.constants[name])
 
-    def attach_to(self, rows: DataFrame, row_id: str = KEY) -> DataFrame:
-        """The rows with the columns of every lookup."""
-        return attach(rows, *self.lookups.values(), row_id=row_id)
+    def attach_to(self, rows: DataFrame, row_id: str = KEY, keys_from: DataFrame | None = None) -> DataFrame:
+        """The rows with the columns of every lookup; see `attach`."""
+        return attach(rows, *self.lookups.values(), row_id=row_id, keys_from=keys_from)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write a Parquet table per lookup, then an index that makes the folder loadable."""

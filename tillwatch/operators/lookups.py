@@ -24,6 +24,9 @@ from tillwatch.schema import KEY, as_column, columns_of_type, quoted, text_colum
 _BYTES_PER_FIELD = 8
 _BYTES_PER_HASH_ENTRY = 48
 
+# Salts are hashed to tasks and can collide; many small ones even out better than a few large ones.
+_SALTS_PER_SHARE = 8
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -81,11 +84,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if hot.isEmpty() else hot
 
 
-def attach(rows: DataFrame, *lookups: Lookup, row_id: str = KEY) -> DataFrame:
+def attach(
+    rows: DataFrame, *lookups: Lookup, row_id: str = KEY, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Every row exactly once, with the value columns of each lookup; null where a key is unseen.
 
     A lookup is broadcast only if its measured size allows. Larger ones are joined by a shuffle
-    in which the rows of hot keys are spread over several tasks by a hash of `row_id`.
+    in which the rows of hot keys are spread over several tasks by a hash of `row_id`. Finding
+    those keys takes a pass over the rows, or over `keys_from`, a cheaper table with the same keys.
     """
     limit = setting(rows.sparkSession, BROADCAST_BYTES)
     large = defaultdict(list)
@@ -96,7 +102,8 @@ def attach(rows: DataFrame, *lookups: Lookup, row_id: str = KEY) -> DataFrame:
     # Shuffles come first, while the rows are still narrow.
     result = rows
     for keys, tables in large.items():
-        result = _salted_join(result, _side_by_side(tables, keys), keys, hot_keys(rows, keys), row_id)
+        hot = hot_keys(rows if keys_from is None else keys_from, keys)
+        result = _salted_join(result, _side_by_side(tables, keys), keys, hot, row_id)
     for lookup in lookups:
         if lookup.size_bytes <= limit:
             result = join_null_safe(result, F.broadcast(lookup.table), lookup.keys)
@@ -123,13 +130,14 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame | None, row_id: str
 ) -> DataFrame:
     if hot is None:
-        return join_null_safe(rows, table, keys)
-    salts = F.coalesce("_shares", F.lit(1))
+        return join_null_safe(rows, table.hint("merge"), keys)
+    salts = F.coalesce(F.col("_shares") * _SALTS_PER_SHARE, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return join_null_safe(side, F.broadcast(hot), keys).withColumn("_salt", salt).drop("_shares")
 
-    # A hash rather than a random number: a retried task must send each row to the same place.
-    spread = salted(rows, F.pmod(F.xxhash64(as_column(row_id)), salts))
+    # Unlike a random number, this sends a retried task's rows to the same places again. The
+    # partition number spreads even exact copies.
+    spread = salted(rows, F.pmod(F.xxhash64(as_column(row_id), F.spark_partition_id()), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(spread, copied, [*keys, "_salt"]).drop("_salt")
+    return join_null_safe(spread, copied.hint("merge"), [*keys, "_salt"]).drop("_salt")

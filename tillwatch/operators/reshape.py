@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, or_zero, translate
+from tillwatch.runtime import in_long_tasks
 from tillwatch.schema import aliased, as_column, float_columns
 
 LEVEL = "level"
@@ -50,7 +51,7 @@ def per_column(
     summaries = [
         F.struct(F.lit(name).alias("column_name"), *aliased(aggregates(name))) for name in columns
     ]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    return in_long_tasks(rows).agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def level_keys(levels: Levels) -> list[str]:

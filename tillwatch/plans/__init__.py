@@ -4,3 +4,24 @@ Those that write take an `output_dir`, which defaults to a new folder in shared
 SQL can state a result, the `*_sql` module next to the query does so for DuckDB, as an independent
 definition that the tests compare with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package by its name."""
+    modules = [found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        if not module.endswith("_sql")
+        for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
+        if function.__module__ == module and not name.startswith("_")
+    }

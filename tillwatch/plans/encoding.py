@@ -115,9 +115,16 @@ def in_sample_amount_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual amounts within the training table, against its own statistics."""
     return scores.with_in_sample_scores(read_table(spark, data_dir, TRAIN)).select(
         KEY,
-        *("amt_z", "amt_z_robust", "amt_z_cat"),
-        *("amt_vs_cat_mean", "amt_vs_cat_median", "amt_vs_catHour_mean", "amt_vs_catHour_median"),
-        *("amt_outlier", "amt_outlier_cat", "amt_outlier_robust"),
+        "amt_z",
+        "amt_z_robust",
+        "amt_z_cat",
+        "amt_vs_cat_mean",
+        "amt_vs_cat_median",
+        "amt_vs_catHour_mean",
+        "amt_vs_catHour_median",
+        "amt_outlier",
+        "amt_outlier_cat",
+        "amt_outlier_robust",
     )
 
 

@@ -23,10 +23,8 @@ from tillwatch.plans.shared_sql import (
 _TARGETS = ("amt", "is_fraud")
 _CALENDAR = ("hour", "dayofweek", "month")
 _WITH_CALENDAR = f"(SELECT *, {CALENDAR} FROM {TRAIN})"
-_VARIABLES = (
-    *("zip", "lat", "long", "city_pop", "merch_lat", "merch_long", "amt", "cc_num", "unix_time"),
-    *("is_fraud", *_CALENDAR),
-)
+_PLACES = ("zip", "lat", "long", "city_pop", "merch_lat", "merch_long")
+_VARIABLES = (*_PLACES, "amt", "cc_num", "unix_time", "is_fraud", *_CALENDAR)
 
 
 def _triangle(table: str, columns: Sequence[str]) -> str:

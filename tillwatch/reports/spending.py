@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.features.statistics import TRAVEL, whole_day_age
+from tillwatch.features.statistics import TRAVEL
 from tillwatch.functions import people
 from tillwatch.functions.numbers import or_zero
 from tillwatch.operators.correlation import spearman
@@ -18,7 +19,7 @@ from tillwatch.operators.moments import group_moments
 from tillwatch.operators.profile import describe
 from tillwatch.operators.reshape import complete
 from tillwatch.runtime import concurrently, materialize
-from tillwatch.schema import AMOUNT, TIME
+from tillwatch.schema import AMOUNT, KEY, TIME
 
 _AMOUNT_NAMES = {"mean": "mean_amt", "std": "std_amt"}
 
@@ -34,10 +35,11 @@ def spend_summary(rows: DataFrame, key: str, prefix: str) -> DataFrame:
     """How each of the `spend_stats` is distributed over the keys, and how it tracks single amounts."""
     stats = Lookup.of(spend_stats(rows, key, prefix), [key])
     names = stats.table.columns[1:]
+    per_row = attach(rows, stats).select(KEY, AMOUNT, *names)
     distribution, correlation = concurrently(
         rows.sparkSession,
         lambda: describe(stats.table, names),
-        lambda: spearman(attach(rows, stats), names, AMOUNT, snapped=True),
+        lambda: spearman(materialize(per_row), names, AMOUNT, snapped=True),
     )
     tracking = correlation.select("column_a", "r").toDF("statistic", f"spearman_corr_with_{AMOUNT}")
     return distribution.withColumnRenamed("column_name", "statistic").join(tracking, "statistic")
@@ -87,12 +89,17 @@ def spend_by_category_age(
     edges: Sequence[float] = people.AGE_GROUP_EDGES,
     min_n: int = 50,
     categories: Sequence[str] | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Amount statistics for every category and age group; `shown_mean` is 0 under `min_n` amounts."""
+    """Amount statistics for every category and age group; `shown_mean` is 0 under `min_n` amounts.
+
+    Ages are taken on the day of each transaction, or else on the day `as_of`.
+    """
+    age = people.age_whole_days(F.col("dob"), F.lit(as_of.isoformat()) if as_of else F.col(TIME))
     category = F.col("category")
     chosen = rows.where(category.isNotNull() if categories is None else category.isin(*categories))
     # Rows outside all groups only put their category on the list.
-    group = F.coalesce(people.age_group(whole_day_age(), edges), F.lit("none"))
+    group = F.coalesce(people.age_group(age, edges), F.lit("none"))
     cells = group_moments(chosen, [category, group.alias("age_group")], AMOUNT).drop("min", "max")
     labels = F.lit(people.age_group_labels(edges))
     return (

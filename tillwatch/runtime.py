@@ -36,15 +36,22 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 _folder_lock = threading.Lock()
 
 
 def build_session(name: str = "tillwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's preferred settings; master and sizing are the caller's."""
+    """A session with the library's preferred settings; master and sizing are the caller's.
+
+    A local session gets one shuffle partition per core, unless it is told otherwise.
+    """
     chosen = {**_SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    if _is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -54,7 +61,7 @@ def setting(spark: SparkSession, name: str) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share the rows of a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER, None)
     with _folder_lock:
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            if not configured and not _is_local(spark):
                 raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwatch-"))
         return configured or context.getCheckpointDir()
@@ -107,3 +114,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     with ThreadPoolExecutor(setting(spark, CONCURRENT_JOBS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -44,6 +44,9 @@ TRANSACTION_TYPES = {
 # The live feed leads with the key and adds the time of first delivery.
 FEED_TYPES = {KEY: "string", **TRANSACTION_TYPES, RECEIVED: "timestamp_ntz"}
 
+# Columns that describe a person too closely to be of use to any model.
+FREE_TEXT = ("first", "last", "street")
+
 
 class SchemaError(ValueError):
     """An input does not have the shape that a job needs."""

@@ -40,16 +40,13 @@ def read_transactions(
 ) -> DataFrame:
     """Transactions with their declared types, taking columns by name and ignoring extra ones.
 
-    Only `optional` columns may be absent; they are null then. Set `multiline` if quoted fields
-    hold line breaks, at the price of reading each file in a single task.
+    Only `optional` columns may be absent. Set `multiline` if quoted fields hold line breaks, at
+    the price of reading each file in a single task.
     """
     text = read_csv(spark, path, multiLine=multiline)
     require_columns(text, [name for name in TRANSACTION_TYPES if name not in optional], path)
-    found = set(text.columns)
-    typed = {
-        name: parse(F.col(name), kind) if name in found else F.lit(None).cast(kind)
-        for name, kind in TRANSACTION_TYPES.items()
-    }
+    found = [name for name in TRANSACTION_TYPES if name in text.columns]
+    typed = {name: parse(F.col(name), TRANSACTION_TYPES[name]) for name in found}
     return text.select(aliased({**typed, KEY: F.col(KEY)}))
 
 

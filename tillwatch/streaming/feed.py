@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that are and will be at `path`, a folder or one file, as a stream."""
@@ -46,9 +49,9 @@ class FeedJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.folder.child("checkpoint").path)
             .trigger(**trigger)
-            .foreachBatch(lambda batch, number: self._process(materialize(batch), number))
+            .foreachBatch(lambda batch, number: self._process(self._adopt(batch), number))
         )
-        with _state_on_disk(self.spark):
+        with _starting, _state_on_disk(self.spark):
             return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
@@ -60,6 +63,14 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored output as it is now."""
 
+    def _adopt(self, batch: DataFrame) -> DataFrame:
+        """A micro-batch, computed once and moved into the job's own session.
+
+        The stream's session has adaptive execution off, so it would write a file per partition.
+        """
+        nothing = self.spark.range(0).limit(0).drop("id")
+        return nothing.unionByName(materialize(batch), allowMissingColumns=True)
+
     def _prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job; by default it only removes redeliveries."""
         return feed.dropDuplicates([KEY])

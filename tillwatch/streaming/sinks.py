@@ -49,7 +49,7 @@ class AppendTable:
         if condense and len(self._live_parts()) >= self.parts_per_snapshot:
             kind, rows = _SNAPSHOT, condense(self.read().unionByName(rows))
         part = f"{_prefix(batch)}{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(self.folder.child(part).path)
+        rows.hint("rebalance").write.parquet(self.folder.child(part).path)
         self._markers.write_json(part, {"batch": batch})
 
     def read(self) -> DataFrame:
