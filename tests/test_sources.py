@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from tests.compare import as_tuples, assert_rows
 from tests.made_up import HEADER, PLAIN, TYPES, csv_line, frame, transactions
 from tillwatch.jobs.ingest import load_export
+from tillwatch.jobs.scoring import publish
 from tillwatch.schema import KEY, TIME, TRANSACTION_TYPES, SchemaError
 from tillwatch.sources.csv_files import read_csv, read_predictions, read_transactions, write_csv
 from tillwatch.sources.exports import parse_export, read_lines
@@ -95,6 +96,13 @@ def test_transactions_survive_being_written_and_read(spark, tmp_path):
     assert_rows(read_transactions(spark, path, multiline=True).select(*rows.columns), as_tuples(rows))
 
 
+def test_predictions_with_any_key_survive_being_published(spark, tmp_path):
+    keys = ["", " ", "NA", "007", "a,b", 'say "hi"', "two\nlines", "#1"]
+    predictions = frame(spark, "trans_num string, amt double", [(key, 0.1 + 0.2) for key in keys])
+    assert sorted(as_tuples(publish(predictions, "amt", str(tmp_path)))) == sorted(as_tuples(predictions))
+    assert publish(predictions.limit(0), "amt", str(tmp_path)).isEmpty()
+
+
 def test_only_optional_columns_may_be_absent(spark, tmp_path):
     path = write_csv(transactions(spark, amt=[1]).drop("is_fraud"), str(tmp_path), "rows")
     assert read_transactions(spark, path, optional=["is_fraud"]).columns == list(TRANSACTION_TYPES)[:-1]

@@ -77,6 +77,15 @@ def test_late_rows_correct_their_hour_with_state_kept_on_disk(spark, delivery, a
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_job_on_the_landed_table_needs_no_state(spark, delivery, awkward_dir, tmp_path):
+    landing, velocity = Landing(spark, delivery.output), CardVelocity(spark, str(tmp_path / "velocity"))
+    for parts in ([0, 1], [2]):
+        landing.catch_up(delivery.send(*parts))
+        cards = velocity.catch_up(read_feed(spark, landing.table.path), distinct=True)
+    assert_matches_sql(cards, live_sql.STREAM_CARD_VELOCITY, awkward_dir)
+    assert not (tmp_path / "velocity" / "checkpoint" / "state").exists()
+
+
 def test_card_velocity_while_old_activity_is_dropped(spark, delivery, awkward_dir):
     cards = delivery.with_a_crash(lambda: CardVelocity(spark, delivery.output, parts_per_snapshot=1))
     assert_matches_sql(cards, live_sql.STREAM_CARD_VELOCITY, awkward_dir)

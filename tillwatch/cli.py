@@ -95,7 +95,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job = kind.set_up(_read(spark, args.train, args), args.output)
     else:
         job = kind(spark, args.output)
-    job.start(read_feed(spark, args.feed), args.every).awaitTermination()
+    job.start(read_feed(spark, args.feed), args.every, args.distinct).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -155,6 +155,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("output", help="folder for the job's tables and checkpoint")
     stream.add_argument("--train", help=f"on the first run of a job that learns from history; {rows}")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--distinct", action="store_true", help="the feed is a landed table; keep no keys")
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s")

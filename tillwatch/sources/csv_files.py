@@ -19,13 +19,16 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Check every file's header. With a null marker that never occurs, only a bare empty field is null.
+_READING = {"enforceSchema": False, "nullValue": "\0"}
+
 
 def read_csv(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
     """CSV files with the columns that their header names; every file must have the same header.
 
     All columns are text unless `inferSchema=True` is among Spark's reader `options`.
     """
-    return spark.read.options(**{**_DIALECT, "enforceSchema": False, **options}).csv(path)
+    return spark.read.options(**{**_DIALECT, **_READING, **options}).csv(path)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
@@ -50,9 +53,9 @@ def read_transactions(
     return text.select(aliased({**typed, KEY: F.col(KEY)}))
 
 
-def read_predictions(spark: SparkSession, path: str, value: str) -> DataFrame:
+def read_predictions(spark: SparkSession, path: str, value: str, multiline: bool = False) -> DataFrame:
     """A prediction file, which must have exactly the key and the `value` column, in that order."""
-    text = read_csv(spark, path)
+    text = read_csv(spark, path, multiLine=multiline)
     if text.columns != [KEY, value]:
         raise SchemaError(f"{path} has the columns {','.join(text.columns)}, not {KEY},{value}")
     return text.withColumn(value, parse(F.col(value), TRANSACTION_TYPES[value]))

@@ -12,7 +12,7 @@ from tillwatch.features.statistics import fit_amount_statistics
 from tillwatch.models.learners import Learner
 from tillwatch.models.predictors import FraudDetector
 from tillwatch.operators.fitted import Fitted
-from tillwatch.schema import AMOUNT, KEY, LABEL
+from tillwatch.schema import AMOUNT, FREE_TEXT, KEY, LABEL
 from tillwatch.sources.folders import Folder, current_version, has_version, new_version
 from tillwatch.streaming.feed import FeedJob
 from tillwatch.streaming.sinks import AppendTable
@@ -47,6 +47,9 @@ class FraudScoring(FeedJob):
         """The labels of all transactions so far."""
         return self._labels.read()
 
+    def _prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.drop(LABEL, *FREE_TEXT)
+
     def _process(self, batch: DataFrame, number: int) -> None:
         self._labels.add(self.detector.predict(batch), number)
 
@@ -74,7 +77,7 @@ class OutlierAlerts(FeedJob):
         return self._alerts.read()
 
     def _prepare(self, feed: DataFrame) -> DataFrame:
-        return super()._prepare(feed.select(KEY, AMOUNT, "category").dropna(subset=AMOUNT))
+        return feed.select(KEY, AMOUNT, "category")
 
     def _process(self, batch: DataFrame, number: int) -> None:
         scored = with_amount_scores(batch, self.fitted)

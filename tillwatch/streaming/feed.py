@@ -6,6 +6,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -31,21 +32,28 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> Da
     # The file source takes a single file only if it is given as a pattern.
     pattern = f"{parent}{separator}{{{name}}}"
     reader = spark.readStream.schema(ddl(FEED_TYPES)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return reader.parquet(pattern, recursiveFileLookup=True)
 
 
 class FeedJob(ABC):
     """A job that keeps its checkpoint and tables in one folder; reusing the folder resumes it."""
 
+    merges_by_key: ClassVar[bool] = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process the feed at an interval such as `1 minute`, or else just what it holds now."""
+    def start(self, feed: DataFrame, every: str | None = None, distinct: bool = False) -> StreamingQuery:
+        """Process the feed at an interval such as `1 minute`, or else just what it holds now.
+
+        To recognise redeliveries, a job has to remember every key. A feed that is already
+        `distinct`, such as the table that `Landing` writes, spares it that state.
+        """
+        once = feed if distinct or self.merges_by_key else feed.dropDuplicates([KEY])
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            self._prepare(feed)
+            self._prepare(once)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.folder.child("checkpoint").path)
             .trigger(**trigger)
@@ -54,9 +62,9 @@ class FeedJob(ABC):
         with _starting, _state_on_disk(self.spark):
             return writer.start()
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
+    def catch_up(self, feed: DataFrame, distinct: bool = False) -> DataFrame:
         """Process what the feed holds now, and return the `result`."""
-        self.start(feed).awaitTermination()
+        self.start(feed, distinct=distinct).awaitTermination()
         return self.result()
 
     @abstractmethod
@@ -71,9 +79,9 @@ class FeedJob(ABC):
         nothing = self.spark.range(0).limit(0).drop("id")
         return nothing.unionByName(materialize(batch), allowMissingColumns=True)
 
+    @abstractmethod
     def _prepare(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job; by default it only removes redeliveries."""
-        return feed.dropDuplicates([KEY])
+        """The streaming part of the job, which gives the rows of each micro-batch."""
 
     @abstractmethod
     def _process(self, batch: DataFrame, number: int) -> None:

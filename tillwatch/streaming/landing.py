@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.lookups import Lookup, attach
@@ -23,27 +23,29 @@ class Landing(FeedJob):
     first receipt included, so only the weeks that occur in a batch are searched.
     """
 
+    merges_by_key = True
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = self.folder.child("transactions")
+
     def result(self) -> DataFrame:
         """All landed transactions."""
-        return self._read([self._table] if self._table.exists() else [])
-
-    @property
-    def _table(self) -> Folder:
-        return self.folder.child("transactions")
+        return self._read([self.table] if self.table.exists() else [])
 
     def _prepare(self, feed: DataFrame) -> DataFrame:
         return feed.withColumn(WEEK, F.trunc(F.col(RECEIVED).cast("date"), "week").cast("string"))
 
     def _process(self, batch: DataFrame, number: int) -> None:
         weeks = {f"{WEEK}={week}" for week in batch.agg(F.collect_set(WEEK)).first()[0]}
-        searched = [self._table.child(name) for name in self._table.names() if name in weeks]
+        searched = [self.table.child(name) for name in self.table.names() if name in weeks]
         new = batch.dropDuplicates([KEY])
         if searched:
             # Looking the table's keys up in the batch, the smaller side, spares shuffling the table.
             delivered = Lookup.of(new.select(KEY, F.lit(True).alias("delivered")), [KEY])
             known = attach(self._read(searched).select(KEY), delivered).where("delivered")
             new = new.join(known, KEY, "left_anti")
-        new.hint("rebalance", WEEK).write.partitionBy(WEEK).mode("append").parquet(self._table.path)
+        new.hint("rebalance", WEEK).write.partitionBy(WEEK).mode("append").parquet(self.table.path)
 
     def _read(self, folders: Iterable[Folder]) -> DataFrame:
         paths = (folder.path for folder in folders)

@@ -39,8 +39,8 @@ class HourlyFraud(FeedJob):
         return with_fraud_rate(self._hours.read())
 
     def _prepare(self, feed: DataFrame) -> DataFrame:
-        once = super()._prepare(feed.select(KEY, TIME, LABEL).dropna(subset=TIME))
-        return once.groupBy(hour_start(F.col(TIME)).alias("hour_start")).agg(*fraud_counts())
+        timed = feed.dropna(subset=TIME)
+        return timed.groupBy(hour_start(F.col(TIME)).alias("hour_start")).agg(*fraud_counts())
 
     def _process(self, batch: DataFrame, number: int) -> None:
         self._hours.upsert(batch, number)
@@ -68,7 +68,7 @@ class StatisticsRefresh(FeedJob):
     def _prepare(self, feed: DataFrame) -> DataFrame:
         if not self._statistics.has(BEFORE_FIRST_BATCH):
             raise IncompleteStoreError(f"{self.folder.path} holds no training statistics")
-        return super()._prepare(feed.select(KEY, AMOUNT, *level_keys(_LEVELS)))
+        return feed.select(AMOUNT, *level_keys(_LEVELS))
 
     def _process(self, batch: DataFrame, number: int) -> None:
         new, stored = (

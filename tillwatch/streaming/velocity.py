@@ -49,8 +49,7 @@ class CardVelocity(FeedJob):
         return self._cards.read().select(CARD, *own, *_COUNTS, *aliased(changes))
 
     def _prepare(self, feed: DataFrame) -> DataFrame:
-        payments = feed.select(CARD, TIME, KEY, finite(AMOUNT).alias(AMOUNT))
-        return super()._prepare(payments.dropna(subset=[CARD, TIME]))
+        return feed.select(CARD, TIME, KEY, finite(AMOUNT).alias(AMOUNT)).dropna(subset=[CARD, TIME])
 
     def _process(self, batch: DataFrame, number: int) -> None:
         if self._cards.has(number):
