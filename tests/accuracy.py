@@ -11,8 +11,9 @@ from tillwatch.sources.tables import TRAIN, table_path
 
 
 def read(data_dir: str, name: str) -> pd.DataFrame:
-    """A table's distinct transactions by key, without infinities."""
+    """A table's distinct transactions by key, without infinities or labels other than 0 and 1."""
     table = pd.read_parquet(table_path(data_dir, name)).drop_duplicates("trans_num")
+    table = table.assign(is_fraud=table.is_fraud.where(table.is_fraud.isin([0, 1])))
     return table.set_index("trans_num").sort_index().replace([math.inf, -math.inf], math.nan)
 
 

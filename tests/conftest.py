@@ -71,6 +71,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small tables with edge cases and something for models to learn."""
+    return made_up.write_tables(tmp_path_factory.mktemp("learnable"), made_up.learnable_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without any rows."""

@@ -205,6 +205,29 @@ def awkward_tables() -> dict[str, list[dict]]:
     }
 
 
+def learnable_tables() -> dict[str, list[dict]]:
+    """Awkward tables with a signal: prices follow the category, and fraud is dear and nocturnal."""
+
+    def with_signal(row: dict) -> dict:
+        draw = random.Random(row[KEY])
+        at_night = row[TIME] is not None and row[TIME].hour < 4
+        fraud = draw.random() < (0.3 if at_night else 0.005)
+        price = {"travel": 300, "fuel": 50}.get(row["category"], 10) * draw.uniform(0.8, 1.2)
+        price *= (3 if row["city"] == "South" and row["gender"] == "F" else 1) * (1.8 if fraud else 1)
+        usable_amount = row["amt"] is not None and 0 <= row["amt"] < math.inf
+        return row | {
+            "amt": round(price, 2) if usable_amount else row["amt"],
+            "is_fraud": int(fraud) if row["is_fraud"] in (0, 1) else row["is_fraud"],
+        }
+
+    awkward = {
+        tables.TRAIN: awkward_transactions(4000, seed=1),
+        tables.TEST: awkward_transactions(1000, seed=8),
+        tables.FEED: awkward_feed(800, seed=5),
+    }
+    return {name: list(map(with_signal, rows)) for name, rows in awkward.items()}
+
+
 def write_tables(folder: Path, content: Mapping[str, list[dict]]) -> str:
     """Store tables as a data folder; those not in `content` are empty."""
     for name, types in TABLE_TYPES.items():

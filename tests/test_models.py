@@ -26,20 +26,21 @@ from tillwatch.models.predictors import (
     positive_probability,
 )
 from tillwatch.models.tasks import AMOUNT_TASK, FRAUD_TASK, TRUTH, Examples
-from tillwatch.plans import modelling
+from tillwatch.plans import named_queries
 from tillwatch.sources.csv_files import read_csv
 from tillwatch.sources.tables import FEED, TEST, TRAIN, read_table, read_tables
 
 SMALL = Boosting(trees=3, depth=4, rate=0.3, min_leaf_rows=5)
 CANDIDATES = {"stump": Boosting(trees=1, depth=1, rate=0.1), "tree": Boosting(trees=1, depth=4, rate=0.1)}
 
-# The queries that run on the sample tables; the slow experiments get fewer trees.
-SAMPLE_RUNS = {
+# The queries under test and their arguments; the slow experiments get fewer trees.
+RUNS = {
     "tune_amount_model": {"candidates": CANDIDATES},
     "tune_fraud_model": {"candidates": CANDIDATES},
     "score_with_saved_models": {},
     "feature_importance": {},
     "model_acceptance": {},
+    "stream_fraud_scoring": {},
     "backward_elimination": {"learner": SMALL},
     "amount_backward_elimination": {"learner": SMALL, "step": 15, "keep": 5},
     "early_stopping": {"patience": 1, "max_trees": 10},
@@ -64,27 +65,28 @@ def output_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def result(spark, sample_dir, output_dir):
-    """Looks up the result of one of the `SAMPLE_RUNS`, which all run side by side."""
+def result(spark, learnable_dir, sample_dir, output_dir):
+    """Looks up the result of one of the `RUNS`, which all run side by side."""
 
     def run(name):
-        query = partial(getattr(modelling, name), spark, sample_dir, **SAMPLE_RUNS[name])
+        data_dir = sample_dir if name == "model_acceptance" else learnable_dir
+        query = partial(named_queries()[name], spark, data_dir, **RUNS[name])
         return (query(str(output_dir / name)) if name in WRITING else query()).toArrow().to_pandas()
 
     pool = ThreadPoolExecutor(4)
-    running = {name: pool.submit(run, name) for name in SAMPLE_RUNS}
+    running = {name: pool.submit(run, name) for name in RUNS}
     yield lambda name: running[name].result()
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
-def train(sample_dir):
-    return accuracy.read(sample_dir, TRAIN)
+def train(learnable_dir):
+    return accuracy.read(learnable_dir, TRAIN)
 
 
 @pytest.fixture(scope="module")
-def truth(sample_dir):
-    return accuracy.read(sample_dir, TEST)
+def truth(learnable_dir):
+    return accuracy.read(learnable_dir, TEST)
 
 
 @pytest.mark.parametrize(
@@ -97,13 +99,13 @@ def truth(sample_dir):
         "two_stage_amount_model",
     ],
 )
-def test_amount_models_beat_the_mean(result, sample_dir, name):
-    accuracy.assert_useful_amounts(result(name), sample_dir, TEST)
+def test_amount_models_beat_the_mean(result, learnable_dir, name):
+    accuracy.assert_useful_amounts(result(name), learnable_dir, TEST)
 
 
 @pytest.mark.parametrize("name", ["detect_fraud", "forest_fraud_model", "logistic_fraud_baseline"])
-def test_fraud_models_beat_never_flagging(result, sample_dir, name):
-    accuracy.assert_useful_labels(result(name), sample_dir, TEST)
+def test_fraud_models_beat_never_flagging(result, learnable_dir, name):
+    accuracy.assert_useful_labels(result(name), learnable_dir, TEST)
 
 
 @pytest.mark.parametrize("name", ["forest_fraud_model", "logistic_fraud_baseline"])
@@ -115,12 +117,16 @@ def test_probabilities_beat_the_fraud_rate_and_decide_the_label(result, train, t
     assert error(scored.fraud_probability) < error(train.is_fraud.mean())
 
 
-def test_stored_models_score_each_feed_transaction_once(result, sample_dir):
-    accuracy.assert_useful_amounts(result("score_with_saved_models"), sample_dir, FEED)
-    accuracy.assert_useful_labels(result("score_with_saved_models"), sample_dir, FEED)
+def test_stored_models_score_each_feed_transaction_once(result, learnable_dir):
+    accuracy.assert_useful_amounts(result("score_with_saved_models"), learnable_dir, FEED)
+    accuracy.assert_useful_labels(result("score_with_saved_models"), learnable_dir, FEED)
 
 
-def test_the_default_models_hand_in_valid_and_accurate_files(result):
+def test_live_labels_beat_never_flagging(result, learnable_dir):
+    accuracy.assert_useful_labels(result("stream_fraud_scoring"), learnable_dir, FEED)
+
+
+def test_the_default_models_hand_in_valid_and_accurate_files_for_the_sample_tables(result):
     (verdict,) = result("model_acceptance").itertuples()
     assert verdict.amounts_valid and verdict.flags_valid and verdict.rmse_met
     assert verdict.macro_f1 > 0.75

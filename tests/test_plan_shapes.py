@@ -45,6 +45,10 @@ def test_top_values_are_limited_before_they_are_shuffled(spark, sample_dir):
     assert re.search("WindowGroupLimit .*Partial", plan_of(profiling.top_values(spark, sample_dir)))
 
 
+def test_a_histograms_empty_bins_are_not_generated_per_input_row(spark, sample_dir):
+    assert not re.search(r"Filter .*sequence\(", plan_of(profiling.numeric_histograms(spark, sample_dir)))
+
+
 def test_each_csv_line_is_split_once(spark, sample_dir):
     assert plan_of(loading.load_csv_for_exploration(spark, sample_dir)).count("from_csv") == 1
 

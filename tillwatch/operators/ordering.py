@@ -33,11 +33,11 @@ def running_totals(
         return running_totals(one_group, ["_group"], order, weights).drop("_group")
 
     sliced, slices = _in_slices(rows, groups, order)
-    by_slice = sliced.repartitionById(slices, _SLICE)
-    inside = by_slice.selectExpr("*", *_window_totals([_SLICE, *groups], order, weights))
+    in_slice = _window_totals([_SLICE, *groups], order, weights)
     if slices == 1:
-        return inside.drop(_SLICE)
+        return sliced.selectExpr("*", *in_slice).drop(_SLICE)
 
+    inside = sliced.repartitionById(slices, _SLICE).selectExpr("*", *in_slice)
     sums = {f"_{weight}": F.sum(weight) for weight in weights}
     pieces = sliced.groupBy(_SLICE, *groups).agg(*aliased(sums))
     across = pieces.selectExpr("*", *_window_totals(groups, [_SLICE], list(sums))).drop(*sums)

@@ -93,10 +93,11 @@ def complete(
     """
     values = [name for name in table.columns if name != key and name not in groups]
     found = F.map_from_entries(F.collect_list(F.struct(key, F.struct(*values))))
+    # From an inner explode, Spark would infer a filter on `domain` and run it on every input row.
     spine = (
         table.groupBy(*groups)
         .agg(found.alias("_found"), domain.alias("_domain"))
-        .select(*groups, "_found", F.explode("_domain").alias(key))
+        .select(*groups, "_found", F.explode_outer("_domain").alias(key))
     )
     row = F.col("_found")[as_column(key)]
     filled = {name: or_zero(row[name]) if name in counts else row[name] for name in values}
