@@ -36,6 +36,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
+            "spark.local.dir": str(tmp_path_factory.mktemp("executor")),
             runtime.SHARED_FOLDER: str(tmp_path_factory.mktemp("shared")),
         },
     )

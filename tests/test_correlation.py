@@ -16,19 +16,21 @@ from tillwatch.sources.tables import TRAIN, read_table
 def test_rows_are_ranked_only_after_dropping_the_pairs_nulls(spark):
     points = [(1, 1, 10), (2, 2, 20), (3, 2, 30), (4, 4, 20), (5, None, 15)]
     rows = frame(spark, "id int, x double, y double", points)
-    assert_rows(spearman(rows, ["x"], "y", "id"), [("x", "y", 4, 0.5)])
+    assert_rows(spearman(rows, [("x", "y")], "id"), [("x", "y", 4, 0.5)])
 
 
 def test_integers_too_large_for_a_double_keep_their_order(spark):
     rows = frame(spark, "id int, x bigint, y bigint", [(i, 2**62 + i, 2**62 - i) for i in range(5)])
-    assert_rows(spearman(rows, ["x", "id"], "y", "id"), [("x", "y", 5, -1.0), ("id", "y", 5, -1.0)])
+    found = spearman(rows, [("x", "y"), ("id", "y"), ("id", "x")], "id")
+    assert_rows(found, [("x", "y", 5, -1.0), ("id", "y", 5, -1.0), ("id", "x", 5, 1.0)])
 
 
 def test_constant_and_empty_columns_have_no_correlation(spark):
     rows = frame(spark, "y int, flat double, none double", [(i, 0.1, None) for i in range(30)])
     expected = [("flat", "y", 30, None), ("none", "y", 0, None)]
-    assert_rows(pearson(rows, [("flat", "y"), ("none", "y")]), expected)
-    assert_rows(spearman(rows, ["flat", "none"], "y", "y"), expected)
+    pairs = [("flat", "y"), ("none", "y")]
+    assert_rows(pearson(rows, pairs), expected)
+    assert_rows(spearman(rows, pairs, "y"), expected)
 
 
 def test_pearson_is_not_disturbed_by_a_huge_offset_or_by_unpaired_rows(spark):

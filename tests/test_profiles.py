@@ -79,6 +79,13 @@ def test_numeric_and_text_profiles_choose_columns_by_type(unusual):
     assert_rows(histogram, [("n", 0, 0.0, 1.5, 2), ("n", 1, 1.5, 3.0, 2)])
 
 
+@pytest.mark.parametrize(
+    "report", [profile.describe, profile.top_values, distributions.numeric_histograms]
+)
+def test_a_table_without_columns_of_the_wanted_type_gives_no_rows(unusual, report):
+    assert as_tuples(report(unusual.select("flag", "day"))) == []
+
+
 def test_row_summary_counts_copies_after_the_first(unusual):
     expected = {"total_rows": 6, "duplicate_rows": 1, "unique_rows": 5, "num_columns": 6}
     assert_rows(profile.row_summary(unusual), expected.items())

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -93,6 +94,20 @@ def test_no_task_gets_a_hot_key_whole_even_if_all_its_rows_tie(strained):
     assert largest_share_of_a_task(windows.result()) < 0.6
 
 
+def test_results_survive_the_loss_of_an_executors_shuffle_files(strained, events):
+    rows = frame(strained, SCHEMA, events)
+    sizes = Lookup.of(rows.groupBy("key").count(), ["key"])
+    windows = KeyedWindows.over(attach(rows, sizes, row_id="id"), "key", "id")
+    result = windows.sequence("at", ["id"]).result()
+    before = sorted(result.collect())
+
+    lost = list(Path(strained.conf.get("spark.local.dir")).glob("blockmgr-*/*/shuffle_*"))
+    for file in lost:
+        file.unlink(missing_ok=True)
+    assert lost
+    assert sorted(result.collect()) == before
+
+
 def test_quantiles_are_interpolated_like_numpys(either, events):
     fractions = (0, 0.01, 0.3333, 0.5, 0.99, 1)
     numbers = np.array([at for _, _, at in events])

@@ -57,10 +57,8 @@ def approx_spearman_matrix(
     close = [(a, b) for a, b in pairs if ranks[a, b].error + ranks[b, a].error <= tolerance]
 
     parts = [_estimates(binned, columns, close, ranks)] if close else []
-    for target in columns:
-        features = [a for a, b in pairs if b == target and (a, b) not in close]
-        if features:
-            parts.append(spearman(rows, features, target, row_id))
+    if unproven := [pair for pair in pairs if pair not in close]:
+        parts.append(spearman(rows, unproven, row_id))
     return union_all(parts).withColumnRenamed("r", "approx_rho")
 
 

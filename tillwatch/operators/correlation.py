@@ -7,15 +7,17 @@ raises there in ANSI mode, and `ml.stat.Correlation` cannot drop nulls pair by p
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import clip, finite, ratio, snap
+from tillwatch.functions.numbers import clip, finite, ratio, snap, translate
 from tillwatch.operators.lookups import Lookup, attach
 from tillwatch.operators.ordering import running_totals
 from tillwatch.operators.reshape import complete, index_range
+from tillwatch.runtime import concurrently
 from tillwatch.schema import KEY, aliased, as_column
 
 Pair = tuple[str, str]
@@ -59,61 +61,80 @@ def pearson(rows: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     return with_pair_names(found, pairs)
 
 
-def spearman(
-    rows: DataFrame, features: Sequence[str], target: str, row_id: str = KEY, snapped: bool = False
-) -> DataFrame:
-    """Like `pearson` for each feature against one target, on ranks; ties share their mean rank.
+def spearman(rows: DataFrame, pairs: Sequence[Pair], row_id: str = KEY, snapped: bool = False) -> DataFrame:
+    """Like `pearson`, on ranks; ties share their mean rank. `rows` is read more than once.
 
-    Only distinct values are ever sorted. The target is ranked once per feature, since every
-    feature has its own missing rows. Those ranks are attached to the rows and summed per feature
-    value, which leaves nothing to join when the features are ranked. `rows` is read twice.
+    Pairs are of a feature and a target, and there should be few targets. Each target is ranked
+    once per feature, since every feature has its own missing rows. Those ranks are attached to
+    the rows and summed per feature value. So only distinct values are ever sorted, once for all
+    targets, and the features' ranks are never joined back.
 
     With `snapped`, feature values that differ only by summation noise count as tied.
     """
+    features, targets = (list(dict.fromkeys(names)) for names in zip(*pairs))
+    xs = [f"x{index}" for index in range(len(features))]
+    ys = [f"y{index}" for index in range(len(targets))]
     types = dict(rows.dtypes)
-    slots = [f"feature_{index}" for index in range(len(features))]
-    exact = [as_column(name) if types[name] == "bigint" else finite(name) for name in (target, *features)]
-    known = rows.select(as_column(row_id), *exact).toDF("row_id", "target", *slots).dropna(subset="target")
-
-    counts = known.groupBy("target").agg(*map(F.count, slots)).toDF("target", *slots)
-    target_ranks = running_totals(counts, [], ["target"], slots).select(
-        "target", F.array(*map(_centred_rank, slots)).alias("target_ranks")
+    exact = [as_column(name) if types[name] == "bigint" else finite(name) for name in features + targets]
+    table = rows.select(as_column(row_id), *exact).toDF("row_id", *xs, *ys)
+
+    lookups = concurrently(rows.sparkSession, *(partial(_target_ranks, table, y, xs) for y in ys))
+    per_value = _sums_per_value(attach(table, *lookups, row_id="row_id"), xs, ys, snapped)
+    grid = (
+        running_totals(per_value, ["feature"], ["value", "whole"], [f"{y}_n" for y in ys])
+        .groupBy("feature")
+        .agg(F.posexplode(F.array(*map(_rank_correlation, ys))).alias("target", "result"))
     )
-    ranked = attach(known, Lookup.of(target_ranks, ["target"]), row_id="row_id")
+    cells = {features.index(a) * len(ys) + targets.index(b): index for index, (a, b) in enumerate(pairs)}
+    pair = translate(F.col("feature") * len(ys) + F.col("target"), cells)
+    return with_pair_names(grid.select(pair.alias("pair"), "result.*").dropna(subset="pair"), pairs)
+
+
+def correlate(rows: DataFrame, pairs: Sequence[Pair], method: str, row_id: str = KEY) -> DataFrame:
+    """Derived features against targets, by the `method` `pearson` or `spearman`."""
+    if method == "pearson":
+        return pearson(rows, pairs)
+    if method == "spearman":
+        return spearman(rows, pairs, row_id, snapped=True)
+    raise ValueError(f"Unknown correlation method: {method}")
+
+
+def _target_ranks(table: DataFrame, y: str, xs: Sequence[str]) -> Lookup:
+    """For each value of a target, its centred rank among the rows where each feature is known."""
+    counts = table.dropna(subset=y).groupBy(y).agg(*map(F.count, xs)).toDF(y, *xs)
+    ranks = F.array(*map(_centred_rank, xs)).alias(f"{y}_ranks")
+    return Lookup.of(running_totals(counts, [], [y], xs).select(y, ranks), [y])
+
 
-    # Doubles cannot tell all 64-bit integers apart, so those also sort by their own value.
-    wholes = [slot if types[name] == "bigint" else F.lit(0) for slot, name in zip(slots, features)]
-    rank = F.get("target_ranks", "pair")
+def _sums_per_value(ranked: DataFrame, xs: Sequence[str], ys: Sequence[str], snapped: bool) -> DataFrame:
+    """For each value of each feature: the count, sum and sum of squares of each target's ranks."""
+    types = dict(ranked.dtypes)
+    # Doubles cannot tell all 64-bit integers apart, so those also keep their `whole` value.
+    wholes = F.array(*(x if types[x] == "bigint" else F.lit(0) for x in xs))
     value = F.col("value").cast("double")
-    order = {"value": snap(value) if snapped else value, "whole": F.get("wholes", "pair")}
-    per_value = (
-        ranked.withColumn("wholes", F.array(*wholes))
-        .select("target_ranks", "wholes", F.posexplode(F.array(*slots)).alias("pair", "value"))
+    keys = {"value": snap(value) if snapped else value, "whole": F.get("wholes", "feature")}
+    sums = {}
+    for y in ys:
+        rank = F.get(f"{y}_ranks", "feature")
+        sums |= {f"{y}_n": F.count(rank), f"{y}_sum": F.sum(rank), f"{y}_squares": F.sum(rank * rank)}
+    return (
+        ranked.withColumn("wholes", wholes)
+        .select("*", F.posexplode(F.array(*xs)).alias("feature", "value"))
         .dropna(subset="value")
-        .groupBy("pair", *aliased(order))
-        .agg(*aliased({"n": F.count("*"), "ranks": F.sum(rank), "squares": F.sum(rank * rank)}))
+        .groupBy("feature", *aliased(keys))
+        .agg(*aliased(sums))
     )
-    own = _centred_rank("n")
-    r = correlation_of_sums(
-        F.sum(own * F.col("ranks")), F.sum(own * own * F.col("n")), F.sum("squares")
-    )
-    found = (
-        running_totals(per_value, ["pair"], ["value", "whole"], ["n"])
-        .groupBy("pair")
-        .agg(F.sum("n").alias("n"), r.alias("r"))
-    )
-    return with_pair_names(found, [(name, target) for name in features])
 
 
-def correlate(
-    rows: DataFrame, features: Sequence[str], target: str, method: str, row_id: str = KEY
-) -> DataFrame:
-    """Derived features against the target, by the `method` `pearson` or `spearman`."""
-    if method == "pearson":
-        return pearson(rows, [(name, target) for name in features])
-    if method == "spearman":
-        return spearman(rows, features, target, row_id, snapped=True)
-    raise ValueError(f"Unknown correlation method: {method}")
+def _rank_correlation(y: str) -> Column:
+    """The aggregates `n` and `r` of a feature's ranked `_sums_per_value` for one target."""
+    n, own_rank = F.col(f"{y}_n"), _centred_rank(f"{y}_n")
+    r = correlation_of_sums(
+        products=F.sum(own_rank * F.col(f"{y}_sum")),
+        squares_a=F.sum(own_rank * own_rank * n),
+        squares_b=F.sum(f"{y}_squares"),
+    )
+    return F.struct(F.sum(n).alias("n"), r.alias("r"))
 
 
 def _centred_rank(weight: str) -> Column:

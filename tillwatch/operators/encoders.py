@@ -17,7 +17,7 @@ from tillwatch.operators.lookups import Lookup, lookups_by_level
 from tillwatch.operators.ordering import running_totals
 from tillwatch.operators.reshape import LEVEL, Levels, aggregate_by_level, name_slots, stack
 from tillwatch.runtime import materialize
-from tillwatch.schema import aliased, as_column
+from tillwatch.schema import aliased
 
 
 def fit_vocabularies(rows: DataFrame, columns: Sequence[str]) -> Fitted:
@@ -25,7 +25,7 @@ def fit_vocabularies(rows: DataFrame, columns: Sequence[str]) -> Fitted:
 
     The same value gets the same code in every table; null and unseen values get none.
     """
-    words = name_slots(stack(rows, map(as_column, columns)).dropna().distinct(), columns, LEVEL)
+    words = name_slots(stack(rows, columns, "string").dropna().distinct(), columns, LEVEL)
     placed = running_totals(words.withColumn("one", F.lit(1)), [LEVEL], ["value"], ["one"])
     keys = {name: F.when(F.col(LEVEL) == name, F.col("value")) for name in columns}
     codes = placed.select(LEVEL, *aliased(keys), F.col("one_before").cast("int").alias("code"))

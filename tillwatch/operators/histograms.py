@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import finite
 from tillwatch.operators.moments import group_moments
 from tillwatch.operators.quantiles import count_values
-from tillwatch.operators.reshape import SLOT, complete, index_range, name_slots, stack
+from tillwatch.operators.reshape import SLOT, complete, index_range, name_slots, slot_constant, stack
 from tillwatch.runtime import shuffle_partitions
 
 
@@ -37,9 +37,9 @@ class Series:
 
 def value_ranges(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, tuple]:
     """The smallest and largest finite value of each expression; both None if it has none."""
-    numbers = map(finite, values.values())
-    ranges = rows.agg(*(F.array(F.min(number), F.max(number)) for number in numbers)).first()
-    return dict(zip(values, map(tuple, ranges)))
+    extremes = _finite_values(rows, values.values()).groupBy(SLOT).agg(F.min("value"), F.max("value"))
+    found = {slot: (low, high) for slot, low, high in extremes.collect()}
+    return {name: found.get(slot, (None, None)) for slot, name in enumerate(values)}
 
 
 def histograms(rows: DataFrame, series: Mapping[str, Series], title: str) -> DataFrame:
@@ -50,7 +50,7 @@ def histograms(rows: DataFrame, series: Mapping[str, Series], title: str) -> Dat
     low, high, bins = _layout(series)
     place = F.floor(F.try_divide(bins * (F.col("value") - low), high - low))
     counts = (
-        _long_form(rows, series)
+        _finite_values(rows, (one.value for one in series.values()))
         .groupBy(SLOT, F.least(place, bins - 1).cast("int").alias("bin"))
         .agg(F.count("*").alias("n"))
     )
@@ -74,11 +74,11 @@ def density_curves(
     Every value contributes; equal values are counted first and evaluated once. A series with
     fewer than two distinct values has no curve.
     """
-    values = _long_form(rows, series)
+    values = _finite_values(rows, (one.value for one in series.values()))
     bandwidths = [0.0] * len(series)
     for row in group_moments(values, [SLOT], "value").collect():
         bandwidths[row[SLOT]] = (row["std"] or 0.0) * row["n"] ** -0.2
-    bandwidth = F.get(F.lit(bandwidths), SLOT)
+    bandwidth = slot_constant(bandwidths, "double")
     low, high, bins = _layout(series)
 
     per_value = count_values(values, "value", [SLOT]).where(bandwidth > 0)
@@ -93,14 +93,14 @@ def density_curves(
     return name_slots(curves, series, title)
 
 
-def _long_form(rows: DataFrame, series: Mapping[str, Series]) -> DataFrame:
-    values = stack(rows, (one.value.cast("double") for one in series.values()))
-    return values.where(finite("value").isNotNull())
+def _finite_values(rows: DataFrame, values: Iterable[Column]) -> DataFrame:
+    return stack(rows, values, "double").where(finite("value").isNotNull())
 
 
-def _layout(series: Mapping[str, Series]) -> list[Column]:
+def _layout(series: Mapping[str, Series]) -> tuple[Column, Column, Column]:
     """The `low`, `high` and `bins` of the series that a row belongs to."""
-    return [
-        F.get(F.lit([getattr(one, field) for one in series.values()]), SLOT)
-        for field in ("low", "high", "bins")
-    ]
+    return (
+        slot_constant((one.low for one in series.values()), "double"),
+        slot_constant((one.high for one in series.values()), "double"),
+        slot_constant((one.bins for one in series.values()), "int"),
+    )

@@ -12,13 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from tillwatch.functions.numbers import or_zero
 from tillwatch.operators.reshape import LEVEL, Levels, level_keys, union_all
-from tillwatch.runtime import (
-    BROADCAST_BYTES,
-    HOT_KEY_ROWS,
-    materialize,
-    setting,
-    shuffle_partitions,
-)
+from tillwatch.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, materialize, setting, shuffle_partitions
 from tillwatch.schema import KEY, as_column, columns_of_type, quoted, text_columns
 
 _BYTES_PER_FIELD = 8
@@ -129,6 +123,7 @@ def _side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame | None, row_id: str
 ) -> DataFrame:
+    """A left shuffle join in which each hot key's entry is copied to every salt of its rows."""
     if hot is None:
         return join_null_safe(rows, table.hint("merge"), keys)
     salts = F.coalesce(F.col("_shares") * _SALTS_PER_SHARE, F.lit(1))

@@ -87,7 +87,7 @@ def infer_types(rows: DataFrame, order_by: str | None = KEY) -> DataFrame:
     columns = text_columns(rows)
     tallies = {f"n_{kind}": F.sum(F.when(F.col("kind") == kind, F.col("count"))) for kind in VALUE_CLASSES}
     classes = (
-        stack(rows, map(as_column, columns))
+        stack(rows, columns, "string")
         .groupBy(SLOT, value_class(F.col("value")).alias("kind"))
         .count()
         .groupBy(SLOT)
@@ -111,8 +111,8 @@ def infer_types(rows: DataFrame, order_by: str | None = KEY) -> DataFrame:
 
 def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, standard deviation, extremes and exact quartiles of each numeric column."""
-    numbers = {name: as_column(name).cast("double") for name in columns or numeric_columns(rows)}
-    moments = group_moments(stack(rows, numbers.values()), [SLOT], "value")
+    numbers = {name: as_column(name) for name in columns or numeric_columns(rows)}
+    moments = group_moments(stack(rows, numbers.values(), "double"), [SLOT], "value")
     return (
         _for_all(list(numbers), moments, ["n"])
         .join(column_quantiles(rows, numbers, QUARTILES), "column_name", "left")
@@ -161,8 +161,8 @@ def _as_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Long form in which two values of a column are equal exactly if their texts are."""
     floats = float_columns(rows)
     # Adding 0 turns -0.0 into 0.0.
-    values = (finite(name) + 0.0 if name in floats else as_column(name) for name in columns)
-    return stack(rows, (value.cast("string") for value in values))
+    values = (finite(name) + 0.0 if name in floats else name for name in columns)
+    return stack(rows, values, "string")
 
 
 def _tally(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

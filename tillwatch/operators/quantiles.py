@@ -79,10 +79,10 @@ def column_quantiles(
     sketch = F.percentile_approx("value", edges, round(4 / _BRACKET))
     # In a short column, a bracket may be too narrow to hold both neighbours of a position.
     usable = F.when(F.count("value") * _BRACKET > 4, sketch)
-    everything = stack(in_long_tasks(numbers), map(F.col, numbers.columns))
+    everything = stack(in_long_tasks(numbers), numbers.columns, "double")
     brackets = dict(everything.groupBy(SLOT).agg(usable).collect())
     merged = (_merge_gaps(F.col(name), brackets.get(slot)) for slot, name in enumerate(numbers.columns))
-    values = Distribution.of(stack(numbers, merged), "value", [SLOT])
+    values = Distribution.of(stack(numbers, merged, "double"), "value", [SLOT])
     return name_slots(values.quantiles_by([SLOT], fractions), columns)
 
 

@@ -30,18 +30,24 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def stack(rows: DataFrame, values: Iterable[Column]) -> DataFrame:
-    """Long form: a row of `slot`, the 0-based number of an expression, and its `value`.
+def stack(rows: DataFrame, values: Iterable[Column | str], kind: str) -> DataFrame:
+    """Long form: a row of `slot`, the 0-based number of an expression, and its `value` as `kind`.
 
     This lets one scan and one shuffle serve many columns. Numbers group faster than names, so
     `name_slots` comes last.
     """
-    return rows.select(F.posexplode(F.array(*values)).alias(SLOT, "value"))
+    typed = F.array(*(as_column(value).cast(kind) for value in values))
+    return rows.select(F.posexplode(typed.cast(f"array<{kind}>")).alias(SLOT, "value"))
+
+
+def slot_constant(constants: Iterable, kind: str) -> Column:
+    """The one of the constants that belongs to a row's `slot`."""
+    return F.get(F.lit(list(constants)), SLOT).cast(kind)
 
 
 def name_slots(table: DataFrame, names: Iterable[str], title: str = "column_name") -> DataFrame:
     """The table with a leading column `title`, the name of each `slot`, in place of its number."""
-    return table.select(F.get(F.lit(list(names)), SLOT).alias(title), "*").drop(SLOT)
+    return table.select(slot_constant(names, "string").alias(title), "*").drop(SLOT)
 
 
 def per_column(
@@ -68,7 +74,10 @@ def aggregate_by_level(
     """
     keys = level_keys(levels)
     if len(levels) == 1:
-        return rows.groupBy(*keys).agg(F.lit(*levels).alias(LEVEL), *aliased(aggregates))
+        (only,) = levels
+        return rows.groupBy(*keys).agg(F.lit(only).alias(LEVEL), *aliased(aggregates))
+
+    # `grouping_id` has a bit set for each key that a grouping leaves out.
     bits = {key: 1 << position for position, key in enumerate(reversed(keys))}
     names = {
         sum(bit for key, bit in bits.items() if key not in used): level
@@ -101,7 +110,7 @@ def complete(
     )
     row = F.col("_found")[as_column(key)]
     filled = {name: or_zero(row[name]) if name in counts else row[name] for name in values}
-    return spine.select(*groups, key, *aliased(filled))
+    return spine.dropna(subset=key).select(*groups, key, *aliased(filled))
 
 
 def index_range(size: int) -> Column:

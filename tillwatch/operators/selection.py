@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +11,6 @@ from tillwatch.functions.numbers import snap, translate
 from tillwatch.operators.correlation import Pair, column_pairs, correlate, pearson, spearman
 from tillwatch.operators.information import mutual_information
 from tillwatch.operators.profile import distinct_counts
-from tillwatch.operators.reshape import union_all
-from tillwatch.runtime import concurrently
 from tillwatch.schema import KEY, as_column, ddl, numeric_columns, text_columns
 
 # Two-sided critical values of t for large samples, at p = 0.01 and p = 0.05.
@@ -43,7 +40,7 @@ def rank_features(
         schema = ddl({"feature": "string", score: "double", "position": "int"})
         return rows.sparkSession.createDataFrame([], schema)
 
-    ranking = _by_strength(correlate(rows, features, target, method, row_id), top_k)
+    ranking = _by_strength(correlate(rows, _pairs({target: features}), method, row_id), top_k)
     return ranking.select("feature", F.col("r").alias(score), "position")
 
 
@@ -59,11 +56,7 @@ def correlation_screen(
     rows: DataFrame, features: FeaturesByTarget, min_r: float = 0.05, row_id: str = KEY
 ) -> DataFrame:
     """Whether to `keep` a feature: its linear correlation is clear, or its rank one significant."""
-    by_rank = concurrently(
-        rows.sparkSession,
-        *(partial(spearman, rows, names, target, row_id) for target, names in features.items()),
-    )
-    ranked = union_all(by_rank).select(*_ROLES, F.col("r").alias("rho"))
+    ranked = spearman(rows, _pairs(features), row_id).select(*_ROLES, F.col("r").alias("rho"))
     n = F.col("n")
     r, rho = (F.when(n > 2, F.col(name)) for name in ("r", "rho"))
 

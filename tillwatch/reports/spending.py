@@ -39,7 +39,7 @@ def spend_summary(rows: DataFrame, key: str, prefix: str) -> DataFrame:
     distribution, correlation = concurrently(
         rows.sparkSession,
         lambda: describe(stats.table, names),
-        lambda: spearman(materialize(per_row), names, AMOUNT, snapped=True),
+        lambda: spearman(materialize(per_row), [(name, AMOUNT) for name in names], snapped=True),
     )
     tracking = correlation.select("column_a", "r").toDF("statistic", f"spearman_corr_with_{AMOUNT}")
     return distribution.withColumnRenamed("column_name", "statistic").join(tracking, "statistic")

@@ -11,7 +11,7 @@ from tillwatch.functions.clock import hour_start
 from tillwatch.operators.moments import MOMENTS, pooled_moments, raw_moments, settle
 from tillwatch.operators.reshape import LEVEL, aggregate_by_level, level_keys
 from tillwatch.reports.activity import fraud_counts, with_fraud_rate
-from tillwatch.schema import AMOUNT, CARD, KEY, LABEL, TIME
+from tillwatch.schema import AMOUNT, CARD, TIME
 from tillwatch.sources.folders import IncompleteStoreError
 from tillwatch.streaming.feed import FeedJob
 from tillwatch.streaming.sinks import BEFORE_FIRST_BATCH, UpsertTable
