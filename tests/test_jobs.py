@@ -81,7 +81,7 @@ def test_stored_models_answer_as_before_and_are_refused_once_damaged(spark, awkw
 def test_training_and_scoring_are_separate_commands(spark, awkward_dir, tmp_path):
     score = ["score", str(tmp_path / "models"), table_path(awkward_dir, TEST), str(tmp_path / "out")]
     assert main(score) == 1
-    assert main(["train", table_path(awkward_dir, TRAIN), str(tmp_path / "models"), *QUICK]) == 0
+    assert main(["train", table_path(awkward_dir, TRAIN), str(tmp_path / "models"), "--long", *QUICK]) == 0
     assert main(score) == 0
     assert len(read_parts(tmp_path / "out" / "fraud_predictions")) == 120
 

@@ -6,6 +6,8 @@ import pytest
 
 from tillwatch.plans import encoding, feature_tables, loading, patterns, profiling
 from tillwatch.runtime import BROADCAST_BYTES
+from tillwatch.sources.tables import FEED, read_table
+from tillwatch.streaming import velocity
 
 
 def plan_of(rows):
@@ -45,6 +47,12 @@ def test_top_values_are_limited_before_they_are_shuffled(spark, sample_dir):
     assert re.search("WindowGroupLimit .*Partial", plan_of(profiling.top_values(spark, sample_dir)))
 
 
+def test_a_busy_cards_live_rows_are_limited_before_they_are_shuffled(spark, sample_dir, tmp_path):
+    job = velocity.CardVelocity(spark, str(tmp_path))
+    batch = job._prepare(read_table(spark, sample_dir, FEED))
+    assert re.search("WindowGroupLimit .*Partial", plan_of(velocity._last_two(batch, job._cards.read())))
+
+
 def test_a_histograms_empty_bins_are_not_generated_per_input_row(spark, sample_dir):
     assert not re.search(r"Filter .*sequence\(", plan_of(profiling.numeric_histograms(spark, sample_dir)))
 

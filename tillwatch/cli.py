@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -41,6 +42,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    # Spark's own default of 1 GB slows training down; any Spark setting takes precedence over this.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
     spark = SparkSession.getActiveSession() or build_session(f"tillwatch {args.command}")
     try:
         args.job(spark, args)
@@ -114,13 +117,16 @@ def _read(spark: SparkSession, path: str, args: Namespace, optional: Sequence[st
 def _learners(args: Namespace) -> list[Learner]:
     given = {name: getattr(args, name) for name in ("trees", "depth", "rate")}
     changes = {name: value for name, value in given.items() if value is not None}
-    return [replace(preset, **changes) for preset in (presets.AMOUNT_BOOSTING, presets.FRAUD_BOOSTING)]
+    quick = presets.AMOUNT_BOOSTING, presets.FRAUD_BOOSTING
+    long = presets.LONG_AMOUNT_BOOSTING, presets.LONG_FRAUD_BOOSTING
+    return [replace(preset, **changes) for preset in (long if args.long else quick)]
 
 
 def _parser() -> ArgumentParser:
     reading = ArgumentParser(add_help=False)
     reading.add_argument("--multiline", action="store_true", help="CSV fields may hold line breaks")
     boosting = ArgumentParser(add_help=False)
+    boosting.add_argument("--long", action="store_true", help="start from hundreds of deep trees; slow")
     boosting.add_argument("--trees", type=int, help="trees per model")
     boosting.add_argument("--depth", type=int, help="depth of a tree")
     boosting.add_argument("--rate", type=float, help="learning rate")

@@ -72,7 +72,7 @@ FRAUD_FEATURES = (
 UNKNOWN_GENDER = 0.5
 
 _ENCODED = ("city", "merchant", "job")
-_INPUTS = (KEY, TIME, CARD, AMOUNT, "unix_time", "category", "gender", "dob", *_ENCODED, *MEAN_FILLED)
+_INPUTS = (KEY, TIME, CARD, AMOUNT, "unix_time", "category", *_ENCODED, "gender", "dob", *MEAN_FILLED)
 
 
 class FraudFeatures(Estimator):

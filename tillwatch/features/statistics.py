@@ -98,7 +98,7 @@ def statistics_table(fitted: Fitted) -> DataFrame:
             "hour_bin": F.col("hour_bin") if "hour_bin" in keys else everything,
         }
         named = table.withColumnsRenamed({f"{level}_{name}": title for name, title in _TITLES.items()})
-        return named.select(*aliased(group), *(set(_TITLES.values()) & set(named.columns)))
+        return named.select(*aliased(group), *(name for name in named.columns if name in _TITLES.values()))
 
     groups = union_all(level_rows(level) for level in LEVELS if level in fitted.lookups)
     overall = {

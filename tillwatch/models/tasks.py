@@ -14,7 +14,7 @@ from tillwatch.features.fraud import FRAUD_FEATURES, FraudFeatures
 from tillwatch.functions.numbers import finite
 from tillwatch.models.vectors import FEATURES, FeatureVector
 from tillwatch.operators.balance import CLASSES
-from tillwatch.runtime import concurrently, materialize
+from tillwatch.runtime import concurrently, cores, materialize
 from tillwatch.schema import AMOUNT, KEY, LABEL, require_columns
 
 TRUTH = "label"
@@ -75,9 +75,8 @@ def arranged(table: DataFrame, n_rows: int, by: tuple[str, ...] = (KEY,)) -> Dat
     Trees draw rows by position, so this makes a seed give the same model however the input was
     laid out. Every level of every tree is one pass, so partitions are few and large.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
     partitions = max(
-        min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_PARTITION)),
+        min(cores(table.sparkSession), math.ceil(n_rows / _FEWEST_ROWS_PER_PARTITION)),
         math.ceil(n_rows / _MOST_ROWS_PER_PARTITION),
     )
     return materialize(table.repartition(partitions, *by).sortWithinPartitions(*by))

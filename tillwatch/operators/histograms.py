@@ -13,7 +13,7 @@ from tillwatch.functions.numbers import finite
 from tillwatch.operators.moments import group_moments
 from tillwatch.operators.quantiles import count_values
 from tillwatch.operators.reshape import SLOT, complete, index_range, name_slots, slot_constant, stack
-from tillwatch.runtime import shuffle_partitions
+from tillwatch.runtime import cores
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def density_curves(
 
     per_value = count_values(values, "value", [SLOT]).where(bandwidth > 0)
     # Few distinct values still mean much work, so they must not be coalesced into one task.
-    spread = per_value.repartition(shuffle_partitions(rows.sparkSession), "value")
+    spread = per_value.repartition(cores(rows.sparkSession), "value")
     on_grid = spread.withColumn("point", F.explode(index_range(points)))
     x = low + F.col("point") * (high - low) / (points - 1)
     distance = (x - F.col("value")) / bandwidth

@@ -50,7 +50,7 @@ def build_session(name: str = "tillwatch", settings: Mapping[str, str] | None =
     chosen = {**_SESSION_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
     if _is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+        spark.conf.set(_SHUFFLE_PARTITIONS, cores(spark))
     return spark
 
 
@@ -64,6 +64,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -106,7 +111,7 @@ def in_long_tasks(rows: DataFrame) -> DataFrame:
     Every task hands its sketches to a single reducer, so their number must not grow with the data.
     """
     spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    return rows.coalesce(max(shuffle_partitions(spark), cores(spark)))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -38,6 +38,7 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> Da
 class FeedJob(ABC):
     """A job that keeps its checkpoint and tables in one folder; reusing the folder resumes it."""
 
+    # Whether `_process` recognises redeliveries by itself.
     merges_by_key: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str):
