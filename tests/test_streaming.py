@@ -33,7 +33,9 @@ class Delivery:
         size = len(self.rows) // 3 + 1
         for part in parts:
             name = f"{len(list(self.inbox.iterdir()))}.parquet"
-            pq.write_table(self.rows.slice(part * size, size), self.inbox / name)
+            # A running job must never see half a file.
+            pq.write_table(self.rows.slice(part * size, size), self.inbox.parent / name)
+            (self.inbox.parent / name).rename(self.inbox / name)
         return read_feed(self.spark, str(self.inbox), files_per_batch=1)
 
     def with_a_crash(self, new_job):
@@ -77,6 +79,18 @@ def test_late_rows_correct_their_hour_with_state_kept_on_disk(spark, delivery, a
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_running_job_picks_up_files_that_arrive_later(spark, delivery, awkward_dir):
+    job = HourlyFraud(spark, delivery.output)
+    query = job.start(delivery.send(), every="1 second")
+    try:
+        for part in range(3):
+            delivery.send(part)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.result(), live_sql.STREAM_FRAUD_BY_HOUR, awkward_dir)
+
+
 def test_a_job_on_the_landed_table_needs_no_state(spark, delivery, awkward_dir, tmp_path):
     landing, velocity = Landing(spark, delivery.output), CardVelocity(spark, str(tmp_path / "velocity"))
     for parts in ([0, 1], [2]):
