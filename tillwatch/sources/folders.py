@@ -49,11 +49,15 @@ class Folder:
         return system.getContentSummary(path).getLength() if system.exists(path) else 0
 
     def write_json(self, name: str, content: Any) -> None:
-        """Add a small JSON file, which appears under its name only once it is whole."""
+        """Add a small JSON file."""
+        self.write_bytes(name, json.dumps(content, indent=2).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears under its name only once it is whole."""
         system, unfinished = self.child(f"_{name}.unfinished")._located()
         stream = system.create(unfinished)
         try:
-            stream.write(json.dumps(content, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not system.rename(unfinished, self.child(name)._located()[1]):
