@@ -9,6 +9,8 @@ inserted.
 from __future__ import annotations
 
 import functools
+import random
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,9 +32,14 @@ _SPELLING_GAP = r" (?=\p{L}(?!\p{L}))(?<=(?<![\p{L}'])\p{L} )"
 # A sentence ends with a line or a closing mark, after 24 words, or inside a word of over 40 characters.
 _SENTENCE = r"(?:\S{1,40}+(?<![.!?])[ \t]++){0,23}\S{1,40}+"
 
+# The bias is fixed, so that a text unlike anything in training is clean by the full margin.
+BIAS = -1.0
+
 _STEM_LETTERS = (5, 7)
 _SENTENCE_BYTES_AT_ONCE = 32 * 1024
 _NEWTON_STEPS = 50
+# In standard deviations of how a word's sentences would split between the classes at random.
+_BEYOND_CHANCE = 3.5
 # With this slope, a sentence on the edge of the margin scores 0.95 or 0.05.
 _SCORE_SLOPE = 3.0
 
@@ -44,11 +51,10 @@ def sentences(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is `bias` plus its kernel with each landmark times that one's coefficient."""
+    """A sentence's margin is `BIAS` plus its kernel with each landmark times that one's coefficient."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
-    bias: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The documents with a `score` from 0 to 1, toxic from 0.5, and their `worst_sentence`.
@@ -71,7 +77,7 @@ class ToxicityModel:
         margins = group_sums(cache(words.vocabulary).to_numpy()[words.codes], words.counts)
         worst_first = np.append(np.lexsort([-margins, np.repeat(np.arange(len(texts)), counts)]), 0)
         worst = pa.array(worst_first[offsets(counts)[:-1]], mask=counts == 0)
-        margin = pa.array(margins).take(worst).fill_null(0.0).to_numpy() + self.bias
+        margin = pa.array(margins).take(worst).fill_null(0.0).to_numpy() + BIAS
         return pa.StructArray.from_arrays([sigmoid(_SCORE_SLOPE * margin), found.take(worst)], ["score", "worst_sentence"])
 
 
@@ -79,7 +85,8 @@ class ToxicityModel:
 class ToxicityClassifier:
     """Fits a `ToxicityModel` with up to `landmarks` landmarks on about `max_sentences` of each class.
 
-    `cost` weighs the squared hinge loss against the width of the margin. The other settings serve
+    `cost` weighs the squared hinge loss against the width of the margin, and `disguised_share` of the
+    sentences are learnt a second time with letters inserted. The other settings serve
     `fit_documents`: it reads a bounded `sample`, takes a stem as a cue if it is `min_lift` times as
     common in toxic documents and its log-likelihood ratio reaches `min_evidence`, and looks for hard
     clean sentences `mining_passes` times.
@@ -89,6 +96,7 @@ class ToxicityClassifier:
     landmarks: int = 512
     max_sentences: int = 6000
     cost: float = 1.0
+    disguised_share: float = 0.5
     sample: TrainingSample = TrainingSample(max_documents=4000, max_characters=16_000_000)
     min_lift: float = 20.0
     min_evidence: float = 8.0
@@ -162,33 +170,52 @@ class ToxicityClassifier:
         labelled = labelled.group_by([TEXT, LABEL]).aggregate([]).sort_by([(TEXT, "ascending"), (LABEL, "ascending")])
         texts, signs = labelled[TEXT].combine_chunks(), 2.0 * labelled[LABEL].to_numpy() - 1
         if len(set(signs)) < 2:
-            return ToxicityModel(Landmarks(self.kernel, texts[:0]), np.zeros(0), -1.0)
+            return ToxicityModel(Landmarks(self.kernel, texts[:0]), np.zeros(0))
 
         landmarks = Landmarks(self.kernel, self._telling_words(_distinct_words(texts), signs))
         whitening = landmarks.whitening()
-        features = np.ones((len(texts), whitening.shape[1] + 1), np.float32)
+        texts, signs = self._with_disguises(texts, signs)
+        features = np.empty((len(texts), whitening.shape[1]), np.float32)
         done = 0
         for words in map(_distinct_words, in_chunks(texts, _SENTENCE_BYTES_AT_ONCE)):
             by_word = landmarks.project(words.vocabulary, whitening).astype(np.float32)
-            features[done : done + words.n_texts, :-1] = group_sums(by_word[words.codes], words.counts)
+            features[done : done + words.n_texts] = group_sums(by_word[words.codes], words.counts)
             done += words.n_texts
-        weights = fit_svm(features, signs, self.cost)
-        return ToxicityModel(landmarks, whitening @ weights[:-1], float(weights[-1]))
+        return ToxicityModel(landmarks, whitening @ fit_svm(features, signs, self.cost, BIAS))
+
+    def _with_disguises(self, texts: pa.Array, signs: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """Add copies of some sentences with a letter inserted in every word, which changes no label."""
+        draw = random.Random(self.sample.seed)
+
+        def altered(word: str) -> str:
+            place = draw.randint(1, len(word))
+            return word[:place] + draw.choice(string.ascii_lowercase) + word[place:]
+
+        chosen = np.array(draw.sample(range(len(texts)), round(self.disguised_share * len(texts))), int)
+        copies = [" ".join(map(altered, sentence.split())) for sentence in texts.take(chosen).to_pylist()]
+        return pa.concat_arrays([texts, pa.array(copies, texts.type)]), np.append(signs, signs[chosen])
 
     def _telling_words(self, words: Words, signs: np.ndarray) -> pa.Array:
-        """The landmarks: the words that lean most clearly to the toxic side, and as many to the clean one."""
+        """The landmarks: half for the words that lean most to the toxic side, and half for the clean one.
+
+        A word that leans toxic no more than chance would make it is left out, lest it be learnt by heart.
+        """
         size = len(words.vocabulary)
-        excess = np.bincount(words.codes, (signs - signs.mean())[words.owners], size)
-        order = np.argsort(excess / np.sqrt(np.bincount(words.codes, minlength=size) + 1), kind="stable")
-        half = max(1, self.landmarks // 2)
-        return words.vocabulary.take(np.union1d(order[:half], order[-half:]))
+        excess = np.bincount(words.codes, ((signs - signs.mean()) / signs.std())[words.owners], size)
+        lean = excess / np.sqrt(np.bincount(words.codes, minlength=size) + 1)
+        order, half = np.argsort(lean, kind="stable"), max(1, self.landmarks // 2)
+        telling = order[lean[order] >= min(_BEYOND_CHANCE, lean.max(initial=0) / 2)]
+        return words.vocabulary.take(np.union1d(order[:half], telling[-half:]))
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """The w with the least |w|^2 + cost * sum(max(0, 1 - sign * w.x)^2), by Newton steps (Chapelle, 2007)."""
+def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, bias: float) -> np.ndarray:
+    """The w with the least |w|^2 + cost * sum(max(0, 1 - sign * (w.x + bias))^2).
+
+    It is found by Newton steps in the primal (Chapelle, 2007).
+    """
 
     def slack(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(0, 1 - signs * (features @ weights.astype(features.dtype)))
+        return np.maximum(0, 1 - signs * (features @ weights.astype(features.dtype) + bias))
 
     def objective(weights: np.ndarray) -> float:
         return weights @ weights + cost * np.sum(slack(weights) ** 2)
@@ -198,7 +225,7 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
         active = slack(weights) > 0
         support = features[active]
         curvature = np.eye(len(weights)) / cost + support.T @ support
-        step = np.linalg.solve(curvature, signs[active].astype(features.dtype) @ support) - weights
+        step = np.linalg.solve(curvature, (signs[active] - bias).astype(features.dtype) @ support) - weights
         better = min((weights + step / 2**halvings for halvings in range(6)), key=objective)
         if objective(better) > objective(weights) * (1 - 1e-6):
             break
