@@ -56,9 +56,12 @@ class SimHash:
         return self._grouped(docs).select(DOC_ID, F.col("node").alias("fingerprint"), "component_id")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """The row with the smallest id of each group, once even if it is repeated, with all its columns."""
+        """The row with the smallest id of each group, with all its columns.
+
+        Where rows share that id, or have none, one of them stays for each fingerprint.
+        """
         firsts = self._grouped(docs).where(F.col(DOC_ID).eqNullSafe(F.col("component_id")))
-        keepers = firsts.groupBy("id_hash").agg(F.min("text_hash").alias("text_hash"))
+        keepers = firsts.groupBy("id_hash", "node").agg(F.min("text_hash").alias("text_hash"))
         rows = docs.select(*content_key(), F.struct("*").alias(ROW)).dropDuplicates(CONTENT_KEY)
         return unwrapped(rows.join(keepers, list(CONTENT_KEY)))
 
