@@ -190,7 +190,7 @@ class LanguageIdentifier:
     sample: TrainingSample = TrainingSample(max_documents=400, max_characters=1_000_000)
     penalty: float = 1e-3
     iterations: int = 15
-    min_lead: float = 1.5
+    min_lead: float = 3.0
 
     def fit(self, docs: DataFrame, language: str = "lang") -> LanguageModel:
         """Learn from the documents whose `language` and id are not null and whose text has a letter."""
