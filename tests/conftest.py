@@ -26,6 +26,9 @@ STRAINED = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a time zone with daylight saving, which must not affect any result."""
+    executor_dir = str(tmp_path_factory.mktemp("executor"))
+    # This variable, if the machine sets it, would override `spark.local.dir`.
+    os.environ["SPARK_LOCAL_DIRS"] = executor_dir
     session = runtime.build_session(
         "tillwatch tests",
         {
@@ -36,7 +39,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
-            "spark.local.dir": str(tmp_path_factory.mktemp("executor")),
+            "spark.local.dir": executor_dir,
             runtime.SHARED_FOLDER: str(tmp_path_factory.mktemp("shared")),
         },
     )
