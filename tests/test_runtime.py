@@ -1,5 +1,7 @@
 """Where intermediate data goes, and how concurrent steps behave."""
 
+import gc
+import time
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,9 +10,9 @@ import pytest
 from tillwatch import runtime
 
 
-def session_on(master, configured=None):
+def session_on(master, configured=None, files_are_shared=None):
     session = Mock()
-    session.conf.get.return_value = configured
+    session.conf = {runtime.SHARED_FOLDER: configured, runtime.FILES_ARE_SHARED: files_are_shared}
     session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = None
     return session
@@ -31,6 +33,31 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     assert runtime.shared_folder(session_on("yarn", "hdfs:///shared")) == "hdfs:///shared"
 
 
+def test_a_cluster_refuses_a_file_path_unless_it_is_declared_shared():
+    with pytest.raises(RuntimeError, match="not file:/scratch"):
+        runtime.shared_folder(session_on("yarn", "file:/scratch"))
+    assert runtime.shared_folder(session_on("yarn", "file:/mounted", "true")) == "file:/mounted"
+    assert runtime.shared_folder(session_on("local-cluster[2,1,1024]", "file:/scratch")) == "file:/scratch"
+
+
+def test_a_stored_table_is_removed_once_nothing_uses_it_in_a_session_that_keeps_checkpoints(spark):
+    assert spark.conf.get("spark.cleaner.referenceTracking.cleanCheckpoints", None) is None
+    shared = Path(spark.conf.get(runtime.SHARED_FOLDER))
+    before = set(shared.glob("*/rdd-*"))
+    in_use = runtime.materialize(spark.range(3)).where("id > 0")
+    (written,) = set(shared.glob("*/rdd-*")) - before
+
+    def is_gone_after_collecting_garbage():
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(1)
+        return not written.exists()
+
+    assert not is_gone_after_collecting_garbage()
+    del in_use
+    assert any(is_gone_after_collecting_garbage() for _ in range(60))
+
+
 def test_a_local_session_without_the_setting_gets_a_folder():
     session = session_on("local[2]")
     runtime.shared_folder(session)

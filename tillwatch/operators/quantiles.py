@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import clip, finite
 from tillwatch.operators.ordering import running_totals
-from tillwatch.operators.reshape import SLOT, name_slots, stack
-from tillwatch.runtime import PERCENTILE_VALUES, in_long_tasks, materialize, setting
+from tillwatch.operators.reshape import SLOT, name_slots, relay, stack
+from tillwatch.runtime import PERCENTILE_VALUES, materialize, setting
 from tillwatch.schema import aliased
 
-# The share of the values on each side of a quantile that `column_quantiles` keeps apart; four
+# A KLL sketch of this size has a rank error below 0.0002, with 99% confidence.
+_SKETCH_SIZE = 16_384
+
+# The share of the values on each side of a quantile that `column_quantiles` keeps apart; ten
 # times the rank error of its sketch.
 _BRACKET = 0.002
 
@@ -61,6 +64,15 @@ class Distribution:
         return replace(self, counts=self.counts.withColumn("value", F.abs(F.col("value") - centre)))
 
 
+def sketched_quantiles(values: DataFrame, groups: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+    """Per group, the number `n` of non-null doubles in `value`, and the `estimates` of their quantiles."""
+    relayed = values.dropna(subset="value").select("*", relay()).groupBy(*groups, "relay")
+    parts = relayed.agg(F.count("*").alias("n"), F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("part"))
+    sketch = F.kll_merge_agg_double("part", _SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(sketch, F.lit([float(share) for share in fractions]))
+    return parts.groupBy(*groups).agg(F.sum("n").alias("n"), estimates.alias("estimates"))
+
+
 def column_quantiles(
     rows: DataFrame, columns: Mapping[str, Column], fractions: Mapping[str, float]
 ) -> DataFrame:
@@ -76,11 +88,9 @@ def column_quantiles(
         for fraction in sorted(fractions.values())
         for side in (-1, 1)
     ]
-    sketch = F.percentile_approx("value", edges, round(4 / _BRACKET))
+    sketched = sketched_quantiles(stack(numbers, numbers.columns, "double"), [SLOT], edges)
     # In a short column, a bracket may be too narrow to hold both neighbours of a position.
-    usable = F.when(F.count("value") * _BRACKET > 4, sketch)
-    everything = stack(in_long_tasks(numbers), numbers.columns, "double")
-    brackets = dict(everything.groupBy(SLOT).agg(usable).collect())
+    brackets = {slot: estimates for slot, n, estimates in sketched.collect() if n * _BRACKET > 4}
     merged = (_merge_gaps(F.col(name), brackets.get(slot)) for slot, name in enumerate(numbers.columns))
     values = Distribution.of(stack(numbers, merged, "double"), "value", [SLOT])
     return name_slots(values.quantiles_by([SLOT], fractions), columns)

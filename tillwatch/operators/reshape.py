@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, or_zero, translate
-from tillwatch.runtime import in_long_tasks
 from tillwatch.schema import aliased, as_column, float_columns
 
 LEVEL = "level"
@@ -18,6 +17,8 @@ SLOT = "slot"
 
 Levels = Mapping[str, Sequence[str]]
 
+_RELAYS = 1024
+
 
 def nullify_non_finite(rows: DataFrame) -> DataFrame:
     """The table with NaN and the infinities turned into null in every floating-point column."""
@@ -57,7 +58,15 @@ def per_column(
     summaries = [
         F.struct(F.lit(name).alias("column_name"), *aliased(aggregates(name))) for name in columns
     ]
-    return in_long_tasks(rows).agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
+def relay() -> Column:
+    """A further grouping key under which the sketches of some of the tasks are merged first.
+
+    A second aggregation then merges a bounded number of sketches, however many tasks read the table.
+    """
+    return (F.spark_partition_id() % _RELAYS).alias("relay")
 
 
 def level_keys(levels: Levels) -> list[str]:

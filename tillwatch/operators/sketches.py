@@ -1,17 +1,20 @@
-"""Approximate profiles from mergeable sketches: every row is read, but none is shuffled."""
+"""Approximate profiles from mergeable sketches: every row is read, but none is shuffled.
+
+Sketches are merged in two levels, first by `relay` and then by column or group.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, or_zero
-from tillwatch.operators.reshape import LEVEL, aggregate_by_level, nullify_non_finite, per_column
+from tillwatch.operators.quantiles import sketched_quantiles
+from tillwatch.operators.reshape import LEVEL, SLOT, complete, index_range, name_slots, nullify_non_finite, relay
 from tillwatch.operators.statistics import OVERALL
-from tillwatch.runtime import in_long_tasks
 from tillwatch.schema import as_column
 
 
@@ -21,33 +24,24 @@ def approx_distinct_counts(rows: DataFrame, log2_registers: int = 15) -> DataFra
     The standard error is about 0.6% at the default size, and halves with every 2 added to it.
     """
 
-    def sketch(name: str) -> dict[str, Column]:
-        value = as_column(name)
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        return {"n_non_null": F.count(value), "sketch": F.hll_sketch_agg(hashed, log2_registers)}
+    def sketch(value: Column) -> Column:
+        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), log2_registers)
 
+    merged = _merged(nullify_non_finite(rows), rows.columns, sketch, F.hll_union_agg)
     estimate = F.least(or_zero(F.hll_sketch_estimate("sketch")), "n_non_null")
-    sketches = per_column(nullify_non_finite(rows), rows.columns, sketch)
-    return sketches.select("column_name", "n_non_null", estimate.alias("approx_distinct"))
+    counts = merged.select(SLOT, "n_non_null", estimate.alias("approx_distinct"))
+    every_column = complete(counts, SLOT, index_range(len(rows.columns)), counts=counts.columns[1:])
+    return name_slots(every_column, rows.columns)
 
 
-def approx_quantiles(
-    rows: DataFrame, value: str, by: str, percents: Sequence[int], rank_error: float = 1e-4
-) -> DataFrame:
-    """Percentiles of a value, overall and for each non-null key of `by`, within a rank error."""
-    estimates = F.percentile_approx("value", [pct / 100 for pct in percents], round(1 / rank_error))
-    sketches = aggregate_by_level(
-        in_long_tasks(rows).select(by, finite(value).alias("value")).dropna(subset="value"),
-        {OVERALL: (), by: (by,)},
-        {"n": F.count("*"), "estimates": estimates},
-    )
-    key = F.when(F.col(LEVEL) == OVERALL, "all").otherwise(as_column(by).cast("string"))
+def approx_quantiles(rows: DataFrame, value: str, by: str, percents: Sequence[int]) -> DataFrame:
+    """Percentiles of a value, overall and for each non-null key of `by`, well within a rank error of 0.001."""
+    keys = F.create_map(F.lit(OVERALL), F.lit("all"), F.lit(by), as_column(by).cast("string"))
+    values = rows.select(finite(value).alias("value"), F.explode(keys).alias(LEVEL, "group_key"))
+    sketches = sketched_quantiles(values.dropna(), [LEVEL, "group_key"], [pct / 100 for pct in percents])
     each = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates"))
-    return (
-        sketches.select(LEVEL, key.alias("group_key"), "n", each.alias("pct", f"approx_{value}"))
-        .dropna(subset="group_key")
-        .select(LEVEL, "group_key", "pct", "n", f"approx_{value}")
-    )
+    estimates = sketches.select("*", each.alias("pct", f"approx_{value}"))
+    return estimates.select(LEVEL, "group_key", "pct", "n", f"approx_{value}")
 
 
 def approx_frequent_values(
@@ -60,15 +54,33 @@ def approx_frequent_values(
     """
     threshold = min_share - error
     # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows.
-    sizes = F.lit(math.ceil(1 / (threshold - error))), F.lit(math.ceil(3.5 / error))
+    reported, counters = F.lit(math.ceil(1 / (threshold - error))), F.lit(math.ceil(3.5 / error))
+    merged = _merged(
+        rows,
+        columns,
+        lambda value: F.call_function("approx_top_k_accumulate", value.cast("string"), counters),
+        lambda sketch: F.call_function("approx_top_k_combine", sketch, counters),
+    )
+    top = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported))
+    counted = merged.select(SLOT, "n_rows", top.alias("value", "approx_count"))
+    frequent = counted.where(F.isnotnull("value") & (F.col("approx_count") >= F.col("n_rows") * threshold))
+    return name_slots(frequent.drop("n_rows"), columns)
 
-    def sketch(name: str) -> dict[str, Column]:
-        top = F.call_function("approx_top_k", as_column(name).cast("string"), *sizes)
-        return {"n_rows": F.count("*"), "top": top}
 
-    return (
-        per_column(rows, columns, sketch)
-        .select("column_name", "n_rows", F.inline("top").alias("value", "approx_count"))
-        .where(F.isnotnull("value") & (F.col("approx_count") >= F.col("n_rows") * threshold))
-        .drop("n_rows")
+def _merged(
+    rows: DataFrame,
+    columns: Sequence[str],
+    sketch: Callable[[Column], Column],
+    merge: Callable[[Column], Column],
+) -> DataFrame:
+    """For each column's `slot`: `n_rows`, `n_non_null` and the `sketch` of all its values."""
+    values = rows.select(*map(as_column, columns)).toDF(*map(str, range(len(columns))))
+    parts = (F.struct(F.count(name).alias("n"), sketch(F.col(name)).alias("sketch")) for name in values.columns)
+    relayed = values.select("*", relay()).groupBy("relay")
+    wide = relayed.agg(F.count("*").alias("n_rows"), F.array(*parts).alias("parts"))
+    by_column = wide.select("n_rows", F.posexplode("parts").alias(SLOT, "part")).groupBy(SLOT)
+    return by_column.agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("part.n").alias("n_non_null"),
+        merge(F.col("part.sketch")).alias("sketch"),
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import functools
+import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,22 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+FILES_ARE_SHARED = "spark.tillwatch.filesAreShared"
 BROADCAST_BYTES = "spark.tillwatch.broadcastBytes"
 HOT_KEY_ROWS = "spark.tillwatch.hotKeyRows"
 PERCENTILE_VALUES = "spark.tillwatch.percentileValues"
+BUCKET_ROWS = "spark.tillwatch.bucketRows"
 CONCURRENT_JOBS = "spark.tillwatch.concurrentJobs"
 
 _DEFAULT_LIMITS = {
     BROADCAST_BYTES: 32 * 1024 * 1024,
     HOT_KEY_ROWS: 20_000,
     PERCENTILE_VALUES: 1_000_000,
+    BUCKET_ROWS: 100_000,
     CONCURRENT_JOBS: 6,
 }
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,6 +44,8 @@ _SESSION_SETTINGS = {
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
+_ONE_MACHINE = re.compile(r"local|spark://(localhost|127\.0\.0\.1):")
+
 _folder_lock = threading.Lock()
 
 
@@ -72,17 +79,22 @@ def cores(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session falls back to a temporary folder. On a cluster such a folder would be
-    private to each machine, so the missing setting is an error there.
+    Only a session on one machine falls back to a temporary folder, which goes when the program ends.
+    On a cluster such a folder would be private to each machine, so a missing setting is an error
+    there, and so is a `file:` path unless `spark.tillwatch.filesAreShared` vouches for it.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER, None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            if not configured and not _is_local(spark):
-                raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwatch-"))
-        return configured or context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        folder = configured or in_use
+        is_private = not folder or (in_use or folder).startswith("file:")
+        vouched_for = folder and spark.conf.get(FILES_ARE_SHARED, None) == "true"
+        if is_private and not vouched_for and not _ONE_MACHINE.match(context.master):
+            raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors share, not {folder}")
+        if in_use is None:
+            context.setCheckpointDir(folder or _temporary_folder().name)
+        return folder or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -91,9 +103,31 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, where they outlive any executor.
+
+    The copy is removed when nothing refers to it any more, or else when the application ends,
+    whether or not the session is set to clean up other checkpoints.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    context, written = spark._jsc.sc(), stored._jdf.queryExecution().logical().rdd()
+    if context.cleaner().isDefined():
+        context.cleaner().get().registerRDDCheckpointDataForCleanup(written, written.id())
+    if written.getCheckpointFile().isDefined():
+        path = spark._jvm.org.apache.hadoop.fs.Path(written.getCheckpointFile().get())
+        path.getFileSystem(context.hadoopConfiguration()).deleteOnExit(path)
+    return stored
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Compute `rows` and keep them on the executors for the length of the block; gives their number."""
+    rows.persist()
+    try:
+        yield rows.count()
+    finally:
+        rows.unpersist()
 
 
 def split_generated_code(rows: DataFrame) -> DataFrame:
@@ -105,15 +139,6 @@ def split_generated_code(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
-def in_long_tasks(rows: DataFrame) -> DataFrame:
-    """The rows in as many tasks as the cluster is sized for, rather than one per file piece.
-
-    Every task hands its sketches to a single reducer, so their number must not grow with the data.
-    """
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), cores(spark)))
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps side by side, so that the short stages of one leave no cores idle."""
     with ThreadPoolExecutor(setting(spark, CONCURRENT_JOBS)) as pool:
@@ -123,3 +148,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
+
+
+@functools.cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tillwatch-", ignore_cleanup_errors=True)
