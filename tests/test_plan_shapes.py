@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from tests.measure import measured
+from tillwatch.operators.correlation import spearman
+from tillwatch.operators.repair import repair_estimates
 from tillwatch.plans import encoding, feature_tables, loading, patterns, profiling
-from tillwatch.runtime import BROADCAST_BYTES
-from tillwatch.sources.tables import FEED, read_table
+from tillwatch.runtime import BROADCAST_BYTES, HOT_KEY_ROWS
+from tillwatch.sources.tables import FEED, TRAIN, read_table
 from tillwatch.streaming import velocity
 
 
@@ -43,6 +46,55 @@ def test_all_card_windows_share_one_shuffle(spark, sample_dir):
     assert shuffles(feature_tables.behavioural_features(spark, sample_dir)) == 1
 
 
+@pytest.mark.parametrize(
+    ("query", "scans"), [(feature_tables.behavioural_features, 5), (feature_tables.card_trailing_counts, 3)]
+)
+def test_a_hot_cards_rows_are_read_once_and_the_others_share_one_shuffle(spark, sample_dir, query, scans):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS, "500")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    n_rows = read_table(spark, sample_dir, TRAIN).count()
+    with measured(spark) as work:
+        features = query(session, sample_dir)
+        plan = plan_of(features)
+        features.write.format("noop").mode("overwrite").save()
+    assert "Union" in plan and plan.count("REPARTITION_BY_COL") == 1
+    assert n_rows <= sum(work.read) <= scans * n_rows
+
+
+def test_the_amount_training_table_takes_four_scans(spark, sample_dir):
+    with measured(spark) as work:
+        n_rows = len(feature_tables.amount_features_train(spark, sample_dir).toArrow())
+    assert n_rows <= sum(work.read) <= 4 * n_rows
+
+
+def test_ranking_shuffles_the_distinct_values_twice(spark):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS, "500")
+    rows = session.range(5000).selectExpr("id", "sin(id) AS x", "cos(id) AS z", "int(id % 2) AS y")
+    with measured(spark) as work:
+        spearman(rows, [("x", "y"), ("z", "y")], row_id="id").collect()
+    assert [size for size in work.shuffled if size > 1000] == [10_000] * 2
+
+
+def test_repair_looks_only_into_merchants_with_a_bad_estimate(spark):
+    columns = "id", "id % 5 AS category", "id % 50 AS merchant", "id AS city", "double(id) AS amt"
+    rows = spark.range(5000).selectExpr(*columns)
+    with measured(spark) as work:
+        repaired = repair_estimates(rows, "amt", ["category", "merchant", "city"], row_id="id")
+        assert repaired.where("id = 0").first().amt == 2500
+    assert 100 <= max(work.shuffled) < 1000
+
+
+@pytest.mark.parametrize(
+    "query", [profiling.approx_distinct_counts, profiling.approx_amount_quantiles, profiling.approx_frequent_values]
+)
+def test_sketches_are_merged_in_two_levels_from_a_scan_at_full_width(spark, sample_dir, query):
+    plan = plan_of(query(spark, sample_dir))
+    assert "Coalesce" not in plan
+    assert re.search(r"Exchange hashpartitioning\((slot|level)(?s:.*)Exchange hashpartitioning\(.*relay", plan)
+
+
 def test_top_values_are_limited_before_they_are_shuffled(spark, sample_dir):
     assert re.search("WindowGroupLimit .*Partial", plan_of(profiling.top_values(spark, sample_dir)))
 

@@ -7,17 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.features.base import FeatureModel
-from tillwatch.features.statistics import (
-    MEAN_FILLED,
-    fit_amount_statistics,
-    fit_time_fill,
-    with_statistics,
-)
+from tillwatch.features.statistics import MEAN_FILLED, fit_time_fill, with_level_keys, with_statistics
 from tillwatch.functions import clock, people, places
 from tillwatch.functions.numbers import fold_of, ratio
 from tillwatch.operators import encoders
 from tillwatch.operators.fitted import Fitted
-from tillwatch.operators.imputers import filled, fit_mean_fills
+from tillwatch.operators.imputers import filled, mean_fills
+from tillwatch.operators.reshape import union_all
+from tillwatch.operators.statistics import fit_moments
 from tillwatch.runtime import concurrently
 from tillwatch.schema import AMOUNT, CARD, KEY, TIME, require_columns
 
@@ -59,14 +56,7 @@ class AmountFeatures(Estimator):
 
     def _fit(self, dataset: DataFrame) -> AmountFeatureModel:
         require_columns(dataset, (*_INPUTS, AMOUNT), "The training table")
-        parts = concurrently(
-            dataset.sparkSession,
-            lambda: encoders.fit_vocabularies(dataset, CODED_COLUMNS),
-            lambda: fit_time_fill(dataset),
-            lambda: fit_amount_statistics(dataset, ("category", "merchant", "travel_month")),
-            lambda: encoders.fit_fold_means(dataset, CARD, AMOUNT, fold_of(KEY)),
-            lambda: fit_mean_fills(dataset, MEAN_FILLED),
-        )
+        parts = concurrently(dataset.sparkSession, lambda: _fit_by_key(dataset), lambda: fit_time_fill(dataset))
         return AmountFeatureModel(Fitted.combine(*parts))
 
 
@@ -108,3 +98,19 @@ class AmountFeatureModel(FeatureModel):
             .withColumns(learned)
             .select(*dict.fromkeys((*rows.columns, *AMOUNT_FEATURES)))
         )
+
+
+def _fit_by_key(train: DataFrame) -> Fitted:
+    """Statistics and fills from one scan, and vocabularies and card means from that scan's groups."""
+    levels = {name: (name,) for name in (*CODED_COLUMNS, "travel_month")} | {"fold": (CARD, "fold")}
+    keyed = with_level_keys(train).withColumn("fold", fold_of(KEY))
+    scanned = fit_moments(keyed, AMOUNT, levels, mean_fills(MEAN_FILLED))
+    values = union_all(scanned.lookups[name].table.select(name) for name in CODED_COLUMNS)
+    by_fold = scanned.lookups["fold"].table
+    derived = concurrently(
+        train.sparkSession,
+        lambda: encoders.fit_vocabularies(values, CODED_COLUMNS),
+        lambda: encoders.fit_fold_means(by_fold, CARD, "fold_mean", F.col("fold"), weight="fold_n"),
+    )
+    looked_up = {level: scanned.lookups[level] for level in ("category", "merchant", "travel_month")}
+    return Fitted.combine(Fitted(scanned.constants, looked_up), *derived)

@@ -37,11 +37,16 @@ TIME_WITHOUT_MEDIAN = 0.0
 _TITLES = {"n": "n", **{name: f"{name}_amt" for name in ("mean", "std", "median", "mad")}}
 
 
-def fit_amount_statistics(train: DataFrame, levels: Sequence[str], medians: bool = False) -> Fitted:
-    """The amount's moments, and on request its medians, overall and at the named `LEVELS`."""
+def with_level_keys(train: DataFrame) -> DataFrame:
+    """Training rows with the derived keys of the `LEVELS`."""
     time = F.col(TIME)
     travel_month = F.when(F.col("category") == TRAVEL, F.month(time))
-    keyed = train.withColumns({"hour_bin": clock.hour_bin(time), "travel_month": travel_month})
+    return train.withColumns({"hour_bin": clock.hour_bin(time), "travel_month": travel_month})
+
+
+def fit_amount_statistics(train: DataFrame, levels: Sequence[str], medians: bool = False) -> Fitted:
+    """The amount's moments, and on request its medians, overall and at the named `LEVELS`."""
+    keyed = with_level_keys(train)
     chosen = {level: LEVELS[level] for level in levels}
     if not medians:
         return fit_moments(keyed, AMOUNT, chosen)

@@ -41,15 +41,22 @@ def fit_counts(rows: DataFrame, levels: Levels) -> Fitted:
     return Fitted({"overall_n_rows": total}, lookups_by_level(counts, levels))
 
 
-def fit_fold_means(rows: DataFrame, key: str, value: str, fold: Column, folds: int = 5) -> Fitted:
-    """A lookup of each key's mean value, over all its rows and leaving out each fold in turn."""
-    number = F.col("value")
-    means = {f"{key}_mean": F.avg(number)} | {
-        _mean_without(key, index): F.avg(F.when(F.col("fold") != index, number))
-        for index in range(folds)
+def fit_fold_means(
+    rows: DataFrame, key: str, value: str, fold: Column, folds: int = 5, weight: str | None = None
+) -> Fitted:
+    """A lookup of each key's mean value, over all its rows and leaving out each fold in turn.
+
+    Rows that are means already name the column with their counts as `weight`.
+    """
+
+    def mean(counted: Column) -> Column:
+        return F.try_divide(*(F.sum(F.when(counted, F.expr(term))) for term in ("value * weight", "weight")))
+
+    means = {f"{key}_mean": mean(F.lit(True))} | {
+        _mean_without(key, index): mean(F.col("fold") != index) for index in range(folds)
     }
-    known = rows.dropna(subset=key).select(key, fold.alias("fold"), finite(value).alias("value"))
-    table = known.groupBy(key).agg(*aliased(means))
+    columns = {"fold": fold, "value": finite(value), "weight": F.col(weight) if weight else F.lit(1)}
+    table = rows.select(key, *aliased(columns)).dropna(subset=[key, "value"]).groupBy(key).agg(*aliased(means))
     return Fitted(lookups={f"{key}_folds": Lookup.of(table, [key])})
 
 

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import finite
 from tillwatch.operators.fitted import Fitted
 from tillwatch.operators.quantiles import Distribution, column_quantiles
+from tillwatch.schema import aliased
 
 
 def fit_mean_fills(rows: DataFrame, columns: Sequence[str]) -> Fitted:
     """The constant `<column>_fill` for each column: its mean, or None if it has no values."""
-    means = rows.agg(*(F.avg(finite(name)).alias(f"{name}_fill") for name in columns))
-    return Fitted(means.first().asDict())
+    return Fitted(rows.agg(*aliased(mean_fills(columns))).first().asDict())
+
+
+def mean_fills(columns: Sequence[str]) -> dict[str, Column]:
+    """The aggregates of `fit_mean_fills`, for a scan that computes other things too."""
+    return {f"{name}_fill": F.avg(finite(name)) for name in columns}
 
 
 def fit_median_fill(rows: DataFrame, name: str, value: Column, nearly_unique: bool = False) -> Fitted:

@@ -70,12 +70,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     spark, size = rows.sparkSession, F.col("_rows")
     harmless = setting(spark, HOT_KEY_ROWS)
-    large = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(size > harmless))
-    if large.isEmpty():
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    # All harmless keys fall into one group, which keeps the total at hand without a second scan.
+    own_group = F.when(size > harmless, F.struct(*keys)).alias("_key")
+    tally = materialize(sizes.groupBy(own_group).agg(F.sum(size).alias("_rows")))
+    is_large = F.isnotnull("_key")
+    total, largest = tally.agg(F.sum(size), F.max(F.when(is_large, size))).first()
+    share = max((total or 0) / shuffle_partitions(spark), harmless)
+    if (largest or 0) <= share:
         return None
-    share = max(rows.count() / shuffle_partitions(spark), harmless)
-    hot = large.where(size > share).select(*keys, F.ceil(size / share).alias("_shares"))
-    return None if hot.isEmpty() else hot
+    return tally.where(is_large & (size > share)).select("_key.*", F.ceil(size / share).alias("_shares"))
 
 
 def attach(

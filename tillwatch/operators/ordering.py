@@ -1,12 +1,13 @@
 """Running totals and neighbours in sorted groups that may be far too large for one task.
 
 A window sends a whole group to one task. Here the rows are instead cut into slices of similar
-size by range partitioning, each slice gets its own window, and a small table carries over what
+size at sampled boundaries, each slice gets its own window, and a small table carries over what
 the earlier slices of the same group contribute.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import or_zero
 from tillwatch.operators.lookups import join_null_safe
-from tillwatch.runtime import materialize
-from tillwatch.schema import aliased, quoted
+from tillwatch.runtime import HOT_KEY_ROWS, materialize, setting, shuffle_partitions
+from tillwatch.schema import aliased, as_column, quoted
 
 _SLICE = "_slice"
+_SAMPLES_PER_SLICE = 50
 
 
 def running_totals(
@@ -76,13 +78,29 @@ def positions_and_previous(
 
 
 def _in_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
-    """The rows with their slice, and the number of slices.
+    """The stored rows with their slice, and the number of slices.
 
-    Range boundaries come from a sample, so slices are stored before they are read twice.
+    The boundaries are fixed once, from a bounded sample, and each row finds its slice among them by
+    binary search. So the rows need no shuffle before the one into their slices.
     """
-    ranged = rows.repartitionByRange(*groups, *order)
-    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    return sliced, max(1, sliced.rdd.getNumPartitions())
+    spark, stored = rows.sparkSession, materialize(rows)
+    n_rows = stored.count()
+    slices = min(shuffle_partitions(spark), math.ceil(n_rows / max(1, setting(spark, HOT_KEY_ROWS))))
+    sliced = stored.withColumn(_SLICE, F.lit(0))
+    if slices <= 1:
+        return sliced, 1
+
+    place, wanted = F.struct(*map(as_column, (*groups, *order))), slices * _SAMPLES_PER_SLICE
+    places = stored.select(place.alias("place"))
+    sample = places.sample(min(1.0, wanted / n_rows), seed=0).limit(2 * wanted)
+    ordered = sample.agg(F.sort_array(F.collect_list("place")).alias("ordered"))
+    evenly = F.expr(f"transform(sequence(1L, {slices - 1}), i -> get(ordered, int(i * size(ordered) div {slices})))")
+    boundaries = F.from_json(F.lit(ordered.select(F.to_json(evenly)).first()[0]), ordered.schema[0].dataType)
+    for power in reversed(range((slices - 1).bit_length())):
+        further = F.col(_SLICE) + 2**power
+        reached = F.get(boundaries, further - 1) <= place
+        sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
+    return sliced, slices
 
 
 def _window_totals(groups: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> list[str]:

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import clip
-from tillwatch.operators.lookups import attach, lookups_by_level
+from tillwatch.operators.lookups import Lookup, attach, lookups_by_level
 from tillwatch.operators.reshape import LEVEL, Levels, union_all
 from tillwatch.runtime import materialize
 from tillwatch.schema import KEY, as_column
 
 _FALLBACK = "fallback"
+_SUMS = ("total", "sound", "waiting")
+
+# Groups of this many keys are summed first, to see which of them need to be looked into.
+_SCREENED_KEYS = 2
 
 
 def repair_estimates(
@@ -45,10 +49,23 @@ def repair_estimates(
     levels = {
         f"depth_{depth}": (*within, *hierarchy[:depth]) for depth in range(len(hierarchy), 0, -1)
     }
-    fallback = rows.where(estimate > 0).groupBy(*within).agg(
-        F.lit(_FALLBACK).alias(LEVEL), F.avg(estimate).alias("fill")
+    counted = rows.withColumns(
+        {
+            "total": F.when(estimate > 0, estimate),
+            "sound": (estimate > 0).cast("bigint"),
+            "waiting": (estimate <= 0).cast("bigint"),
+        }
     )
-    fills = materialize(union_all([*_fills_by_level(rows, value, levels), fallback]))
+    screen = [*within, *hierarchy[:_SCREENED_KEYS]]
+    screened = materialize(_summed(counted, screen))
+    is_mixed = (F.col("sound") > 0) & (F.col("waiting") > 0)
+    mixed = Lookup.of(screened.where(is_mixed).select(*screen, F.lit(True).alias("_mixed")), screen)
+    inside = attach(counted, mixed, row_id=row_id).where("_mixed")
+    by_level = _fills_by_level(inside, screened.where(~is_mixed), screen, levels)
+
+    mean = F.try_divide("total", "sound").alias("fill")
+    fallback = _summed(screened, within).select(*within, F.lit(_FALLBACK).alias(LEVEL), mean)
+    fills = materialize(union_all([*by_level, fallback]))
     lookups = lookups_by_level(fills, {**levels, _FALLBACK: within})
     used = {f"{level}_fill": lookup for level, lookup in lookups.items() if lookup.size_bytes}
     mended = attach(bad, *used.values(), row_id=row_id)
@@ -57,22 +74,20 @@ def repair_estimates(
     return sound.unionByName(mended).withColumn(value, clip(estimate, low=floor))
 
 
-def _fills_by_level(rows: DataFrame, value: str, levels: Levels) -> list[DataFrame]:
+def _summed(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return groups.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _SUMS))
+
+
+def _fills_by_level(
+    groups: DataFrame, unmixed: DataFrame, screen: Sequence[str], levels: Levels
+) -> list[DataFrame]:
     """Per level, the `fill` of each group that repairs something there.
 
-    The rows are aggregated once. Each coarser level rolls up the sums of the one before, in which
-    a repaired estimate simply adds one more copy of its group's mean.
+    Only rows whose `screen` group has both good and bad estimates go through the finer levels; the
+    `unmixed` groups join as sums at their own. Each coarser level rolls up the sums of the one
+    before, in which a repaired estimate simply adds one more copy of its group's mean.
     """
-    estimate = as_column(value)
-    total, sound, waiting = F.col("total"), F.col("sound"), F.col("waiting")
-    groups = rows.withColumns(
-        {
-            "total": F.when(estimate > 0, estimate),
-            "sound": (estimate > 0).cast("bigint"),
-            "waiting": (estimate <= 0).cast("bigint"),
-        }
-    )
-    sums = [F.sum(name).alias(name) for name in ("total", "sound", "waiting")]
+    total, sound, waiting = map(F.col, _SUMS)
     mean = F.try_divide(total, sound)
     repaired = F.when(sound > 0, waiting).otherwise(0)
     after_repair = {
@@ -82,7 +97,9 @@ def _fills_by_level(rows: DataFrame, value: str, levels: Levels) -> list[DataFra
     }
     fills = []
     for level, keys in levels.items():
-        groups = groups.groupBy(*keys).agg(*sums)
+        groups = _summed(groups, keys)
         fills.append(groups.where(repaired > 0).select(*keys, F.lit(level).alias(LEVEL), mean.alias("fill")))
         groups = groups.withColumns(after_repair)
+        if len(keys) == len(screen):
+            groups = groups.unionByName(unmixed)
     return fills

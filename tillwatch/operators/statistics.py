@@ -6,6 +6,7 @@ columns `<level>_<statistic>`.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -21,22 +22,24 @@ from tillwatch.runtime import concurrently, materialize
 OVERALL = "overall"
 
 
-def fit_moments(rows: DataFrame, value: str, levels: Levels) -> Fitted:
+def fit_moments(
+    rows: DataFrame, value: str, levels: Levels, extras: Mapping[str, Column] | None = None
+) -> Fitted:
     """The row count `n_rows`, and the value's `n`, `mean` and `std`, from one scan.
 
-    Rows with a null key are counted as a group, but it has no mean or spread.
+    Rows with a null key are counted as a group, but it has no mean or spread. The `extras` are
+    further aggregates of all rows, which become constants under their own names.
     """
-    aggregates = {"n_rows": F.count("*"), **raw_moments(value)}
+    extras = extras or {}
+    aggregates = {"n_rows": F.count("*"), **raw_moments(value), **extras}
     table = settle(aggregate_by_level(rows, {OVERALL: (), **levels}, aggregates))
     keyed = _has_whole_key(levels)
     masked = {name: F.when(keyed, F.col(name)) for name in ("mean", "std")}
     stored = materialize(table.withColumns(masked).drop("min", "max"))
     overall = stored.where(F.col(LEVEL) == OVERALL).collect()
-    constants = {
-        f"{OVERALL}_{name}": overall[0][name] if overall else None
-        for name in ("n_rows", "n", "mean", "std")
-    }
-    return Fitted(constants, lookups_by_level(stored, levels) if levels else {})
+    names = {name: f"{OVERALL}_{name}" for name in ("n_rows", "n", "mean", "std")} | dict(zip(extras, extras))
+    constants = {constant: overall[0][name] if overall else None for name, constant in names.items()}
+    return Fitted(constants, lookups_by_level(stored.drop(*extras), levels) if levels else {})
 
 
 def fit_medians(rows: DataFrame, value: str, levels: Levels) -> Fitted:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.lookups import Lookup, attach, hot_keys, join_null_safe
 from tillwatch.operators.ordering import positions_and_previous, running_totals
+from tillwatch.runtime import materialize
 from tillwatch.schema import aliased
 
 
@@ -30,12 +31,12 @@ class KeyedWindows:
 
     @classmethod
     def over(cls, rows: DataFrame, key: str, row_id: str) -> KeyedWindows:
-        """Find the hot keys and set their rows apart."""
+        """Find the hot keys and store their rows apart; `rows` should have no needless columns."""
         keys = hot_keys(rows, [key])
         if keys is None:
             return cls(key, row_id, rows.repartition(key))
         ordinary = join_null_safe(rows, F.broadcast(keys), [key], "left_anti")
-        hot = join_null_safe(rows, F.broadcast(keys), [key], "left_semi")
+        hot = materialize(join_null_safe(rows, F.broadcast(keys), [key], "left_semi"))
         return cls(key, row_id, ordinary.repartition(key), hot, hot)
 
     def aggregate(self, aggregates: Mapping[str, Column], by: Sequence[str] = ()) -> KeyedWindows:

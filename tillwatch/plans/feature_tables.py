@@ -15,6 +15,8 @@ from tillwatch.schema import AMOUNT, CARD, KEY, TIME, aliased
 from tillwatch.sources.folders import Folder, new_version
 from tillwatch.sources.tables import TEST, TRAIN, read_table
 
+_HABIT_INPUTS = (KEY, TIME, CARD, "category", "merchant")
+
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar fields, cyclic encodings, weekend and night flags, and the part of the day."""
@@ -59,14 +61,14 @@ def card_amount_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions the category, merchant and card have at that hour of day."""
-    popular = habits.with_hourly_popularity(read_table(spark, data_dir, TRAIN))
-    return popular.select(KEY, *habits.POPULARITY_FEATURES)
+    rows = read_table(spark, data_dir, TRAIN).select(*_HABIT_INPUTS)
+    return habits.with_hourly_popularity(rows).select(KEY, *habits.POPULARITY_FEATURES)
 
 
 def amount_candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features that are tried out for the amount model."""
-    candidates = habits.with_amount_candidates(read_table(spark, data_dir, TRAIN))
-    return candidates.select(KEY, *habits.AMOUNT_CANDIDATES)
+    rows = read_table(spark, data_dir, TRAIN).select(*_HABIT_INPUTS, "dob", "gender")
+    return habits.with_amount_candidates(rows).select(KEY, *habits.AMOUNT_CANDIDATES)
 
 
 def behavioural_features(spark: SparkSession, data_dir: str) -> DataFrame:

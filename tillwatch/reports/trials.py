@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, or_zero, snap
 from tillwatch.models.tasks import SIMILARITY_KEYS
-from tillwatch.operators.lookups import Lookup, attach
 from tillwatch.operators.metrics import Confusion, with_position
 from tillwatch.operators.repair import repair_estimates
 from tillwatch.operators.reshape import union_all
@@ -100,9 +99,9 @@ def evaluate(
 
 def repair(amounts: DataFrame, test: DataFrame) -> DataFrame:
     """Each trial's usable estimates as `raw_amt`, next to their repaired `amt`."""
-    similarity = Lookup.of(test.select(KEY, *SIMILARITY_KEYS, F.lit(True).alias("known")), [KEY])
     estimates = amounts.select(TRIAL, KEY, finite(AMOUNT).alias("raw_amt")).dropna()
-    placed = materialize(attach(estimates, similarity, row_id="raw_amt").where("known"))
+    # Nothing follows this join in its stage, so adaptive execution is free to split a repeated key.
+    placed = materialize(estimates.join(test.select(KEY, *SIMILARITY_KEYS), KEY))
     repaired = repair_estimates(
         placed.withColumn(AMOUNT, F.col("raw_amt")), AMOUNT, SIMILARITY_KEYS, within=[TRIAL]
     )
