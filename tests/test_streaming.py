@@ -5,11 +5,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.compare import as_tuples, assert_matches_sql, assert_rows
-from tests.made_up import frame
+from tests.made_up import frame, transactions
+from tests.measure import measured
 from tillwatch.models.learners import Boosting
 from tillwatch.plans import live_sql
+from tillwatch.runtime import BUCKET_ROWS
 from tillwatch.sources.folders import Folder, IncompleteStoreError
 from tillwatch.sources.tables import FEED, TRAIN, read_table, table_path
 from tillwatch.streaming.alerts import FraudScoring, OutlierAlerts
@@ -101,7 +104,7 @@ def test_a_job_on_the_landed_table_needs_no_state(spark, delivery, awkward_dir,
 
 
 def test_card_velocity_while_old_activity_is_dropped(spark, delivery, awkward_dir):
-    cards = delivery.with_a_crash(lambda: CardVelocity(spark, delivery.output, parts_per_snapshot=1))
+    cards = delivery.with_a_crash(lambda: CardVelocity(spark, delivery.output, max_parts=1))
     assert_matches_sql(cards, live_sql.STREAM_CARD_VELOCITY, awkward_dir)
 
 
@@ -145,3 +148,38 @@ def test_snapshots_keep_the_newest_rows_and_bound_the_parts_to_read(spark, tmp_p
         table.upsert(frame(spark, "key int, value int", changes), batch)
     assert_rows(table.read(), [(1, 4), (2, None), (3, 3)])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_small_parts_are_merged_without_rewriting_a_large_one_or_listing_old_markers(spark, tmp_path):
+    table = AppendTable(Folder(spark, str(tmp_path)), {"id": "bigint"}, max_parts=3)
+    table.add(spark.range(1000), batch=0)
+    large = set(table.read().inputFiles())
+    for batch in range(996, 1004):
+        table.add(spark.range(batch + 4, batch + 5), batch)
+    assert_rows(table.read(), [(number,) for number in range(1008)])
+    assert large < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 3
+    assert table.has(1003) and not table.has(1004)
+    assert sorted(marker.name for marker in tmp_path.glob("_finished/000/000/001/0*")) == [f"00{n}" for n in range(5)]
+
+
+@pytest.mark.parametrize("kind", [Landing, CardVelocity, StatisticsRefresh])
+def test_a_small_batch_reads_and_shuffles_a_small_part_of_a_large_store(spark, tmp_path, kind):
+    session, inbox, folder = spark.newSession(), str(tmp_path / "inbox"), str(tmp_path / "job")
+    session.conf.set(BUCKET_ROWS, "200")
+    plain = transactions(session, amt=[5.0])
+    time = F.expr("trans_date_trans_time + make_dt_interval(0, 0, int(id * 5))")
+    columns = {"trans_num": F.col("id").cast("string"), "cc_num": F.col("id"), "received_at": time}
+    job = kind.set_up(plain, folder) if kind is StatisticsRefresh else kind(session, folder)
+
+    def deliver(first, last):
+        numbered = plain.withColumn("id", F.expr(f"explode(sequence({first}L, {last}L))"))
+        numbered.withColumns(columns).drop("id").write.mode("append").parquet(inbox)
+        with measured(session) as work:
+            job.start(read_feed(session, inbox)).awaitTermination()
+        return work
+
+    assert sum(deliver(1, 10_000).read) >= 10_000
+    small = deliver(10_000, 10_001)
+    assert sum(small.read) < 1500 and sum(small.shuffled) < 200
+    assert job.result().count() == 10_001 + 3 * (kind is StatisticsRefresh)
+    assert session._jsparkSession.sharedState().cacheManager().isEmpty()

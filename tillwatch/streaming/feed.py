@@ -11,7 +11,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.runtime import materialize
+from tillwatch.runtime import cached
 from tillwatch.schema import FEED_TYPES, KEY, ddl
 from tillwatch.sources.folders import Folder
 
@@ -58,7 +58,7 @@ class FeedJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.folder.child("checkpoint").path)
             .trigger(**trigger)
-            .foreachBatch(lambda batch, number: self._process(self._adopt(batch), number))
+            .foreachBatch(self._run_batch)
         )
         with _starting, _state_on_disk(self.spark):
             return writer.start()
@@ -72,13 +72,14 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored output as it is now."""
 
-    def _adopt(self, batch: DataFrame) -> DataFrame:
-        """A micro-batch, computed once and moved into the job's own session.
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        """Compute a micro-batch once, and process it in the job's own session.
 
         The stream's session has adaptive execution off, so it would write a file per partition.
         """
         nothing = self.spark.range(0).limit(0).drop("id")
-        return nothing.unionByName(materialize(batch), allowMissingColumns=True)
+        with cached(batch):
+            self._process(nothing.unionByName(batch, allowMissingColumns=True), number)
 
     @abstractmethod
     def _prepare(self, feed: DataFrame) -> DataFrame:

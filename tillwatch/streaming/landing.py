@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.lookups import Lookup, attach
@@ -12,15 +12,16 @@ from tillwatch.schema import FEED_TYPES, KEY, RECEIVED, ddl
 from tillwatch.sources.folders import Folder
 from tillwatch.streaming.feed import FeedJob
 
-WEEK = "received_week"
+DAY = "received_day"
 
 
 class Landing(FeedJob):
-    """Merges each batch by key into `transactions`, a Parquet table partitioned by week of receipt.
+    """Merges each batch by key into `transactions`, a Parquet table partitioned by day of receipt.
 
     The table itself is the memory of what has been seen, so there is no stream state, and neither
     a replayed batch nor a lost checkpoint adds a row twice. A redelivery is an exact copy, time of
-    first receipt included, so only the weeks that occur in a batch are searched.
+    first receipt included. So only the days that occur in a batch are searched, and in each the
+    scan skips whatever lies outside the batch's span of time on that day.
     """
 
     merges_by_key = True
@@ -34,19 +35,30 @@ class Landing(FeedJob):
         return self._read([self.table] if self.table.exists() else [])
 
     def _prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.withColumn(WEEK, F.trunc(F.col(RECEIVED).cast("date"), "week").cast("string"))
+        return feed.withColumn(DAY, F.col(RECEIVED).cast("date").cast("string"))
 
     def _process(self, batch: DataFrame, number: int) -> None:
-        weeks = {f"{WEEK}={week}" for week in batch.agg(F.collect_set(WEEK)).first()[0]}
-        searched = [self.table.child(name) for name in self.table.names() if name in weeks]
+        spans = batch.groupBy(DAY).agg(F.min(RECEIVED).cast("string"), F.max(RECEIVED).cast("string"))
+        searched = {
+            folder: F.col(RECEIVED).between(*(F.lit(end).cast("timestamp_ntz") for end in ends))
+            for day, *ends in spans.collect()
+            if (folder := self.table.child(f"{DAY}={day}")).exists()
+        }
         new = batch.dropDuplicates([KEY])
         if searched:
             # Looking the table's keys up in the batch, the smaller side, spares shuffling the table.
             delivered = Lookup.of(new.select(KEY, F.lit(True).alias("delivered")), [KEY])
-            known = attach(self._read(searched).select(KEY), delivered).where("delivered")
-            new = new.join(known, KEY, "left_anti")
-        new.hint("rebalance", WEEK).write.partitionBy(WEEK).mode("append").parquet(self.table.path)
+            stored = self._read(searched).where(_any_of(list(searched.values())))
+            new = new.join(attach(stored.select(KEY), delivered).where("delivered"), KEY, "left_anti")
+        ordered = new.hint("rebalance", DAY).sortWithinPartitions(DAY, RECEIVED)
+        ordered.write.partitionBy(DAY).mode("append").parquet(self.table.path)
 
     def _read(self, folders: Iterable[Folder]) -> DataFrame:
         paths = (folder.path for folder in folders)
         return self.spark.read.schema(ddl(FEED_TYPES)).parquet(*paths).select(*FEED_TYPES)
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """The conditions joined by "or" as a balanced tree, which stays shallow when years are replayed."""
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:]) if middle else conditions[0]

@@ -11,6 +11,7 @@ from tillwatch.functions.clock import hour_start
 from tillwatch.operators.moments import MOMENTS, pooled_moments, raw_moments, settle
 from tillwatch.operators.reshape import LEVEL, aggregate_by_level, level_keys
 from tillwatch.reports.activity import fraud_counts, with_fraud_rate
+from tillwatch.runtime import materialize
 from tillwatch.schema import AMOUNT, CARD, TIME
 from tillwatch.sources.folders import IncompleteStoreError
 from tillwatch.streaming.feed import FeedJob
@@ -71,9 +72,10 @@ class StatisticsRefresh(FeedJob):
         return feed.select(AMOUNT, *level_keys(_LEVELS))
 
     def _process(self, batch: DataFrame, number: int) -> None:
+        changes = materialize(_statistics_of(batch))
         new, stored = (
             table.select(*_GROUP, F.struct(*MOMENTS).alias(name))
-            for name, table in (("new", _statistics_of(batch)), ("stored", self._statistics.read()))
+            for name, table in (("new", changes), ("stored", self._statistics.read_keys(changes)))
         )
         pooled = pooled_moments(F.col("stored"), F.col("new"))
         self._statistics.upsert(settle(new.join(stored, _GROUP, "left").withColumns(pooled)), number)

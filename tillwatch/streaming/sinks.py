@@ -1,77 +1,138 @@
-"""Parquet tables that take each micro-batch exactly once.
+"""Parquet tables that take each micro-batch exactly once, at a cost that follows the batch.
 
-Plain Parquet has no merge. Each batch therefore writes a new part folder and then a marker file,
-and readers see only marked parts. No file is ever changed, so a failure cannot damage a table.
+Plain Parquet has no merge. Each batch therefore writes a new part folder and then a marker file
+that lists the table's parts, and readers go by the newest marker. No file is ever changed, so a
+failure cannot damage a table.
 """
 
 from __future__ import annotations
 
+import math
+import textwrap
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.lookups import Lookup, attach
+from tillwatch.runtime import BUCKET_ROWS, materialize, setting
 from tillwatch.schema import ddl
 from tillwatch.sources.folders import Folder
 
 BEFORE_FIRST_BATCH = -1
 
-_BATCH = "_batch"
-_SNAPSHOT, _ADDITION = "snapshot", "addition"
+_BATCH, _BUCKET = "_batch", "bucket"
+
+# A marker's path is its number in groups of digits, so no folder that is listed ever grows large.
+_MARKER_LEVELS, _MARKER_DIGITS = 4, 3
+
+
+class _Part(NamedTuple):
+    """A folder of rows. With several `buckets`, it has a subfolder for each, by a hash of the keys."""
+
+    name: str
+    rows: int
+    buckets: int
 
 
 class AppendTable:
-    """A table with the given column types to which micro-batches add rows."""
+    """A table with the given column types to which micro-batches add rows.
 
-    def __init__(self, folder: Folder, types: Mapping[str, str], parts_per_snapshot: int = 20):
+    It never has more than `max_parts` parts. If it has `keys`, rows can be read by them.
+    """
+
+    def __init__(
+        self, folder: Folder, types: Mapping[str, str], keys: Sequence[str] = (), max_parts: int = 20
+    ):
         self.folder = folder
         self.types = types
-        self.parts_per_snapshot = parts_per_snapshot
+        self.keys = keys
+        self.max_parts = max_parts
         self._markers = folder.child("_finished")
 
     def has(self, batch: int) -> bool:
-        """Whether the batch is already in the table."""
-        return any(part.startswith(_prefix(batch)) for part in self._markers.names())
+        """Whether the batch is already in the table; batches come in order."""
+        return self._newest_marker()[0] >= batch
 
     def add(
         self, rows: DataFrame, batch: int, condense: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
         """Add a batch's rows, unless it is already there.
 
-        With `condense`, every so many batches the whole table is passed through that function and
-        written as a snapshot, after which the earlier parts are no longer read.
+        When there are too many parts, the newest are rewritten together with the batch, after
+        passing through `condense`. An older part joins them only once they add up to half its size,
+        so a row is rewritten a logarithmic number of times.
         """
-        if self.has(batch):
+        newest, parts = self._newest_marker()
+        if newest >= batch:
             return
-        kind = _ADDITION
-        rows = rows.select(*self.types)
-        if condense and len(self._live_parts()) >= self.parts_per_snapshot:
-            kind, rows = _SNAPSHOT, condense(self.read().unionByName(rows))
-        part = f"{_prefix(batch)}{kind}-{uuid.uuid4().hex}"
-        rows.hint("rebalance").write.parquet(self.folder.child(part).path)
-        self._markers.write_json(part, {"batch": batch})
+        rows = materialize(rows.select(*(F.col(name).cast(kind) for name, kind in self.types.items())))
+        size, merged = rows.count(), []
+        while len(parts) >= self.max_parts or (merged and parts and parts[-1].rows <= 2 * size):
+            merged.append(parts.pop())
+            size += merged[-1].rows
+        if merged:
+            rows = rows.unionByName(self._read(part.name for part in merged))
+            rows = condense(rows) if condense else rows
+        parts.append(self._write(rows, size, batch))
+
+        digits = f"{batch - BEFORE_FIRST_BATCH:0{_MARKER_LEVELS * _MARKER_DIGITS}d}"
+        *folders, name = textwrap.wrap(digits, _MARKER_DIGITS)
+        self._markers.child("/".join(folders)).write_json(name, {"batch": batch, "parts": parts})
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        paths = [self.folder.child(part).path for part in self._live_parts()]
-        return self.folder.spark.read.schema(ddl(self.types)).parquet(*paths)
-
-    def _live_parts(self) -> list[str]:
-        parts = [name for name in self._markers.names() if name.startswith("part-")]
-        snapshots = [index for index, part in enumerate(parts) if _SNAPSHOT in part]
-        return parts[max(snapshots, default=0) :]
+        return self._read(part.name for part in self._newest_marker()[1])
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys occur in `wanted`. Only those keys' buckets are opened."""
+        parts = self._newest_marker()[1]
+        if not parts:
+            return self._read([])
+        keys = Lookup.of(wanted.select(*self.keys, F.lit(True).alias("_wanted")).distinct(), self.keys)
+        whole, split = ([part for part in parts if (part.buckets > 1) == side] for side in (False, True))
+        touched = [F.collect_set(self._bucket(part.buckets)) for part in split]
+        found = keys.table.agg(*touched).first() if split else []
+        folders = [f"{part.name}/{_BUCKET}={bucket}" for part, own in zip(split, found) for bucket in own]
+        present = {f"{part.name}/{name}" for part in split for name in self.folder.child(part.name).names()}
+        rows = self._read([*(part.name for part in whole), *present.intersection(folders)])
+        spread_by = next(name for name in self.types if name not in self.keys)
+        return attach(rows, keys, row_id=spread_by).where("_wanted").drop("_wanted")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(key).cast(self.types[key]) for key in self.keys)), buckets)
+
+    def _write(self, rows: DataFrame, size: int, batch: int) -> _Part:
+        buckets = math.ceil(size / setting(self.folder.spark, BUCKET_ROWS)) if self.keys else 1
+        part = _Part(f"part-{batch - BEFORE_FIRST_BATCH:012d}-{uuid.uuid4().hex}", size, buckets)
+        path = self.folder.child(part.name).path
+        if buckets > 1:
+            dealt = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+            dealt.write.partitionBy(_BUCKET).parquet(path)
+        else:
+            rows.hint("rebalance").write.parquet(path)
+        return part
+
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        paths = [self.folder.child(name).path for name in names]
+        return self.folder.spark.read.schema(ddl(self.types)).parquet(*paths, recursiveFileLookup=True)
+
+    def _newest_marker(self) -> tuple[float, list[_Part]]:
+        """The last finished batch, and the table's parts after it, oldest first."""
+        for marker in _newest_first(self._markers, _MARKER_LEVELS):
+            return marker["batch"], [_Part(*part) for part in marker["parts"]]
+        return -math.inf, []
 
 
 class UpsertTable:
     """A table with one row per key. A batch writes only the rows that it changes."""
 
-    def __init__(
-        self, folder: Folder, types: Mapping[str, str], keys: Sequence[str], parts_per_snapshot: int = 20
-    ):
+    def __init__(self, folder: Folder, types: Mapping[str, str], keys: Sequence[str], max_parts: int = 20):
         self.columns = list(types)
         self.keys = keys
-        self._changes = AppendTable(folder, {**types, _BATCH: "bigint"}, parts_per_snapshot)
+        self._changes = AppendTable(folder, {**types, _BATCH: "bigint"}, keys, max_parts)
 
     def has(self, batch: int) -> bool:
         """Whether the batch is already in the table."""
@@ -79,17 +140,25 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace a batch's rows, unless it is already there."""
-        self._changes.add(rows.withColumn(_BATCH, F.lit(batch).cast("bigint")), batch, self._newest)
+        self._changes.add(rows.withColumn(_BATCH, F.lit(batch)), batch, self._newest)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._newest(self._changes.read()).select(*self.columns)
 
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in `wanted`; no other key is regrouped."""
+        return self._newest(self._changes.read_keys(wanted)).select(*self.columns)
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in changes.columns if name not in self.keys))
         newest = changes.groupBy(*self.keys).agg(F.max_by(values, _BATCH).alias("newest"))
         return newest.select(*self.keys, "newest.*")
 
 
-def _prefix(batch: int) -> str:
-    return f"part-{batch - BEFORE_FIRST_BATCH:012d}-"
+def _newest_first(folder: Folder, levels: int) -> Iterator[dict]:
+    for name in filter(str.isdigit, reversed(folder.names())):
+        if levels > 1:
+            yield from _newest_first(folder.child(name), levels - 1)
+        else:
+            yield folder.read_json(name)

@@ -33,10 +33,10 @@ class CardVelocity(FeedJob):
     card's latest time only moves forward, so instants beyond its longest window are dropped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, parts_per_snapshot: int = 20):
+    def __init__(self, spark: SparkSession, folder: str, max_parts: int = 20):
         super().__init__(spark, folder)
-        self._cards = UpsertTable(self.folder.child("cards"), _CARD_TYPES, [CARD], parts_per_snapshot)
-        self._activity = AppendTable(self.folder.child("activity"), _ACTIVITY_TYPES, parts_per_snapshot)
+        self._cards = UpsertTable(self.folder.child("cards"), _CARD_TYPES, [CARD], max_parts)
+        self._activity = AppendTable(self.folder.child("activity"), _ACTIVITY_TYPES, [CARD], max_parts)
 
     def result(self) -> DataFrame:
         """One row per card, for its latest transaction."""
@@ -54,29 +54,25 @@ class CardVelocity(FeedJob):
     def _process(self, batch: DataFrame, number: int) -> None:
         if self._cards.has(number):
             return
-        stored = self._cards.read()
         instants = batch.groupBy(CARD, TIME).agg(F.count("*").alias("n"))
-        self._activity.add(instants, number, lambda activity: _still_needed(activity, stored))
+        self._activity.add(instants, number, lambda rows: _still_needed(rows, self._cards.read_keys(rows)))
 
-        touched = materialize(_last_two(batch, stored))
+        touched = materialize(_last_two(batch, self._cards.read_keys(batch)))
         counts = {
             name: beyond_first(F.sum(F.when(_is_within(days), F.col("n"))) - 1)
             for name, days in _COUNTS.items()
         }
-        recent = _with_latest_time(self._activity.read(), touched).where(_is_within(max(TRAILING_DAYS)))
+        activity = self._activity.read_keys(touched)
+        recent = _with_latest_time(activity, touched).where(_is_within(max(TRAILING_DAYS)))
         self._cards.upsert(touched.join(recent.groupBy(CARD).agg(*aliased(counts)), CARD), number)
 
 
 def _last_two(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `latest` and `previous` transaction of each card in the batch, stored ones included.
+    """The `latest` and `previous` transaction of each card in the batch, given those cards' stored rows.
 
     The rank filter is applied within each task first, so a busy card shuffles two rows per task.
     """
-    remembered = (
-        stored.join(batch.select(CARD).distinct(), CARD, "left_semi")
-        .select(CARD, F.inline(F.array("latest", "previous")))
-        .dropna(subset=KEY)
-    )
+    remembered = stored.select(CARD, F.inline(F.array("latest", "previous"))).dropna(subset=KEY)
     newest_first = Window.partitionBy(CARD).orderBy(F.desc(TIME), F.desc(KEY))
     place, payment = F.col("place"), F.struct(TIME, KEY, AMOUNT)
     picks = {"latest": F.max(payment), "previous": F.max(F.when(place == 2, payment))}
