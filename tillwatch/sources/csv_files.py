@@ -1,4 +1,4 @@
-"""Well-formed CSV files with a header: transactions, predictions and report tables."""
+"""CSV files with a header: transactions, predictions and report tables."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.parsing import parse
 from tillwatch.schema import KEY, TRANSACTION_TYPES, SchemaError, aliased, require_columns
+from tillwatch.sources.records import require_whole_records
 
 # RFC 4180: quotes are doubled, and spaces belong to the field.
 _DIALECT = {
@@ -39,23 +40,30 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
 
 
 def read_transactions(
-    spark: SparkSession, path: str, optional: Collection[str] = (), multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    optional: Collection[str] = (),
+    multiline: bool = False,
+    skip_spaces: bool = False,
 ) -> DataFrame:
     """Transactions with their declared types, taking columns by name and ignoring extra ones.
 
-    Only `optional` columns may be absent. Set `multiline` if quoted fields hold line breaks, at
-    the price of reading each file in a single task.
+    Only `optional` columns may be absent, and any broken record is an error. Set `multiline` if
+    quoted fields hold line breaks, at the price of reading each file in a single task, and
+    `skip_spaces` to drop spaces at the start of a field.
     """
-    text = read_csv(spark, path, multiLine=multiline)
+    text = read_csv(spark, path, multiLine=multiline, ignoreLeadingWhiteSpace=skip_spaces)
     require_columns(text, [name for name in TRANSACTION_TYPES if name not in optional], path)
+    require_whole_records(spark, path, len(text.columns), multiline, skip_spaces)
     found = [name for name in TRANSACTION_TYPES if name in text.columns]
     typed = {name: parse(F.col(name), TRANSACTION_TYPES[name]) for name in found}
     return text.select(aliased({**typed, KEY: F.col(KEY)}))
 
 
 def read_predictions(spark: SparkSession, path: str, value: str, multiline: bool = False) -> DataFrame:
-    """A prediction file, which must have exactly the key and the `value` column, in that order."""
+    """A prediction file, whose header and rows must have exactly the key and `value`, in that order."""
     text = read_csv(spark, path, multiLine=multiline)
     if text.columns != [KEY, value]:
         raise SchemaError(f"{path} has the columns {','.join(text.columns)}, not {KEY},{value}")
+    require_whole_records(spark, path, len(text.columns), multiline)
     return text.withColumn(value, parse(F.col(value), TRANSACTION_TYPES[value]))
