@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import profile, sketches
 from tillwatch.operators.binned_ranks import approx_spearman_matrix
+from tillwatch.operators.drift import drift
 from tillwatch.reports import distributions
 from tillwatch.runtime import materialize, new_folder
 from tillwatch.schema import AMOUNT, CARD, KEY, numeric_columns
@@ -43,6 +44,12 @@ def unseen_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.unseen_values(train, test, (*LOOKUP_KEYS, KEY))
 
 
+def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the test table differs from training, in missing values and distribution."""
+    train, test = read_tables(spark, data_dir, TRAIN, TEST)
+    return drift(train, test, [name for name in train.columns if name != KEY], identifiers=[CARD])
+
+
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 30-bin histogram of every numeric column."""
     return distributions.numeric_histograms(read_table(spark, data_dir, TRAIN))

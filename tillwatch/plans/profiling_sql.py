@@ -5,9 +5,11 @@ from __future__ import annotations
 from tillwatch.plans.shared_sql import (
     AGE,
     NUMERIC,
+    TEST,
     TEXT,
     TRAIN,
     TS,
+    TYPES,
     described,
     long_form,
     union_all,
@@ -43,6 +45,32 @@ UNSEEN_KEY_REPORT = "SELECT * FROM " + union_all(
 )
 
 
+def _drift(name: str) -> str:
+    if name in (*TEXT, "cc_num"):
+        measure, distance = "total_variation", "sum(abs(gap)) / 2"
+    else:
+        measure, distance = "kolmogorov_smirnov", "max(abs(gap_so_far))"
+    return f"""
+    WITH sides AS (
+        SELECT "{name}" AS value, true AS trained FROM {TRAIN} UNION ALL SELECT "{name}", false FROM {TEST}
+    ), sizes AS (
+        SELECT count(value) FILTER (trained) AS n_train, count(value) FILTER (NOT trained) AS n_test,
+            avg((value IS NULL)::INT) FILTER (trained) AS train_null_share,
+            avg((value IS NULL)::INT) FILTER (NOT trained) AS test_null_share
+        FROM sides
+    ), gaps AS (
+        SELECT count(*) FILTER (trained) / nullif(n_train, 0)
+                - count(*) FILTER (NOT trained) / nullif(n_test, 0) AS gap,
+            sum(gap) OVER (ORDER BY value) AS gap_so_far
+        FROM sides, sizes WHERE value IS NOT NULL GROUP BY value, n_train, n_test
+    )
+    SELECT '{name}' AS column_name, *, '{measure}' AS measure, (SELECT {distance} FROM gaps) AS distance
+    FROM sizes"""
+
+
+TRAIN_TEST_DRIFT = "SELECT * FROM " + union_all(_drift(name) for name in TYPES if name != "trans_num")
+
+
 def _histograms(values: str, name: str) -> str:
     """`values` has the series `name`, `value`, and the series' `low`, `high` and `bins`."""
     return f"""
