@@ -16,25 +16,24 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from tillwatch.llm.cluster import chunkwise, in_chunks, map_chunks
-from tillwatch.llm.columns import DOC_ID, LABEL, ROW, TEXT, looked_up, unwrapped, whole_text
+from tillwatch.llm.attention import sigmoid
+from tillwatch.llm.cluster import chunkwise, in_chunks, map_chunks, ship_library
+from tillwatch.llm.columns import DOC_ID, LABEL, ROW, TEXT, unwrapped, whole_text
 from tillwatch.llm.sampling import TrainingSample
-from tillwatch.llm.words import WordCache, Words, characters, group_sums, offsets, places, scrambled
-from tillwatch.runtime import concurrently, materialize
+from tillwatch.llm.words import WordCache, Words, characters, group_sums, places, scrambled
 
 UNDETERMINED = "und"
 
 _EXHAUSTIVE_UP_TO = 5
 _RANDOM_CODES_TRIED = 50
 _WORD_BYTES_AT_ONCE = 64 * 1024
-_PASSAGES_PER_TASK = 10_000
+# A shard gets about this many texts of even the rarest language, or else there are fewer shards.
+_EXAMPLES_PER_SHARD = 10
+# Adagrad starts from this sum of squares, so that an n-gram met once gets only a small weight.
+_INITIAL_SQUARES = 0.01
 _LARGEST_MARGIN = 30.0
 _VERDICT = "lang_pred string, score double, ambiguous boolean, runner_up string"
 
@@ -81,27 +80,6 @@ class NGrams:
         counts = np.bincount(owners, inside.sum(axis=1), len(words)).astype(np.int64)
         return (hashes[inside] % self.buckets).astype(np.int64), counts
 
-    def passages(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
-        """Labelled texts as labelled passages, each with its counts as a sparse vector."""
-        parts = [self._passages(part) for part in in_chunks(chunk, _WORD_BYTES_AT_ONCE)]
-        return pa.concat_batches(parts)
-
-    def _passages(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
-        words, passages = Words.of(chunk[TEXT]).letters_only().in_passages(self.passage_words)
-        buckets, counts = self.of(words.vocabulary.take(words.codes))
-        cells, values = np.unique(np.repeat(words.owners, counts) * self.buckets + buckets, return_counts=True)
-        bounds = offsets(np.bincount(cells // self.buckets, minlength=words.n_texts))
-        fields = [
-            np.zeros(words.n_texts, np.int8),
-            np.full(words.n_texts, self.buckets, np.int32),
-            pa.ListArray.from_arrays(bounds, (cells % self.buckets).astype(np.int32)),
-            pa.ListArray.from_arrays(bounds, values.astype(np.float64)),
-        ]
-        layout = VectorUDT.sqlType()
-        vectors = pa.StructArray.from_arrays(fields, layout.names).cast(to_arrow_type(layout))
-        labels = chunk[LABEL].take(np.repeat(np.arange(len(chunk)), passages))
-        return pa.record_batch({LABEL: labels, "features": vectors}).filter(words.counts > 0)
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -184,43 +162,67 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Fits a `LanguageModel` on a bounded `sample`, in which all languages weigh the same."""
+    """Fits a `LanguageModel` on a bounded `sample`, by parameter mixing (Mann et al., 2009).
+
+    Each of `shards` parts of the sample trains all the bit classifiers at once, for `steps` of
+    Adagrad on batches with equally many passages of each language. Their weights are then averaged.
+    """
 
     ngrams: NGrams = NGrams()
-    sample: TrainingSample = TrainingSample(max_documents=400, max_characters=1_000_000)
-    penalty: float = 1e-3
-    iterations: int = 15
+    sample: TrainingSample = TrainingSample(max_documents=1000, max_characters=3_000_000)
+    shards: int = 8
+    steps: int = 200
+    batch_per_language: int = 16
+    rate: float = 0.05
     min_lead: float = 3.0
 
     def fit(self, docs: DataFrame, language: str = "lang") -> LanguageModel:
         """Learn from the documents whose `language` and id are not null and whose text has a letter."""
-        spark = docs.sparkSession
         labels = docs.select(DOC_ID, F.col(language).cast("string").alias(LABEL))
-        examples = self.sample.draw(docs, labels).select(TEXT, LABEL)
-        layout = StructType().add(LABEL, "string").add("features", VectorUDT())
-        passages = materialize(map_chunks(examples, self.ngrams.passages, layout))
-        sizes = dict(passages.groupBy(LABEL).count().collect())
-
-        languages, code = tuple(sorted(sizes)), codewords(len(sizes), self.sample.seed)
-        weighted = passages.withColumn("weight", 1.0 / looked_up(F.col(LABEL), sizes, 1))
-        weighted = weighted.coalesce(1 + sum(sizes.values()) // _PASSAGES_PER_TASK)
-        sides = [list(itertools.compress(languages, bit > 0)) for bit in code.T]
-        fitted = concurrently(spark, *(functools.partial(self._fit_bit, weighted, side) for side in sides))
-        weights = np.array(fitted, np.float32).reshape(-1, self.ngrams.buckets).T.copy()
-
-        model = LanguageModel(languages, self.ngrams, weights, code, np.ones(code.shape), self.min_lead)
-        return replace(model, reliability=_reliability(model, examples.where(F.col(LABEL).isin(*languages))))
-
-    def _fit_bit(self, passages: DataFrame, side: list[str]) -> np.ndarray:
-        """Without an intercept, a text that offers no evidence leans to neither side."""
-        learner = LogisticRegression(
-            maxIter=self.iterations,
-            regParam=self.penalty,
-            fitIntercept=False,
-            standardization=False,
-            weightCol="weight",
-        )
-        return learner.fit(passages.withColumn(LABEL, F.col(LABEL).isin(side).cast("double"))).coefficients.toArray()
+        examples = self.sample.draw(docs, labels).where(F.col(TEXT).rlike(r"\p{L}"))
+        sizes = dict(examples.groupBy(LABEL).count().collect())
+        code = codewords(len(sizes), self.sample.seed)
+        weights = np.zeros((self.ngrams.buckets, code.shape[1]), np.float32)
+        model = LanguageModel(tuple(sorted(sizes)), self.ngrams, weights, code, np.ones(code.shape), self.min_lead)
+        if len(sizes) < 2:
+            return model
+        model = replace(model, weights=self._mixed_weights(model, examples, min(sizes.values())))
+        return replace(model, reliability=_reliability(model, examples))
+
+    def _mixed_weights(self, untrained: LanguageModel, examples: DataFrame, rarest: int) -> np.ndarray:
+        def train(shard: pa.Table) -> pa.Table:
+            weights = self._train(untrained, shard.sort_by("example")).ravel()
+            return pa.table({"slot": np.flatnonzero(weights), "weight": weights[weights != 0]})
+
+        ship_library(examples.sparkSession)
+        shards = max(1, min(self.shards, rarest // _EXAMPLES_PER_SHARD))
+        dealt = examples.withColumn("shard", F.pmod("example", shards)).groupBy("shard")
+        trained = dealt.applyInArrow(train, "slot long, weight float")
+        slots, sums = trained.groupBy("slot").agg(F.sum("weight")).toArrow().columns
+        weights = untrained.weights.copy()
+        weights.flat[slots.to_numpy()] = sums.to_numpy() / shards
+        return weights
+
+    def _train(self, untrained: LanguageModel, shard: pa.Table) -> np.ndarray:
+        words, passages = Words.of(shard[TEXT].combine_chunks()).letters_only().in_passages(self.ngrams.passage_words)
+        truth = np.repeat([untrained.languages.index(label) for label in shard[LABEL].to_pylist()], passages)
+        by_language = [np.flatnonzero(truth == language) for language in np.unique(truth)]
+        random, starts = np.random.default_rng(self.sample.seed), np.cumsum(words.counts) - words.counts
+
+        weights, squares = untrained.weights.copy(), np.full_like(untrained.weights, _INITIAL_SQUARES)
+        for _ in range(self.steps):
+            batch = np.concatenate([random.choice(own, self.batch_per_language) for own in by_language])
+            sizes = words.counts[batch]
+            chosen = words.codes[np.repeat(starts[batch], sizes) + places(sizes)]
+            buckets, per_word = self.ngrams.of(words.vocabulary.take(chosen))
+            per_passage, signs = group_sums(per_word, sizes), untrained.code[truth[batch]]
+            pulls = signs * sigmoid(-signs * group_sums(weights[buckets], per_passage)) / len(batch)
+
+            touched, repeats = np.unique(buckets, return_counts=True)
+            slopes = group_sums(np.repeat(pulls, per_passage, axis=0)[np.argsort(buckets, kind="stable")], repeats)
+            squares[touched] += slopes**2
+            weights[touched] += self.rate * slopes / np.sqrt(squares[touched])
+        return weights
 
 
 def _reliability(model: LanguageModel, examples: DataFrame) -> np.ndarray:
