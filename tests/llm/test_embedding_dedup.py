@@ -58,7 +58,8 @@ def test_an_index_for_any_size_keeps_its_recall_and_its_cells_small(vectors):
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(3)
     originals = units(random.normal(size=(800, 64)))
-    vectors = np.vstack([originals, turned(random, originals[:400], 0.900001), turned(random, originals[400:], 0.899999)])
+    above, below = turned(random, originals[:400], 0.900001), turned(random, originals[400:], 0.899999)
+    vectors = np.vstack([originals, above, below])
     found = sorted(as_tuples(EmbeddingDeduplicator().groups(embeddings(spark, enumerate(vectors.tolist())))))
     expected = brute_force(vectors)
     assert all(row == exact or row == (row[0], 0, row[0], True) for row, exact in zip(found, expected))
@@ -70,7 +71,8 @@ def test_crowds_of_copies_are_counted_exactly_even_where_only_some_of_their_memb
     centre, apart = units(random.normal(size=(2, 1, 32)))
     neighbour = turned(random, centre, 0.905)
     crowds = [turned(random, np.repeat(one, size, axis=0), 0.997) for one, size in ((centre, 400), (neighbour, 100))]
-    vectors = np.vstack([*crowds, apart * np.arange(1, 51)[:, None], np.repeat(apart, 50, axis=0), random.normal(size=(100, 32))])
+    scaled, exact = apart * np.arange(1, 51)[:, None], np.repeat(apart, 50, axis=0)
+    vectors = np.vstack([*crowds, scaled, exact, random.normal(size=(100, 32))])
     vectors = random.permutation(vectors)
     found = EmbeddingDeduplicator(recall=1 - 1e-7).groups(embeddings(spark, enumerate(vectors.tolist())))
     assert_rows(found, brute_force(vectors))
@@ -78,7 +80,8 @@ def test_crowds_of_copies_are_counted_exactly_even_where_only_some_of_their_memb
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_count_once(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
-    usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [2.0, 4.0]), (21, None), (22, [1.0, 2.0, 0.0]), (None, [1.0, 2.0])]
+    one = [1.0, 2.0]
+    usable = [(20, one), (20, one), (21, [2.0, 4.0]), (21, None), (22, [*one, 0.0]), (None, one)]
     found = EmbeddingDeduplicator().groups(embeddings(spark, [*enumerate(odd), *usable]))
     alone = [(vec_id, 0, vec_id, True) for vec_id in (*range(len(odd)), 22)]
     assert_rows(found, [*alone, (20, 1, 20, True), (21, 1, 20, False)])

@@ -40,7 +40,8 @@ def test_decoding_corrects_a_wrong_bit_and_discounts_unreliable_ones():
 
     def nearest(margins, reliability):
         weights = reliability / reliability.sum(axis=1, keepdims=True)
-        return LanguageModel(tuple("abcd"), NGrams(), np.zeros((0, 7)), code, weights, 1.5).distances(margins).argmin(axis=1)
+        decoder = LanguageModel(tuple("abcd"), NGrams(), np.zeros((0, 7)), code, weights, 1.5)
+        return decoder.distances(margins).argmin(axis=1)
 
     assert nearest(code[2] * (1 - 2 * np.eye(7)), np.ones((4, 7))).tolist() == [2] * 7
     doubtful = np.isin(np.arange(7), np.flatnonzero(code[2] != code[3])[:3])
@@ -71,7 +72,8 @@ def test_texts_without_letters_or_evidence_are_flagged_and_rejected(model, spark
 
 def test_a_single_language_needs_no_classifier(spark):
     docs = frame(spark, "doc_id bigint, text string, lang string", [(1, "some words", "only")])
-    assert as_tuples(LanguageIdentifier().fit(docs).identify(docs)) == [(1, "some words", "only", "only", 1.0, False, None)]
+    identified = LanguageIdentifier().fit(docs).identify(docs)
+    assert as_tuples(identified) == [(1, "some words", "only", "only", 1.0, False, None)]
 
 
 def test_held_out_sample_documents(spark, sample_dir):

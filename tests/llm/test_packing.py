@@ -65,9 +65,9 @@ def test_a_tokenizer_that_normalises_gets_whole_texts():
 @given(lengths=st.lists(st.integers(1, 20), max_size=80), capacity=st.sampled_from([20, 31, 32, 33]))
 def test_packing_counts_equals_packing_one_piece_at_a_time(lengths, capacity):
     placed = [
-        (step.first_sequence + turn // step.per_sequence, step.first_offset + turn % step.per_sequence * step.length, step.length)
+        (step.first_sequence + further, step.first_offset + place * step.length, step.length)
         for step in packing.best_fit_decreasing(Counter(lengths), capacity)
-        for turn in range(step.pieces)
+        for further, place in (divmod(turn, step.per_sequence) for turn in range(step.pieces))
     ]
     assert sorted(length for *_, length in placed) == sorted(lengths)
     assert fills(placed) == one_by_one(lengths, capacity)
@@ -86,8 +86,8 @@ def test_the_sample_documents_are_cut_and_packed(spark, sample_dir, ids_of):
     for doc in read(sample_dir, "documents").itertuples():
         ids = np.array(ids_of(doc.text), "<u4")
         ends = range(len(ids) % 1024 or 1024, len(ids) + 1, 1024)
-        cuts = enumerate(zip([0, *ends], ends))
-        expected += [(doc.doc_id, piece, start, end - start, zlib.crc32(ids[start:end])) for piece, (start, end) in cuts]
+        for piece, (start, end) in enumerate(zip([0, *ends], ends)):
+            expected.append((doc.doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
     packed = queries.pack_documents(spark, sample_dir).toArrow()
     assert_rows(packed.select(["doc_id", "piece", "start", "length", "ids_crc32"]), expected)
     placed = as_tuples(packed.select(["sequence_id", "offset", "length"]))

@@ -40,8 +40,13 @@ RULES = {
 
 
 def by_rule(text):
-    matches = ((kind, match, passes) for kind, (pattern, passes) in RULES.items() for match in re.finditer(pattern, text or ""))
-    return sorted(((kind, *match.span()) for kind, match, passes in matches if passes(match[0])), key=lambda span: span[1])
+    spans = [
+        (kind, *match.span())
+        for kind, (pattern, passes) in RULES.items()
+        for match in re.finditer(pattern, text or "")
+        if passes(match[0])
+    ]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def places(spans):
@@ -65,7 +70,8 @@ def model(contexts):
 
 def test_spans_by_rule_equal_those_of_the_plain_patterns(model, spark):
     draw = random.Random(1)
-    parts = [*"  ..--+@_()é\n\U0001f6d2", "a", "0", "7", "255", "256", "0255", "jo@x.io", "10.0.0.1", "4111111111111111", "+1 (555) 010-0199"]
+    parts = [*"  ..--+@_()é\n\U0001f6d2", "a", "0", "7", "255", "256", "0255"]
+    parts += ["jo@x.io", "10.0.0.1", "4111111111111111", "+1 (555) 010-0199"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(draw.choices(parts, k=25)) for _ in range(1500))]
     found = dict(as_tuples(model.detect(documents(spark, texts)).select("doc_id", "spans")))
     for doc_id, text in enumerate(texts):
@@ -94,7 +100,8 @@ def test_the_trees_add_what_the_rules_miss_and_spare_look_alikes(model, spark):
         "ba +1 (555) 210-0199 4111111111111111 ne": "ba [PHONE] [CARD] ne",
         "ba 4111111111111111 203.0.113.7 ne": "ba [CARD] [IP] ne",
     }
-    spared = ["order 5552100199 ku", "version 10.0.19041.928", "at 12:30:05 on 03.04.2021", "ISBN 9783161484100", "in 1999 2004"]
+    spared = ["order 5552100199 ku", "version 10.0.19041.928", "ISBN 9783161484100"]
+    spared += ["at 12:30:05 on 03.04.2021", "in 1999 2004"]
     assert redacted(model, spark, [*added, *spared]) == [*added.values(), *spared]
 
 
@@ -108,17 +115,24 @@ def test_precision_and_recall_on_unseen_examples(model, contexts):
 
 def test_a_threshold_sits_where_the_calibrated_probability_is_reached(spark):
     shares = {-1.0: 0, 0.0: 5, 0.25: 3, 0.5: 8, 1.0: 10}
-    rows = [([kind, margin], float(kind == 1 and n < right)) for kind in (1.0, 2.0) for margin, right in shares.items() for n in range(10)]
+    rows = [
+        ([kind, margin], float(kind == 1 and n < right))
+        for kind in (1.0, 2.0)
+        for margin, right in shares.items()
+        for n in range(10)
+    ]
     held_out, margin = frame(spark, "x array<double>, label double", rows), F.col("x")[1]
     assert PiiDetector(min_probability=0.45).calibrate(held_out, margin) == {"email": pytest.approx(0.38)}
     assert PiiDetector(min_probability=0.9).calibrate(held_out, margin) == {"email": pytest.approx(0.755)}
 
 
 def test_the_trees_as_sql_give_the_models_own_margins(spark):
-    rows = spark.range(200, numPartitions=1).selectExpr("array(sin(id) / 1e5, id % 7) AS x", "double(id % 3 = 0) AS label")
+    numbers = spark.range(200, numPartitions=1)
+    rows = numbers.selectExpr("array(sin(id) / 1e5, id % 7) AS x", "double(id % 3 = 0) AS label")
     rows = rows.withColumn("features", array_to_vector("x"))
     trees = GBTClassifier(maxIter=3, maxDepth=3).fit(rows)
-    own, as_sql = zip(*as_tuples(trees.transform(rows).select(vector_to_array(F.col("rawPrediction"))[1], F.expr(margin_sql(trees)))))
+    margins = vector_to_array(F.col("rawPrediction"))[1], F.expr(margin_sql(trees))
+    own, as_sql = zip(*as_tuples(trees.transform(rows).select(*margins)))
     assert as_sql == pytest.approx(own)
 
 

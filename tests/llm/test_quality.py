@@ -24,7 +24,8 @@ def model(spark):
     draw = random.Random(0)
     poor = [spoilt(draw, 8, draw.randrange(8)) for _ in range(100)]
     docs = documents(spark, [*poor, *(prose(draw, draw.randint(20, 900)) for _ in range(200)), *ODD_TEXTS])
-    return QualityClassifier().fit(docs, docs.selectExpr("doc_id", "if(doc_id < 301, int(doc_id >= 100), NULL) AS label"))
+    labels = docs.selectExpr("doc_id", "if(doc_id < 301, int(doc_id >= 100), NULL) AS label")
+    return QualityClassifier().fit(docs, labels)
 
 
 def test_the_gradient_equals_finite_differences():

@@ -114,7 +114,8 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, sam
     assert all(stage.dtypes.equals(docs.dtypes) for stage in (identified, distinct, redacted, mixed))
     assert len(identified) > 0.99 * len(docs)
 
-    assert sorted(distinct.doc_id) == sorted({first for *_, first in brute_force(zip(identified.doc_id, identified.text))})
+    groups = brute_force(zip(identified.doc_id, identified.text))
+    assert sorted(distinct.doc_id) == sorted({first for *_, first in groups})
 
     both = distinct.merge(redacted, on="doc_id", validate="1:1")
     assert len(both) == len(distinct) and (redacted.n_chars == redacted.text.str.len()).all()

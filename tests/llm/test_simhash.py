@@ -66,7 +66,7 @@ def test_the_tables_find_exactly_the_close_pairs(spark, settings):
         for size, centre in enumerate(centres, 1)
         for _ in range(5 * size)
     }
-    close = (pair for pair in itertools.combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= settings.max_distance)
+    close = ((a, b) for a, b in itertools.combinations(prints, 2) if (a ^ b).bit_count() <= settings.max_distance)
     links = settings.links(frame(spark, "node bigint", [(signed(bits),) for bits in prints]))
     assert set(map(frozenset, as_tuples(links))) == {frozenset(map(signed, pair)) for pair in close}
 
@@ -76,7 +76,7 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     docs = documents(spark, texts, ids=[5, 5, 9, None, 7, None, None, 3, 4])
     kept = SimHash().deduplicate(docs)
     assert kept.columns == docs.columns
-    expected = [(5, "one two three"), (7, "four five six"), (None, "seven eight nine"), (None, "ten and more"), (3, None)]
+    expected = [(5, texts[0]), (7, texts[4]), (None, texts[5]), (None, texts[6]), (3, None)]
     assert_rows(kept, [(*row, *["mine"] * len(CLASHING)) for row in expected])
 
 

@@ -22,7 +22,8 @@ def brute_force(rows, k):
     whole = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in rows]
     for query_id, query in dict(whole).items():
         if query_id % 10 == 0:
-            scores = [(-sum(a * b for a, b in zip(query, vector)), other) for other, vector in whole if other != query_id]
+            others = (row for row in whole if row[0] != query_id)
+            scores = [(-sum(a * b for a, b in zip(query, vector)), other) for other, vector in others]
             for rank, (score, other) in enumerate(sorted(scores)[:k], 1):
                 yield query_id, rank, other, -score
 

@@ -68,7 +68,8 @@ def test_the_machine_reaches_the_minimum_of_its_objective():
 
 def test_disguised_insults_are_caught_and_clean_text_is_left_alone(model, spark):
     draw = random.Random(1)
-    disguised = ["dimwit", "DIMWIT!!", "d.i.m.w.i.t", "d i m w i t", "dimxwit", "blocckhead", "bl0ockheads", "numsskulll"]
+    disguised = ["dimwit", "DIMWIT!!", "d.i.m.w.i.t", "d i m w i t"]
+    disguised += ["dimxwit", "blocckhead", "bl0ockheads", "numsskulll"]
     assert min(scores(model, spark, [insulting(draw, 200, insult) for insult in disguised])) > 0.5
     assert max(scores(model, spark, [prose(draw, 2000), "a dim light on the block ahead, a number"])) < 0.5
 
@@ -85,7 +86,8 @@ def test_odd_repeated_and_very_long_texts_are_read_to_the_end(model, spark):
 def test_sentence_labels_are_found_from_document_labels_despite_near_copies(spark):
     draw = random.Random(3)
     copied = "zorvex quilpa yandor " + " ".join(insulting(draw, 30, insult) for insult in INSULTS)
-    toxic = [insulting(draw, 150, insult) for insult in INSULTS * 20] + [f"{copied} {prose(draw, 3)}" for _ in range(30)]
+    toxic = [insulting(draw, 150, insult) for insult in INSULTS * 20]
+    toxic += [f"{copied} {prose(draw, 3)}" for _ in range(30)]
     docs = documents(spark, toxic + [prose(draw, 150) for _ in range(300)] + list(ODD_TEXTS))
     fitted = ToxicityClassifier().fit_documents(docs, docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS label"))
     unseen = [insulting(draw, 400, word) for word in (*INSULTS, "zorvex", "quilpa", "ba")]

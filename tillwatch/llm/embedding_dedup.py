@@ -151,7 +151,8 @@ class EmbeddingDeduplicator:
         """
         nobody, one, exact = F.lit(None).cast("long"), F.lit(1).cast("long"), F.lit(None).cast("double")
         singles = members.where("size = 1").select("node", _end(nobody, one, "vector", "norm", exact))
-        nodes = singles.union(bundles.select("node", _end(nobody, F.col("size"), "centre", "centre_norm", F.col("radius"))))
+        whole = _end(nobody, F.col("size"), "centre", "centre_norm", F.col("radius"))
+        nodes = singles.union(bundles.select("node", whole))
         opened = members.where("size > 1").select(
             "node",
             F.pmod(F.xxhash64(VEC_ID), _blocks(F.col("size"))).alias("block"),

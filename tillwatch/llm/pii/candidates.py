@@ -68,6 +68,9 @@ def candidates(text: Column) -> Column:
     """
 
     def proposed(whole: Column) -> Column:
+        def located(search: Column) -> Column:
+            return let(F.split(whole, search["pattern"]), lambda gaps: _located(search, gaps))
+
         searches = [
             _record(
                 generator=F.lit(number),
@@ -81,7 +84,7 @@ def candidates(text: Column) -> Column:
         # Every pattern needs one of these, so most prose is passed over after a single search.
         promising = whole.rlike(r"[0-9@:\[({]|(?i:dot )")
         found = F.filter(F.when(promising, F.array(*searches)).otherwise(F.array()), lambda s: F.size(s["values"]) > 0)
-        return F.flatten(F.transform(found, lambda s: let(F.split(whole, s["pattern"]), lambda gaps: _located(s, gaps))))
+        return F.flatten(F.transform(found, located))
 
     return let(text, proposed)
 

@@ -48,7 +48,7 @@ class PiiModel:
     def redact(self, docs: DataFrame) -> DataFrame:
         """The same rows and columns, with every span of the text replaced by its kind, as in `[EMAIL]`."""
         row = F.col(ROW)
-        text = let(F.col("spans"), lambda spans: F.when(F.size(spans) > 0, _redacted(row[TEXT], spans)).otherwise(row[TEXT]))
+        text = F.when(F.size("spans") > 0, _redacted(row[TEXT], F.col("spans"))).otherwise(row[TEXT])
         return unwrapped(self._selected(docs).select(row.withField(TEXT, text).alias(ROW)))
 
     def _selected(self, docs: DataFrame) -> DataFrame:

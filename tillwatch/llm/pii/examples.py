@@ -80,7 +80,8 @@ def planted_examples(docs: DataFrame, count: int = 6000, max_contexts: int = 500
     )
 
     def span(name: str, start: Column) -> Column:
-        return F.struct(F.col(f"{name}_kind").alias("kind"), start.alias("start"), (start + F.length(name)).alias("end"))
+        end = start + F.length(name)
+        return F.struct(F.col(f"{name}_kind").alias("kind"), start.alias("start"), end.alias("end"))
 
     spans = F.array(span("first", F.length("opening")), span("second", F.length("opening") + F.length("first") + 1))
     return filled.select(

@@ -37,12 +37,12 @@ SEQUENCE_TOKENS = 1024
 
 # The sources of each curated domain; every other source belongs to the web.
 DOMAINS = {
-    "reference": ("src1", "src2", "src3", "src4"),
+    "books": ("src1", "src2", "src3", "src4"),
     "news": ("src5", "src6", "src7", "src8", "src9"),
 }
 MIXTURE = Mixture(
     levels=(
-        Level("domain", {"web": 0.55, "reference": 0.25, "news": 0.2}),
+        Level("domain", {"web": 0.55, "books": 0.25, "news": 0.2}),
         Level("lang", {"en": 0.52, "de": 0.16, "es": 0.16, "fr": 0.16}, default=0.02),
         Level("source"),
     ),
@@ -56,7 +56,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic every document is, learnt from the labels of four fifths of them."""
     docs, labels = read_tables(spark, data_dir, DOCUMENTS, LABELS)
     held_out = _in_fold(0, of=5)
-    model = ToxicityClassifier().fit_documents(docs, labels.where(~held_out).select(DOC_ID, F.col("toxic").alias(LABEL)))
+    known = labels.where(~held_out).select(DOC_ID, F.col("toxic").alias(LABEL))
+    model = ToxicityClassifier().fit_documents(docs, known)
     return _verdicts(model.score(docs), held_out)
 
 
@@ -75,7 +76,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good every document is, learnt from the labels of two thirds of them."""
     docs, labels = read_tables(spark, data_dir, DOCUMENTS, LABELS)
     held_out = _in_fold(1, of=3)
-    model = QualityClassifier().fit(docs, labels.where(~held_out).select(DOC_ID, F.col("quality").alias(LABEL)))
+    known = labels.where(~held_out).select(DOC_ID, F.col("quality").alias(LABEL))
+    model = QualityClassifier().fit(docs, known)
     return _verdicts(model.score(docs), held_out)
 
 

@@ -30,9 +30,9 @@ GROUP BY doc_id
 
 SEARCH_NEAREST_VECTORS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS whole
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS whole
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
     SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.whole, other.whole)::BIGINT AS score
     FROM vectors AS query JOIN vectors AS other ON query.vec_id != other.vec_id

@@ -43,7 +43,7 @@ class TrainingSample:
 
 
 def per_class(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
-    """About `limit` distinct rows of each `label` by lowest `draw`, and never more on average."""
+    """About `limit` distinct rows of each `label`, by lowest `draw`; in all, at most `limit` per class."""
     sizes = dict(rows.groupBy(LABEL).count().orderBy(LABEL).limit(MAX_CLASSES + 1).collect())
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"The labels have more than {MAX_CLASSES} classes")

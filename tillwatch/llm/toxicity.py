@@ -78,7 +78,8 @@ class ToxicityModel:
         worst_first = np.append(np.lexsort([-margins, np.repeat(np.arange(len(texts)), counts)]), 0)
         worst = pa.array(worst_first[offsets(counts)[:-1]], mask=counts == 0)
         margin = pa.array(margins).take(worst).fill_null(0.0).to_numpy() + BIAS
-        return pa.StructArray.from_arrays([sigmoid(_SCORE_SLOPE * margin), found.take(worst)], ["score", "worst_sentence"])
+        fields = [sigmoid(_SCORE_SLOPE * margin), found.take(worst)]
+        return pa.StructArray.from_arrays(fields, ["score", "worst_sentence"])
 
 
 @dataclass(frozen=True)
@@ -142,7 +143,8 @@ class ToxicityClassifier:
         """
         toxic = examples.where(F.col(LABEL) == 1).select("example", F.explode(sentences(F.col(TEXT))).alias(TEXT))
         words = toxic.withColumn("word", F.explode(_letter_words(F.col(TEXT))))
-        cued = words.withColumn("stem", F.explode(_stems(F.col("word")))).join(F.broadcast(self._cues(examples)), "stem")
+        stems = words.withColumn("stem", F.explode(_stems(F.col("word"))))
+        cued = stems.join(F.broadcast(self._cues(examples)), "stem")
         best = cued.groupBy("example", "word").agg(F.max("evidence").alias("evidence"), F.min(TEXT).alias(TEXT))
         turn = F.row_number().over(Window.partitionBy("example").orderBy(F.desc("evidence"), "word"))
         chosen = best.withColumn("turn", turn).where(F.col("turn") <= self.cues_per_document)
