@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ _ENCODED_AT_ONCE = 128 * 1024
 
 # First bytes of UTF-8 characters that are never white space.
 _IS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_GAPS, _MARKS = b" \n", b".,;:!?"
 
 
 @dataclass(frozen=True)
@@ -59,29 +62,44 @@ def _encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
 
 
 def _encodes_words_alone(tokenizer: tokenizers.Tokenizer) -> bool:
-    """Whether a space before a visible character always starts afresh, as in byte-level BPE."""
+    """Whether the tokenizer starts afresh at all `_safe_cuts`, as byte-level BPE does."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(set(token.content.encode()) & set(_GAPS + _MARKS) for token in added)
     )
 
 
 def _word_by_word(cache: WordCache, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids that whole texts would get, with each distinct word going through the tokenizer once."""
     content, bounds = bytes_of(texts)
-    is_cut = np.zeros(len(content) + 1, bool)
-    spaces = np.flatnonzero(content[:-1] == ord(" "))
-    is_cut[spaces[_IS_VISIBLE[content[spaces + 1]]]] = is_cut[bounds] = True
+    is_cut = _safe_cuts(content)
+    is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = as_binaries(content, np.diff(cuts)).dictionary_encode()
     ids, counts = _flat(cache(words.dictionary).take(words.indices))
     return ids, np.diff(offsets(counts)[np.searchsorted(cuts, bounds)])
 
 
+def _safe_cuts(content: np.ndarray) -> np.ndarray:
+    """Marks the places between bytes that no token spans, and where neither side affects the other.
+
+    They lie before the last space or line end ahead of a visible character, after such a line end,
+    and between a letter and a punctuation mark.
+    """
+    is_cut = np.zeros(len(content) + 1, bool)
+    gaps = np.flatnonzero(np.logical_or.reduce([content[:-1] == gap for gap in _GAPS]))
+    gaps = gaps[_IS_VISIBLE[content[gaps + 1]]]
+    is_cut[gaps] = is_cut[gaps[content[gaps] != ord(" ")] + 1] = True
+    before_marks = np.flatnonzero(np.logical_or.reduce([content[1:] == mark for mark in _MARKS]))
+    is_cut[before_marks[_IS_LETTER[content[before_marks]]] + 1] = True
+    return is_cut
+
+
 def _id_lists(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> pa.Array:
     parts = (part.to_numpy(zero_copy_only=False).tolist() for part in in_chunks(texts, _ENCODED_AT_ONCE))
     encoded = (tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
