@@ -7,9 +7,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests.compare import as_tuples, assert_rows
@@ -17,8 +16,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, read
 from tests.made_up import frame
 from tillwatch.llm import queries
 from tillwatch.llm.pii.candidates import KINDS
-from tillwatch.llm.pii.detector import PiiDetector, PiiModel, margin_sql
+from tillwatch.llm.pii.detector import PiiDetector, PiiModel
 from tillwatch.llm.pii.examples import planted_examples
+from tillwatch.llm.pii.trees import BoostedTrees
 
 RULES_ONLY = PiiModel("0D", {})
 
@@ -126,14 +126,13 @@ def test_a_threshold_sits_where_the_calibrated_probability_is_reached(spark):
     assert PiiDetector(min_probability=0.9).calibrate(held_out, margin) == {"email": pytest.approx(0.755)}
 
 
-def test_the_trees_as_sql_give_the_models_own_margins(spark):
-    numbers = spark.range(200, numPartitions=1)
-    rows = numbers.selectExpr("array(sin(id) / 1e5, id % 7) AS x", "double(id % 3 = 0) AS label")
-    rows = rows.withColumn("features", array_to_vector("x"))
-    trees = GBTClassifier(maxIter=3, maxDepth=3).fit(rows)
-    margins = vector_to_array(F.col("rawPrediction"))[1], F.expr(margin_sql(trees))
-    own, as_sql = zip(*as_tuples(trees.transform(rows).select(*margins)))
-    assert as_sql == pytest.approx(own)
+def test_the_trees_as_sql_converge_to_the_log_odds_of_each_cell(spark):
+    right = {(0.0, 1e-7): 10, (0.0, 3e-7): 80, (-2.0, 1e-7): 50, (-2.0, 3e-7): 25}
+    labels = np.array([n < count for count in right.values() for n in range(100)], float)
+    margin = BoostedTrees(min_gain=0).margin_sql(np.repeat(list(right), 100, axis=0), labels)
+    cells = frame(spark, "x array<double>", [(cell,) for cell in right])
+    found = [log_odds for (log_odds,) in as_tuples(cells.selectExpr(margin))]
+    assert found == pytest.approx([np.log(count / (100 - count)) for count in right.values()], abs=1e-3)
 
 
 def test_detection_needs_no_python_and_no_shuffle(model, spark, sample_dir):

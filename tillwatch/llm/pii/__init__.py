@@ -1,6 +1,6 @@
 """Finding and redacting personal data: e-mail addresses, IP addresses, card and phone numbers.
 
 High-recall generators propose overlapping spans, boosted trees judge each by its format and
-context, and thresholds calibrated on held-out spans select the redactions. All of it is built-in
-Spark expressions and MLlib; no Python runs on the executors, and no text is shuffled.
+context, and thresholds calibrated on held-out spans select the redactions. All three steps are
+built-in Spark expressions; no Python runs on the executors, and no text is shuffled.
 """

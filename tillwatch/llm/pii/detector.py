@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.columns import LABEL, ROW, TEXT, looked_up, seeded_draw, unwrapped, whole_text
 from tillwatch.llm.pii.arrays import let, running
 from tillwatch.llm.pii.candidates import KINDS, candidates, features
+from tillwatch.llm.pii.trees import BoostedTrees
 from tillwatch.runtime import materialize
 
-_CANDIDATES_PER_TASK = 50_000
-_SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
-
 
 @dataclass(frozen=True)
 class PiiModel:
@@ -66,15 +62,14 @@ class PiiModel:
 
 @dataclass(frozen=True)
 class PiiDetector:
-    """Fits a `PiiModel` of `trees` boosted trees, keeping `calibration_share` of the texts aside.
+    """Fits a `PiiModel` on at most `max_candidates` spans, keeping `calibration_share` of the texts aside.
 
-    On those, each kind's threshold is set where the chance that a span is personal data, by
-    isotonic calibration of the margins, reaches `min_probability`.
+    On all the spans of those, each kind's threshold is set where the chance that a span is personal
+    data, by isotonic calibration of the margins, reaches `min_probability`.
     """
 
-    trees: int = 16
-    depth: int = 6
-    rate: float = 0.4
+    trees: BoostedTrees = BoostedTrees()
+    max_candidates: int = 20_000
     calibration_share: float = 0.3
     min_probability: float = 0.6
     seed: int = 0
@@ -97,19 +92,11 @@ class PiiDetector:
                 F.coalesce(is_true, F.lit(False)).cast("double").alias(LABEL),
             )
         )
-        training = labelled.where(F.col("draw") >= self.calibration_share)
-        size = training.count()
-        if not size:
-            return PiiModel("0D", {})
-
-        # A layout that follows from the rows alone gives the same trees on any cluster.
-        tasks = 1 + size // _CANDIDATES_PER_TASK
-        laid_out = training.repartitionById(tasks, F.hash("draw")).sortWithinPartitions("draw", "x", LABEL)
-        learner = GBTClassifier(
-            maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate, minInstancesPerNode=3, seed=self.seed
-        )
-        margin = margin_sql(learner.fit(materialize(laid_out.select(array_to_vector("x").alias("features"), LABEL))))
-        return PiiModel(margin, self.calibrate(labelled.where(F.col("draw") < self.calibration_share), F.expr(margin)))
+        draw, aside = F.col("draw"), self.calibration_share
+        enough = draw < aside + 2 * self.max_candidates / max(1, labelled.count())
+        sample = labelled.where((draw >= aside) & enough).orderBy(draw, "x", LABEL).take(self.max_candidates)
+        margin = self.trees.margin_sql(*(np.array([row[name] for row in sample]) for name in ("x", LABEL)))
+        return PiiModel(margin, self.calibrate(labelled.where(draw < aside), F.expr(margin)))
 
     def calibrate(self, held_out: DataFrame, margin: Column) -> dict[str, float]:
         """Each kind's threshold, from candidates with features `x` and a `label`.
@@ -129,21 +116,6 @@ class PiiDetector:
         return {KINDS[kind - 1]: cut for kind, cut in best.collect()}
 
 
-def margin_sql(model: GBTClassificationModel) -> str:
-    """The trees as an expression, so that spans are judged inside their row and need no regrouping."""
-
-    def subtree(lines: Iterator[str], weight: float) -> str:
-        line = next(lines).strip()
-        if not (split := _SPLIT.fullmatch(line)):
-            return f"{weight * float(line.removeprefix('Predict:'))!r}D"
-        below = subtree(lines, weight)
-        next(lines)
-        return f"if(x[{split[1]}] <= {split[2]}D, {below}, {subtree(lines, weight)})"
-
-    described = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
-    return " + ".join(map(subtree, described, model.treeWeights))
-
-
 def _once(value: Column) -> Column:
     """The value as a generated column, which the optimizer does not copy into the expressions that use it."""
     return F.explode(F.array(value))
