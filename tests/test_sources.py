@@ -68,6 +68,48 @@ def test_loading_files_sets_broken_lines_and_headers_aside_and_can_be_rerun(spar
     assert file_name.endswith("renamed.csv")
 
 
+@pytest.mark.parametrize("skip_spaces", [False, True])
+def test_a_line_of_thousands_of_fields_is_set_aside(spark, skip_spaces):
+    export = parse_export(lines_of(spark, LINE, "," * 21_000, LINE), skip_spaces)
+    assert export.transactions.count() == 2
+    assert_rows(export.rejected.select("line_no", "reason"), [(3, "too many fields")])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize(
+    "broken",
+    ['2020-01-06 12:00:00,1,"Corner, ', LINE[:-1] + '"', "extra," + LINE, "," * 21_000, LINE[:40]],
+    ids=["open quote", "open quote in the last field", "23 fields", "21,000 fields", "cut short"],
+)
+def test_a_broken_record_stops_an_import_and_is_named(spark, tmp_path, broken, multiline):
+    sound = [LINE, csv_line({**PLAIN, "merchant": "Corner, Shop"}), ""] * 10
+    (tmp_path / "rows.csv").write_text("\n".join([HEADER, *sound, broken, *sound]))
+    with pytest.raises(SchemaError, match="has 1 records with an open quote or other than 22 fields") as error:
+        read_transactions(spark, str(tmp_path), multiline=multiline)
+    assert f"rows.csv, begins: {broken[:30]}" in str(error.value)
+
+
+def test_two_cut_lines_do_not_pass_for_one_field_with_line_breaks(spark, tmp_path):
+    quoted = csv_line({**PLAIN, "merchant": "Corner, Shop"})
+    cut = quoted[: quoted.index("Shop")]
+    (tmp_path / "rows.csv").write_text("\n".join([HEADER, cut, LINE, cut, quoted]))
+    with pytest.raises(SchemaError, match="open quote"):
+        read_transactions(spark, str(tmp_path), multiline=True)
+
+
+def test_an_import_can_skip_spaces_after_separators(spark, tmp_path):
+    spaced = [text.replace(",", ", ").replace("Corner Shop", '"Corner, Shop"') for text in (HEADER, LINE)]
+    (tmp_path / "rows.csv").write_text("\n".join(spaced))
+    (row,) = read_transactions(spark, str(tmp_path), skip_spaces=True).collect()
+    assert row.asDict() == {**PLAIN, "merchant": "Corner, Shop"}
+
+
+def test_a_prediction_row_must_have_exactly_two_fields(spark, tmp_path):
+    (tmp_path / "amounts.csv").write_text('trans_num,amt\nk0,4,50\nk1,1,234.5\nk2,"3,5"\nk3,7\n')
+    with pytest.raises(SchemaError, match="has 2 records .* begins: k0,4,50"):
+        read_predictions(spark, str(tmp_path), "amt")
+
+
 def test_a_file_read_in_many_pieces_has_one_header(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillwatch.jobs.ingest import load_export
 from tillwatch.operators import profile
 from tillwatch.reports import activity, distributions, spending, studies
 from tillwatch.runtime import concurrently, materialize
@@ -78,3 +79,18 @@ def write_exploration(
     )
     write_csv(index.hint("rebalance"), output_dir, "index")
     return index
+
+
+def explore_export(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Load CSV lines into `loaded`, skipping spaces after separators, and write their whole exploration.
+
+    Returns the `column_overview` of the loaded rows, which is also written as `overview`.
+    """
+    rows = load_export(lines, f"{output_dir.rstrip('/')}/loaded", skip_spaces=True).table
+    _, overview = concurrently(
+        rows.sparkSession,
+        lambda: write_exploration(rows, output_dir),
+        lambda: materialize(studies.column_overview(rows).hint("rebalance")),
+    )
+    write_csv(overview, output_dir, "overview")
+    return overview

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from typing import ClassVar, Self
 
@@ -19,7 +20,10 @@ from tillwatch.operators.repair import repair_estimates
 from tillwatch.runtime import concurrently, materialize
 from tillwatch.schema import AMOUNT, KEY, LABEL
 
+log = logging.getLogger(__name__)
+
 MIN_AMOUNT = 1.0
+EVEN_ODDS = 0.5
 
 
 class NotTrainedError(RuntimeError):
@@ -52,6 +56,7 @@ class Predictor:
         """Learn from all rows with a usable target."""
         examples = Examples.prepare(self.task, train)
         self._pipeline = PipelineModel([*examples.featurizer.stages, *self._fit(examples.table).stages])
+        log.info("Trained the %s model: %s", self.task.name, self.learner)
         return self
 
     def importances(self) -> dict[str, float]:
@@ -79,11 +84,11 @@ class FraudDetector(Predictor):
     task = FRAUD_TASK
     default_learner = presets.FRAUD_BOOSTING
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Each row's key, `fraud_probability` and more probable label."""
+    def predict(self, rows: DataFrame, threshold: float = EVEN_ODDS) -> DataFrame:
+        """Each row's key, `fraud_probability` and label, which is 1 above the threshold."""
         probability = F.col("fraud_probability")
         scored = self.pipeline.transform(rows).select(KEY, positive_probability().alias("fraud_probability"))
-        return scored.withColumn(LABEL, flag(probability > 0.5))
+        return scored.withColumn(LABEL, flag(probability > threshold))
 
 
 class AmountPredictor(Predictor):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillwatch.plans.shared_sql import CALENDAR, TS, TYPES, finite, flag, union_all
+from tillwatch.plans.shared_sql import CALENDAR, NUMERIC, TEXT, TS, TYPES, finite, flag, union_all
 from tillwatch.schema import TRANSACTION_TYPES
 
 _MISSING = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None')"
@@ -60,6 +60,30 @@ SELECT "first", "last", gender, street, city, state, zip, lat, "long", city_pop,
     {CALENDAR}
 FROM ({_loaded(padding=" *")})"""
 
+_CALENDAR_PARTS = ("hour", "dayofweek", "month")
+
+
+def _overview(name: str) -> str:
+    def correlation(target: str) -> str:
+        varies = f"min(value) < max(value) AND min({target}) < max({target})"
+        return f"(SELECT corr(value, {target}) FROM own WHERE value + {target} IS NOT NULL HAVING {varies})"
+
+    top = "FROM own WHERE value IS NOT NULL GROUP BY value ORDER BY count(*) DESC, value LIMIT 1"
+    texts = f"(SELECT value {top}), (SELECT count(*) {top})"
+    numbers = f"avg(value::DOUBLE), median(value::DOUBLE), {correlation('amt')}, {correlation('is_fraud')}"
+    return f"""
+    WITH own AS (SELECT "{name}" AS value, amt, is_fraud::DOUBLE AS is_fraud FROM loaded)
+    SELECT '{name}', count(*) - count(value), count(DISTINCT value),
+        {texts if name in TEXT else "NULL::VARCHAR, NULL::BIGINT"},
+        {numbers if name in (*NUMERIC, *_CALENDAR_PARTS) else ", ".join(["NULL::DOUBLE"] * 4)}
+    FROM own"""
+
+
+EXPLORE_CSV_EXPORTS = f"""
+WITH loaded AS MATERIALIZED ({LOAD_CSV_FOR_EXPLORATION})
+SELECT * FROM {union_all(map(_overview, (*TYPES, *_CALENDAR_PARTS)))} AS overview(
+    column_name, n_missing, n_distinct, top_value, top_count, mean, median, corr_amt, corr_is_fraud)"""
+
 REJECTED_CSV_LINES = f"""
 SELECT line_id, file_name, line_no, line, reason FROM {_split_lines("")} WHERE reason IS NOT NULL"""
 
