@@ -1,7 +1,9 @@
 """Models beat their baselines on held-out rows, and the experiments on them add up."""
 
 import hashlib
+import inspect
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -14,8 +16,8 @@ from tests.compare import as_tuples, assert_rows, values
 from tests.made_up import transactions
 from tillwatch.features.amount import AMOUNT_FEATURES
 from tillwatch.features.fraud import FRAUD_FEATURES
-from tillwatch.models import tuning
-from tillwatch.models.holdout import Holdout
+from tillwatch.models import presets, stopping
+from tillwatch.models.holdout import Folds, Holdout, score_runs
 from tillwatch.models.learners import Boosting, Forest, Linear, staged_losses
 from tillwatch.models.predictors import (
     AmountPredictor,
@@ -25,38 +27,50 @@ from tillwatch.models.predictors import (
     TwoStagePredictor,
     positive_probability,
 )
+from tillwatch.models.settings import read_settings, read_threshold
 from tillwatch.models.tasks import AMOUNT_TASK, FRAUD_TASK, TRUTH, Examples
+from tillwatch.models.vectors import FeatureVector
 from tillwatch.plans import named_queries
+from tillwatch.runtime import cores
 from tillwatch.sources.csv_files import read_csv
 from tillwatch.sources.tables import FEED, TEST, TRAIN, read_table, read_tables
 
 SMALL = Boosting(trees=3, depth=4, rate=0.3, min_leaf_rows=5)
 CANDIDATES = {"stump": Boosting(trees=1, depth=1, rate=0.1), "tree": Boosting(trees=1, depth=4, rate=0.1)}
 
-# The queries under test and their arguments; the slow experiments get fewer trees.
+# The queries under test and their arguments. Only experiments that would take minutes get fewer trees.
 RUNS = {
-    "tune_amount_model": {"candidates": CANDIDATES},
-    "tune_fraud_model": {"candidates": CANDIDATES},
+    "tune_amount_model": {},
+    "tune_fraud_model": {},
+    "early_stopping": {},
+    "tune_train_and_score": {"amount": CANDIDATES, "fraud": {"by hand": SMALL}},
+    "cross_validated_early_stopping": {"amount": SMALL, "fraud": SMALL, "patience": 1},
+    "tune_tree_penalty": {"amount": SMALL, "fraud": SMALL},
+    "choose_fraud_threshold": {"learner": SMALL},
     "score_with_saved_models": {},
     "feature_importance": {},
     "model_acceptance": {},
     "stream_fraud_scoring": {},
-    "backward_elimination": {"learner": SMALL},
-    "amount_backward_elimination": {"learner": SMALL, "step": 15, "keep": 5},
-    "early_stopping": {"patience": 1, "max_trees": 10},
-    "compare_amount_models": {"tree_scale": 0.005},
-    "compare_fraud_models": {"tree_scale": 0.005},
-    "compare_imbalance_handling": {"learner": SMALL},
-    "predict_amounts": {"learner": SMALL},
-    "detect_fraud": {"learner": SMALL},
-    "log_amount_model": {"learner": SMALL},
-    "two_stage_amount_model": {"learner": SMALL},
+    "backward_elimination": {},
+    "amount_backward_elimination": {"step": 15, "keep": 5},
+    "compare_amount_models": {"tree_scale": 0.005, "depth_scale": 0.4},
+    "compare_fraud_models": {"tree_scale": 0.005, "depth_scale": 0.4},
+    "compare_imbalance_handling": {},
+    "predict_amounts": {},
+    "detect_fraud": {},
+    "log_amount_model": {},
+    "two_stage_amount_model": {},
     "forest_amount_model": {},
     "forest_fraud_model": {},
     "linear_amount_baseline": {},
     "logistic_fraud_baseline": {},
 }
-WRITING = ("early_stopping", "tune_amount_model", "compare_fraud_models")
+ON_THE_SAMPLE = ("model_acceptance", "tune_fraud_model", "early_stopping")
+
+
+def mean_of_other_folds(target):
+    fold = target.index.map(lambda key: int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) % 5)
+    return pd.Series(fold.map({own: target[fold != own].mean() for own in range(5)}), target.index)
 
 
 @pytest.fixture(scope="module")
@@ -69,9 +83,10 @@ def result(spark, learnable_dir, sample_dir, output_dir):
     """Looks up the result of one of the `RUNS`, which all run side by side."""
 
     def run(name):
-        data_dir = sample_dir if name == "model_acceptance" else learnable_dir
-        query = partial(named_queries()[name], spark, data_dir, **RUNS[name])
-        return (query(str(output_dir / name)) if name in WRITING else query()).toArrow().to_pandas()
+        query = partial(named_queries()[name], spark, sample_dir if name in ON_THE_SAMPLE else learnable_dir)
+        if "output_dir" in inspect.signature(query).parameters:
+            query = partial(query, str(output_dir / name))
+        return query(**RUNS[name]).toArrow().to_pandas()
 
     pool = ThreadPoolExecutor(4)
     running = {name: pool.submit(run, name) for name in RUNS}
@@ -133,9 +148,83 @@ def test_the_default_models_hand_in_valid_and_accurate_files_for_the_sample_tabl
 
 
 def test_the_best_candidates_settings_are_written(spark, result, output_dir):
-    result("tune_amount_model")
-    best = read_csv(spark, str(output_dir / "tune_amount_model" / "best_settings"), inferSchema=True)
-    assert Boosting(**best.first().asDict()) == CANDIDATES["tree"]
+    winner = result("tune_amount_model").sort_values("cv_rmse").candidate.iloc[0]
+    best = read_settings(spark, str(output_dir / "tune_amount_model" / "best_settings"))
+    assert best == presets.amount_candidates()[winner]
+
+
+def test_candidates_have_enough_trees_for_the_rate_alone_to_change_the_result(result):
+    amount, fraud = presets.amount_candidates(), presets.fraud_candidates()
+    assert amount["final"].trees >= presets.AMOUNT_BOOSTING.trees
+    assert fraud["final"].trees >= presets.FRAUD_BOOSTING.trees
+    assert replace(fraud["final"], rate=0.05) == fraud["high"]
+    scores = result("tune_fraud_model").set_index("candidate").cv_macro_f1
+    assert scores["final"] != scores["high"]
+    assert result("tune_amount_model").cv_rmse.is_unique
+
+
+def test_the_tuned_batch_run_trains_each_model_with_its_own_winner(spark, result, learnable_dir, output_dir):
+    scored = result("tune_train_and_score")
+    predictions, settings = scored.iloc[:, :3], scored.iloc[:, 3:].drop_duplicates()
+    assert settings.values.tolist() == [["tree", 0.1, 4, "by hand", 0.3, 4]]
+    accuracy.assert_useful_amounts(predictions, learnable_dir, TEST)
+    accuracy.assert_useful_labels(predictions, learnable_dir, TEST)
+    assert read_settings(spark, str(output_dir / "tune_train_and_score" / "fraud" / "best_settings")) == SMALL
+
+
+def test_each_rate_gets_the_tree_count_of_its_lowest_pooled_loss(spark, result, train, output_dir):
+    boards = result("cross_validated_early_stopping").groupby("task")
+    fraud_rate = mean_of_other_folds(train.is_fraud)
+    baselines = {
+        "amount": accuracy.rmse(train.amt, mean_of_other_folds(train.amt)) ** 2,
+        "fraud": -np.log(1 - (train.is_fraud - fraud_rate).abs()).mean(),
+    }
+    for (task, board), target in zip(boards, (train.amt, train.is_fraud), strict=True):
+        folder = output_dir / "cross_validated_early_stopping" / task
+        written = read_csv(spark, str(folder / "losses"), inferSchema=True).toPandas()
+        board = board.sort_values(["best_loss", "candidate"])
+        for row in board.itertuples():
+            losses = written[written.candidate == row.candidate].set_index("trees").loss.sort_index()
+            assert (row.best_trees, row.best_loss, row.n_scored) == (losses.idxmin(), losses.min(), target.count())
+            assert row.stopped_at == len(losses) == min(row.best_trees + 1, SMALL.trees)
+            assert row.baseline_loss == pytest.approx(baselines[task])
+        assert list(board.position) == [1, 2, 3]
+        best = replace(SMALL, rate=board.rate.iloc[0], trees=board.best_trees.iloc[0])
+        assert read_settings(spark, str(folder / "best_settings")) == best
+
+
+def test_a_penalty_changes_the_training_loss_and_wins_ties(spark, result, output_dir):
+    for task, board in result("tune_tree_penalty").groupby("task"):
+        board = board.sort_values(["cv_score", "penalty"], ascending=[task == "amount", False])
+        losses = board.set_index("candidate").train_loss
+        assert list(board.position) == [1, 2, 3, 4]
+        assert losses["none"] != losses["high"] and (board.train_loss < board.cv_loss).all()
+        best = read_settings(spark, str(output_dir / "tune_tree_penalty" / task / "best_settings"))
+        assert best == replace(SMALL, penalty=board.penalty.iloc[0])
+
+
+def test_a_split_is_made_only_if_it_explains_the_penaltys_share_of_the_variance(spark):
+    # The one possible split explains 1 of a variance of 10, or 100 thousandths.
+    rows = spark.range(200).selectExpr("id % 2 AS x", "double(2 * (id % 2) + 6 * (id div 100)) AS label")
+    table = FeatureVector.of(["x"]).transform(rows)
+    stumps = (Boosting(trees=1, depth=1, rate=1.0, row_share=1.0, penalty=penalty) for penalty in (99, 101))
+    assert [stump.fit(AMOUNT_TASK, table).stages[-1].totalNumNodes for stump in stumps] == [3, 1]
+
+
+def test_the_chosen_cut_off_has_the_best_score_and_is_stored(spark, result, train, output_dir):
+    table = result("choose_fraud_threshold").sort_values("threshold_pct")
+    (chosen,) = table[table.chosen].itertuples()
+    assert (chosen.n_legitimate, chosen.n_fraud) == tuple(train.is_fraud.value_counts().sort_index())
+    assert table.tp.is_monotonic_decreasing and table.fp.is_monotonic_decreasing
+    assert chosen.macro_f1 == table.macro_f1.max() > chosen.baseline_f1
+    stored = read_threshold(spark, str(output_dir / "choose_fraud_threshold" / "best_threshold"))
+    assert stored == chosen.threshold_pct / 100
+
+
+def test_the_log_model_beats_the_mean_logarithm(result, train, truth):
+    logs, history = (np.log1p(table.amt[table.amt >= 0]) for table in (truth, train))
+    estimates = accuracy.by_key(result("log_amount_model"), truth).log_amt
+    assert accuracy.rmse(logs, estimates) < 0.9 * accuracy.rmse(logs, history.mean())
 
 
 def test_the_log_models_amount_follows_from_its_output(result):
@@ -178,20 +267,20 @@ def test_only_training_rows_are_oversampled(result, train, truth):
     assert (board.macro_f1 > board.baseline_f1).all()
 
 
-def test_cross_validation_scores_every_row_once_against_the_other_folds(result, train):
+def test_cross_validation_scores_every_row_once_against_the_other_folds(result, train, sample_dir):
     board = result("tune_amount_model").sort_values("position")
-    fold = train.index.map(lambda key: int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) % 5)
-    others = pd.Series(fold.map({own: train.amt[fold != own].mean() for own in range(5)}), train.index)
-    assert list(board.candidate) == ["tree", "stump"]
+    others = mean_of_other_folds(train.amt)
+    assert board.cv_rmse.is_monotonic_increasing and board.cv_rmse.max() < board.baseline_rmse.min()
     assert set(board.n_scored) == {train.amt.count()}
-    assert list(board.baseline_rmse) == pytest.approx([accuracy.rmse(train.amt, others)] * 2)
+    assert list(board.baseline_rmse) == pytest.approx([accuracy.rmse(train.amt, others)] * 4)
 
     board = result("tune_fraud_model").sort_values("position")
-    assert set(board.n_scored) == {train.is_fraud.count()}
+    assert set(board.n_scored) == {accuracy.read(sample_dir, TRAIN).is_fraud.count()}
     assert board.cv_macro_f1.iloc[0] == board.cv_macro_f1.max() > board.baseline_f1.max()
 
 
-def test_early_stopping_agrees_with_the_losses_that_it_writes(spark, result, train, output_dir):
+def test_early_stopping_agrees_with_the_losses_that_it_writes(spark, result, sample_dir, output_dir):
+    train = accuracy.read(sample_dir, TRAIN)
     stops = result("early_stopping").set_index("task")
     written = read_csv(spark, str(output_dir / "early_stopping" / "losses"), inferSchema=True).toPandas()
     assert stops.n_rows.to_dict() == {"amount": train.amt.count(), "fraud": train.is_fraud.count()}
@@ -203,6 +292,18 @@ def test_early_stopping_agrees_with_the_losses_that_it_writes(spark, result, tra
         assert (stop.first_loss, stop.best_loss) == (losses[1], losses.min())
 
 
+def test_patience_and_not_the_cap_ends_the_growth_of_both_models(result):
+    stops = result("early_stopping").sort_values("task")
+    assert stops[["patience", "max_trees"]].values.tolist() == [[20, 400], [25, 500]]
+    assert (stops.stopped_at < stops.max_trees).all()
+
+
+def test_a_search_whose_first_budget_falls_short_goes_on_to_the_cap(spark, learnable_dir, monkeypatch):
+    monkeypatch.setattr(stopping, "_AMOUNT_PATH", SMALL.rate)
+    tenth = Folds([Holdout.one_in(AMOUNT_TASK, read_table(spark, learnable_dir, TRAIN), 10)])
+    assert stopping.find_tree_count(tenth, replace(SMALL, trees=4, depth=1), patience=1).best_trees == 4
+
+
 @pytest.mark.parametrize(
     ("task", "features", "strongest"),
     [("amount", AMOUNT_FEATURES, "category_"), ("fraud", FRAUD_FEATURES, "amt")],
@@ -228,22 +329,57 @@ def test_elimination_lists_every_feature_with_its_last_fit(result, name, feature
     assert list(fates.groupby("last_round").size()) == sizes
     assert (fates.kept == (fates.last_round == len(sizes))).all()
     assert fates.importance[fates.kept].sum() == pytest.approx(1)
+    assert (fates.groupby("last_round")[fates.columns[3]].nunique() == 1).all()
+
+
+def test_the_features_that_elimination_keeps_still_beat_the_baselines(result, train):
+    fraud, amount = result("backward_elimination"), result("amount_backward_elimination")
+    assert fraud.macro_f1.between(accuracy.macro_f1(train.is_fraud, 0) + 0.1, 1).all()
+    assert amount.rmse.between(0, 0.9 * train.amt.std()).all()
+
+
+def test_a_compared_model_is_scored_on_the_estimates_that_production_would_write(spark, awkward_dir):
+    history, test = (rows.withColumn("amt", F.col("amt") - 25) for rows in read_tables(spark, awkward_dir, TRAIN, TEST))
+    test = test.withColumn("amt", F.when(F.hash("trans_num") % 2 == 0, F.col("amt")))
+    truth = test.toPandas().set_index("trans_num").amt.replace([np.inf, -np.inf], np.nan)
+    written = AmountPredictor(SMALL).train(history).predict(test).toPandas().set_index("trans_num").amt
+    run = Holdout.prepare(AMOUNT_TASK, history, test).run("small", SMALL)
+    assert not run.predictions.where("prediction <= 0 AND label IS NOT NULL").isEmpty()
+    expected = (int(truth.count()), float(accuracy.rmse(truth, written)))
+    assert_rows(score_runs(AMOUNT_TASK, [run]).select("n_scored", "score"), [expected])
+
+
+def test_a_model_is_the_same_on_a_small_and_a_large_cluster(spark, sample_dir):
+    settings, larger = spark.sparkContext._conf, sample_dir.replace("sf0.01", "sf0.1")
+
+    def predictions(parallelism):
+        settings.set("spark.default.parallelism", str(parallelism))
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", parallelism)
+        history, test = (rows.repartition(parallelism) for rows in read_tables(session, larger, TRAIN, TEST))
+        assert cores(session) == parallelism
+        return sorted(as_tuples(FraudDetector(SMALL).train(history).predict(test)))
+
+    try:
+        assert predictions(2) == predictions(12)
+    finally:
+        settings._jconf.remove("spark.default.parallelism")
 
 
 @pytest.mark.parametrize(
     ("losses", "kept"), [([5, 4, 4, 6, 1], 4), ([5, 6, 4, 6, 6, 1], 5), ([5, 4, 3, 3], None)]
 )
 def test_patience_counts_trees_without_a_new_low(losses, kept):
-    assert tuning.until_stale(losses, patience=2) == (kept and losses[:kept])
+    assert stopping.until_stale(losses, patience=2) == (kept and losses[:kept])
 
 
 def test_a_longer_run_starts_with_the_same_trees_and_reports_true_log_loss(spark, awkward_dir):
     holdout = Holdout.one_in(FRAUD_TASK, read_table(spark, awkward_dir, TRAIN), 5)
     short, long = (SMALL.scaled(factor, 1).fit(FRAUD_TASK, holdout.train) for factor in (0.7, 1))
-    losses = staged_losses(FRAUD_TASK, long, holdout.held_out)
-    assert staged_losses(FRAUD_TASK, short, holdout.held_out) == pytest.approx(losses[:2])
+    losses = staged_losses(FRAUD_TASK, long, holdout.scorable)
+    assert staged_losses(FRAUD_TASK, short, holdout.scorable) == pytest.approx(losses[:2])
     log_loss = F.avg(-F.log(1 - F.abs(F.col(TRUTH) - positive_probability())))
-    assert_rows(long.transform(holdout.held_out).agg(log_loss), [(losses[-1],)])
+    assert_rows(long.transform(holdout.scorable).agg(log_loss), [(losses[-1],)])
 
 
 def test_amounts_depend_on_no_label_no_test_amount_and_no_row_order(spark, awkward_dir):

@@ -10,11 +10,15 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.models.tasks import TRUTH, Task
 from tillwatch.models.vectors import SCALED, Standardizer
 from tillwatch.operators.balance import with_balanced_weights
 
+PENALTY_FORM = "a split must lower its node's mean squared residual by at least the penalty"
+PENALTY_UNIT = "thousandths of the variance of the training targets"
+
 _BINARY = {"ml_attr": {"type": "binary"}}
 
 
@@ -26,7 +30,7 @@ class Learner(ABC):
 
     def fit(self, task: Task, table: DataFrame) -> PipelineModel:
         """Train on a table of `FEATURES` and `TRUTH`."""
-        estimator = self._estimator(task)
+        estimator = self._estimator(task, table)
         if self.balanced:
             table = with_balanced_weights(table, TRUTH)
             estimator.setWeightCol("weight")
@@ -36,7 +40,7 @@ class Learner(ABC):
         return []
 
     @abstractmethod
-    def _estimator(self, task: Task) -> Estimator:
+    def _estimator(self, task: Task, table: DataFrame) -> Estimator:
         """The MLlib estimator with these settings."""
 
 
@@ -73,22 +77,34 @@ class TreeLearner(Learner):
 
 @dataclass(frozen=True, kw_only=True)
 class Boosting(TreeLearner):
-    """Gradient-boosted trees, with squared loss for amounts and log loss for labels."""
+    """Gradient-boosted trees, with squared loss for amounts and log loss for labels.
+
+    The `penalty` refuses weak splits; see `PENALTY_FORM` and `PENALTY_UNIT`.
+    """
 
     rate: float
     row_share: float = 0.85
     feature_share: float = 0.85
     min_leaf_rows: int = 20
+    penalty: float = 0.0
 
-    def _estimator(self, task: Task) -> Estimator:
+    def _estimator(self, task: Task, table: DataFrame) -> Estimator:
         kind = GBTClassifier if task.classifies else GBTRegressor
         return kind(
             maxIter=self.trees,
             stepSize=self.rate,
             featureSubsetStrategy=str(float(self.feature_share)),
+            minInfoGain=self._least_gain(task, table),
             **self._tree_params(),
         )
 
+    def _least_gain(self, task: Task, table: DataFrame) -> float:
+        if not self.penalty:
+            return 0.0
+        # MLlib fits the two classes as -1 and 1.
+        target = F.col(TRUTH) * (2 if task.classifies else 1)
+        return self.penalty / 1000 * table.agg(F.var_pop(target)).first()[0]
+
 
 @dataclass(frozen=True, kw_only=True)
 class Forest(TreeLearner):
@@ -97,7 +113,7 @@ class Forest(TreeLearner):
     row_share: float = 0.8
     min_leaf_rows: int = 2
 
-    def _estimator(self, task: Task) -> Estimator:
+    def _estimator(self, task: Task, table: DataFrame) -> Estimator:
         kind = RandomForestClassifier if task.classifies else RandomForestRegressor
         return kind(numTrees=self.trees, featureSubsetStrategy="sqrt", **self._tree_params())
 
@@ -116,7 +132,7 @@ class Linear(Learner):
     def _preparation(self, table: DataFrame) -> list[Transformer]:
         return [Standardizer.of(table)]
 
-    def _estimator(self, task: Task) -> Estimator:
+    def _estimator(self, task: Task, table: DataFrame) -> Estimator:
         kind = LogisticRegression if task.classifies else LinearRegression
         return kind(featuresCol=SCALED, regParam=self.penalty, maxIter=self.iterations)
 

@@ -1,38 +1,44 @@
 """Named model settings.
 
-Every level of every tree costs one pass over the training table. The defaults therefore use few,
-shallow trees at a high learning rate; the `LONG_*` presets are for when time matters less.
+Every level of every tree costs one pass over the training table. The defaults therefore stop at
+sizes beyond which held-out scores no longer improve measurably; the `LONG_*` presets go far past them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from tillwatch.models.learners import Boosting, Forest, Linear
 
 AMOUNT_BOOSTING = Boosting(trees=15, depth=4, rate=0.3)
-FRAUD_BOOSTING = Boosting(trees=12, depth=6, rate=0.5, feature_share=0.5, min_leaf_rows=10, bins=128)
-AMOUNT_FOREST = Forest(trees=30, depth=8, min_leaf_rows=5)
-FRAUD_FOREST = Forest(trees=30, depth=12, row_share=0.75, min_leaf_rows=5, balanced=True)
+FRAUD_BOOSTING = Boosting(trees=20, depth=6, rate=0.5, feature_share=0.5, min_leaf_rows=10, bins=128)
+AMOUNT_FOREST = Forest(trees=100, depth=8, min_leaf_rows=5)
+FRAUD_FOREST = Forest(trees=100, depth=30, row_share=0.75, min_leaf_rows=5, balanced=True)
 OUTLIER_ROUTER = Forest(trees=20, depth=7, min_leaf_rows=20)
 LINEAR = Linear()
 
-LONG_AMOUNT_BOOSTING = Boosting(trees=250, depth=12, rate=0.0125)
-LONG_FRAUD_BOOSTING = Boosting(trees=600, depth=12, rate=0.03)
-LONG_AMOUNT_FOREST = Forest(trees=500, depth=25)
-LONG_FRAUD_FOREST = Forest(trees=600, depth=30, row_share=0.75, min_leaf_rows=1, balanced=True)
+# For searches that may run to a thousand trees at a low rate, where each tree can afford to be shallow.
+SLOW_AMOUNT_BOOSTING = Boosting(trees=1000, depth=3, rate=0.03, row_share=0.5, feature_share=0.5, bins=32)
+SLOW_FRAUD_BOOSTING = replace(FRAUD_BOOSTING, trees=1000, depth=2, rate=0.05, row_share=0.5, feature_share=0.3)
+
+# Deep trees need a penalty, and on noisy amounts also large leaves, to keep from fitting chance.
+LONG_AMOUNT_BOOSTING = Boosting(trees=250, depth=12, rate=0.0125, min_leaf_rows=100, bins=32, penalty=2.0)
+LONG_FRAUD_BOOSTING = Boosting(trees=600, depth=12, rate=0.03, feature_share=0.5, min_leaf_rows=10, penalty=2.0)
+LONG_AMOUNT_FOREST = Forest(trees=500, depth=25, min_leaf_rows=20, bins=32)
+LONG_FRAUD_FOREST = Forest(trees=600, depth=30, row_share=0.75, min_leaf_rows=5, balanced=True)
 
 # The models that are compared with each other, at full size.
 AMOUNT_CONTENDERS = {
-    "boost_long": Boosting(trees=500, depth=12, rate=0.03),
+    "boost_long": replace(LONG_AMOUNT_BOOSTING, trees=500, rate=0.03),
     "boost_final": LONG_AMOUNT_BOOSTING,
-    "boost_quick": Boosting(trees=400, depth=12, rate=0.08),
+    "boost_quick": replace(LONG_AMOUNT_BOOSTING, trees=400, rate=0.08),
     "forest": LONG_AMOUNT_FOREST,
 }
 FRAUD_CONTENDERS = {
-    "boost_shallow": Boosting(trees=450, depth=10, rate=0.05),
-    "boost_deep": Boosting(trees=400, depth=12, rate=0.03),
-    "boost_balanced": Boosting(trees=500, depth=11, rate=0.06, balanced=True),
+    "boost_shallow": replace(LONG_FRAUD_BOOSTING, trees=450, depth=10, rate=0.05),
+    "boost_deep": replace(LONG_FRAUD_BOOSTING, trees=400),
+    "boost_balanced": replace(LONG_FRAUD_BOOSTING, trees=500, depth=11, rate=0.06, balanced=True),
     "forest": LONG_FRAUD_FOREST,
 }
 
@@ -50,14 +56,24 @@ FRAUD_GRID = {
     "final": {"rate": 0.03, "depth": 12},
 }
 
+AMOUNT_RATES = {"low": 0.005, "middle": 0.01, "high": 0.03}
+FRAUD_RATES = {"low": 0.01, "middle": 0.03, "high": 0.05}
+AMOUNT_PENALTIES = {"none": 0.0, "low": 0.5, "middle": 1.0, "high": 2.0}
+FRAUD_PENALTIES = {"none": 0.0, "low": 1.0, "middle": 2.0, "high": 3.0}
+
 
-def amount_candidates(trees: int = 3) -> dict[str, Boosting]:
+def amount_candidates(trees: int = 30) -> dict[str, Boosting]:
     """`AMOUNT_GRID` as full settings with the given number of trees."""
-    shared = replace(AMOUNT_BOOSTING, trees=trees, min_leaf_rows=50, bins=32)
+    shared = replace(LONG_AMOUNT_BOOSTING, trees=trees)
     return {name: replace(shared, **own) for name, own in AMOUNT_GRID.items()}
 
 
-def fraud_candidates(trees: int = 3) -> dict[str, Boosting]:
+def fraud_candidates(trees: int = 30) -> dict[str, Boosting]:
     """`FRAUD_GRID` as full settings with the given number of trees."""
-    shared = replace(FRAUD_BOOSTING, trees=trees, bins=64)
+    shared = replace(LONG_FRAUD_BOOSTING, trees=trees)
     return {name: replace(shared, **own) for name, own in FRAUD_GRID.items()}
+
+
+def varying(shared: Boosting, setting: str, values: Mapping[str, float]) -> dict[str, Boosting]:
+    """Named candidates that differ in just one setting."""
+    return {name: replace(shared, **{setting: value}) for name, value in values.items()}

@@ -14,7 +14,7 @@ from tillwatch.features.fraud import FRAUD_FEATURES, FraudFeatures
 from tillwatch.functions.numbers import finite
 from tillwatch.models.vectors import FEATURES, FeatureVector
 from tillwatch.operators.balance import CLASSES
-from tillwatch.runtime import concurrently, cores, materialize
+from tillwatch.runtime import concurrently, materialize
 from tillwatch.schema import AMOUNT, KEY, LABEL, require_columns
 
 TRUTH = "label"
@@ -22,8 +22,10 @@ TRUTH = "label"
 # What makes transactions similar when an estimate is repaired, most important key first.
 SIMILARITY_KEYS = ("category", "merchant", "state", "city", "job", "zip", "city_pop")
 
-_FEWEST_ROWS_PER_PARTITION = 10_000
-_MOST_ROWS_PER_PARTITION = 2_000_000
+# Partitions are added until there are a few, then grow to their largest size, and then are added again.
+_FEWEST_ROWS_PER_PARTITION = 12_500
+_FEW_PARTITIONS = 8
+_MOST_ROWS_PER_PARTITION = 500_000
 
 
 @dataclass(frozen=True)
@@ -36,11 +38,14 @@ class Task:
     feature_estimator: type[Estimator]
     classifies: bool
 
+    def with_truth(self, rows: DataFrame) -> DataFrame:
+        """The rows with their target as `TRUTH`, which is null if it is not usable."""
+        truth = finite(self.target)
+        return rows.withColumn(TRUTH, F.when(truth.isin(*CLASSES), truth) if self.classifies else truth)
+
     def usable(self, rows: DataFrame) -> DataFrame:
-        """The rows that can be learned from or scored against, with their target as `TRUTH`."""
-        truth = F.col(TRUTH)
-        known = truth.isin(*CLASSES) if self.classifies else truth.isNotNull()
-        return rows.withColumn(TRUTH, finite(self.target)).where(known)
+        """The rows that can be learned from or scored against, with their `TRUTH`."""
+        return self.with_truth(rows).dropna(subset=TRUTH)
 
 
 AMOUNT_TASK = Task("amount", AMOUNT, AMOUNT_FEATURES, AmountFeatures, classifies=False)
@@ -72,11 +77,11 @@ class Examples:
 def arranged(table: DataFrame, n_rows: int, by: tuple[str, ...] = (KEY,)) -> DataFrame:
     """The rows stored in even partitions, in an order that depends on their keys alone.
 
-    Trees draw rows by position, so this makes a seed give the same model however the input was
-    laid out. Every level of every tree is one pass, so partitions are few and large.
+    Trees draw rows by position, so this makes a seed give the same model on any cluster, however the
+    input was laid out. Every level of every tree is one pass, so partitions are few and large.
     """
     partitions = max(
-        min(cores(table.sparkSession), math.ceil(n_rows / _FEWEST_ROWS_PER_PARTITION)),
+        min(_FEW_PARTITIONS, math.ceil(n_rows / _FEWEST_ROWS_PER_PARTITION)),
         math.ceil(n_rows / _MOST_ROWS_PER_PARTITION),
     )
     return materialize(table.repartition(partitions, *by).sortWithinPartitions(*by))

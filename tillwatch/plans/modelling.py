@@ -1,16 +1,16 @@
-"""Queries that train models on the training table, and apply, compare or tune them."""
+"""Queries that train models on the training table, and apply or compare them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.jobs.scoring import Models, publish
 from tillwatch.models import comparison, presets, tuning
-from tillwatch.models.learners import Boosting, Forest, Learner, Linear, TreeLearner
+from tillwatch.models.holdout import leaderboard
+from tillwatch.models.learners import Forest, Learner, Linear, TreeLearner
 from tillwatch.models.predictors import (
     AmountPredictor,
     FraudDetector,
@@ -19,7 +19,7 @@ from tillwatch.models.predictors import (
 )
 from tillwatch.models.tasks import AMOUNT_TASK, FRAUD_TASK, Task
 from tillwatch.reports import trials
-from tillwatch.runtime import concurrently, materialize, new_folder
+from tillwatch.runtime import materialize, new_folder
 from tillwatch.schema import AMOUNT, KEY, LABEL
 from tillwatch.sources.csv_files import write_csv
 from tillwatch.sources.tables import FEED, TEST, TRAIN, read_table, read_tables
@@ -120,26 +120,26 @@ def compare_amount_models(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    tree_scale: float = 0.04,
-    depth_scale: float = 0.4,
+    tree_scale: float = 1.0,
+    depth_scale: float = 1.0,
 ) -> DataFrame:
-    """Four tree models by test error, all scaled down alike; settings and times go to `training`."""
+    """Four tree models by test error, at full size unless scaled; settings and times go to `training`."""
     scaled = _scaled(presets.AMOUNT_CONTENDERS, tree_scale, depth_scale)
     scores = _compare(spark, data_dir, output_dir, AMOUNT_TASK, scaled)
-    return _board(scores, "model", "rmse", "baseline_rmse")
+    return leaderboard(scores, "model", "rmse", "baseline_rmse")
 
 
 def compare_fraud_models(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    tree_scale: float = 0.04,
-    depth_scale: float = 0.4,
+    tree_scale: float = 1.0,
+    depth_scale: float = 1.0,
 ) -> DataFrame:
-    """Four tree models by macro F1, all scaled down alike; settings and times go to `training`."""
+    """Four tree models by macro F1, at full size unless scaled; settings and times go to `training`."""
     scaled = _scaled(presets.FRAUD_CONTENDERS, tree_scale, depth_scale)
     scores = _compare(spark, data_dir, output_dir, FRAUD_TASK, scaled)
-    return _board(scores, "model", "macro_f1", "baseline_f1")
+    return leaderboard(scores, "model", "macro_f1", "baseline_f1")
 
 
 def compare_imbalance_handling(
@@ -152,52 +152,6 @@ def compare_imbalance_handling(
     return figures.toDF("strategy", "n_train", "n_scored", "fraud_recall", "macro_f1", "baseline_f1")
 
 
-def tune_amount_model(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    candidates: Mapping[str, Learner] | None = None,
-) -> DataFrame:
-    """The amount model's candidates by five-fold error; the winner goes to `best_settings`."""
-    scores = _tune(spark, data_dir, output_dir, AMOUNT_TASK, candidates or presets.amount_candidates())
-    return _board(scores, "candidate", "cv_rmse", "baseline_rmse")
-
-
-def tune_fraud_model(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    candidates: Mapping[str, Learner] | None = None,
-) -> DataFrame:
-    """The fraud model's candidates by five-fold macro F1; the winner goes to `best_settings`."""
-    scores = _tune(spark, data_dir, output_dir, FRAUD_TASK, candidates or presets.fraud_candidates())
-    return _board(scores, "candidate", "cv_macro_f1", "baseline_f1")
-
-
-def early_stopping(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    patience: int = 5,
-    max_trees: int = 40,
-) -> DataFrame:
-    """How many trees each model needs; the held-out loss after every tree goes to `losses`."""
-    train = read_table(spark, data_dir, TRAIN)
-
-    def search(task: Task, learner: Boosting) -> tuple[str, tuning.Stopping]:
-        return task.name, tuning.find_tree_count(task, train, replace(learner, trees=max_trees), patience)
-
-    stops = dict(
-        concurrently(
-            spark,
-            lambda: search(AMOUNT_TASK, presets.AMOUNT_BOOSTING),
-            lambda: search(FRAUD_TASK, presets.FRAUD_BOOSTING),
-        )
-    )
-    write_csv(tuning.loss_table(spark, stops), output_dir or new_folder(spark, "stopping"), "losses")
-    return tuning.stopping_table(spark, stops)
-
-
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's features by how much its trees rely on them."""
     models = Models.train(read_table(spark, data_dir, TRAIN))
@@ -251,21 +205,3 @@ def _compare(
     result = comparison.compare_models(task, *read_tables(spark, data_dir, TRAIN, TEST), learners)
     write_csv(result.training, output_dir or new_folder(spark, "comparison"), "training")
     return result.scores
-
-
-def _tune(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    task: Task,
-    candidates: Mapping[str, Learner],
-) -> DataFrame:
-    result = tuning.cross_validate(task, read_table(spark, data_dir, TRAIN), candidates)
-    best = spark.createDataFrame([asdict(result.best)])
-    write_csv(best, output_dir or new_folder(spark, "tuning"), "best_settings")
-    return result.scores
-
-
-def _board(scores: DataFrame, name: str, score: str, baseline: str) -> DataFrame:
-    figures = scores.select("name", "n_scored", "score", "baseline_score", "position")
-    return figures.toDF(name, "n_scored", score, baseline, "position")
