@@ -1,6 +1,7 @@
 """The batch jobs from files to files, mostly through the command line."""
 
 import logging
+from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
@@ -11,7 +12,9 @@ from tests.compare import as_tuples, assert_matches_sql, assert_rows, run_sql
 from tests.made_up import HEADER, PLAIN, csv_line
 from tillwatch.cli import main
 from tillwatch.jobs.scoring import Models
+from tillwatch.models import presets
 from tillwatch.models.learners import Boosting
+from tillwatch.models.settings import read_settings, write_settings, write_threshold
 from tillwatch.plans import patterns_sql
 from tillwatch.sources.csv_files import read_csv, write_csv
 from tillwatch.sources.folders import IncompleteStoreError
@@ -83,7 +86,30 @@ def test_training_and_scoring_are_separate_commands(spark, awkward_dir, tmp_path
     assert main(score) == 1
     assert main(["train", table_path(awkward_dir, TRAIN), str(tmp_path / "models"), "--long", *QUICK]) == 0
     assert main(score) == 0
-    assert len(read_parts(tmp_path / "out" / "fraud_predictions")) == 120
+    labels = read_parts(tmp_path / "out" / "fraud_predictions")
+    assert len(labels) == 120 and not labels.is_fraud.all()
+
+    assert main([*score, "--threshold-from", write_threshold(spark, 0.01, str(tmp_path))]) == 0
+    assert read_parts(tmp_path / "out" / "fraud_predictions").is_fraud.all()
+
+
+def test_each_model_is_trained_with_its_own_stored_or_given_settings(spark, awkward_dir, tmp_path, caplog):
+    best = Boosting(trees=3, depth=2, rate=0.0125, row_share=0.6, penalty=0.5)
+    options = ["--amount-settings", write_settings(spark, best, str(tmp_path)), "--fraud-trees", "1"]
+    with caplog.at_level(logging.INFO, "tillwatch"):
+        assert main(["train", table_path(awkward_dir, TRAIN), str(tmp_path / "models"), *options]) == 0
+    assert f"amount model: {best}" in caplog.text
+    assert f"fraud model: {replace(presets.FRAUD_BOOSTING, trees=1)}" in caplog.text
+    models = Models.load(spark, str(tmp_path / "models"))
+    assert [len(model.pipeline.stages[-1].treeWeights) for model in (models.amount, models.fraud)] == [3, 1]
+
+
+def test_absent_or_incomplete_settings_are_refused(spark, tmp_path):
+    with pytest.raises(IncompleteStoreError, match="does not hold exactly one row"):
+        read_settings(spark, str(tmp_path / "nothing"))
+    (tmp_path / "settings.csv").write_text("trees,depth,rate\n5,,0.1\n")
+    with pytest.raises(IncompleteStoreError, match="lacks the settings: balanced, depth, row_share"):
+        read_settings(spark, str(tmp_path))
 
 
 def test_the_load_command(spark, tmp_path):
@@ -98,6 +124,11 @@ def test_the_query_command_stores_a_named_result(spark, awkward_dir, tmp_path):
     assert_matches_sql(stored, patterns_sql.CLASS_BALANCE, awkward_dir)
 
 
+def test_the_query_command_keeps_a_querys_own_files_beside_its_result(spark, awkward_dir, tmp_path):
+    assert main(["query", "profile_columns", awkward_dir, "--output", str(tmp_path)]) == 0
+    assert len(read_parts(tmp_path / "profile_columns" / "column_profile")) == 22
+
+
 def test_the_stream_command_resumes_without_the_training_table(spark, awkward_dir, tmp_path):
     command = ["stream", "statistics", table_path(awkward_dir, FEED), str(tmp_path)]
     assert main([*command, "--train", table_path(awkward_dir, TRAIN)]) == 0
@@ -115,3 +146,16 @@ def test_the_exploration_writes_every_table_that_its_index_lists(spark, awkward_
         assert table.shape == (entry.n_rows, entry.n_columns)
     hours = read_csv(spark, str(tmp_path / "hour" / "fraud_by_hour"), inferSchema=True)
     assert_rows(hours, as_tuples(run_sql(patterns_sql.FRAUD_BY_HOUR, awkward_dir)))
+
+
+def test_exports_with_spaces_after_separators_are_explored(spark, tmp_path, caplog):
+    travel = csv_line({**PLAIN, "category": "travel"})
+    lines = [HEADER, travel, travel.replace(",", ", ").replace("2020-", "2023-"), csv_line(PLAIN), '1,"cut']
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    with caplog.at_level(logging.INFO, "tillwatch"):
+        assert main(["explore-exports", str(tmp_path / "export.csv"), str(tmp_path / "report")]) == 0
+    assert "Loaded 3 rows" in caplog.text and "Set 1 broken lines aside" in caplog.text
+    category = read_parts(tmp_path / "report" / "overview").set_index("column_name").loc["category"]
+    assert (category.n_distinct, category.top_value, category.top_count) == (2, "travel", 2)
+    months = read_parts(tmp_path / "report" / "season" / "monthly_category_spend").to_csv()
+    assert "2020-01" in months and "2023-01" in months

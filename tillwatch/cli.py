@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.jobs import exploration, ingest, scoring
 from tillwatch.models import presets
-from tillwatch.models.learners import Learner
+from tillwatch.models.learners import PENALTY_UNIT, Learner
+from tillwatch.models.predictors import EVEN_ODDS
+from tillwatch.models.settings import read_settings, read_threshold
 from tillwatch.plans import named_queries
 from tillwatch.reports import trials
 from tillwatch.runtime import build_session
@@ -36,6 +40,18 @@ TRAINED_FEED_JOBS = {"labels": FraudScoring, "outliers": OutlierAlerts, "statist
 
 _TRANSACTIONS = "transactions: CSV with a header, or Parquet if the path ends in .parquet"
 
+# Each model's usual and long-running settings, and those settings that have an option of their own.
+_PRESETS = {
+    "amount": (presets.AMOUNT_BOOSTING, presets.LONG_AMOUNT_BOOSTING),
+    "fraud": (presets.FRAUD_BOOSTING, presets.LONG_FRAUD_BOOSTING),
+}
+_ADJUSTABLE = {
+    "trees": (int, "number of trees"),
+    "depth": (int, "depth of a tree"),
+    "rate": (float, "learning rate"),
+    "penalty": (float, f"least gain of a split, in {PENALTY_UNIT}"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. Wrong arguments exit with 2 before Spark starts, and unusable input gives 1."""
@@ -55,26 +71,28 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _train_and_score(spark: SparkSession, args: Namespace) -> None:
     """Train both models and write their predictions for the test transactions."""
-    amount, fraud = _learners(args)
-    scoring.train_and_score(spark, args.train, args.test, args.output, amount, fraud, args.multiline)
+    paths, dialect = (args.train, args.test, args.output), (args.multiline, args.skip_spaces)
+    scoring.train_and_score(spark, *paths, *_learners(spark, args), *dialect)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train both models and store them."""
-    scoring.Models.train(_read(spark, args.train, args), *_learners(args)).save(spark, args.models)
+    learners = _learners(spark, args)
+    scoring.Models.train(_read(spark, args.train, args), *learners).save(spark, args.models)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Write predictions for new transactions from stored models."""
     models = scoring.Models.load(spark, args.models)
-    models.score(_read(spark, args.test, args, scoring.NOT_NEEDED_TO_SCORE), args.output)
+    threshold = read_threshold(spark, args.threshold_from) if args.threshold_from else args.threshold
+    models.score(_read(spark, args.test, args, scoring.NOT_NEEDED_TO_SCORE), args.output, threshold)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Validate and score a pair of prediction files."""
     test = _read(spark, args.test, args)
     amounts, flags = (
-        read_predictions(spark, path, value).withColumn(trials.TRIAL, F.lit("given"))
+        read_predictions(spark, path, value, args.multiline).withColumn(trials.TRIAL, F.lit("given"))
         for path, value in ((args.amounts, AMOUNT), (args.labels, LABEL))
     )
     trials.validate(amounts, flags, test).show()
@@ -91,6 +109,11 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
     exploration.write_exploration(_read(spark, args.train, args, optional=()), args.output, args.years)
 
 
+def _explore_exports(spark: SparkSession, args: Namespace) -> None:
+    """Explore CSV exports, skipping spaces after separators and setting broken lines aside."""
+    exploration.explore_export(read_lines(spark, args.exports), args.output).show(100)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run or resume a job on the live feed."""
     kind = (FEED_JOBS | TRAINED_FEED_JOBS)[args.kind]
@@ -103,33 +126,44 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of tables, and show or store its result."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.output:
-        write_table(result, args.output, args.name)
-    else:
-        result.show(100)
+    query = partial(named_queries()[args.name], spark, args.data)
+    if not args.output:
+        query().show(100)
+        return
+    if "output_dir" in inspect.signature(query).parameters:
+        query = partial(query, output_dir=f"{args.output.rstrip('/')}/{args.name}")
+    write_table(query(), args.output, args.name)
 
 
 def _read(spark: SparkSession, path: str, args: Namespace, optional: Sequence[str] = FREE_TEXT) -> DataFrame:
-    return scoring.import_transactions(spark, path, optional, args.multiline)
+    return scoring.import_transactions(spark, path, optional, args.multiline, args.skip_spaces)
 
 
-def _learners(args: Namespace) -> list[Learner]:
-    given = {name: getattr(args, name) for name in ("trees", "depth", "rate")}
-    changes = {name: value for name, value in given.items() if value is not None}
-    quick = presets.AMOUNT_BOOSTING, presets.FRAUD_BOOSTING
-    long = presets.LONG_AMOUNT_BOOSTING, presets.LONG_FRAUD_BOOSTING
-    return [replace(preset, **changes) for preset in (long if args.long else quick)]
+def _learners(spark: SparkSession, args: Namespace) -> list[Learner]:
+    """Each model's stored or preset settings, changed by the options for both and then by its own."""
+    given = {name: value for name, value in vars(args).items() if value is not None}
+
+    def learner(model: str, usual: Learner, long: Learner) -> Learner:
+        stored = given.get(f"{model}_settings")
+        base = read_settings(spark, stored) if stored else long if args.long else usual
+        options = ((name, prefix + name) for prefix in ("", f"{model}_") for name in _ADJUSTABLE)
+        return replace(base, **{name: given[option] for name, option in options if option in given})
+
+    return [learner(model, *choices) for model, choices in _PRESETS.items()]
 
 
 def _parser() -> ArgumentParser:
     reading = ArgumentParser(add_help=False)
     reading.add_argument("--multiline", action="store_true", help="CSV fields may hold line breaks")
+    reading.add_argument("--skip-spaces", action="store_true", help="drop spaces after separators")
     boosting = ArgumentParser(add_help=False)
     boosting.add_argument("--long", action="store_true", help="start from hundreds of deep trees; slow")
-    boosting.add_argument("--trees", type=int, help="trees per model")
-    boosting.add_argument("--depth", type=int, help="depth of a tree")
-    boosting.add_argument("--rate", type=float, help="learning rate")
+    for name, (kind, meaning) in _ADJUSTABLE.items():
+        boosting.add_argument(f"--{name}", type=kind, help=f"{meaning}, for both models")
+    for model in _PRESETS:
+        boosting.add_argument(f"--{model}-settings", help=f"stored best_settings to start the {model} model from")
+        for name, (kind, _) in _ADJUSTABLE.items():
+            boosting.add_argument(f"--{model}-{name}", type=kind, help=f"--{name} for the {model} model alone")
 
     parser = ArgumentParser(prog="tillwatch", description="Analytics for card transactions.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -146,7 +180,11 @@ def _parser() -> ArgumentParser:
     both.add_argument("output", nargs="?", default=".", help=f"{output}; default: the current one")
 
     command("train", _train, reading, boosting, train=rows, models=models)
-    command("score", _score, reading, models=models, test=rows, output=output)
+    score = command("score", _score, reading, models=models, test=rows, output=output)
+    cut_off = score.add_mutually_exclusive_group()
+    cut_off.add_argument("--threshold", type=float, default=EVEN_ODDS, help="flag probabilities above this")
+    cut_off.add_argument("--threshold-from", help="a stored best_threshold")
+
     command("evaluate", _evaluate, reading, test=rows, amounts="amount file", labels="fraud file")
 
     load = command("load", _load, exports="CSV file or folder", output=output)
@@ -155,6 +193,8 @@ def _parser() -> ArgumentParser:
     explore = command("explore", _explore, reading, train=rows, output=output)
     explore.add_argument("--years", type=int, nargs="+", help="years to show by month; default: all")
 
+    command("explore-exports", _explore_exports, exports="CSV file or folder", output=output)
+
     stream = command("stream", _stream, reading)
     stream.add_argument("kind", choices=[*FEED_JOBS, *TRAINED_FEED_JOBS])
     stream.add_argument("feed", help="folder in which the feed's Parquet files arrive")
@@ -166,5 +206,5 @@ def _parser() -> ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s")
     query.add_argument("data", help="folder of Parquet tables")
-    query.add_argument("--output", help="folder to write <name>.parquet to; default: show the first rows")
+    query.add_argument("--output", help="folder for <name>.parquet and the query's own files; default: show some rows")
     return parser
