@@ -106,6 +106,8 @@ def test_results_survive_the_loss_of_an_executors_shuffle_files(strained, events
         file.unlink(missing_ok=True)
     assert lost
     assert sorted(result.collect()) == before
+    # Spark has written off its only executor; later tests need it to hand over large results.
+    strained._jvm.org.apache.spark.SparkEnv.get().blockManager().reregister()
 
 
 def test_quantiles_are_interpolated_like_numpys(either, events):
