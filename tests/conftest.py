@@ -23,6 +23,12 @@ STRAINED = {
 }
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """A local session never takes back an executor that it wrote off, so such tests come last."""
+    items.sort(key=lambda item: item.get_closest_marker("loses_executor") is not None)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a time zone with daylight saving, which must not affect any result."""

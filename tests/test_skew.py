@@ -94,6 +94,7 @@ def test_no_task_gets_a_hot_key_whole_even_if_all_its_rows_tie(strained):
     assert largest_share_of_a_task(windows.result()) < 0.6
 
 
+@pytest.mark.loses_executor
 def test_results_survive_the_loss_of_an_executors_shuffle_files(strained, events):
     rows = frame(strained, SCHEMA, events)
     sizes = Lookup.of(rows.groupBy("key").count(), ["key"])
@@ -106,8 +107,6 @@ def test_results_survive_the_loss_of_an_executors_shuffle_files(strained, events
         file.unlink(missing_ok=True)
     assert lost
     assert sorted(result.collect()) == before
-    # Spark has written off its only executor; later tests need it to hand over large results.
-    strained._jvm.org.apache.spark.SparkEnv.get().blockManager().reregister()
 
 
 def test_quantiles_are_interpolated_like_numpys(either, events):
