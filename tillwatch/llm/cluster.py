@@ -19,6 +19,7 @@ from tillwatch.sources.folders import scratch_folder
 
 CHUNK_BYTES = 3 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "tillwatch-tasks.zip"
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
@@ -38,11 +39,10 @@ def chunkwise(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, values: Column
 ) -> Column:
     """A column computed from bounded chunks of `values`, so that a task's memory stays small."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(compute, in_chunks(batch))
+        return _chunk_by_chunk(compute, batches)
 
     # The mark keeps the optimizer from copying the call into every filter that uses its result.
     return F.arrow_udf(run, returns).asNondeterministic()(values)
@@ -52,16 +52,41 @@ def map_chunks(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
 ) -> DataFrame:
     """The rows that `compute` makes of each bounded chunk of `rows`."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _chunk_by_chunk(compute, batches), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from map(compute, in_chunks(batch))
 
-    return rows.mapInArrow(run, schema)
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library to the Python workers, and keep their batches small unless the session has a say.
 
+    Spark's own limit lets a batch of documents reach tens of megabytes, outside the heap and twice over.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES * 5 // 3)
 
-def ship_library(spark: SparkSession) -> None:
+
+def as_table(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder. Unlike a checkpoint, this can be read column by column."""
+    path = scratch_folder(rows.sparkSession).child("rows").path
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows and at once free the disk space of the shuffles that made them."""
+    stored = materialize(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
+def _chunk_by_chunk(compute: Callable, batches: Iterator) -> Iterator:
+    for batch in batches:
+        yield from map(compute, in_chunks(batch))
+        pa.default_memory_pool().release_unused()
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable in the executors' Python workers, once per application."""
     context, package = spark.sparkContext, Path(tillwatch.__file__).parent
     with _shipping:
@@ -76,17 +101,3 @@ def ship_library(spark: SparkSession) -> None:
         folder.write_bytes(_ARCHIVE, content.getvalue())
         context.addPyFile(folder.child(_ARCHIVE).path)
         _shipped_to.add(context.applicationId)
-
-
-def as_table(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder. Unlike a checkpoint, this can be read column by column."""
-    path = scratch_folder(rows.sparkSession).child("rows").path
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint the rows and at once free the disk space of the shuffles that made them."""
-    stored = materialize(rows)
-    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
-    return stored

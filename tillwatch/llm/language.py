@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.attention import sigmoid
-from tillwatch.llm.cluster import chunkwise, in_chunks, map_chunks, ship_library
+from tillwatch.llm.cluster import chunkwise, in_chunks, map_chunks, prepare_workers
 from tillwatch.llm.columns import DOC_ID, LABEL, ROW, TEXT, unwrapped, whole_text
 from tillwatch.llm.sampling import TrainingSample
 from tillwatch.llm.words import WordCache, Words, characters, group_sums, places, scrambled
@@ -194,7 +194,7 @@ class LanguageIdentifier:
             weights = self._train(untrained, shard.sort_by("example")).ravel()
             return pa.table({"slot": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
-        ship_library(examples.sparkSession)
+        prepare_workers(examples.sparkSession)
         shards = max(1, min(self.shards, rarest // _EXAMPLES_PER_SHARD))
         dealt = examples.withColumn("shard", F.pmod("example", shards)).groupBy("shard")
         trained = dealt.applyInArrow(train, "slot long, weight float")

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.cluster import as_table, in_chunks, ship_library
+from tillwatch.llm.cluster import as_table, in_chunks, prepare_workers
 from tillwatch.llm.columns import EMBEDDING, VEC_ID
 from tillwatch.llm.words import places
 from tillwatch.operators.reshape import union_all
@@ -82,7 +82,7 @@ class TopK:
         do vectors that reach `MAX_SQUARED_LENGTH`. An empty table gives no rows.
         """
         spark = rows.sparkSession
-        ship_library(spark)
+        prepare_workers(spark)
         rows = as_table(_usable(rows))
         queries = materialize(_usable(queries).groupBy(VEC_ID).agg(F.min(EMBEDDING).alias(EMBEDDING)))
         longest = rows.agg(F.sqrt(F.max("squared_length"))).first()[0] or 0.0
