@@ -21,6 +21,8 @@ from tillwatch.runtime import materialize
 BITS = 64
 MAX_DISTANCE = 3
 
+_SHINGLES_AT_ONCE = 1 << 15
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -104,8 +106,11 @@ class SimHash:
         words = text.lower().split()
         shingles = zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words)))))
         hashes = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), itertools.repeat(self.seed))
-        bits = np.unpackbits(np.fromiter(hashes, "<u8").view(np.uint8)).reshape(-1, BITS)
-        return 2 * bits.sum(axis=0, dtype=np.uint32) > len(bits)
+        votes, voters = np.zeros(BITS, np.int64), 0
+        while len(some := np.fromiter(itertools.islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
+            votes += np.unpackbits(some.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+            voters += len(some)
+        return 2 * votes > voters
 
     def _segment_bits(self) -> list[range]:
         edges = [BITS * segment // self.segments for segment in range(self.segments + 1)]
