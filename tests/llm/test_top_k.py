@@ -3,10 +3,11 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import as_tuples, assert_rows
 from tests.llm.corpus import embeddings
 from tillwatch.llm.top_k import TopK, quantized
 
@@ -37,6 +38,16 @@ def test_ties_copies_and_odd_vectors(spark, settings):
     assert_rows(search(spark, rows + UNUSABLE, settings), brute_force(rows, settings.k))
 
 
+def test_a_task_that_scores_in_many_steps_skips_no_score_that_matters(spark):
+    vectors = np.random.default_rng(1).integers(-40, 40, (3000, 3))
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -(10**9))
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    expected = [(query, rank + 1, int(hit), int(scores[query, hit])) for (query, rank), hit in np.ndenumerate(best)]
+    table = embeddings(spark, enumerate(vectors.astype(float).tolist())).coalesce(1)
+    assert sorted(as_tuples(TopK().search(table, table))) == expected
+
+
 def test_scores_too_large_for_a_double_stay_exact_and_few_candidates_are_all_returned(spark):
     rows = [(0, [4e6, 1 / 256]), (1, [4e6, 1 / 256]), (2, [4e6, 2 / 256]), (3, [-4e6, 0.0])]
     assert_rows(search(spark, rows, TopK(bins=4096)), brute_force(rows, 5))

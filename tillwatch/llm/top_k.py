@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.cluster import as_table, in_chunks, prepare_workers
-from tillwatch.llm.columns import EMBEDDING, VEC_ID
+from tillwatch.llm.columns import EMBEDDING, VEC_ID, seeded_draw
+from tillwatch.llm.seeded_order import with_total_before
 from tillwatch.llm.words import places
-from tillwatch.operators.reshape import union_all
 from tillwatch.runtime import BROADCAST_BYTES, materialize, setting
+from tillwatch.sources.folders import scratch_folder
 
 # Below this squared length, every score and every difference of two scores fits a long.
 MAX_SQUARED_LENGTH = 2.0**61
@@ -31,6 +32,7 @@ MAX_SQUARED_LENGTH = 2.0**61
 _EXACT_IN_A_DOUBLE = 2**53
 _SCORES_AT_ONCE = 1 << 20
 _NO_SCORE = -(2**62)
+_MATCH = f"query_id long, rank int, {VEC_ID} long, score long"
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -84,27 +86,30 @@ class TopK:
         spark = rows.sparkSession
         prepare_workers(spark)
         rows = as_table(_usable(rows))
-        queries = materialize(_usable(queries).groupBy(VEC_ID).agg(F.min(EMBEDDING).alias(EMBEDDING)))
         longest = rows.agg(F.sqrt(F.max("squared_length"))).first()[0] or 0.0
 
-        found = [spark.range(0).selectExpr("id AS query_id", "int(id) AS rank", f"id AS {VEC_ID}", "id AS score")]
-        candidates = rows.select(VEC_ID, EMBEDDING)
+        candidates, matches = rows.select(VEC_ID, EMBEDDING), scratch_folder(spark).path
         for block in self._blocks(queries, longest):
             shared = spark.sparkContext.broadcast(block)
-            found.append(materialize(self._best(candidates, shared, self._kth_scores(candidates, shared))))
+            self._best(candidates, shared, self._kth_scores(candidates, shared)).write.parquet(matches, mode="append")
             shared.destroy()
-        return union_all(found)
+        return spark.read.schema(_MATCH).parquet(matches)
 
     def _blocks(self, queries: DataFrame, longest: float) -> Iterator[_Block]:
-        """The queries in order of id, no more at a time than may be broadcast."""
-        width = queries.agg(F.max(F.size(EMBEDDING))).first()[0] or 1
+        """The queries, no more at a time than may be broadcast.
+
+        They are numbered and stored in that order once, so that fetching a block skips all the others.
+        """
+        distinct = _usable(queries).groupBy(VEC_ID).agg(F.min(EMBEDDING).alias(EMBEDDING))
+        drawn = materialize(distinct.withColumns({"queue": F.lit(0), "draw": seeded_draw(0, VEC_ID)}))
+        count, width = drawn.agg(F.count("*"), F.greatest(F.max(F.size(EMBEDDING)), F.lit(1))).first()
         size = max(1, min(self.block, setting(queries.sparkSession, BROADCAST_BYTES) // (8 * width)))
-        waiting = queries
-        while (page := waiting.orderBy(VEC_ID).limit(size).toArrow()).num_rows:
+        numbered = as_table(with_total_before(drawn, "queue", F.lit(1), [F.col(VEC_ID)], share=F.lit(1.0)))
+        for first in range(0, count, size):
+            page = numbered.where(F.col("before").between(first, first + size - 1)).select(VEC_ID, EMBEDDING).toArrow()
             ids, vectors = page[VEC_ID].to_numpy(), _matrix(page[EMBEDDING].combine_chunks(), width)
             reach = np.linalg.norm(vectors, axis=1) * longest * (1 + 1e-9)
             yield _Block(ids, vectors, np.ceil(reach).astype(np.int64))
-            waiting = queries.where(F.col(VEC_ID) > int(ids[-1]))
 
     def _kth_scores(self, rows: DataFrame, block: Broadcast[_Block]) -> np.ndarray:
         """Each query's kth highest score, or its lowest if it has fewer."""
@@ -120,19 +125,25 @@ class TopK:
         return low
 
     def _histograms(self, rows: DataFrame, block: Broadcast[_Block], low: np.ndarray, width: np.ndarray) -> DataFrame:
-        """Each task's count `n` per `query` and `bin`; an extra top bin holds all scores above the range."""
-        slots = self.bins + 1
+        """Each task's count `n` per `query` and `bin`; an extra top bin holds all scores above the range.
+
+        The kth score of all rows is not below that of any part of them. So a bin with k scores above
+        it is not sent, and once a task has noticed that, it no longer sorts scores into that bin.
+        """
+
+        def matters(counts: np.ndarray) -> np.ndarray:
+            return counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1) < self.k
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros((len(low), slots), np.int64)
-            for _, scores in block.value.scored(batches):
-                in_range = scores >= low[:, None]
-                queries = np.repeat(np.arange(len(low)), in_range.sum(axis=1))
-                bins = np.minimum((scores[in_range] - low[queries]) // width[queries], self.bins)
-                np.add.at(counts.reshape(-1), queries * slots + bins, 1)
-            # The kth score of all rows is not below that of one task, so lower bins need not be sent.
-            above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-            queries, bins = np.nonzero((counts > 0) & (above < self.k))
+            counts, least = np.zeros((len(low), self.bins + 1), np.int64), low
+            for step, (_, scores) in enumerate(block.value.scored(batches), 1):
+                queries, hits = np.divmod(np.flatnonzero(scores >= least[:, None]), scores.shape[1])
+                bins = np.minimum((scores[queries, hits] - low[queries]) // width[queries], self.bins)
+                np.add.at(counts.reshape(-1), queries * counts.shape[1] + bins, 1)
+                # The bound rises ever more slowly, so it is renewed only whenever the steps have doubled.
+                if step.bit_count() == 1:
+                    least = low + width * matters(counts).argmax(axis=1)
+            queries, bins = np.nonzero((counts > 0) & matters(counts))
             yield pa.record_batch({"query": queries, "bin": bins, "n": counts[queries, bins]})
 
         return rows.mapInArrow(count, "query long, bin long, n long")
@@ -140,10 +151,12 @@ class TopK:
     def _best(self, rows: DataFrame, block: Broadcast[_Block], kth: np.ndarray) -> DataFrame:
         def reaching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ids, scores in block.value.scored(batches):
+                reached = scores.max(axis=1) >= kth
+                query_ids, scores, bar = block.value.ids[reached], scores[reached], kth[reached, None]
                 # Any number of rows may tie at the kth score, but only the k smallest ids can win.
-                ties = scores == kth[:, None]
-                queries, hits = np.nonzero((scores > kth[:, None]) | (ties & (ties.cumsum(axis=1) <= self.k)))
-                columns = {"query_id": block.value.ids[queries], VEC_ID: ids[hits], "score": scores[queries, hits]}
+                ties = scores == bar
+                queries, hits = np.nonzero((scores > bar) | (ties & (ties.cumsum(axis=1) <= self.k)))
+                columns = {"query_id": query_ids[queries], VEC_ID: ids[hits], "score": scores[queries, hits]}
                 yield pa.record_batch(columns)
 
         kept = rows.mapInArrow(reaching, f"query_id long, {VEC_ID} long, score long")
