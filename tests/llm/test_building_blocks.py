@@ -1,4 +1,4 @@
-"""Words, caches, samples, ordered totals and components equal their plain versions."""
+"""Words, caches, samples, ordered totals, tiled joins and components equal their plain versions."""
 
 import random
 import re
@@ -16,6 +16,7 @@ from tillwatch.llm.columns import seeded_draw
 from tillwatch.llm.components import component_ids
 from tillwatch.llm.sampling import TrainingSample
 from tillwatch.llm.seeded_order import with_total_before
+from tillwatch.llm.tiles import tiled_join
 from tillwatch.llm.words import WordCache, Words
 
 
@@ -72,6 +73,15 @@ def test_totals_in_seeded_order_split_a_hot_group(strained):
     assert max(Counter(task for *_, task in found).values()) < 0.6 * len(found)
 
 
+def test_a_tiled_join_finds_each_pair_once_and_shares_a_crowded_key_among_tasks(either):
+    rows = either.range(210).select(F.least("id", F.lit(10)).alias("cell"), "id")
+    met = tiled_join(rows.where("id > 0").toDF("cell", "a"), rows.toDF("cell", "b"), "cell", tile_rows=25)
+    found = as_tuples(met.select("a", "b", F.spark_partition_id()))
+    expected = [(a, b) for a in range(1, 210) for b in range(210) if min(a, 10) == min(b, 10)]
+    assert sorted((a, b) for a, b, _ in found) == expected
+    assert max(Counter(task for *_, task in found).values()) < 0.5 * len(found)
+
+
 def test_components_of_a_chain_a_star_and_a_ring(either):
     chain, star = [(n, n + 1) for n in range(12)], [(150, n) for n in range(100, 200)]
     links = [*chain, *star, (300, 301), (301, 302), (302, 300), (301, 300), (400, 400)]

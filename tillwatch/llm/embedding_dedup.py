@@ -27,6 +27,7 @@ from tillwatch.llm.cluster import as_table, chunkwise
 from tillwatch.llm.columns import EMBEDDING, VEC_ID, seeded_draw
 from tillwatch.llm.components import component_ids
 from tillwatch.llm.lattice import SKETCH_BITS, LatticeIndex
+from tillwatch.llm.tiles import tiled_join
 from tillwatch.operators.lookups import Lookup, attach
 from tillwatch.operators.reshape import union_all
 from tillwatch.runtime import materialize
@@ -34,6 +35,7 @@ from tillwatch.runtime import materialize
 # Radians by which a bound must clear the threshold, so that rounding can never decide a link.
 _SLACK = 1e-6
 _MEMBERS_PER_BLOCK = 2048
+_NODES_PER_TILE = 1024
 _VECTORS_AT_ONCE = 2048
 
 
@@ -124,7 +126,7 @@ class EmbeddingDeduplicator:
         return as_table(hashed), bundles.table.where("size > 1").join(centres.table, "cell")
 
     def _candidates(self, members: DataFrame, index: LatticeIndex) -> DataFrame:
-        """Pairs of nodes that meet in a cell.
+        """Pairs of nodes that meet in a cell; a crowded cell is shared among many tasks.
 
         Two single vectors are dismissed, before either is fetched, if their sketches differ by four
         standard deviations more than those of a pair at the threshold would.
@@ -140,7 +142,7 @@ class EmbeddingDeduplicator:
         tolerated = SKETCH_BITS * share + 4 * math.sqrt(SKETCH_BITS * share * (1 - share))
         differing = F.expr("coalesce(bit_count(a_low ^ b_low) + bit_count(a_high ^ b_high), 0)")
         filed = entries(F.slice("cells", 1, index.tables), "b")
-        met = entries(F.col("cells"), "a").join(filed.hint("merge"), "cell")
+        met = tiled_join(entries(F.col("cells"), "a"), filed, "cell", _NODES_PER_TILE)
         close = met.where((F.col("a") != F.col("b")) & (differing <= tolerated))
         return close.select(F.least("a", "b").alias("a_node"), F.greatest("a", "b").alias("b_node")).distinct()
 
