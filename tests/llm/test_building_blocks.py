@@ -89,3 +89,11 @@ def test_components_of_a_chain_a_star_and_a_ring(either):
     linked = {node for ends in links for node in ends} - {400}
     expected = smallest_reachable(linked, links[:-1])
     assert_rows(component_ids(nodes, frame(either, "a bigint, b bigint", links)), expected.items())
+
+
+def test_components_that_finish_early_stay_apart_while_a_long_chain_contracts(either):
+    pairs = [(100, 101), (102, 103), (104, 105)]
+    links = [*pairs, *((node, node + 1) for node in range(12))]
+    nodes = either.range(106).selectExpr("id AS node", "id AS first_id")
+    expected = smallest_reachable({node for ends in links for node in ends}, links)
+    assert_rows(component_ids(nodes, frame(either, "a bigint, b bigint", links)), expected.items())

@@ -50,6 +50,7 @@ def _leaders(links: DataFrame, step: int) -> Lookup:
 
 
 def _follow(rows: DataFrame, leaders: Lookup, column: str, spread_by: str) -> DataFrame:
-    """The rows with the node in `column` replaced by its leader."""
+    """The rows with the node in `column` replaced by its leader; the root of a finished component has none."""
     by_column = replace(leaders, table=leaders.table.withColumnRenamed("node", column), keys=(column,))
-    return attach(rows, by_column, row_id=spread_by).withColumn(column, F.col("leader")).drop("leader")
+    led = attach(rows, by_column, row_id=spread_by)
+    return led.withColumn(column, F.coalesce("leader", column)).drop("leader")
