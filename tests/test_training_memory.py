@@ -7,9 +7,10 @@ from functools import partial
 import pytest
 
 from tillwatch import runtime
-from tillwatch.models.learners import Boosting
+from tillwatch.models.learners import Boosting, Forest
 from tillwatch.models.memory import Allowance, training_bytes
 from tillwatch.models.tasks import AMOUNT_TASK
+from tillwatch.models.vectors import FeatureVector
 
 STUMP = Boosting(trees=1, depth=1, rate=0.1)
 
@@ -50,3 +51,15 @@ def test_a_failure_gives_its_share_back(spark):
     for _ in range(2):
         with pytest.raises(ZeroDivisionError), allowance.taking(session, 5):
             raise ZeroDivisionError
+
+
+def test_a_deep_forest_remembers_nodes_only_if_they_fit_and_grows_the_same_trees(spark):
+    def grown(session):
+        rows = session.range(300, numPartitions=2).selectExpr("id % 17 AS x", "id % 23 AS y", "double(id) AS label")
+        table = FeatureVector.of(["x", "y"]).transform(rows)
+        model = Forest(trees=3, depth=14).fit(AMOUNT_TASK, table)
+        return model.stages[-1].getCacheNodeIds(), model.transform(table).select("prediction").collect()
+
+    (roomy, estimates), (tight, same_estimates) = grown(spark), grown(allowing(spark, 1))
+    assert roomy and not tight
+    assert estimates == same_estimates
