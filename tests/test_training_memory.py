@@ -3,13 +3,18 @@
 import threading
 import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 
+from tests.compare import as_tuples
+from tests.made_up import transactions
 from tillwatch import runtime
+from tillwatch.models.holdout import Holdout
 from tillwatch.models.learners import Boosting, Forest
 from tillwatch.models.memory import Allowance, training_bytes
 from tillwatch.models.tasks import AMOUNT_TASK
+from tillwatch.models.tuning import cross_validate
 from tillwatch.models.vectors import FeatureVector
 
 STUMP = Boosting(trees=1, depth=1, rate=0.1)
@@ -63,3 +68,26 @@ def test_a_deep_forest_remembers_nodes_only_if_they_fit_and_grows_the_same_trees
     (roomy, estimates), (tight, same_estimates) = grown(spark), grown(allowing(spark, 1))
     assert roomy and not tight
     assert estimates == same_estimates
+
+
+def test_a_large_folds_examples_are_gone_before_the_next_fold_trains(spark, monkeypatch):
+    folders, on_disk, run_all = [], [], Holdout.run_all
+
+    def watched(fold, learners):
+        folder = fold.train._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        folders.append(Path(folder.removeprefix("file:")))
+        on_disk.append(sum(map(Path.exists, folders)))
+        return run_all(fold, learners)
+
+    monkeypatch.setattr(Holdout, "run_all", watched)
+    rows = transactions(allowing(spark, 1), amt=[float(amount) for amount in range(40)])
+    scores = cross_validate(AMOUNT_TASK, rows, {"stump": STUMP}, folds=2).scores
+    assert as_tuples(scores.select("n_scored")) == [(40,)]
+    assert on_disk == [1, 1] and not any(map(Path.exists, folders))
+
+
+def test_a_callers_own_checkpoint_is_never_released(spark):
+    runtime.shared_folder(spark)
+    theirs = spark.range(3).checkpoint()
+    runtime.release(theirs)
+    assert theirs.count() == 3
