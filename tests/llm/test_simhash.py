@@ -83,3 +83,12 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
 def test_a_distance_too_wide_to_enumerate_is_refused():
     with pytest.raises(ValueError, match="max_distance"):
         SimHash(max_distance=9)
+
+
+@pytest.mark.parametrize("crowd", [1024, 4])
+def test_a_large_group_of_near_copies_beside_small_ones_loses_no_link(spark, crowd):
+    draw = random.Random(3)
+    originals = [(prose(draw, 400), copies) for copies in (300, *[2] * 20)]
+    texts = [f"{text} {prose(draw, 3)}" for text, copies in originals for _ in range(copies)]
+    expected = [(doc_id, signed(bits), first) for doc_id, bits, first in brute_force(enumerate(texts))]
+    assert_rows(SimHash(crowd=crowd).groups(documents(spark, texts)), expected)
