@@ -4,7 +4,7 @@ import pytest
 
 from tests.measure import measured
 from tillwatch import runtime
-from tillwatch.models.learners import Boosting
+from tillwatch.models.learners import Boosting, Forest
 from tillwatch.models.tasks import AMOUNT_TASK
 
 
@@ -37,3 +37,7 @@ def test_a_table_that_can_change_is_measured_anew(spark):
         with measured(spark) as work:
             assert runtime.figure_of(rows, "var_pop(label)") == pytest.approx(1.25)
         assert work.read
+
+
+def test_a_deep_forest_counts_its_rows_no_more_often_than_a_shallow_one(stages_before_training):
+    assert stages_before_training(Forest(trees=2, depth=30)) == stages_before_training(Forest(trees=2, depth=2))
