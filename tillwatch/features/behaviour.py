@@ -48,11 +48,12 @@ BEHAVIOURAL_FEATURES = (
 )
 
 _INPUTS = (KEY, TIME, CARD, "category", "city", AMOUNT)
+# Days come before categories, while the rows are still sorted by time.
 _HISTORY = (
     cards.sequence,
     cards.amount_scores,
-    cards.first_in_category,
     cards.daily_count,
+    cards.first_in_category,
     cards.hour_habits,
 )
 

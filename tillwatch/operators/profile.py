@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, or_zero, translate
 from tillwatch.functions.parsing import VALUE_CLASSES, claims_value, is_date_or_time, value_class
+from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.moments import group_moments
 from tillwatch.operators.quantiles import column_quantiles
 from tillwatch.operators.reshape import (
@@ -18,23 +20,33 @@ from tillwatch.operators.reshape import (
     name_slots,
     nullify_non_finite,
     per_column,
+    slot_constant,
     stack,
     union_all,
 )
+from tillwatch.runtime import BROADCAST_BYTES, setting
 from tillwatch.schema import KEY, aliased, as_column, float_columns, numeric_columns, text_columns
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# Values of these types are equal exactly if their texts are, so counting them needs no formatting.
+_COUNTED_AS = {
+    **dict.fromkeys(("tinyint", "smallint", "int", "bigint"), "bigint"),
+    **dict.fromkeys(("float", "double"), "double"),
+    "date": "date",
+    "timestamp_ntz": "timestamp_ntz",
+}
+
 
 def row_summary(rows: DataFrame) -> DataFrame:
     """The `count` of all, repeated and unique rows and of columns, one `metric` per row."""
     fields = [f"field_{index}" for index in range(len(rows.columns))]
-    copies = rows.toDF(*fields).groupBy(*fields).agg(F.count("*").alias("copies"))
-    total, unique = or_zero(F.sum("copies")), F.count("*")
+    copies = _possible_copies(rows.toDF(*fields)).groupBy(*fields).agg(F.count("*").alias("copies"))
+    total, repeated = F.lit(rows.count()).cast("bigint"), or_zero(F.sum(F.col("copies") - 1))
     metrics = {
         "total_rows": total,
-        "duplicate_rows": total - unique,
-        "unique_rows": unique,
+        "duplicate_rows": repeated,
+        "unique_rows": total - repeated,
         "num_columns": F.lit(len(fields)).cast("bigint"),
     }
     return copies.agg(*aliased(metrics)).unpivot([], None, "metric", "count")
@@ -48,12 +60,21 @@ def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def distinct_counts(rows: DataFrame) -> DataFrame:
     """Per column, the exact numbers of distinct values, of nulls and of values that repeat."""
     n, known = F.col("n"), F.isnotnull("value")
+    by_kind = defaultdict(dict)
+    for slot, (name, kind) in enumerate(rows.dtypes):
+        by_kind[_COUNTED_AS.get(kind, "string")][slot] = name
     figures = {
         "n_unique_non_na": F.count_if(known),
         "is_na": F.sum(F.when(~known, n)),
         "n_unique_dup": F.count_if(known & (n > 1)),
     }
-    counts = _tally(rows, rows.columns).groupBy(SLOT).agg(*aliased(figures))
+    counts = union_all(
+        _tally(rows, list(names.values()), kind)
+        .groupBy(SLOT)
+        .agg(*aliased(figures))
+        .withColumn(SLOT, slot_constant(names, "int"))
+        for kind, names in by_kind.items()
+    )
     return _for_all(rows.columns, counts, list(figures))
 
 
@@ -71,7 +92,8 @@ def column_profile(rows: DataFrame, order_by: str | None = None) -> DataFrame:
 
     dtype, text = translate("column_name", dict(rows.dtypes)), F.col("example_value")
     parseable = F.when((dtype == "string") & text.isNotNull(), is_date_or_time(text))
-    examples = per_column(nullify_non_finite(rows), rows.columns, example)
+    cleaned = nullify_non_finite(rows)
+    examples = per_column(_up_to_first_complete(cleaned, order_by) if order_by else cleaned, rows.columns, example)
     return (
         examples.select("column_name", dtype.alias("dtype"), text)
         .join(distinct_counts(rows), "column_name")
@@ -139,7 +161,7 @@ def top_values(rows: DataFrame, k: int = 5) -> DataFrame:
 def unseen_values(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, how many test values and rows the training table has never seen."""
     sides = union_all(
-        _as_text(rows, columns).withColumn("in_test", F.lit(in_test))
+        _comparable(rows, columns).withColumn("in_test", F.lit(in_test))
         for rows, in_test in ((train, False), (test, True))
     )
     per_value = sides.groupBy(SLOT, "value").agg(
@@ -157,16 +179,35 @@ def unseen_values(train: DataFrame, test: DataFrame, columns: Sequence[str]) ->
     return _for_all(columns, per_value.groupBy(SLOT).agg(*aliased(counts), share), list(counts))
 
 
-def _as_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _possible_copies(rows: DataFrame) -> DataFrame:
+    """Every row that has a copy, and perhaps others. A row with a hash of its own has none."""
+    digest = F.xxhash64(*rows.columns)
+    repeated = rows.groupBy(digest.alias("digest")).count().where("count > 1")
+    shared = Lookup.of(repeated.select("digest"), ["digest"])
+    if not shared.size_bytes:
+        return rows.limit(0)
+    if shared.size_bytes > setting(rows.sparkSession, BROADCAST_BYTES):
+        return rows
+    return rows.join(F.broadcast(shared.table), digest == F.col("digest"), "left_semi")
+
+
+def _up_to_first_complete(rows: DataFrame, order_by: str) -> DataFrame:
+    """The rows that can hold a column's first value: none sorts after a row that has all values."""
+    place = as_column(order_by)
+    bound = rows.dropna().agg(F.min(place)).scalar()
+    return rows.where(F.coalesce(place <= bound, F.lit(True)))
+
+
+def _comparable(rows: DataFrame, columns: Sequence[str], kind: str = "string") -> DataFrame:
     """Long form in which two values of a column are equal exactly if their texts are."""
     floats = float_columns(rows)
     # Adding 0 turns -0.0 into 0.0.
     values = (finite(name) + 0.0 if name in floats else name for name in columns)
-    return stack(rows, values, "string")
+    return stack(rows, values, kind)
 
 
-def _tally(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return _as_text(rows, columns).groupBy(SLOT, "value").agg(F.count("*").alias("n"))
+def _tally(rows: DataFrame, columns: Sequence[str], kind: str = "string") -> DataFrame:
+    return _comparable(rows, columns, kind).groupBy(SLOT, "value").agg(F.count("*").alias("n"))
 
 
 def _for_all(columns: Sequence[str], by_slot: DataFrame, counts: Sequence[str]) -> DataFrame:
