@@ -4,8 +4,10 @@ from dataclasses import replace
 
 import pytest
 
+from tests.compare import assert_rows
 from tests.made_up import transactions
 from tests.measure import measured
+from tillwatch.models import comparison
 from tillwatch.models.holdout import Holdout
 from tillwatch.models.learners import Boosting
 from tillwatch.models.tasks import FRAUD_TASK
@@ -40,3 +42,21 @@ def test_a_penalty_needs_no_further_scan_of_a_fold(spark, holdout, no_training):
 
 def test_held_out_labels_are_stored_without_the_keys_of_the_repair(holdout):
     assert holdout.held_out.columns == ["trans_num", "features", "label"]
+
+
+def test_class_weights_need_no_further_scan(spark, holdout, no_training):
+    STUMP.fit(FRAUD_TASK, holdout.train)
+    with measured(spark) as work:
+        _, weighted = replace(STUMP, balanced=True).fit(FRAUD_TASK, holdout.train)
+    assert work.read == []
+    assert_rows(weighted.groupBy("label").sum("weight"), [(0.0, 20.0), (1.0, 20.0)])
+
+
+def test_oversampled_rows_are_not_made_just_to_be_counted(spark, rows, holdout, monkeypatch):
+    monkeypatch.setattr(Holdout, "prepare", lambda *_: holdout)
+    monkeypatch.setattr(Holdout, "run", lambda fold, name, _: (name, len(fold.train.select("label").collect())))
+    monkeypatch.setattr(comparison, "score_runs", lambda _, runs: spark.createDataFrame(runs, "name string, n long"))
+    with measured(spark) as work:
+        board = comparison.compare_imbalance_handling(rows, rows, STUMP)
+    assert_rows(board, [("oversampled", 58, 58), ("plain", 40, 40), ("weighted", 40, 40)])
+    assert sorted(filter(None, work.shuffled)) == [27, 58]
