@@ -9,8 +9,9 @@ from tests.made_up import transactions
 from tests.measure import measured
 from tillwatch.models import comparison
 from tillwatch.models.holdout import Holdout
-from tillwatch.models.learners import Boosting
-from tillwatch.models.tasks import FRAUD_TASK
+from tillwatch.models.learners import Boosting, Forest
+from tillwatch.models.tasks import AMOUNT_TASK, FRAUD_TASK, Examples
+from tillwatch.runtime import figure_of
 
 STUMP = Boosting(trees=1, depth=1, rate=0.1, min_leaf_rows=1)
 
@@ -60,3 +61,11 @@ def test_oversampled_rows_are_not_made_just_to_be_counted(spark, rows, holdout,
         board = comparison.compare_imbalance_handling(rows, rows, STUMP)
     assert_rows(board, [("oversampled", 58, 58), ("plain", 40, 40), ("weighted", 40, 40)])
     assert sorted(filter(None, work.shuffled)) == [27, 58]
+
+
+def test_examples_are_not_counted_again_before_training(spark, no_training):
+    table = Examples.prepare(AMOUNT_TASK, transactions(spark, amt=[1.0, None, 3.0, float("inf"), 5.0])).table
+    with measured(spark) as work:
+        Forest(trees=2, depth=2).fit(AMOUNT_TASK, table)
+    assert work.read == []
+    assert figure_of(table, "count(*)") == table.count() == 3
