@@ -1,13 +1,14 @@
 """Experiments read and keep their training examples no more than training itself needs."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_rows
 from tests.made_up import transactions
 from tests.measure import measured
-from tillwatch.models import comparison
+from tillwatch.models import comparison, tuning
 from tillwatch.models.holdout import Holdout
 from tillwatch.models.learners import Boosting, Forest
 from tillwatch.models.tasks import AMOUNT_TASK, FRAUD_TASK, Examples
@@ -69,3 +70,21 @@ def test_examples_are_not_counted_again_before_training(spark, no_training):
         Forest(trees=2, depth=2).fit(AMOUNT_TASK, table)
     assert work.read == []
     assert figure_of(table, "count(*)") == table.count() == 3
+
+
+def test_elimination_keeps_one_copy_of_the_examples_and_never_recounts_it(spark, rows, monkeypatch):
+    folders, on_disk, scans, run = [], [], [], Holdout.run
+
+    def watched(fold, name, learner):
+        folder = fold.train._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        folders.append(Path(folder.removeprefix("file:")))
+        on_disk.append(sum(map(Path.exists, folders)))
+        with measured(spark) as work:
+            n_rows = figure_of(fold.train, "count(*)")
+        scans.extend(work.read)
+        assert n_rows == fold.train.count()
+        return run(fold, name, learner)
+
+    monkeypatch.setattr(Holdout, "run", watched)
+    assert tuning.eliminate_features(FRAUD_TASK, rows, STUMP, step=20, keep=4).count() == 44
+    assert (on_disk, scans) == ([1, 1, 1], [])
